@@ -1,0 +1,71 @@
+"""Connected components of a graph of tickers."""
+
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barlake.operators.relational import attach
+from barlake.sources.scratch import materialize
+
+_MAX_EDGES_IN_ONE_TASK = 200_000
+
+
+def link(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Join the nodes of each edge, so that ``roots`` holds the least node of every component."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots[:] = roots[roots]
+
+
+def components(edges: DataFrame, task_edges: int = _MAX_EDGES_IN_ONE_TASK) -> DataFrame:
+    """A ``component`` name for each ticker in the ``(ticker, peer)`` edges.
+
+    In each pass every node merges into its neighbour with the least hash, which shrinks any
+    graph, even one long chain, by a constant factor. Once at most ``task_edges`` edges are left,
+    one task finishes them. Each pass is written out, so lineage stays short.
+    """
+    merges = []
+    for salt in count():
+        edges = materialize(edges.where(F.col("ticker") != F.col("peer")).distinct(), "edges")
+        if edges.count() <= task_edges:
+            break
+        merges.append(materialize(_merge_targets(edges, salt), "merges"))
+        edges = _rename(_rename(edges, "ticker", merges[-1]), "peer", merges[-1]).select(
+            F.least("ticker", "peer").alias("ticker"), F.greatest("ticker", "peer").alias("peer")
+        )
+    names = edges.groupBy(F.lit(True)).applyInArrow(_finish, "ticker string, component string")
+    for merge in reversed(merges):
+        names = _rename(merge, "component", names)
+    return names.select("ticker", "component")
+
+
+def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(end, F.lit(salt)).alias("rank"), F.col(end).alias("name"))
+
+    ends = edges.select(
+        F.explode(F.array("ticker", "peer")).alias("ticker"),
+        F.least(ranked("ticker"), ranked("peer")).alias("best"),
+    )
+    return ends.groupBy("ticker").agg(F.min("best")["name"].alias("component"))
+
+
+def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` that ``names`` has a component for."""
+    lookup = names.select(F.col("ticker").alias(column), F.col("component").alias("_renamed"))
+    joined = attach(rows, lookup, [column], "left")
+    return joined.withColumn(column, F.coalesce("_renamed", column)).drop("_renamed")
+
+
+def _finish(edges: pa.Table) -> pa.Table:
+    ends = pa.concat_arrays([*edges["ticker"].chunks, *edges["peer"].chunks])
+    numbered = pc.dictionary_encode(ends)
+    roots = np.arange(len(numbered.dictionary))
+    link(roots, *np.split(numbered.indices.to_numpy(), 2))
+    return pa.table({"ticker": numbered.dictionary, "component": numbered.dictionary.take(roots)})
