@@ -11,7 +11,7 @@ from barlake.plans.dashboard import write_dashboard
 from barlake.plans.ingest import import_snapshots
 from barlake.plans.refresh import STAGES, refresh
 from barlake.sources.lake import Lake
-from barlake.sources.partitioning import Layout
+from barlake.sources.partitioning import PERIOD_DIGITS, Layout
 from barlake.sources.providers import ClientProvider
 from barlake.sources.snapshots import read_dated_snapshots
 
@@ -22,7 +22,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("barlake").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("barlake").getOrCreate()
-    layout = Layout(options.ticker_buckets, options.folder_period)
+    layout = Layout(options.ticker_buckets, options.folder_grain)
     options.command(Lake.under(spark, options.lake, options.database, layout), options)
 
 
@@ -62,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--interval", default="1d", help="bar size, such as 5m, 1d or 1wk")
     shared.add_argument("--database", default="barlake", help="catalog database of the tables")
     shared.add_argument("--ticker-buckets", type=int, default=Layout.ticker_buckets)
-    shared.add_argument("--folder-period", choices=("month", "day"), default=Layout.period)
+    shared.add_argument("--folder-grain", choices=PERIOD_DIGITS, default=Layout.grain)
 
     parser = argparse.ArgumentParser(prog="barlake", description=__doc__)
     commands = parser.add_subparsers(required=True)

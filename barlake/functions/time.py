@@ -82,6 +82,11 @@ def year_month(clock: Column) -> Column:
     return F.substring(clock.cast("date").cast("string"), 1, 7)
 
 
+def first_day_of(month_text: Column) -> Column:
+    """The first day of a ``yyyy-MM`` month."""
+    return F.concat(month_text, F.lit("-01")).cast("date")
+
+
 def month_number(month_text: Column) -> Column:
     """A ``yyyy-MM`` month as a count of months, so that adjacent months differ by one."""
     year, month = F.substring(month_text, 1, 4), F.substring(month_text, 6, 2)

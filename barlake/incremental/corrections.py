@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.columns import named
 from barlake.functions.prices import BAR_VALUES, is_usable
-from barlake.operators.cleaning import ARRIVAL
+from barlake.operators.cleaning import ARRIVAL, identified
 
 
 def corrected_bars(copies: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def corrected_bars(copies: DataFrame) -> DataFrame:
         .otherwise("same")
     )
     return (
-        copies.dropna(subset=["ticker", "date"])
+        identified(copies)
         .groupBy("ticker", "date")
         .agg(newest.alias("newest"), F.min(first_copy).alias("first_copy"))
         .where(F.col("newest").isNotNull())

@@ -2,19 +2,26 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlake.functions.prices import is_usable
-from barlake.operators.cleaning import ARRIVAL, clean_bars, earliest_copies
+from barlake.incremental import coverage
+from barlake.incremental.coverage import Coverage
+from barlake.operators.cleaning import ARRIVAL, clean_bars, earliest_copies, identified
 from barlake.operators.normalize import conform_bronze
-from barlake.operators.relational import attach
+from barlake.operators.relational import stack
 from barlake.operators.series import bar_return
-from barlake.operators.slices import slices_for
+from barlake.operators.slices import DAILY, Slices, is_intraday, slice_rows
+from barlake.plans.concurrency import concurrently
 from barlake.sources.partitioning import Layout
-from barlake.sources.scratch import materialize, scratch_path
-from barlake.sources.table import PartitionedTable, Scope
+from barlake.sources.scratch import scratch_path
+from barlake.sources.table import PERIOD, PartitionedTable, Scope
+
+Resolve = Callable[[DataFrame], DataFrame]
 
 _FROM_PREVIOUS_BAR = ("previous_close", "previous_snapshot", "daily_return")
 _COPY_KEY = ["ticker", "date", *ARRIVAL]
@@ -22,12 +29,11 @@ _COPY_KEY = ["ticker", "date", *ARRIVAL]
 
 @dataclass(frozen=True)
 class MergedSilver:
-    """Clean bars with returns, stored by period, and the two side tables that merging needs.
+    """Clean bars with returns, stored by time, and the two side tables that merging needs.
 
-    ``bars`` records which snapshot each bar came from, so a new copy is compared with the
-    stored one and older snapshots are never read again. ``rejected`` holds the keys of unusable
-    copies, which go on hiding later ones. ``coverage`` has one row per ticker and period, and
-    finds a period's neighbours across gaps of any length without scanning any bars.
+    Each bar records which snapshot it came from, so a new copy is compared with the stored one
+    and older snapshots are never read again. Bars are recomputed by ticker and period: a day of
+    intraday bars, or a month of longer ones.
 
     ``resolve`` turns competing copies into bars. It must give the same answer when some of its
     input is its own earlier output.
@@ -37,15 +43,11 @@ class MergedSilver:
     path: str
     interval: str
     layout: Layout = Layout()
-    resolve: Callable[[DataFrame], DataFrame] = clean_bars
+    resolve: Resolve = clean_bars
 
     @classmethod
     def fresh(
-        cls,
-        spark: SparkSession,
-        interval: str,
-        expected_bytes: int,
-        resolve: Callable[[DataFrame], DataFrame] = clean_bars,
+        cls, spark: SparkSession, interval: str, expected_bytes: int, resolve: Resolve = clean_bars
     ) -> "MergedSilver":
         """An empty table in the shared working folder."""
         path, layout = scratch_path(spark, "silver"), Layout.sized_for(expected_bytes)
@@ -54,90 +56,67 @@ class MergedSilver:
     @property
     def bars(self) -> PartitionedTable:
         """The clean bars, with ``daily_return`` and the close and snapshot of the bar before."""
-        return self._by_date("bars")
+        return self._table("bars", "date")
 
     @property
     def rejected(self) -> PartitionedTable:
-        """The ticker, time and arrival of copies that failed cleaning."""
-        return self._by_date("rejected")
-
-    @property
-    def coverage(self) -> PartitionedTable:
-        """The ``bar_count`` and ``last_bar`` of every ticker and period that has bars."""
-        path = f"{self.path}/coverage"
-        return PartitionedTable(self.spark, path, self.layout.by_ticker(), ("ticker", self.period))
+        """The ticker, time and arrival of unusable copies, which go on hiding later ones."""
+        return self._table("rejected", "date")
 
     @property
-    def period(self) -> str:
-        """The name of the column that numbers the periods."""
-        return self.bars.partitioning.column
+    def coverage(self) -> Coverage:
+        """The periods in which each ticker has bars."""
+        grain = "day" if is_intraday(self.interval) else "month"
+        return Coverage(self._table("coverage", PERIOD), grain)
 
     def merge(self, raw: DataFrame) -> Scope:
         """Take in raw rows, and return the tickers and periods whose bars were rewritten.
 
-        These are the periods that the rows fall in, and for each the ticker's next period with
-        a bar, whose first return may change. Merging the same rows again changes nothing and
-        returns the same scope, so a merge that stopped half-way is simply repeated.
+        Merging the same rows again changes nothing and returns the same scope, so a merge that
+        stopped half-way is repeated before any other.
         """
-        new = conform_bronze(raw).dropna(subset=["ticker", "date"])
+        new = identified(conform_bronze(raw))
         self._declare(new)
-        periods = materialize(self._periods_around(new), "merge-periods")
-        stale = Scope(periods.where("stale").select("ticker", self.period))
+        periods = self.coverage.stale_periods(new)
+        stale = Scope(periods.select(coverage.KEY), self.coverage.grain)
 
         known_rejects = self.rejected.read(stale)
-        stored = self.bars.read(stale).drop(*_FROM_PREVIOUS_BAR)
-        copies = _stack(_stack(new, stored), known_rejects)
-        lead_ins = periods.where(~F.col("stale")).select(
-            "ticker", "last_bar.*", F.lit(True).alias("_lead_in")
-        )
-        linked = slices_for(copies, self.interval).look_back(
-            _stack(self.resolve(copies), lead_ins), 1, _link_to_previous
+        copies = stack(new, self.bars.read(stale).drop(*_FROM_PREVIOUS_BAR), known_rejects)
+        lead_ins = periods.select("ticker", "lead_in.*", F.lit(True).alias("_lead_in")).dropna()
+        linked = self._slices(copies, periods).look_back(
+            stack(self.resolve(copies), lead_ins), 1, _link_to_previous
         )
+        bars = linked.where(F.col("_lead_in").isNull()).drop("_lead_in")
+        new_rejects = _rejects(new).join(known_rejects, _COPY_KEY, "left_anti")
 
-        self.rejected.append(_rejects(new).join(known_rejects, _COPY_KEY, "left_anti"))
-        self.bars.replace(linked.where(F.col("_lead_in").isNull()).drop("_lead_in"), stale)
-        self.coverage.replace(self._coverage_of(self.bars.read(stale)), stale)
+        concurrently(
+            self.spark,
+            partial(self.bars.replace, bars, stale),
+            partial(self.rejected.append, new_rejects),
+        )
+        self.coverage.update(periods, stale, self.bars.read(stale))
         return stale
 
-    def recent_bars(self, tickers: Scope, count: int) -> DataFrame:
-        """The newest periods of these tickers: enough to hold the last ``count`` bars of each."""
-        newest_first = Window.partitionBy("ticker").orderBy(F.desc(self.period))
-        newer_bars = F.sum("bar_count").over(newest_first) - F.col("bar_count")
-        periods = self.coverage.read(tickers).withColumn("newer_bars", newer_bars)
-        needed = periods.where(F.col("newer_bars") < count).select("ticker", self.period)
-        return self.bars.read(Scope(needed))
-
     def _declare(self, new: DataFrame) -> None:
-        if self.coverage.exists():
+        if self.coverage.table.exists():
             return
-        bars = _link_to_previous(self.resolve(new), Window.partitionBy("ticker").orderBy("date"))
-        self.bars.declare(bars.schema)
+        self.bars.declare(Slices().look_back(self.resolve(new), 1, _link_to_previous).schema)
         self.rejected.declare(new.select(_COPY_KEY).schema)
-        self.coverage.declare(self._coverage_of(bars).schema)
-
-    def _periods_around(self, new: DataFrame) -> DataFrame:
-        """The periods to rewrite (``stale``), and those whose last bar leads into one."""
-        key = ["ticker", self.period]
-        touched = self.bars.partitioning.tag(new).select(key).distinct()
-        known = attach(self.coverage.read(), touched.select("ticker"), ["ticker"], "left_semi")
-        in_order = Window.partitionBy("ticker").orderBy(self.period)
-        return (
-            known.join(touched.withColumn("touched", F.lit(True)), key, "full")
-            .fillna(False, "touched")
-            .withColumn("stale", F.col("touched") | F.lag("touched", 1, False).over(in_order))
-            .withColumn("leads_in", F.lead("stale", 1, False).over(in_order))
-            .where(F.col("stale") | F.col("leads_in"))
-            .select(*key, "stale", "last_bar")
-        )
+        self.coverage.table.declare(StructType.fromDDL(coverage.SCHEMA))
 
-    def _coverage_of(self, bars: DataFrame) -> DataFrame:
-        last_bar = F.max(F.struct("date", "close", "snapshot"))
-        periods = self.bars.partitioning.tag(bars).groupBy("ticker", self.period)
-        return periods.agg(F.count("*").alias("bar_count"), last_bar.alias("last_bar"))
+    def _slices(self, copies: DataFrame, periods: DataFrame) -> Slices:
+        """The counts per period show whether any series is long enough to look for cuts."""
+        if not is_intraday(self.interval):
+            return DAILY
+        lengths = periods.groupBy("ticker").agg(F.sum("copies").alias("copies"))
+        total, longest = lengths.agg(F.sum("copies"), F.max("copies")).first()
+        if total is None or longest <= slice_rows(self.spark, total):
+            return Slices()
+        return Slices.plan(copies, total=total)
 
-    def _by_date(self, name: str) -> PartitionedTable:
-        partitioning = self.layout.by_time("date")
-        return PartitionedTable(self.spark, f"{self.path}/{name}", partitioning, ("ticker", "date"))
+    def _table(self, name: str, time: str) -> PartitionedTable:
+        partitioning = self.layout.by_time(time)
+        return PartitionedTable(self.spark, f"{self.path}/{name}", partitioning, ("ticker", time))
 
 
 def merge_action(snapshot: str | None) -> Column:
@@ -156,7 +135,3 @@ def _rejects(new: DataFrame) -> DataFrame:
 def _link_to_previous(bars: DataFrame, series: WindowSpec) -> DataFrame:
     values = (F.lag("close").over(series), F.lag("snapshot").over(series), bar_return(series))
     return bars.withColumns(dict(zip(_FROM_PREVIOUS_BAR, values)))
-
-
-def _stack(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return rows.unionByName(others, allowMissingColumns=True)

@@ -3,18 +3,25 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.columns import whole_quotient
-from barlake.functions.time import MICROS_PER_MINUTE, SESSION_GAP_MINUTES, floor_micros, to_micros
+from barlake.functions.time import (
+    MICROS_PER_MINUTE,
+    SESSION_GAP_MINUTES,
+    first_day_of,
+    floor_micros,
+    to_micros,
+)
 from barlake.incremental.silver import MergedSilver
 from barlake.operators.relational import first_rows
 from barlake.operators.series import AVERAGE_LENGTHS
 from barlake.operators.summaries import TOP_COUNT, monthly_summary, roll_up, top_performers
-from barlake.sources.partitioning import BY_YEAR, BY_YEAR_MONTH, Partitioning
-from barlake.sources.table import PartitionedTable, Scope
+from barlake.plans.concurrency import concurrently
+from barlake.sources.partitioning import ByTime, Partitioning
+from barlake.sources.table import PERIOD, PartitionedTable, Scope, period_start
 
 
 @dataclass(frozen=True)
@@ -43,8 +50,7 @@ class View(ABC):
 def absorb(raw: DataFrame, silver: MergedSilver, views: Sequence[View] = ()) -> None:
     """Merge raw rows into silver and bring its views up to date. Safe to repeat after a stop."""
     stale = silver.merge(raw)
-    for view in views:
-        view.refresh(stale)
+    concurrently(silver.spark, *(partial(view.refresh, stale) for view in views))
 
 
 @dataclass(frozen=True)
@@ -88,7 +94,7 @@ class LatestPrices(View):
 
     def refresh(self, stale: Scope) -> None:
         tickers, reach = Scope(stale.keys.select("ticker")), max(self.lengths)
-        recent = self.silver.recent_bars(tickers, reach)
+        recent = self.silver.bars.read(self.silver.coverage.newest_periods(stale, reach))
         tails = first_rows(recent, ["ticker"], [F.desc("date")], reach, "age")
         newest = (F.max_by(name, "date").alias(name) for name in ("date", "close", "daily_return"))
         averages = (
@@ -150,31 +156,22 @@ class MonthlyGold(View):
     @property
     def summary(self) -> PartitionedTable:
         """One row per ticker and month with a bar."""
-        return self._stored("monthly_summary", BY_YEAR_MONTH, "ticker")
+        grain = "year" if self.silver.layout.grain == "year" else "month"
+        return self._stored("monthly_summary", ByTime("year_month", grain, first_day_of), "ticker")
 
     @property
     def table(self) -> PartitionedTable:
-        return self._stored("top_performers", BY_YEAR, "year_month", "place")
+        by_year = ByTime("year_month", "year", first_day_of)
+        return self._stored("top_performers", by_year, "year_month", "place")
 
     def refresh(self, stale: Scope) -> None:
-        ticker_months, their_bars = self._whole_months(stale)
-        self.summary.replace(monthly_summary(self.silver.bars.read(their_bars)), ticker_months)
-        number = F.col(BY_YEAR_MONTH.column)
-        text = F.format_string("%04d-%02d", whole_quotient(number, 100), number % 100)
-        months = Scope(ticker_months.keys.select(text.alias("year_month")).distinct())
+        month = period_start(F.col(PERIOD), "month")
+        if stale.grain != "month":
+            stale = Scope.of(stale.keys, "ticker", month, grain="month")
+        self.summary.replace(monthly_summary(self.silver.bars.read(stale)), stale)
+        months = Scope.of(stale.keys, month, grain="month")
         self.table.replace(top_performers(self.summary.read(months), self.count, "place"), months)
 
-    def _whole_months(self, stale: Scope) -> tuple[Scope, Scope]:
-        """The ticker months that ``stale`` touches, in the summary and in silver."""
-        if self.silver.layout.period == "month":
-            return stale, stale
-        day, month = self.silver.period, BY_YEAR_MONTH.column
-        months = stale.keys.select(
-            "ticker", whole_quotient(F.col(day), 100).cast("int").alias(month)
-        ).distinct()
-        days = F.explode(F.sequence(F.col(month) * 100 + 1, F.col(month) * 100 + 31))
-        return Scope(months), Scope(months.select("ticker", days.alias(day)))
-
 
 def _merge_stretches(stretches: DataFrame, *keys: str) -> DataFrame:
     return stretches.groupBy(*keys).agg(

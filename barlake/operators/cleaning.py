@@ -15,10 +15,14 @@ def newest_snapshot(bronze: DataFrame) -> str | None:
     return bronze.agg(F.max("snapshot")).first()[0]
 
 
+def identified(bronze: DataFrame) -> DataFrame:
+    """The rows that say which bar they are a copy of: they have a ticker and a time."""
+    return bronze.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
+
+
 def earliest_copies(bronze: DataFrame) -> DataFrame:
-    """The first copy to arrive of every bar, usable or not. Rows without a time or ticker go."""
-    identified = bronze.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
-    return first_rows(identified, ("ticker", "date"), ARRIVAL)
+    """The first copy to arrive of every bar, usable or not."""
+    return first_rows(identified(bronze), ("ticker", "date"), ARRIVAL)
 
 
 def drop_incomplete(bars: DataFrame) -> DataFrame:

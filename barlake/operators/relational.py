@@ -1,11 +1,17 @@
 """Relational building blocks that hold up when one key has a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of ``frames``, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
 def first_rows(
     rows: DataFrame,
     keys: Sequence[Column | str],

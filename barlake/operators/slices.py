@@ -80,15 +80,19 @@ class Slices:
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, key: str = "ticker", order: tuple[str, ...] = ("date",)
+        cls,
+        rows: DataFrame,
+        key: str = "ticker",
+        order: tuple[str, ...] = ("date",),
+        total: int | None = None,
     ) -> "Slices":
         """Choose cuts as a range partitioner does, from a sample of bounded size.
 
         This scans the key and order columns, so pass stored rows. The cuts serve any frame
-        derived from them, such as the clean bars of a raw table.
+        derived from them, such as the clean bars of a raw table. ``total`` saves counting them.
         """
         whole = cls(key, order)
-        total = rows.count()
+        total = rows.count() if total is None else total
         size = slice_rows(rows.sparkSession, total)
         if total <= size:
             return whole
@@ -254,9 +258,14 @@ def slice_rows(spark: SparkSession, total: int) -> int:
     return max(min(configured, fair_share), total // MAX_SLICES, 1)
 
 
+def is_intraday(interval: str) -> bool:
+    """Whether a provider interval is shorter than a day, unlike ``1d``, ``1wk`` or ``3mo``."""
+    return not interval.endswith(("d", "wk", "mo"))
+
+
 def slices_for(rows: DataFrame, interval: str) -> Slices:
-    """The slices for bars of a provider interval such as ``5m``, ``1d``, ``1wk`` or ``3mo``."""
-    return DAILY if interval.endswith(("d", "wk", "mo")) else Slices.plan(rows)
+    """The slices for stored bars of a provider interval."""
+    return Slices.plan(rows) if is_intraday(interval) else DAILY
 
 
 def _struct(columns: Mapping[str, Column]) -> Column:

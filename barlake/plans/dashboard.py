@@ -1,6 +1,6 @@
 """Write the datasets behind the dashboard's four charts."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barlake.operators import charts
 from barlake.operators.slices import slices_for
 from barlake.operators.tickers import distinct_tickers
+from barlake.plans.concurrency import concurrently
 from barlake.sources.lake import ENRICHED_PRICES, MONTHLY_SUMMARY, Lake
 from barlake.sources.scratch import write_and_read
 
@@ -16,17 +17,20 @@ def write_dashboard(lake: Lake, interval: str, path: str) -> dict[str, DataFrame
     """Derive the legend and the chart datasets from stored gold, and replace them at ``path``."""
     enriched, monthly = lake.read_gold(ENRICHED_PRICES), lake.read_gold(MONTHLY_SUMMARY)
     slices = slices_for(enriched, interval)
-    datasets = {
-        "legend": charts.legend(distinct_tickers(monthly)),
-        "price_trend_series": charts.price_trend_series(enriched, slices),
-        "monthly_return_matrix": charts.monthly_return_matrix(monthly),
-        "return_histogram": charts.return_histogram(enriched, slices),
-        "monthly_volume_matrix": charts.monthly_volume_matrix(monthly),
-    }
-    return {
-        name: write_and_read(rows, f"{path}/{name}", "overwrite") for name, rows in datasets.items()
+    charted = {
+        "legend": partial(charts.legend, distinct_tickers(monthly)),
+        "price_trend_series": partial(charts.price_trend_series, enriched, slices),
+        "monthly_return_matrix": partial(charts.monthly_return_matrix, monthly),
+        "return_histogram": partial(charts.return_histogram, enriched, slices),
+        "monthly_volume_matrix": partial(charts.monthly_volume_matrix, monthly),
     }
 
+    def write(name: str) -> DataFrame:
+        return write_and_read(charted[name](), f"{path}/{name}", "overwrite")
+
+    written = concurrently(lake.spark, *(partial(write, name) for name in charted))
+    return dict(zip(charted, written))
+
 
 def contributions(dashboard: dict[str, DataFrame]) -> DataFrame:
     """How many points, returns and cells each ticker has in the dashboard's datasets."""

@@ -1,6 +1,7 @@
 """Derive the gold datasets from silver, and publish them as SQL tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from barlake.operators.tickers import (
     tickers_without_rows,
     with_listed_flag,
 )
+from barlake.plans.concurrency import concurrently
 from barlake.plans.outcome import Outcome, warn_about
 from barlake.sources.lake import (
     ENRICHED_PRICES,
@@ -38,9 +40,12 @@ def build_gold(lake: Lake, interval: str, tickers: DataFrame) -> Outcome:
         log.error("No listed ticker has %s silver; gold is left as it is", interval)
         return Outcome({}, distinct_tickers(tickers))
     monthly = lake.write_gold(MONTHLY_SUMMARY, monthly_summary(enriched))
-    top = lake.write_gold(TOP_PERFORMERS, top_performers(monthly))
     skipped = tickers_without_rows(tickers, monthly)
-    warn_about(log, "Listed tickers without silver", skipped)
+    top, _ = concurrently(
+        lake.spark,
+        partial(lake.write_gold, TOP_PERFORMERS, top_performers(monthly)),
+        partial(warn_about, log, "Listed tickers without silver", skipped),
+    )
     return Outcome(dict(zip(GOLD_DATASETS, (enriched, monthly, top))), skipped)
 
 
@@ -61,17 +66,18 @@ def publish_gold(lake: Lake) -> Outcome:
 
     A dataset that has not been written is skipped, and its old table stays.
     """
-    warehouse = lake.warehouse
     present = [name for name in GOLD_DATASETS if lake.has_gold(name)]
     absent = [name for name in GOLD_DATASETS if name not in present]
     if absent:
         log.warning("Gold datasets not found, so not published: %s", ", ".join(absent))
-    for name in present:
-        warehouse.publish(name, lake.read_gold(name))
+
+    def publish(name: str) -> DataFrame:
+        lake.warehouse.publish(name, lake.read_gold(name))
+        return lake.warehouse.table(name)
+
+    tables = concurrently(lake.spark, *(partial(publish, name) for name in present))
     names = F.explode(F.lit(absent).cast("array<string>")).alias("table_name")
-    return Outcome(
-        {name: warehouse.table(name) for name in present}, lake.spark.range(1).select(names)
-    )
+    return Outcome(dict(zip(present, tables)), lake.spark.range(1).select(names))
 
 
 def holdings(lake: Lake, interval: str, tickers: DataFrame) -> DataFrame:

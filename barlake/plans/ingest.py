@@ -2,12 +2,14 @@
 
 import logging
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators import frames
 from barlake.operators.normalize import conform_bronze
+from barlake.plans.concurrency import concurrently
 from barlake.plans.outcome import Outcome, warn_about
 from barlake.sources.lake import Lake
 from barlake.sources.providers import Provider
@@ -46,10 +48,13 @@ def ingest(lake: Lake, requests: DataFrame, provider: Provider) -> Outcome:
     calls = frames.calls(requests)
     # Several steps read the answers, and none of them may cause a second download.
     answers = materialize(provider.answer(calls), "answers")
-    intervals = store_answers(lake, answers)
     outcomes = frames.call_outcomes(calls, answers)
     skipped = outcomes.where(F.col("outcome") != frames.FETCHED).drop("bar_count")
-    warn_about(log, "Downloads without data", skipped.select("ticker", "outcome"))
+    intervals, _ = concurrently(
+        lake.spark,
+        partial(store_answers, lake, answers),
+        partial(warn_about, log, "Downloads without data", skipped.select("ticker", "outcome")),
+    )
     return Outcome({interval: lake.bronze(interval).read() for interval in intervals}, skipped)
 
 
@@ -60,20 +65,19 @@ def store_answers(lake: Lake, answers: DataFrame) -> list[str]:
     is ignored. So answers can be stored in any order, and any number of times.
     """
     fields = _fields_by_interval(answers)
-    for interval, names in fields.items():
+
+    def store(interval: str) -> None:
         latest = frames.daily_frames(answers.where(F.col("bar_interval") == interval))
-        _store_frames(lake.bronze(interval), latest, names)
-    return list(fields)
+        _store_frames(lake.bronze(interval), latest, fields[interval])
 
+    concurrently(lake.spark, *(partial(store, interval) for interval in fields))
+    return list(fields)
 
-def import_snapshots(lake: Lake, interval: str, raw: DataFrame) -> DataFrame:
-    """Put snapshots that were kept elsewhere into bronze, and return all of that bronze root.
 
-    They replace stored snapshots of the same ticker and day.
-    """
-    rows, bronze = conform_bronze(raw), lake.bronze(interval)
-    bronze.replace(rows, Scope(rows.select(_SNAPSHOT_KEY).distinct()))
-    return bronze.read()
+def import_snapshots(lake: Lake, interval: str, raw: DataFrame) -> None:
+    """Put snapshots that were kept elsewhere into bronze, in place of any of the same day."""
+    rows = conform_bronze(raw)
+    lake.bronze(interval).replace(rows, Scope.of(rows, *_SNAPSHOT_KEY))
 
 
 def _fields_by_interval(answers: DataFrame) -> dict[str, set[str]]:

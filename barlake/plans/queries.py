@@ -142,8 +142,10 @@ def sql_query(
 ) -> DataFrame:
     """Answer SQL over the published daily tables; by default, top performers' extreme days."""
     lake = _with_gold(Inputs(spark, data_dir), DAILY_INTERVAL)
-    for name in GOLD_DATASETS:
-        lake.warehouse.publish(name, lake.read_gold(name))
+    if not gold.publish_gold(lake).datasets:
+        # Without any bar there is no gold, and the statement is answered from empty tables.
+        for name in GOLD_DATASETS:
+            lake.warehouse.publish(name, lake.read_gold(name))
     return lake.warehouse.sql(statement)
 
 

@@ -1,6 +1,7 @@
 """Rebuild clean price histories from raw snapshots."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from barlake.operators.normalize import conform_bronze
 from barlake.operators.series import with_returns
 from barlake.operators.slices import slices_for
 from barlake.operators.tickers import restrict_to_tickers, tickers_without_rows
+from barlake.plans.concurrency import concurrently
 from barlake.plans.outcome import Outcome, warn_about
 from barlake.sources.lake import Lake
 from barlake.sources.table import Scope
@@ -23,12 +25,13 @@ def build_silver(lake: Lake, interval: str, raw: DataFrame, tickers: DataFrame)
     and so do listed tickers without any snapshot, which the outcome names as skipped.
     """
     bronze = conform_bronze(raw)
-    skipped = tickers_without_rows(tickers, bronze)
-    warn_about(log, "Listed tickers without bronze", skipped)
-    listed = restrict_to_tickers(bronze, tickers)
+    listed, skipped = restrict_to_tickers(bronze, tickers), tickers_without_rows(tickers, bronze)
     bars = clean_bars(listed).drop(*ARRIVAL, "request_id")
+    history = with_returns(bars, slices_for(bronze, interval))
     silver = lake.silver(interval)
-    silver.replace(
-        with_returns(bars, slices_for(bronze, interval)), Scope(listed.select("ticker").distinct())
+    concurrently(
+        lake.spark,
+        partial(silver.replace, history, Scope.of(listed, "ticker")),
+        partial(warn_about, log, "Listed tickers without bronze", skipped),
     )
     return Outcome({interval: silver.read()}, skipped)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.time import snapshot_day, to_micros
-from barlake.operators.cleaning import earliest_copies
+from barlake.operators.cleaning import earliest_copies, identified
 from barlake.operators.normalize import conform_bronze, with_raw_row
 from barlake.operators.slices import Running, Slices
 from barlake.sources.scratch import write_and_read
@@ -62,7 +62,7 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
     def newest_first(rows: DataFrame) -> DataFrame:
         return rows.withColumn("age", -to_micros(F.col("date")))
 
-    timed = bronze.dropna(subset=["date"])
+    timed = identified(bronze)
     slices = Slices.plan(newest_first(timed), order=("age",))
     arrivals = timed.groupBy("ticker", "date").agg(F.min("snapshot").alias("first_snapshot"))
     first, overtaken = F.col("first_snapshot"), F.col("overtaken_in")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barlake.functions.columns import nan_to_null
 from barlake.functions.prices import BAR_VALUES, PRICES, change
 from barlake.functions.time import snapshot_day
-from barlake.operators.cleaning import clean_bars
+from barlake.operators.cleaning import clean_bars, identified
 from barlake.operators.relational import first_rows
 from barlake.operators.series import daily_history
 
@@ -119,4 +119,4 @@ def rebased_history(bronze: DataFrame) -> DataFrame:
 
 def _snapshot_copies(bronze: DataFrame) -> DataFrame:
     """What each snapshot says of each bar: its first row for that time."""
-    return first_rows(bronze.dropna(subset=["date"]), ["ticker", "date", "snapshot"], ["row_pos"])
+    return first_rows(identified(bronze), ["ticker", "date", "snapshot"], ["row_pos"])

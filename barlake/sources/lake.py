@@ -7,6 +7,8 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.functions.time import snapshot_day
+from barlake.operators.relational import stack
 from barlake.sources import files, schemas
 from barlake.sources.partitioning import Layout
 from barlake.sources.scratch import empty_frame, scratch_path, write_and_read
@@ -59,18 +61,22 @@ class Lake:
     def bronze(self, interval: str) -> PartitionedTable:
         """One snapshot per ticker and UTC day, unvalidated."""
         path = _interval_root(self.bronze_path, interval)
-        order = ("ticker", "snapshot", "row_pos")
-        return PartitionedTable(self.spark, path, self.layout.by_snapshot(), order)
+        by_snapshot = self.layout.by_time("snapshot", snapshot_day)
+        return PartitionedTable(self.spark, path, by_snapshot, ("ticker", "snapshot", "row_pos"))
 
     def all_bronze(self) -> DataFrame:
         """The snapshots of every interval, labelled with their ``bar_interval``."""
-        stack = empty_frame(self.spark, f"bar_interval string, {schemas.BRONZE}, request_id bigint")
-        for root in files.children(self.spark, self.bronze_path):
-            if root.startswith(_INTERVAL_PREFIX):
-                interval = unquote(root.removeprefix(_INTERVAL_PREFIX))
-                rows = self.bronze(interval).read().withColumn("bar_interval", F.lit(interval))
-                stack = stack.unionByName(rows, allowMissingColumns=True)
-        return stack
+        intervals = (
+            unquote(root.removeprefix(_INTERVAL_PREFIX))
+            for root in files.children(self.spark, self.bronze_path)
+            if root.startswith(_INTERVAL_PREFIX)
+        )
+        labelled = (
+            self.bronze(interval).read().withColumn("bar_interval", F.lit(interval))
+            for interval in intervals
+        )
+        declared = f"bar_interval string, {schemas.BRONZE}, request_id bigint"
+        return stack(empty_frame(self.spark, declared), *labelled)
 
     def silver(self, interval: str) -> PartitionedTable:
         """One clean bar per ticker and time, with its return."""

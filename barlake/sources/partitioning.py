@@ -5,74 +5,100 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTES_PER_BUCKET = 2**30
+Grain = Literal["year", "month", "day"]
+
+# How many leading digits of yyyyMMdd name a period.
+PERIOD_DIGITS = {"year": 4, "month": 6, "day": 8}
+
+_GIB = 2**30
 _MAX_BUCKETS = 4096
-_MAX_BYTES_FOR_MONTHS = 2**38
 
 
 @dataclass(frozen=True)
-class Partitioning:
-    """An integer folder column and the column it is derived from."""
+class ByTicker:
+    """One folder per hash bucket of the ticker, which avoids a folder per ticker."""
+
+    buckets: int
+    source = "ticker"
+
+    @property
+    def column(self) -> str:
+        """The name of the folder column. It spells out the layout, so a mismatch is noticed."""
+        return f"part_of_{self.buckets}"
+
+    @property
+    def has_few_folders(self) -> bool:
+        """Whether every task may write to every folder without making too many files."""
+        return self.buckets <= 4
+
+    def number(self) -> Column:
+        """The folder of each row."""
+        return F.pmod(F.xxhash64(self.source), self.buckets).cast("int")
+
+
+@dataclass(frozen=True)
+class ByTime:
+    """One folder per year, month or day of the ``source`` column, which ``to_day`` reads."""
 
-    column: str
     source: str
-    derive: Callable[[Column], Column]
+    grain: Grain
+    to_day: Callable[[Column], Column] = F.to_date
+
+    @property
+    def column(self) -> str:
+        """The name of the folder column. It spells out the layout, so a mismatch is noticed."""
+        return f"part_{self.grain}"
+
+    @property
+    def has_few_folders(self) -> bool:
+        """Whether every task may write to every folder without making too many files."""
+        return self.grain == "year"
+
+    def day(self) -> Column:
+        """The day of each row."""
+        return self.to_day(F.col(self.source))
 
-    def tag(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the folder column, unless they already have it."""
-        if self.column in rows.columns:
-            return rows
-        return rows.withColumn(self.column, self.derive(F.col(self.source)).cast("int"))
+    def number(self) -> Column:
+        """The folder of each row: ``yyyy``, ``yyyyMM`` or ``yyyyMMdd``."""
+        day = self.day()
+        if self.grain == "year":
+            return F.year(day)
+        month = F.year(day) * 100 + F.month(day)
+        return month if self.grain == "month" else month * 100 + F.dayofmonth(day)
 
 
-BY_YEAR = Partitioning("part_year", "year_month", lambda text: F.substring(text, 1, 4))
-BY_YEAR_MONTH = Partitioning("part_month", "year_month", lambda text: F.translate(text, "-", ""))
+Partitioning = ByTicker | ByTime
 
 
 @dataclass(frozen=True)
 class Layout:
     """How finely a lake is partitioned. A table keeps the layout it was created with.
 
-    Tables that are replaced ticker by ticker use ``ticker_buckets`` hash buckets, which avoids
-    a folder per ticker. Tables that change over time use one folder per ``period``.
+    Tables that are replaced ticker by ticker have ``ticker_buckets`` folders. Tables that
+    change over time have one folder per ``grain`` of the calendar.
     """
 
     ticker_buckets: int = 16
-    period: Literal["month", "day"] = "month"
+    grain: Grain = "month"
 
     def __post_init__(self) -> None:
-        if self.ticker_buckets < 1 or self.period not in ("month", "day"):
-            raise ValueError(f"Need at least one bucket and a period of month or day: {self}")
+        if self.ticker_buckets < 1 or self.grain not in PERIOD_DIGITS:
+            raise ValueError(f"Need at least one bucket and a grain of year, month or day: {self}")
 
     @classmethod
     def sized_for(cls, size_in_bytes: int) -> "Layout":
-        """A layout whose folders stay cheap to rewrite for a table of about this size."""
-        buckets = min(max(math.ceil(size_in_bytes / _BYTES_PER_BUCKET), 1), _MAX_BUCKETS)
-        return cls(buckets, "month" if size_in_bytes <= _MAX_BYTES_FOR_MONTHS else "day")
-
-    def by_ticker(self) -> Partitioning:
-        """One folder per hash bucket of the ticker."""
-        buckets = self.ticker_buckets
-        return Partitioning(
-            f"part_of_{buckets}", "ticker", lambda ticker: F.pmod(F.xxhash64(ticker), buckets)
-        )
-
-    def by_time(self, source: str) -> Partitioning:
-        """One folder per period of a time column, numbered ``yyyyMM`` or ``yyyyMMdd``."""
-
-        def number(clock: Column) -> Column:
-            day = clock.cast("date")
-            month = F.year(day) * 100 + F.month(day)
-            return month if self.period == "month" else month * 100 + F.dayofmonth(day)
-
-        return Partitioning(f"part_{self.period}", source, number)
-
-    def by_snapshot(self) -> Partitioning:
-        """One folder per period in which snapshots were taken."""
-        digits = len("yyyyMM" if self.period == "month" else "yyyyMMdd")
-        return Partitioning(
-            f"part_snapshot_{self.period}", "snapshot", lambda tag: F.substring(tag, 1, digits)
-        )
+        """A layout whose folders are neither tiny nor costly to rewrite at about this size."""
+        gibibytes = max(math.ceil(size_in_bytes / _GIB), 1)
+        grain = "year" if gibibytes == 1 else "month" if gibibytes <= 256 else "day"
+        return cls(min(gibibytes, _MAX_BUCKETS), grain)
+
+    def by_ticker(self) -> ByTicker:
+        """The partitioning of tables that are replaced ticker by ticker."""
+        return ByTicker(self.ticker_buckets)
+
+    def by_time(self, source: str, to_day: Callable[[Column], Column] = F.to_date) -> ByTime:
+        """The partitioning of a table that changes along its ``source`` column."""
+        return ByTime(source, self.grain, to_day)

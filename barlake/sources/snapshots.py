@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,6 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from barlake.functions.columns import named, nan_to_null, normal_name, whole_quotient
 from barlake.functions.time import from_micros
 from barlake.operators.normalize import normalize_time
+from barlake.operators.relational import stack
 from barlake.sources.schemas import BRONZE_TYPES
 from barlake.sources.scratch import empty_frame
 
@@ -41,12 +41,7 @@ def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
         _scan(spark, pa.ipc.read_schema(pa.py_buffer(schema)), paths)
         for schema, paths in sorted(groups)
     ]
-    origin = StructType().add(SOURCE_FILE, "string").add(SOURCE_ROW, "long")
-    return reduce(
-        lambda stack, scan: stack.unionByName(scan, allowMissingColumns=True),
-        scans,
-        empty_frame(spark, origin),
-    )
+    return stack(empty_frame(spark, f"{SOURCE_FILE} string, {SOURCE_ROW} bigint"), *scans)
 
 
 def read_dated_snapshots(spark: SparkSession, root: str) -> DataFrame:

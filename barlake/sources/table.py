@@ -2,34 +2,66 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from barlake.operators.relational import attach
 from barlake.sources import files
-from barlake.sources.partitioning import Partitioning
+from barlake.sources.partitioning import PERIOD_DIGITS, ByTime, Grain, Partitioning
 from barlake.sources.scratch import empty_frame
 
+PERIOD = "period_start"
 
-@dataclass
+
+def period_start(day: Column, grain: Grain) -> Column:
+    """The first day of the period that holds ``day``, named as in a ``Scope``."""
+    return (day if grain == "day" else F.trunc(day, grain)).alias(PERIOD)
+
+
+@dataclass(frozen=True)
 class Scope:
-    """The rows of a table that match some row of ``keys`` in all of its columns."""
+    """The rows of a table that match some row of ``keys`` in all of its columns.
 
-    keys: DataFrame
-    _folders: dict[str, set[str]] = field(default_factory=dict, init=False, repr=False)
+    With a ``grain``, the key ``period_start`` stands for all rows whose time lies in that period.
+    """
 
-    def narrow(self, folders: list[str], partitioning: Partitioning) -> list[str]:
-        """Those of a table's folders that can hold such rows."""
-        column = partitioning.column
-        if not folders or not {column, partitioning.source} & set(self.keys.columns):
+    keys: DataFrame
+    grain: Grain | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, *columns: Column | str, grain: Grain | None = None) -> "Scope":
+        """The scope of the keys found in ``rows``.
+
+        The rebalance lets Spark split a dominant key when it joins a table with these keys.
+        """
+        return cls(rows.select(*columns).distinct().hint("rebalance"), grain)
+
+    def narrow(self, folders: list[int], partitioning: Partitioning) -> list[int]:
+        """Those of a table's folders that can hold rows in this scope.
+
+        What this gathers is bounded by the number of buckets or by the calendar.
+        """
+        if self.grain and isinstance(partitioning, ByTime):
+            own, stored = PERIOD_DIGITS[self.grain], PERIOD_DIGITS[partitioning.grain]
+            wanted = {_digits(day)[: min(own, stored)] for day in self._periods}
+            return [folder for folder in folders if str(folder).zfill(stored)[:own] in wanted]
+        if partitioning.source not in self.keys.columns:
             return folders
-        if column not in self._folders:
-            # There is at most one value per bucket or calendar period.
-            values = partitioning.tag(self.keys).select(column).distinct().collect()
-            self._folders[column] = {f"{column}={value}" for (value,) in values}
-        return [folder for folder in folders if folder in self._folders[column]]
+        found = self.keys.select(partitioning.number()).distinct().collect()
+        return sorted({folder for (folder,) in found}.intersection(folders))
+
+    @property
+    def first_day(self) -> date:
+        """When the oldest of the periods starts; the end of the calendar if there is none."""
+        return min(self._periods, default=date.max)
+
+    @cached_property
+    def _periods(self) -> list[date]:
+        return [day for (day,) in self.keys.select(PERIOD).distinct().collect()]
 
 
 @dataclass(frozen=True)
@@ -48,7 +80,7 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether the table has been declared or written, even without rows."""
-        return self._schema() is not None
+        return files.exists(self.spark, self._schema_path)
 
     def declare(self, schema: StructType) -> None:
         """Create the table, or add the columns of ``schema`` that it lacks."""
@@ -65,16 +97,23 @@ class PartitionedTable:
         if added:
             files.write_text(self.spark, self._schema_path, StructType([*stored, *added]).json())
 
-    def read(self, scope: Scope | None = None) -> DataFrame:
-        """All rows, or those in ``scope``; folders outside it are not even listed."""
-        rows = self._scan(self._folders(scope))
-        if scope is not None:
-            rows = attach(rows, scope.keys, scope.keys.columns, "left_semi")
-        return rows.drop(self.partitioning.column)
+    def read(self, scope: Scope | None = None, since: date | None = None) -> DataFrame:
+        """All rows, or those in ``scope`` and from day ``since`` on.
+
+        Folders that cannot hold such rows are not even listed.
+        """
+        folders = self._folders(scope)
+        if since is None:
+            rows = self._scan(folders)
+        else:
+            first = int(_digits(since)[: PERIOD_DIGITS[self.partitioning.grain]])
+            rows = self._scan([folder for folder in folders if folder >= first])
+            rows = rows.where(self.partitioning.day() >= F.lit(since.isoformat()).cast("date"))
+        return rows if scope is None else self._match(rows, scope, "left_semi")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without touching stored files."""
-        self._folders()
+        self._check_layout()
         self._write(rows, "append")
 
     def replace(self, rows: DataFrame, scope: Scope) -> None:
@@ -85,17 +124,24 @@ class PartitionedTable:
             return
         stored = self._scan(folders)
         old_files = stored.inputFiles()
-        kept = attach(stored, scope.keys, scope.keys.columns, "left_anti")
-        kept = kept.drop(self.partitioning.column)
+        kept = self._match(stored, scope, "left_anti")
         self._write(rows.unionByName(kept, allowMissingColumns=True), "overwrite")
         self._blank_skipped_folders(old_files)
 
+    def _match(self, rows: DataFrame, scope: Scope, how: str) -> DataFrame:
+        if scope.grain is None or PERIOD in rows.columns:
+            return rows.join(scope.keys, scope.keys.columns, how)
+        dated = rows.select("*", period_start(self.partitioning.day(), scope.grain))
+        return dated.join(scope.keys, scope.keys.columns, how).drop(PERIOD)
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         self.declare(rows.schema)
         column = self.partitioning.column
-        # Rebalancing gives a small folder one file and spreads a large one over many tasks.
-        arranged = self.partitioning.tag(rows).hint("rebalance", column)
-        writer = arranged.sortWithinPartitions(column, *self.order).write.partitionBy(column)
+        placed = rows.withColumn(column, self.partitioning.number())
+        if not self.partitioning.has_few_folders:
+            # This gives a small folder one file, and spreads a large one over many tasks.
+            placed = placed.hint("rebalance", column)
+        writer = placed.sortWithinPartitions(column, *self.order).write.partitionBy(column)
         writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _blank_skipped_folders(self, old_files: list[str]) -> None:
@@ -106,25 +152,30 @@ class PartitionedTable:
                 nothing = empty_frame(self.spark, self._schema())
                 nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        stored = self._schema()
+    def _scan(self, folders: list[int]) -> DataFrame:
+        stored, column = self._schema(), self.partitioning.column
         if stored is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        schema = StructType([*stored, StructField(self.partitioning.column, IntegerType())])
         if not folders:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _folders(self, scope: Scope | None = None) -> list[str]:
-        """The stored folders in ``scope``. Fails if the table has another layout."""
-        found = [name for name in files.children(self.spark, self.path) if "=" in name]
-        foreign = {name.partition("=")[0] for name in found} - {self.partitioning.column}
+            return empty_frame(self.spark, stored)
+        paths = (f"{self.path}/{column}={folder}" for folder in folders)
+        return self.spark.read.schema(stored).parquet(*paths)
+
+    def _folders(self, scope: Scope | None) -> list[int]:
+        stored = [int(name.partition("=")[2]) for name in self._check_layout()]
+        if scope is None or len(stored) < 2:
+            return stored
+        return scope.narrow(stored, self.partitioning)
+
+    def _check_layout(self) -> list[str]:
+        """Return the names of the stored folders, unless they belong to another layout."""
+        names = [name for name in files.children(self.spark, self.path) if "=" in name]
+        foreign = {name.partition("=")[0] for name in names} - {self.partitioning.column}
         if foreign:
             raise ValueError(
                 f"{self.path} is partitioned by {min(foreign)}, not {self.partitioning.column}"
             )
-        return found if scope is None else scope.narrow(found, self.partitioning)
+        return names
 
     def _schema(self) -> StructType | None:
         text = files.read_text(self.spark, self._schema_path)
@@ -133,3 +184,7 @@ class PartitionedTable:
     @property
     def _schema_path(self) -> str:
         return f"{self.path}/_schema.json"
+
+
+def _digits(day: date) -> str:
+    return day.isoformat().replace("-", "")
