@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.slices import Running, Slices
+from barlake.operators.slices import ALL_TICKERS, Running, Slices, as_one_series
 
 
 def most_active_ticker(bars: DataFrame) -> str | None:
@@ -19,14 +19,9 @@ def relative_prices(bars: DataFrame, benchmark: str | None) -> DataFrame:
     and its price is carried forward along the slices of that line. So nothing is paired up and
     the benchmark, the longest series of all, is not broadcast. Pass stored bars.
     """
-    line = bars.select(
-        "ticker",
-        "date",
-        "close",
-        F.lit(0).alias("line"),
-        (F.col("ticker") != benchmark).alias("follows"),
-    )
-    slices = Slices.plan(line, "line", ("date", "follows", "ticker"))
+    follows = (F.col("ticker") != benchmark).alias("follows")
+    line = as_one_series(bars.select("ticker", "date", "close", follows))
+    slices = Slices.plan(line, ALL_TICKERS, ("date", "follows", "ticker"))
     latest = {
         f"benchmark_{name}": Running.latest(F.when(~F.col("follows"), F.col(name)))
         for name in ("date", "close")

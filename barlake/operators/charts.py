@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barlake.functions.columns import whole_quotient
 from barlake.functions.time import to_micros
 from barlake.operators.relational import with_search
-from barlake.operators.slices import Slices
+from barlake.operators.slices import ALL_TICKERS, Slices, as_one_series
 
 HISTOGRAM_BINS = 40
 RETURN_MONTHS = 12
@@ -23,10 +23,10 @@ def price_trend_series(enriched: DataFrame, slices: Slices) -> DataFrame:
 
 
 def legend(tickers: DataFrame) -> DataFrame:
-    """Add ``legend_position``, the place in byte order, to stored rows with distinct tickers."""
-    one_list = tickers.withColumn("_list", F.lit(0))
-    slices = Slices.plan(one_list, "_list", ("ticker",))
-    return slices.numbered(one_list, "legend_position").drop("_list")
+    """Add ``legend_position``, the place in byte order, to rows with distinct tickers."""
+    one_list = as_one_series(tickers)
+    slices = Slices.plan(one_list, ALL_TICKERS, ("ticker",))
+    return slices.numbered(one_list, "legend_position").drop(ALL_TICKERS)
 
 
 def percent_returns(bars: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barlake.operators.relational import first_rows, with_search
 
 SLICE = "_slice"
+ALL_TICKERS = "_all_tickers"
 SLICE_ROWS_SETTING = "spark.barlake.sliceRows"
 
 # Slices grow once there would be more than this many, which bounds all that is broadcast here.
@@ -251,6 +252,14 @@ class Slices:
 DAILY = Slices()
 
 
+def as_one_series(rows: DataFrame) -> DataFrame:
+    """Give the rows of all tickers the same key, ``ALL_TICKERS``.
+
+    The key is not a literal, which Spark would fold away, leaving its joins without an equality.
+    """
+    return rows.withColumn(ALL_TICKERS, F.col("ticker").isNotNull().cast("int"))
+
+
 def slice_rows(spark: SparkSession, total: int) -> int:
     """How many of ``total`` rows one slice should hold."""
     configured = int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))

@@ -1,4 +1,5 @@
 -- The raw, clean and summarised bars that all other definitions start from.
+-- NaN is found with isfinite, because DuckDB answers isnan from Parquet statistics that omit it.
 WITH raw AS NOT MATERIALIZED (
     SELECT 'daily' AS source, ticker, date, open, high, low, close, volume,
            ingested_at, snapshot, row_pos
@@ -10,7 +11,7 @@ WITH raw AS NOT MATERIALIZED (
 ), copies AS NOT MATERIALIZED (
     SELECT *,
            EXISTS (SELECT 1 FROM watchlist w WHERE w.ticker = raw.ticker) AS listed,
-           coalesce(NOT (isnan(open) OR isnan(high) OR isnan(low) OR isnan(close)), false)
+           coalesce(isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close), false)
                AND volume IS NOT NULL AS complete,
            complete AND close > 0 AND volume >= 0 AS usable,
            row_number() OVER (PARTITION BY source, ticker, date ORDER BY snapshot, row_pos)
@@ -112,14 +113,14 @@ WITH raw AS NOT MATERIALIZED (
         QUALIFY row_number() OVER (PARTITION BY source, ticker, date ORDER BY snapshot, row_pos) = 1
     )
     WHERE date IS NOT NULL AND close > 0 AND volume >= 0
-      AND NOT (isnan(open) OR isnan(high) OR isnan(low) OR isnan(close))
+      AND isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close)
 ), snapshot_closes AS (
     SELECT ticker, snapshot, date, close
     FROM (
         SELECT * FROM bronze_daily
         QUALIFY row_number() OVER (PARTITION BY ticker, snapshot, date ORDER BY row_pos) = 1
     )
-    WHERE date IS NOT NULL AND close > 0 AND NOT isnan(close)
+    WHERE date IS NOT NULL AND close > 0 AND isfinite(close)
 ), snapshot_pairs AS (
     SELECT *, lag(snapshot) OVER (PARTITION BY ticker ORDER BY snapshot) AS previous_snapshot
     FROM (SELECT DISTINCT ticker, snapshot FROM bronze_daily)

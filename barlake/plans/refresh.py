@@ -93,11 +93,10 @@ def refresh(
 
 def latest_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The newest prices, monthly rows and top performers, for the tables that are published."""
-    published = warehouse.open()
     return {
         name: report(warehouse.table(table))
         for name, (table, report) in _REPORTS.items()
-        if table in published
+        if warehouse.has_table(table)
     }
 
 

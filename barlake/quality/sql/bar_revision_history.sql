@@ -1,7 +1,7 @@
 WITH said AS (
     SELECT ticker, date, snapshot, volume,
-           if(isnan(open), NULL, open) AS open, if(isnan(high), NULL, high) AS high,
-           if(isnan(low), NULL, low) AS low, if(isnan(close), NULL, close) AS close
+           if(isfinite(open), open, NULL) AS open, if(isfinite(high), high, NULL) AS high,
+           if(isfinite(low), low, NULL) AS low, if(isfinite(close), close, NULL) AS close
     FROM bronze_daily
     WHERE date IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY ticker, date, snapshot ORDER BY row_pos) = 1

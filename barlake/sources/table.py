@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.sources import files
-from barlake.sources.partitioning import PERIOD_DIGITS, ByTime, Grain, Partitioning
+from barlake.sources.partitioning import PERIOD_DIGITS, ByTicker, ByTime, Grain, Partitioning
 from barlake.sources.scratch import empty_frame
 
 PERIOD = "period_start"
@@ -49,7 +49,7 @@ class Scope:
             own, stored = PERIOD_DIGITS[self.grain], PERIOD_DIGITS[partitioning.grain]
             wanted = {_digits(day)[: min(own, stored)] for day in self._periods}
             return [folder for folder in folders if str(folder).zfill(stored)[:own] in wanted]
-        if partitioning.source not in self.keys.columns:
+        if partitioning == ByTicker(1) or partitioning.source not in self.keys.columns:
             return folders
         found = self.keys.select(partitioning.number()).distinct().collect()
         return sorted({folder for (folder,) in found}.intersection(folders))
@@ -163,9 +163,7 @@ class PartitionedTable:
 
     def _folders(self, scope: Scope | None) -> list[int]:
         stored = [int(name.partition("=")[2]) for name in self._check_layout()]
-        if scope is None or len(stored) < 2:
-            return stored
-        return scope.narrow(stored, self.partitioning)
+        return scope.narrow(stored, self.partitioning) if scope and stored else stored
 
     def _check_layout(self) -> list[str]:
         """Return the names of the stored folders, unless they belong to another layout."""

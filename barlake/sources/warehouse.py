@@ -32,14 +32,21 @@ class Warehouse:
         files.write_text(self.spark, f"{self.path}/{name}/_current", spare)
         self._register(name, rows.schema)
 
-    def open(self) -> list[str]:
-        """Make the stored tables known to a catalog that lacks them, and return their names."""
-        stored = files.children(self.spark, self.path)
-        names = [name for name in stored if self._current_copy(name)]
-        for name in names:
-            if not self.spark.catalog.tableExists(self._qualified(name)):
-                self._register(name)
-        return names
+    def names(self) -> list[str]:
+        """The tables that any session has published."""
+        return [name for name in files.children(self.spark, self.path) if self._current_copy(name)]
+
+    def open(self) -> None:
+        """Point this session's catalog at the tables as other sessions left them.
+
+        Spark's default catalog forgets its tables with the session; a shared one needs no opening.
+        """
+        for name in self.names():
+            self._register(name)
+
+    def has_table(self, name: str) -> bool:
+        """Whether this session's catalog knows a table."""
+        return self.spark.catalog.tableExists(self._qualified(name))
 
     def table(self, name: str) -> DataFrame:
         """The rows of one published table."""

@@ -10,8 +10,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from barlake.functions.columns import named
+
 TABLES = ("watchlist", "fetch_requests", "provider_responses", "bronze_daily", "bronze_intraday")
 
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def sample_data(scale: str) -> str:
     """The folder with the sample tables of one size, such as ``sf0.001``."""
@@ -27,6 +31,10 @@ def local_session(folder: Path) -> SparkSession:
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
+        # Tiny jobs spend their time compiling and describing plans; these cut that down.
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
@@ -61,7 +69,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """Chosen columns of a small frame as sorted tuples."""
     chosen = frame.select(*columns) if columns else frame
-    return [tuple(row) for row in chosen.orderBy(*range(1, len(chosen.columns) + 1)).collect()]
+    return [tuple(row) for row in chosen.orderBy(*map(named, chosen.columns)).collect()]
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -78,6 +86,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert found.to_pylist() == wanted.to_pylist(), name
 
 
+def stored_files(folder: Path | str) -> set[Path]:
+    """The data files below a folder. Spark never reuses a name, so a rewrite shows."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def executed_plan(frame: DataFrame) -> str:
     """Run a small frame, and return the physical plan that adaptive execution ended with."""
     frame.collect()
