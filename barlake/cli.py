@@ -64,7 +64,12 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--ticker-buckets", type=int, default=Layout.ticker_buckets)
     shared.add_argument("--folder-grain", choices=PERIOD_DIGITS, default=Layout.grain)
 
-    parser = argparse.ArgumentParser(prog="barlake", description=__doc__)
+    parser = argparse.ArgumentParser(
+        prog="barlake",
+        description=__doc__,
+        epilog="@FILE reads further arguments from a settings file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True)
 
     def add(name: str, command, summary: str) -> argparse.ArgumentParser:

@@ -14,9 +14,9 @@ _SHARED = _PACKAGE / "operators" / "sql" / "clean_bars.sql"
 def sql_definitions() -> dict[str, str]:
     """One complete statement for each query that has a definition, by query name."""
     files = sorted(_PACKAGE.glob("*/sql/*.sql"))
-    return {file.stem: complete_statement(file) for file in files if file != _SHARED}
+    return {file.stem: with_shared_tables(file.read_text()) for file in files if file != _SHARED}
 
 
-def complete_statement(definition: Path) -> str:
-    """A definition with the common table expressions put before it."""
-    return f"{_SHARED.read_text()}SELECT * FROM (\n{definition.read_text()})"
+def with_shared_tables(select: str) -> str:
+    """A query with the common table expressions put before it."""
+    return f"{_SHARED.read_text()}SELECT * FROM (\n{select}\n)"

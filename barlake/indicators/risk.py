@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlake.functions.prices import NOISE, change
-from barlake.operators.series import bar_return, with_returns
+from barlake.operators.series import bar_return, moving_moments, with_returns
 from barlake.operators.slices import DAILY, Running, Slices
 
 TRADING_DAYS_PER_YEAR = 252
@@ -21,22 +21,17 @@ def volatility_bands(
     """
 
     def derive(rows: DataFrame, series: WindowSpec) -> DataFrame:
-        recent, seen = series.rowsBetween(1 - length, 0), F.row_number().over(series)
-        return rows.withColumn("bar_return", bar_return(series)).withColumns(
-            {
-                "centre": F.when(seen >= length, F.avg("close").over(recent)),
-                "width": deviations * F.stddev_samp("close").over(recent),
-                "volatility": F.when(seen > length, F.stddev_samp("bar_return").over(recent)),
-            }
-        )
+        returns = rows.withColumn("return", bar_return(series))
+        return moving_moments(returns, series, ["close", "return"], length)
 
+    centre, width = F.col("close_mean"), deviations * F.col("close_stddev")
     return slices.look_back(bars.select("ticker", "date", "close"), length, derive).select(
         "ticker",
         "date",
         "close",
-        (F.col("centre") + F.col("width")).alias("upper_band"),
-        (F.col("centre") - F.col("width")).alias("lower_band"),
-        F.col("volatility").alias("rolling_volatility"),
+        (centre + width).alias("upper_band"),
+        (centre - width).alias("lower_band"),
+        F.col("return_stddev").alias("rolling_volatility"),
     )
 
 

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlake.functions.prices import NOISE, change
-from barlake.operators.series import daily_history, with_moving_averages
+from barlake.operators.series import daily_history, moving_averages, with_moving_averages
 from barlake.operators.slices import DAILY, Running, Slices
 
 
@@ -17,30 +17,39 @@ def crossovers(
 
     A bar on which the two are equal has no side, and does not reset the side before it.
     """
+    lengths = sorted({length for pair in pairs for length in pair})
+    sides = {f"side_{fast}_{slow}": (fast, slow) for fast, slow in pairs}
 
     def side(fast: int, slow: int) -> Column:
         lead = change(F.col(f"ma_{fast}"), F.col(f"ma_{slow}"))
         return F.when(lead > NOISE, "up").when(lead < -NOISE, "down")
 
-    lengths = sorted({length for pair in pairs for length in pair})
+    def derive(rows: DataFrame, series: WindowSpec) -> DataFrame:
+        return (
+            moving_averages(rows, series, lengths)
+            .withColumns({name: side(*pair) for name, pair in sides.items()})
+            .withColumn("as_before", F.array(*sides) == F.lag(F.array(*sides)).over(series))
+        )
+
     closes = slices.tag(bars.select("ticker", "date", "close"))
-    sided = slices.running(
-        with_moving_averages(closes, slices, lengths),
-        {f"side_{fast}_{slow}": Running.latest(side(fast, slow)) for fast, slow in pairs},
+    sided = slices.look_back(closes, max(lengths), derive)
+    # Only the few bars whose sides differ from those of the bar before can be crossings.
+    turns = slices.running(
+        slices.settled(sided.where(~F.col("as_before").eqNullSafe(True))),
+        {f"last_{name}": Running.latest(F.col(name)) for name in sides},
         include_current=False,
     )
     crossings = (
         F.struct(
             F.lit(fast).alias("fast_bars"),
             F.lit(slow).alias("slow_bars"),
-            side(fast, slow).alias("direction"),
-            F.col(f"side_{fast}_{slow}").alias("side_before"),
+            F.when(F.col(name) != F.col(f"last_{name}"), F.col(name)).alias("direction"),
         )
-        for fast, slow in pairs
+        for name, (fast, slow) in sides.items()
     )
     return (
-        sided.select("ticker", "date", "close", F.inline(F.array(*crossings)))
-        .where(F.col("direction") != F.col("side_before"))
+        turns.select("ticker", "date", "close", F.inline(F.array(*crossings)))
+        .where(F.col("direction").isNotNull())
         .select("ticker", "fast_bars", "slow_bars", "date", "direction", "close")
     )
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,7 +34,12 @@ def with_returns(bars: DataFrame, slices: Slices) -> DataFrame:
 def with_moving_averages(
     bars: DataFrame, slices: Slices, lengths: Sequence[int] = AVERAGE_LENGTHS
 ) -> DataFrame:
-    """Add ``ma_<n>``, the mean close of the last n bars; null until that many exist.
+    """Add ``ma_<n>``, the mean close of the last n bars; null until that many exist."""
+    return slices.look_back(bars, max(lengths) - 1, partial(moving_averages, lengths=lengths))
+
+
+def moving_averages(bars: DataFrame, series: WindowSpec, lengths: Sequence[int]) -> DataFrame:
+    """Add ``ma_<n>`` along one window.
 
     Spark adds up a sliding frame anew for every row. Summing short blocks first and then
     blocks of blocks takes about the square root of that work, and unlike a difference of
@@ -43,16 +49,50 @@ def with_moving_averages(
         raise ValueError(f"An average needs at least one bar: {lengths}")
     block = math.ceil(math.sqrt(max(lengths)))
 
-    def derive(rows: DataFrame, series: WindowSpec) -> DataFrame:
-        def average(length: int) -> Column:
-            loose = length % block
-            terms = [F.lag("_block_sum", back).over(series) for back in range(loose, length, block)]
-            if loose:
-                terms.append(F.sum("close").over(series.rowsBetween(1 - loose, 0)))
-            return F.when(F.row_number().over(series) >= length, sum(terms) / length)
+    def average(length: int) -> Column:
+        loose = length % block
+        terms = [F.lag("_block_sum", back).over(series) for back in range(loose, length, block)]
+        if loose:
+            terms.append(F.sum("close").over(series.rowsBetween(1 - loose, 0)))
+        return F.when(F.row_number().over(series) >= length, sum(terms) / length)
 
-        block_sum = F.sum("close").over(series.rowsBetween(1 - block, 0))
-        averages = (average(length).alias(f"ma_{length}") for length in lengths)
-        return rows.withColumn("_block_sum", block_sum).select("*", *averages).drop("_block_sum")
+    block_sum = F.sum("close").over(series.rowsBetween(1 - block, 0))
+    averages = (average(length).alias(f"ma_{length}") for length in lengths)
+    return bars.withColumn("_block_sum", block_sum).select("*", *averages).drop("_block_sum")
 
-    return slices.look_back(bars, max(lengths) - 1, derive)
+
+def moving_moments(
+    rows: DataFrame, series: WindowSpec, columns: Sequence[str], length: int
+) -> DataFrame:
+    """Add the ``<column>_mean`` and sample ``<column>_stddev`` of the last ``length`` rows.
+
+    Both are null unless all those rows have a value. As for moving averages, the moments of
+    short blocks are pooled; constant values give a deviation of exactly zero.
+    """
+    if length < 2:
+        raise ValueError("A standard deviation needs at least two rows")
+    block = max(size for size in range(1, math.isqrt(length) + 1) if length % size == 0)
+    recent, blocks = series.rowsBetween(1 - block, 0), length // block
+
+    def of_block(name: str) -> Column:
+        mean, variance = F.avg(name).over(recent), F.var_pop(name).over(recent)
+        is_full = F.count(name).over(recent) == block
+        return F.when(is_full, F.struct(mean.alias("mean"), variance.alias("variance"))).alias(name)
+
+    def pooled(name: str) -> list[Column]:
+        parts = [F.col(f"_block_{number}.{name}") for number in range(blocks)]
+        offsets = [part["mean"] - parts[0]["mean"] for part in parts]
+        between = sum(offset * offset for offset in offsets) - sum(offsets) ** 2 / blocks
+        squares = block * (sum(part["variance"] for part in parts) + between)
+        return [
+            (parts[0]["mean"] + sum(offsets) / blocks).alias(f"{name}_mean"),
+            F.sqrt(squares / (length - 1)).alias(f"{name}_stddev"),
+        ]
+
+    earlier = {f"_block_{n}": F.lag("_block_0", n * block).over(series) for n in range(1, blocks)}
+    return (
+        rows.withColumn("_block_0", F.struct(*map(of_block, columns)))
+        .withColumns(earlier)
+        .select("*", *(moment for name in columns for moment in pooled(name)))
+        .drop("_block_0", *earlier)
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlake.operators.relational import first_rows, with_search
+from barlake.sources.scratch import materialize
 
 SLICE = "_slice"
 ALL_TICKERS = "_all_tickers"
@@ -151,6 +152,10 @@ class Slices:
             return rows
         return rows.join(F.broadcast(self.cuts.select(self.key)), self.key, "left_anti")
 
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """Store costly rows that another operator will follow, as it reads long series twice."""
+        return materialize(rows, "between-windows") if self.is_cut else rows
+
     def look_back(
         self, rows: DataFrame, reach: int, derive: Callable[[DataFrame, WindowSpec], DataFrame]
     ) -> DataFrame:

@@ -52,7 +52,7 @@ def stale_runs(bars: DataFrame, slices: Slices, min_bars: int = 5) -> DataFrame:
         )
 
     closes = slices.tag(bars.select("ticker", "date", "close", "volume"))
-    stale = slices.look_back(closes, min_bars, mark).where("in_run")
+    stale = slices.settled(slices.look_back(closes, min_bars, mark).where("in_run"))
     return (
         slices.running(stale, {"start_date": Running.max(F.col("opened_at"))})
         .groupBy("ticker", "start_date")

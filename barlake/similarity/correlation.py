@@ -33,14 +33,14 @@ def correlated_peers(
     the overall best are among those.
     """
 
-    def best_in_tile(tickers: pa.ChunkedArray, pairs: Iterator[tuple[Panel, Panel]]) -> pa.Table:
-        leaders = _Leaders(len(tickers), count)
+    def best_in_tile(tile: pa.Table, pairs: Iterator[tuple[Panel, Panel]]) -> pa.Table:
+        leaders = _Leaders(tile.num_rows, count)
         for left, right in pairs:
             shared, correlation = _correlate(left, right, min_days)
             leaders.offer(left.rows, right.rows, shared, correlation)
             if left.rows is not right.rows:
                 leaders.offer(right.rows, left.rows, shared.T, correlation.T)
-        return leaders.as_table(tickers)
+        return leaders.as_table(tile["ticker"])
 
     schema = "ticker string, peer string, shared_days bigint, correlation double"
     candidates = compare_all(_vectors(returns, min_days), best_in_tile, schema, block_returns)
@@ -61,8 +61,8 @@ def correlation_clusters(
     to keep its own clusters connected, so a huge cluster does not produce its square in links.
     """
 
-    def links_in_tile(names: pa.ChunkedArray, pairs: Iterator[tuple[Panel, Panel]]) -> pa.Table:
-        roots = np.arange(len(names))
+    def links_in_tile(tile: pa.Table, pairs: Iterator[tuple[Panel, Panel]]) -> pa.Table:
+        names, roots = tile["ticker"], np.arange(tile.num_rows)
         for left, right in pairs:
             here, there = np.nonzero(_correlate(left, right, min_days)[1] >= threshold)
             link(roots, left.rows[here], right.rows[there])

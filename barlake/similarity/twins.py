@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ from barlake.similarity.vectors import (
 )
 from barlake.sources.scratch import materialize
 
+_BUCKET = ["band", "code"]
+
 
 def twin_listings(
     returns: DataFrame,
@@ -42,45 +44,21 @@ def twin_listings(
     missed_in_band = 1 - (1 - math.acos(threshold) / math.pi) ** planes
     bands = math.ceil(math.log(1 - recall, missed_in_band)) if missed_in_band else 1
 
-    hashed = materialize(_buckets(vectors, planes, bands), "buckets")
-    blocks = F.ceil(F.sum("size") / block_returns).alias("blocks")
-    members = attach(hashed, hashed.groupBy("bucket").agg(blocks), ["bucket"])
-
-    def twins_in_tile(tickers: pa.ChunkedArray, pairs: Iterator[tuple[Panel, Panel]]) -> pa.Table:
-        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for left, right in pairs:
-            cosine = left.values @ right.values.T
-            close = cosine >= threshold
-            here, there = np.nonzero(np.triu(close, 1) if left.rows is right.rows else close)
-            found.append((left.rows[here], right.rows[there], cosine[here, there]))
-        one, other, similarity = map(np.concatenate, zip(*found))
-        return pa.table(
-            {
-                "ticker_a": tickers.take(np.minimum(one, other)),
-                "ticker_b": tickers.take(np.maximum(one, other)),
-                "similarity": similarity.clip(max=1),
-            }
-        )
-
+    hashed = materialize(_normalised_and_hashed(vectors, planes, bands), "hashed-vectors")
+    members = hashed.select("*", F.posexplode("codes").alias(*_BUCKET))
+    blocks = F.ceil(F.sum(F.size("days")) / block_returns).alias("blocks")
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    twins = compare_within(
-        _unit_length(vectors).join(members.drop("size"), "ticker"),
-        ["bucket"],
-        twins_in_tile,
+    return compare_within(
+        attach(members, members.groupBy(_BUCKET).agg(blocks), _BUCKET),
+        _BUCKET,
+        partial(_twins_in_tile, threshold=threshold),
         "ticker_a string, ticker_b string, similarity double",
         tasks=max(bands * 2**planes // 4, cores),
     )
-    return twins.groupBy("ticker_a", "ticker_b").agg(F.max("similarity").alias("similarity"))
 
 
-def _unit_length(vectors: DataFrame) -> DataFrame:
-    length = F.sqrt(F.aggregate("returns", F.lit(0.0), lambda total, value: total + value * value))
-    scaled = F.zip_with("returns", F.array_repeat(length, F.size("returns")), lambda a, b: a / b)
-    return vectors.withColumn("returns", scaled)
-
-
-def _buckets(vectors: DataFrame, planes: int, bands: int) -> DataFrame:
-    """One row per ticker and band, with the ``bucket`` it falls in and its vector's ``size``."""
+def _normalised_and_hashed(vectors: DataFrame, planes: int, bands: int) -> DataFrame:
+    """The vectors at unit length, with ``codes`` holding their bucket in each band."""
 
     def plane_coordinates(day: int) -> np.ndarray:
         # Seeding by day lets every task draw the same planes without sharing them.
@@ -90,14 +68,40 @@ def _buckets(vectors: DataFrame, planes: int, bands: int) -> DataFrame:
         coordinates = cache(plane_coordinates)
         for batch in batches:
             for panel in panels(pa.table(batch)):
-                sides = panel.values @ np.array([coordinates(day) for day in panel.days]) > 0
-                codes = sides.reshape(len(panel.rows), bands, planes) @ 2 ** np.arange(planes)
+                unit = panel.values / np.linalg.norm(panel.values, axis=1, keepdims=True)
+                sides = unit @ np.array([coordinates(day) for day in panel.days]) > 0
+                codes = sides.reshape(len(unit), bands, planes) @ 2 ** np.arange(planes)
                 yield pa.record_batch(
                     {
-                        "ticker": batch["ticker"].take(panel.rows.repeat(bands)),
-                        "bucket": (codes * bands + np.arange(bands)).ravel(),
-                        "size": panel.present.sum(axis=1).repeat(bands),
+                        "ticker": batch["ticker"].take(panel.rows),
+                        "days": batch["days"].take(panel.rows),
+                        "returns": [row[present] for row, present in zip(unit, panel.present)],
+                        "codes": list(codes),
                     }
                 )
 
-    return vectors.mapInArrow(hash_batches, "ticker string, bucket bigint, size bigint")
+    schema = "ticker string, days array<int>, returns array<double>, codes array<bigint>"
+    return vectors.mapInArrow(hash_batches, schema)
+
+
+def _twins_in_tile(
+    tile: pa.Table, pairs: Iterator[tuple[Panel, Panel]], threshold: float
+) -> pa.Table:
+    """The true pairs of a tile, except those that an earlier band brought together too."""
+    earlier_codes = np.stack(tile["codes"].to_numpy())[:, : tile["band"][0].as_py()]
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for left, right in pairs:
+        cosine = left.values @ right.values.T
+        close = cosine >= threshold
+        here, there = np.nonzero(np.triu(close, 1) if left.rows is right.rows else close)
+        one, other = left.rows[here], right.rows[there]
+        new = (earlier_codes[one] != earlier_codes[other]).all(axis=1)
+        found.append((one[new], other[new], cosine[here, there][new]))
+    one, other, similarity = map(np.concatenate, zip(*found))
+    return pa.table(
+        {
+            "ticker_a": tile["ticker"].take(np.minimum(one, other)),
+            "ticker_b": tile["ticker"].take(np.maximum(one, other)),
+            "similarity": similarity.clip(max=1),
+        }
+    )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 BLOCK_RETURNS = 2_000_000
 
 _PANEL_TICKERS = 256
+_MAX_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -50,8 +51,8 @@ class Panel:
         return Panel(self.rows, self.days[shared], self.values[:, shared], self.present[:, shared])
 
 
-# Takes a tile's tickers in byte order and its pairs of panels, whose rows index those tickers.
-Comparison = Callable[[pa.ChunkedArray, Iterator[tuple[Panel, Panel]]], pa.Table]
+# Takes a tile in byte order of its tickers, and its pairs of panels, cut to their shared days.
+Comparison = Callable[[pa.Table, Iterator[tuple[Panel, Panel]]], pa.Table]
 
 
 def return_vectors(returns: DataFrame, min_returns: int) -> DataFrame:
@@ -91,8 +92,9 @@ def compare_all(
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     to_fill_cores = min(math.isqrt(4 * cores), tickers // _PANEL_TICKERS)
     blocks = max(math.ceil((returns or 0) / block_returns), to_fill_cores, 1)
-    tiles = blocks * (blocks + 1) // 2
-    return compare_within(vectors.withColumn("blocks", F.lit(blocks)), [], compare, schema, tiles)
+    # With several partitions per tile, few tiles hash into the same task.
+    tasks = min(2 * blocks**2, _MAX_TASKS)
+    return compare_within(vectors.withColumn("blocks", F.lit(blocks)), [], compare, schema, tasks)
 
 
 def compare_within(
@@ -109,7 +111,7 @@ def compare_within(
         else:
             pairs = product(*sides) if len(sides) == 2 else ()
         aligned = ((left.shared_with(right), right.shared_with(left)) for left, right in pairs)
-        return compare(tile["ticker"], aligned)
+        return compare(tile, aligned)
 
     tile_key = [*groups, "low_block", "high_block"]
     return (
