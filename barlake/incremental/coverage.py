@@ -38,9 +38,8 @@ class Coverage:
         """
         counted = self._by_period(new).agg(F.count("*").alias("new_rows"))
         arrivals = Scope(materialize(counted, "arrivals"), self.grain)
-        tickers = arrivals.keys.select("ticker")
-        stored = self.table.read(Scope(tickers), since=arrivals.first_day)
-        closing = tickers.withColumn(PERIOD, _closing_period())
+        stored = self.table.read(arrivals.tickers(since=arrivals.first_day))
+        closing = arrivals.keys.select("ticker", _closing_period().alias(PERIOD))
         touched, stale = F.col("new_rows") > 0, F.col("stale")
         is_stored = F.col("bar_count") > 0
         before = _in_order().rowsBetween(Window.unboundedPreceding, -1)
@@ -81,9 +80,9 @@ class Coverage:
         The search starts at the oldest stale period and goes further back, at least doubling
         its reach each time, only while some ticker is short of bars and has older ones.
         """
-        tickers, since = Scope(stale.keys.select("ticker")), stale.first_day
+        since = stale.first_day
         while True:
-            periods = self.table.read(tickers, since)
+            periods = self.table.read(stale.tickers(since))
             is_short = F.sum("bar_count") < bars
             older = F.when(is_short, F.min_by(F.to_date("bar_before.date"), PERIOD)).alias("older")
             (needed,) = periods.groupBy("ticker").agg(older).agg(F.min("older")).first()

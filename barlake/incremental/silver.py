@@ -60,7 +60,7 @@ class MergedSilver:
 
     @property
     def rejected(self) -> PartitionedTable:
-        """The ticker, time and arrival of unusable copies, which go on hiding later ones."""
+        """When each bar's first unusable copy arrived, since it goes on hiding later ones."""
         return self._table("rejected", "date")
 
     @property
@@ -86,15 +86,14 @@ class MergedSilver:
         linked = self._slices(copies, periods).look_back(
             stack(self.resolve(copies), lead_ins), 1, _link_to_previous
         )
-        bars = linked.where(F.col("_lead_in").isNull()).drop("_lead_in")
-        new_rejects = _rejects(new).join(known_rejects, _COPY_KEY, "left_anti")
+        self.bars.replace(linked.where(F.col("_lead_in").isNull()).drop("_lead_in"), stale)
 
+        rejects = earliest_copies(stack(new.where(~is_usable()).select(_COPY_KEY), known_rejects))
         concurrently(
             self.spark,
-            partial(self.bars.replace, bars, stale),
-            partial(self.rejected.append, new_rejects),
+            partial(self.rejected.replace, rejects, stale),
+            partial(self.coverage.update, periods, stale, self.bars.read(stale)),
         )
-        self.coverage.update(periods, stale, self.bars.read(stale))
         return stale
 
     def _declare(self, new: DataFrame) -> None:
@@ -128,10 +127,6 @@ def merge_action(snapshot: str | None) -> Column:
     )
 
 
-def _rejects(new: DataFrame) -> DataFrame:
-    return earliest_copies(new.where(~is_usable()).select(_COPY_KEY))
-
-
 def _link_to_previous(bars: DataFrame, series: WindowSpec) -> DataFrame:
     values = (F.lag("close").over(series), F.lag("snapshot").over(series), bar_return(series))
     return bars.withColumns(dict(zip(_FROM_PREVIOUS_BAR, values)))

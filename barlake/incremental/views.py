@@ -1,8 +1,10 @@
 """Stored tables that follow a merged silver, redoing only what each merge rewrote."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.time import (
     MICROS_PER_MINUTE,
+    MINUTES_PER_DAY,
     SESSION_GAP_MINUTES,
     first_day_of,
     floor_micros,
@@ -21,6 +24,7 @@ from barlake.operators.series import AVERAGE_LENGTHS
 from barlake.operators.summaries import TOP_COUNT, monthly_summary, roll_up, top_performers
 from barlake.plans.concurrency import concurrently
 from barlake.sources.partitioning import ByTime, Partitioning
+from barlake.sources.scratch import short_lived_intermediates
 from barlake.sources.table import PERIOD, PartitionedTable, Scope, period_start
 
 
@@ -49,8 +53,9 @@ class View(ABC):
 
 def absorb(raw: DataFrame, silver: MergedSilver, views: Sequence[View] = ()) -> None:
     """Merge raw rows into silver and bring its views up to date. Safe to repeat after a stop."""
-    stale = silver.merge(raw)
-    concurrently(silver.spark, *(partial(view.refresh, stale) for view in views))
+    with short_lived_intermediates(silver.spark):
+        stale = silver.merge(raw)
+        concurrently(silver.spark, *(partial(view.refresh, stale) for view in views))
 
 
 @dataclass(frozen=True)
@@ -93,7 +98,7 @@ class LatestPrices(View):
         return self._stored("latest_prices", self.silver.layout.by_ticker(), "ticker")
 
     def refresh(self, stale: Scope) -> None:
-        tickers, reach = Scope(stale.keys.select("ticker")), max(self.lengths)
+        reach = max(self.lengths)
         recent = self.silver.bars.read(self.silver.coverage.newest_periods(stale, reach))
         tails = first_rows(recent, ["ticker"], [F.desc("date")], reach, "age")
         newest = (F.max_by(name, "date").alias(name) for name in ("date", "close", "daily_return"))
@@ -103,7 +108,7 @@ class LatestPrices(View):
             ).alias(f"ma_{length}")
             for length in self.lengths
         )
-        self.table.replace(tails.groupBy("ticker").agg(*newest, *averages), tickers)
+        self.table.replace(tails.groupBy("ticker").agg(*newest, *averages), stale.tickers())
 
 
 @dataclass(frozen=True)
@@ -118,25 +123,40 @@ class TradingSessions(View):
 
     @property
     def table(self) -> PartitionedTable:
-        return self._stored("sessions", self.silver.layout.by_ticker(), "ticker", "session_start")
+        return self._stored_by_time("sessions", "session_end")
+
+    @property
+    def pieces(self) -> PartitionedTable:
+        """The sessions, cut at every UTC midnight."""
+        return self._stored_by_time("session_pieces", "session_end")
 
     def refresh(self, stale: Scope) -> None:
-        date = F.col("date")
-        single_bars = self.silver.bars.read(stale).withColumns(
+        new_pieces = self._pieces_of(self.silver.bars.read(stale))
+        self.pieces.replace(new_pieces, stale)
+        self.table.declare(new_pieces.schema)
+
+        # A session that ended over a gap before the first stale day cannot have changed.
+        gap_days = timedelta(days=math.ceil(self.gap_minutes / MINUTES_PER_DAY))
+        unsettled = stale.tickers(since=stale.first_day - gap_days)
+        (began,) = self.table.read(unsettled).agg(F.min(F.to_date("session_start"))).first()
+        their_pieces = self.pieces.read(stale.tickers(min(began or date.max, unsettled.since)))
+        sessions = self._join_up(their_pieces, "ticker")
+        self.table.replace(unsettled.inside(sessions, self.table.partitioning), unsettled)
+
+    def _pieces_of(self, bars: DataFrame) -> DataFrame:
+        time = F.col("date")
+        single_bars = bars.withColumns(
             {
-                "session_start": date,
-                "session_end": date,
+                "session_start": time,
+                "session_end": time,
                 "bar_count": F.lit(1),
-                "day": date.cast("date"),
-                "span": floor_micros(to_micros(date), self.gap_minutes),
+                "day": time.cast("date"),
+                "span": floor_micros(to_micros(time), self.gap_minutes),
             }
         )
         # No pause fits inside a span as short as the gap, so spans are merged before any sort.
         spans = _merge_stretches(single_bars, "ticker", "day", "span")
-        pieces = self._stored_by_time("session_pieces", "session_start")
-        pieces.replace(self._join_up(spans, "ticker", "day").drop("day"), stale)
-        tickers = Scope(stale.keys.select("ticker"))
-        self.table.replace(self._join_up(pieces.read(tickers), "ticker"), tickers)
+        return self._join_up(spans, "ticker", "day").drop("day")
 
     def _join_up(self, stretches: DataFrame, *keys: str) -> DataFrame:
         """Merge the stretches of each group that follow one another within the gap."""

@@ -38,7 +38,7 @@ def price_swings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential averages and their convergence-divergence signal at every intraday bar."""
-    return smoothing.Macd().compute(*Inputs(spark, data_dir).intraday_series())
+    return smoothing.macd(*Inputs(spark, data_dir).intraday_series())
 
 
 def rsi_atr(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Indicators in which every value depends on the one before it."""
 
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,87 +10,43 @@ from pyspark.sql import functions as F
 from barlake.operators.recurrences import linear_recurrence, map_series, positions
 from barlake.operators.slices import SLICE, Slices
 
-_STATE = ("fast", "slow", "signal")
-_STATE_SCHEMA = f"ticker string, {SLICE} int, fast double, slow double, signal double"
+_STATE = "fast double, slow double, signal double"
 
 
-@dataclass(frozen=True)
-class Macd:
+def macd(
+    bars: DataFrame, slices: Slices, fast: int = 12, slow: int = 26, signal: int = 9
+) -> DataFrame:
     """Two exponential averages of the close, their difference, and an average of that.
 
     Each average starts at its first value and covers the ticker's whole history. The recurrence
     is linear, so the slices of a long series are first run as if each began the series, their
     results are chained into the true state at every cut, and a second run starts from that.
     """
-
-    fast: int = 12
-    slow: int = 26
-    signal: int = 9
-
-    def compute(self, bars: DataFrame, slices: Slices) -> DataFrame:
-        """One row per bar with ``ema_<fast>``, ``ema_<slow>``, ``macd`` and ``macd_signal``."""
-        closes = bars.select("ticker", "date", "close")
-        seeded = slices.tag(closes)
-        if slices.is_cut:
-            seeded = seeded.join(F.broadcast(self._seeds(closes, slices)), slices.parts, "left")
-        schema = "ticker string, date timestamp_ntz, fast double, slow double, signal double"
-        return map_series(seeded, slices.parts, self._every_bar, schema).select(
-            "ticker",
-            "date",
-            F.col("fast").alias(f"ema_{self.fast}"),
-            F.col("slow").alias(f"ema_{self.slow}"),
-            (F.col("fast") - F.col("slow")).alias("macd"),
-            F.col("signal").alias("macd_signal"),
+    weights = {"fast": 2 / (fast + 1), "slow": 2 / (slow + 1), "signal": 2 / (signal + 1)}
+    closes = bars.select("ticker", "date", "close")
+    seeded = slices.tag(closes)
+    if slices.is_cut:
+        ends = map_series(
+            slices.tag(slices.long(closes)),
+            slices.parts,
+            partial(_state_at_ends, weights=weights),
+            f"ticker string, {SLICE} int, {_STATE}, first_close double, bars bigint",
         )
-
-    def _seeds(self, closes: DataFrame, slices: Slices) -> DataFrame:
-        """The state just before each slice of the long series."""
-        schema = f"{_STATE_SCHEMA}, first_close double, bars bigint"
-        ends = map_series(slices.tag(slices.long(closes)), slices.parts, self._last_bars, schema)
-        return ends.groupBy("ticker").applyInArrow(lambda table: self._chain(table), _STATE_SCHEMA)
-
-    def _states(self, table: pa.Table, starts: np.ndarray) -> dict[str, np.ndarray]:
-        def average(name: str, values: np.ndarray) -> np.ndarray:
-            weight, first = _weight(getattr(self, name)), values[starts]
-            seed = table[name].to_numpy()[starts] if name in table.column_names else first
-            inputs = weight * values
-            inputs[starts] = np.where(np.isnan(seed), first, seed + weight * (first - seed))
-            return linear_recurrence(inputs, np.where(starts, 0, 1 - weight))
-
-        close = table["close"].to_numpy()
-        fast, slow = average("fast", close), average("slow", close)
-        return {"fast": fast, "slow": slow, "signal": average("signal", fast - slow)}
-
-    def _every_bar(self, table: pa.Table, starts: np.ndarray) -> pa.Table:
-        states = self._states(table, starts)
-        return pa.table({"ticker": table["ticker"], "date": table["date"], **states})
-
-    def _last_bars(self, table: pa.Table, starts: np.ndarray) -> pa.Table:
-        ends = np.roll(starts, -1)
-        return pa.table(
-            {
-                **{name: table[name].filter(ends) for name in ("ticker", SLICE)},
-                **{name: values[ends] for name, values in self._states(table, starts).items()},
-                "first_close": table["close"].filter(starts),
-                "bars": positions(starts)[ends] + 1,
-            }
-        )
-
-    def _chain(self, ends: pa.Table) -> pa.Table:
-        """Correct each slice's end state for the start it assumed, and pass it to the next."""
-        fast, slow, signal = (1 - _weight(getattr(self, name)) for name in _STATE)
-        per_bar = np.array(
-            [[fast, 0, 0], [0, slow, 0], [(1 - signal) * fast, -(1 - signal) * slow, signal]]
+        seeds = ends.groupBy("ticker").applyInArrow(
+            lambda table: _state_at_cuts(table, weights), f"ticker string, {SLICE} int, {_STATE}"
         )
-        ends = ends.sort_by(SLICE)
-        seeds, state = [], None
-        for end in ends.to_pylist():
-            assumed = np.array([end["first_close"], end["first_close"], 0.0])
-            seeds.append(assumed if state is None else state)
-            leftover = np.linalg.matrix_power(per_bar, end["bars"]) @ (seeds[-1] - assumed)
-            state = np.array([end[name] for name in _STATE]) + leftover
-        states = dict(zip(_STATE, np.transpose(seeds)))
-        return pa.table({"ticker": ends["ticker"], SLICE: ends[SLICE], **states})
+        # There is one seed per slice of a long series, and Slices bounds how many there are.
+        seeded = seeded.join(F.broadcast(seeds), slices.parts, "left")
+    schema = f"ticker string, date timestamp_ntz, {_STATE}"
+    states = map_series(seeded, slices.parts, partial(_state_at_bars, weights=weights), schema)
+    return states.select(
+        "ticker",
+        "date",
+        F.col("fast").alias(f"ema_{fast}"),
+        F.col("slow").alias(f"ema_{slow}"),
+        (F.col("fast") - F.col("slow")).alias("macd"),
+        F.col("signal").alias("macd_signal"),
+    )
 
 
 def rsi_atr(daily_bars: DataFrame, length: int = 14) -> DataFrame:
@@ -123,5 +79,52 @@ def rsi_atr(daily_bars: DataFrame, length: int = 14) -> DataFrame:
     return map_series(prices, ["ticker"], kernel, schema)
 
 
-def _weight(span: int) -> float:
-    return 2 / (span + 1)
+def _averages(
+    table: pa.Table, starts: np.ndarray, weights: dict[str, float]
+) -> dict[str, np.ndarray]:
+    """The three averages. A series goes on from the seed in the column of that name, if any."""
+
+    def average(name: str, values: np.ndarray) -> np.ndarray:
+        weight, first = weights[name], values[starts]
+        seed = table[name].to_numpy()[starts] if name in table.column_names else first
+        inputs = weight * values
+        inputs[starts] = np.where(np.isnan(seed), first, seed + weight * (first - seed))
+        return linear_recurrence(inputs, np.where(starts, 0, 1 - weight))
+
+    close = table["close"].to_numpy()
+    fast, slow = average("fast", close), average("slow", close)
+    return {"fast": fast, "slow": slow, "signal": average("signal", fast - slow)}
+
+
+def _state_at_bars(table: pa.Table, starts: np.ndarray, weights: dict[str, float]) -> pa.Table:
+    averages = _averages(table, starts, weights)
+    return pa.table({"ticker": table["ticker"], "date": table["date"], **averages})
+
+
+def _state_at_ends(table: pa.Table, starts: np.ndarray, weights: dict[str, float]) -> pa.Table:
+    ends = np.roll(starts, -1)
+    return pa.table(
+        {
+            **{name: table[name].filter(ends) for name in ("ticker", SLICE)},
+            **{name: values[ends] for name, values in _averages(table, starts, weights).items()},
+            "first_close": table["close"].filter(starts),
+            "bars": positions(starts)[ends] + 1,
+        }
+    )
+
+
+def _state_at_cuts(ends: pa.Table, weights: dict[str, float]) -> pa.Table:
+    """Correct each slice's end state for the start it assumed, and pass it to the next slice."""
+    fast, slow, signal = (1 - weight for weight in weights.values())
+    decay_per_bar = np.array(
+        [[fast, 0, 0], [0, slow, 0], [(1 - signal) * fast, -(1 - signal) * slow, signal]]
+    )
+    ends = ends.sort_by(SLICE)
+    seeds, state = [], None
+    for end in ends.to_pylist():
+        assumed = np.array([end["first_close"], end["first_close"], 0.0])
+        seeds.append(assumed if state is None else state)
+        leftover = np.linalg.matrix_power(decay_per_bar, end["bars"]) @ (seeds[-1] - assumed)
+        state = np.array([end[name] for name in weights]) + leftover
+    states = dict(zip(weights, np.transpose(seeds)))
+    return pa.table({"ticker": ends["ticker"], SLICE: ends[SLICE], **states})

@@ -46,6 +46,7 @@ def build_gold(lake: Lake, interval: str, tickers: DataFrame) -> Outcome:
         partial(lake.write_gold, TOP_PERFORMERS, top_performers(monthly)),
         partial(warn_about, log, "Listed tickers without silver", skipped),
     )
+    lake.mark_gold(finished=True)
     return Outcome(dict(zip(GOLD_DATASETS, (enriched, monthly, top))), skipped)
 
 
@@ -58,14 +59,18 @@ def write_enriched_prices(lake: Lake, interval: str, tickers: DataFrame) -> Data
     if listed.isEmpty():
         return None
     enriched = with_moving_averages(listed, slices_for(silver, interval))
+    lake.mark_gold(finished=False)
     return lake.write_gold(ENRICHED_PRICES, enriched)
 
 
 def publish_gold(lake: Lake) -> Outcome:
     """Copy each gold dataset into the SQL table of its name.
 
-    A dataset that has not been written is skipped, and its old table stays.
+    A dataset that has not been written is skipped, and its old table stays. Gold that a stopped
+    run left half rebuilt is refused.
     """
+    if lake.gold_is_unfinished():
+        raise RuntimeError("The last rebuild of gold did not finish; run silver_to_gold again")
     present = [name for name in GOLD_DATASETS if lake.has_gold(name)]
     absent = [name for name in GOLD_DATASETS if name not in present]
     if absent:

@@ -37,7 +37,7 @@ class Inputs:
 
     def raw(self, interval: str) -> DataFrame:
         """The snapshots of an interval, with the names and types found in their files."""
-        return self.spark.read.parquet(self._path(_BRONZE_TABLES[interval]))
+        return self.spark.read.parquet(self._path(_BRONZE_TABLES[interval]), mergeSchema=True)
 
     def bronze(self, interval: str) -> DataFrame:
         """The snapshots of an interval, checked against and cast to the bronze schema."""

@@ -97,6 +97,15 @@ class Lake:
         """Replace a gold dataset whole, and return it as stored."""
         return write_and_read(rows, f"{self.gold_path}/{name}", "overwrite")
 
+    def mark_gold(self, *, finished: bool) -> None:
+        """Note that a rebuild of the gold datasets has begun, or has finished."""
+        state = "finished" if finished else "unfinished"
+        files.write_text(self.spark, f"{self.gold_path}/_state", state)
+
+    def gold_is_unfinished(self) -> bool:
+        """Whether the gold datasets may come from different runs."""
+        return files.read_text(self.spark, f"{self.gold_path}/_state") == "unfinished"
+
     @property
     def warehouse(self) -> Warehouse:
         """The published SQL tables."""

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import Column
@@ -69,6 +70,16 @@ class ByTime:
         month = F.year(day) * 100 + F.month(day)
         return month if self.grain == "month" else month * 100 + F.dayofmonth(day)
 
+    def folder(self, day: date) -> int:
+        """The folder of one day."""
+        return int(day.isoformat().replace("-", "")[: PERIOD_DIGITS[self.grain]])
+
+    def span(self, first_day: date, grain: Grain) -> range:
+        """A range of numbers that includes every folder of the period starting on ``first_day``."""
+        finer_digits = max(PERIOD_DIGITS[self.grain] - PERIOD_DIGITS[grain], 0)
+        first = self.folder(first_day)
+        return range(first, (first // 10**finer_digits + 1) * 10**finer_digits)
+
 
 Partitioning = ByTicker | ByTime
 

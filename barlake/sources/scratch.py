@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barlake.sources import files
+
+_SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived_intermediates")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -37,7 +44,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     The written table cuts the lineage, survives the loss of executors, and tells the planner
     its true size.
     """
-    return write_and_read(rows, scratch_path(rows.sparkSession, label))
+    path = scratch_path(rows.sparkSession, label)
+    stored = write_and_read(rows, path)
+    _SHORT_LIVED.get([]).append(path)
+    return stored
+
+
+@contextmanager
+def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that ``materialize`` itself created inside it.
+
+    This keeps a stream that runs for months from filling the shared folder.
+    """
+    created: list[str] = []
+    outer = _SHORT_LIVED.set(created)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(outer)
+        for path in created:
+            file_system, location = files.locate(spark, path)
+            file_system.delete(location, True)
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barlake.operators.relational import stack
 from barlake.sources import files
-from barlake.sources.partitioning import PERIOD_DIGITS, ByTicker, ByTime, Grain, Partitioning
+from barlake.sources.partitioning import ByTicker, Grain, Partitioning
 from barlake.sources.scratch import empty_frame
 
 PERIOD = "period_start"
@@ -26,11 +27,13 @@ def period_start(day: Column, grain: Grain) -> Column:
 class Scope:
     """The rows of a table that match some row of ``keys`` in all of its columns.
 
-    With a ``grain``, the key ``period_start`` stands for all rows whose time lies in that period.
+    In a table that is partitioned by time, the key ``period_start`` stands for all rows in that
+    period of the given ``grain``, and ``since`` leaves out the rows before that day.
     """
 
     keys: DataFrame
     grain: Grain | None = None
+    since: date | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: Column | str, grain: Grain | None = None) -> "Scope":
@@ -40,19 +43,35 @@ class Scope:
         """
         return cls(rows.select(*columns).distinct().hint("rebalance"), grain)
 
+    def tickers(self, since: date | None = None) -> "Scope":
+        """All rows of this scope's tickers, or those from one day on."""
+        return Scope(self.keys.select("ticker"), since=since)
+
+    def inside(self, rows: DataFrame, partitioning: Partitioning) -> DataFrame:
+        """Those of a table's rows that lie in this scope."""
+        return self._join(rows, partitioning, "left_semi")
+
+    def outside(self, rows: DataFrame, partitioning: Partitioning) -> DataFrame:
+        """Those of a table's rows that do not lie in this scope."""
+        return self._join(rows, partitioning, "left_anti")
+
     def narrow(self, folders: list[int], partitioning: Partitioning) -> list[int]:
         """Those of a table's folders that can hold rows in this scope.
 
         What this gathers is bounded by the number of buckets or by the calendar.
         """
-        if self.grain and isinstance(partitioning, ByTime):
-            own, stored = PERIOD_DIGITS[self.grain], PERIOD_DIGITS[partitioning.grain]
-            wanted = {_digits(day)[: min(own, stored)] for day in self._periods}
-            return [folder for folder in folders if str(folder).zfill(stored)[:own] in wanted]
-        if partitioning == ByTicker(1) or partitioning.source not in self.keys.columns:
+        if self.since:
+            folders = [folder for folder in folders if folder >= partitioning.folder(self.since)]
+        if self.grain:
+            wanted = {
+                folder for day in self._periods for folder in partitioning.span(day, self.grain)
+            }
+        elif partitioning.source in self.keys.columns and partitioning != ByTicker(1):
+            numbers = self.keys.select(partitioning.number()).distinct()
+            wanted = {folder for (folder,) in numbers.collect()}
+        else:
             return folders
-        found = self.keys.select(partitioning.number()).distinct().collect()
-        return sorted({folder for (folder,) in found}.intersection(folders))
+        return [folder for folder in folders if folder in wanted]
 
     @property
     def first_day(self) -> date:
@@ -63,6 +82,16 @@ class Scope:
     def _periods(self) -> list[date]:
         return [day for (day,) in self.keys.select(PERIOD).distinct().collect()]
 
+    def _join(self, rows: DataFrame, partitioning: Partitioning, how: str) -> DataFrame:
+        def stored_value(name: str) -> Column:
+            return period_start(partitioning.day(), self.grain) if name == PERIOD else F.col(name)
+
+        names = self.keys.columns
+        conditions = [stored_value(name) == F.col(f"_key_{name}") for name in names]
+        if self.since:
+            conditions.append(partitioning.day() >= F.lit(self.since.isoformat()).cast("date"))
+        return rows.join(self.keys.toDF(*(f"_key_{name}" for name in names)), conditions, how)
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -97,19 +126,10 @@ class PartitionedTable:
         if added:
             files.write_text(self.spark, self._schema_path, StructType([*stored, *added]).json())
 
-    def read(self, scope: Scope | None = None, since: date | None = None) -> DataFrame:
-        """All rows, or those in ``scope`` and from day ``since`` on.
-
-        Folders that cannot hold such rows are not even listed.
-        """
-        folders = self._folders(scope)
-        if since is None:
-            rows = self._scan(folders)
-        else:
-            first = int(_digits(since)[: PERIOD_DIGITS[self.partitioning.grain]])
-            rows = self._scan([folder for folder in folders if folder >= first])
-            rows = rows.where(self.partitioning.day() >= F.lit(since.isoformat()).cast("date"))
-        return rows if scope is None else self._match(rows, scope, "left_semi")
+    def read(self, scope: Scope | None = None) -> DataFrame:
+        """All rows, or those in ``scope``; folders outside it are not even listed."""
+        rows = self._scan(self._folders(scope))
+        return rows if scope is None else scope.inside(rows, self.partitioning)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without touching stored files."""
@@ -124,16 +144,9 @@ class PartitionedTable:
             return
         stored = self._scan(folders)
         old_files = stored.inputFiles()
-        kept = self._match(stored, scope, "left_anti")
-        self._write(rows.unionByName(kept, allowMissingColumns=True), "overwrite")
+        self._write(stack(rows, scope.outside(stored, self.partitioning)), "overwrite")
         self._blank_skipped_folders(old_files)
 
-    def _match(self, rows: DataFrame, scope: Scope, how: str) -> DataFrame:
-        if scope.grain is None or PERIOD in rows.columns:
-            return rows.join(scope.keys, scope.keys.columns, how)
-        dated = rows.select("*", period_start(self.partitioning.day(), scope.grain))
-        return dated.join(scope.keys, scope.keys.columns, how).drop(PERIOD)
-
     def _write(self, rows: DataFrame, mode: str) -> None:
         self.declare(rows.schema)
         column = self.partitioning.column
@@ -182,7 +195,3 @@ class PartitionedTable:
     @property
     def _schema_path(self) -> str:
         return f"{self.path}/_schema.json"
-
-
-def _digits(day: date) -> str:
-    return day.isoformat().replace("-", "")

@@ -20,7 +20,7 @@ from barlake.operators.tickers import restrict_to_tickers
 from barlake.plans.ingest import store_answers
 from barlake.sources.lake import Lake
 from barlake.sources.providers import RecordedProvider
-from barlake.sources.scratch import materialize
+from barlake.sources.scratch import materialize, short_lived_intermediates
 
 
 def follow_responses(
@@ -30,7 +30,8 @@ def follow_responses(
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         answers = RecordedProvider(batch).answer(calls(requests))
-        store_answers(lake, materialize(answers, "answers"))
+        with short_lived_intermediates(lake.spark):
+            store_answers(lake, materialize(answers, "answers"))
 
     return responses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
 

@@ -81,4 +81,4 @@ def _replay_bronze(
 ) -> None:
     follow = partial(follow_bronze, silver=silver, views=derived, tickers=tickers)
     folder = scratch_path(inputs.spark, "stream")
-    replay(inputs.raw(silver.interval), folder, follow, ["ticker", "snapshot"])
+    replay(inputs.bronze(silver.interval), folder, follow, ["ticker", "snapshot"])

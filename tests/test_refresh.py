@@ -108,6 +108,8 @@ def test_refresh_that_stopped_between_gold_writes_is_finished_from_silver(spark,
     import_snapshots(lake, "1d", bronze(spark, [copy("AAA", "2024-03-04", 15, "20240304")]))
     refresh(lake, ["AAA"], stages=["bronze_to_silver"])
     write_enriched_prices(lake, "1d", ticker_frame(spark, ["AAA"]))
+    with pytest.raises(RuntimeError, match="did not finish"):
+        refresh(lake, ["AAA"], stages=["load_db"])
     for name, before in published.items():
         assert_same_rows(lake.warehouse.table(name), before)
 

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barlake.sources.partitioning import ByTime, Layout
-from barlake.sources.scratch import materialize
+from barlake.sources.scratch import materialize, short_lived_intermediates
 from barlake.sources.table import PERIOD, PartitionedTable, Scope
 from tests.builders import at, frame
 from tests.support import rows, stored_files
@@ -39,7 +39,8 @@ def test_replace_touches_only_its_scope(spark, tmp_path, grain):
     table.replace(frame(spark, SCHEMA, [moved]), month_of(spark, "A", 2024, 1))
     assert rows(table.read()) == [moved, FEBRUARY_A, NEXT_YEAR_A, JANUARY_B]
     assert rows(table.read(month_of(spark, "A", 2024, 2))) == [FEBRUARY_A]
-    assert rows(table.read(since=date(2024, 2, 6))) == [FEBRUARY_A, NEXT_YEAR_A]
+    onwards = month_of(spark, "A", 2024, 1).tickers(since=date(2024, 1, 21))
+    assert rows(table.read(onwards)) == [FEBRUARY_A, NEXT_YEAR_A]
     assert stored_files(later_folder) == later_files
 
 
@@ -87,3 +88,12 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(file.startswith(shared) for file in files)
+
+
+def test_only_the_intermediates_made_inside_a_block_go_with_it(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    lasting = materialize(spark.range(3), "lasting")
+    before = stored_files(shared)
+    with short_lived_intermediates(spark):
+        assert materialize(lasting, "passing").count() == 3
+    assert stored_files(shared) == before
