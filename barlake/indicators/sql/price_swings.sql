@@ -13,7 +13,8 @@ WITH RECURSIVE walk AS (
     FROM (
         SELECT d.ticker, d.bar_no, d.date, d.close, rising, best_date, best,
                CASE WHEN rising THEN d.close > best ELSE d.close < best END AS further,
-               CASE WHEN rising THEN d.close <= 0.9 * best ELSE d.close >= 1.1 * best END AS reverses
+               CASE WHEN rising THEN d.close <= 0.9 * best ELSE d.close >= 1.1 * best END
+                   AS reverses
         FROM walk JOIN daily d ON d.ticker = walk.ticker AND d.bar_no = walk.bar_no + 1
     )
 )

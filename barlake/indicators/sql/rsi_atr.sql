@@ -5,7 +5,8 @@ WITH RECURSIVE moves AS (
     FROM daily
     WHERE bar_no > 1
 ), walk AS (
-    SELECT ticker, max(bar_no) AS bar_no, avg(gain) AS gain, avg(loss) AS loss, avg(spread) AS spread
+    SELECT ticker, max(bar_no) AS bar_no,
+           avg(gain) AS gain, avg(loss) AS loss, avg(spread) AS spread
     FROM moves
     WHERE moves.bar_no <= 15
     GROUP BY ticker

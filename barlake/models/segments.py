@@ -41,11 +41,7 @@ def ticker_segments(daily_bars: DataFrame, segments: int = 5, min_returns: int =
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("point", _standardised(profiles))
-    fine = KMeans(k=_FINE_CLUSTERS, maxIter=2, seed=0).fit(
-        points.select(array_to_vector("point").alias("features"))
-    )
-    weights = np.array(fine.summary.clusterSizes[: len(fine.clusterCenters())], dtype=float)
-    centres = _refined(points, _best_start(np.array(fine.clusterCenters()), weights, segments))
+    centres = _refined(points, _best_start(*_fine_clusters(points), segments))
     return points.select("ticker", *FEATURES, _nearest(centres).alias("segment"))
 
 
@@ -62,6 +58,17 @@ def _standardised(profiles: DataFrame) -> Column:
     return F.array(*scores)
 
 
+def _fine_clusters(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The centres and sizes of a bounded number of small clusters."""
+    clusters = sorted(points.groupBy("point").count().take(_FINE_CLUSTERS + 1))
+    if len(clusters) > _FINE_CLUSTERS:
+        features = points.select(array_to_vector("point").alias("features"))
+        model = KMeans(k=_FINE_CLUSTERS, maxIter=2, seed=0).fit(features)
+        clusters = zip(model.clusterCenters(), model.summary.clusterSizes)
+    centres, sizes = zip(*clusters)
+    return np.array(centres), np.array(sizes, dtype=float)
+
+
 def _nearest(centres: np.ndarray) -> Column:
     distances = F.array(
         *(
@@ -85,7 +92,7 @@ def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
 
 
 def _best_start(points: np.ndarray, weights: np.ndarray, segments: int) -> np.ndarray:
-    """The cheapest of many weighted k-means runs on the small clusters, each seeded by k-means++."""
+    """The cheapest of many weighted k-means runs on the small clusters, seeded by k-means++."""
     random = np.random.default_rng(0)
 
     def distances(centres: np.ndarray) -> np.ndarray:

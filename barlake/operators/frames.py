@@ -93,7 +93,7 @@ def call_outcomes(asked: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def with_retry_flag(outcomes: DataFrame) -> DataFrame:
-    """Add ``needs_retry``: the call went wrong, and no later run fetched its ticker and interval."""
+    """Add ``needs_retry``: the call went wrong and no later run fetched the same feed."""
     feed, run = ["bar_interval", "ticker"], F.struct("run_at", "request_id")
     fetched = outcomes.where(F.col("outcome") == FETCHED)
     last_fetch = fetched.groupBy(*feed).agg(F.max(run).alias("last_fetch"))

@@ -15,7 +15,8 @@ WITH said AS (
     FROM said
     WINDOW bar AS (PARTITION BY ticker, date ORDER BY snapshot)
 ), numbered AS (
-    SELECT *, sum(differs::INT) OVER (PARTITION BY ticker, date ORDER BY snapshot)::INT AS version_no
+    SELECT *,
+           sum(differs::INT) OVER (PARTITION BY ticker, date ORDER BY snapshot)::INT AS version_no
     FROM compared
 )
 SELECT ticker, date, version_no, open, high, low, close, volume, min(snapshot) AS valid_from,

@@ -4,8 +4,10 @@ FROM (
            unnest([
                CASE WHEN open <= 0 OR high <= 0 OR low <= 0 THEN 'nonpositive_price' END,
                CASE WHEN high < low THEN 'high_below_low' END,
-               CASE WHEN high >= low AND (open < low OR open > high) THEN 'open_outside_range' END,
-               CASE WHEN high >= low AND (close < low OR close > high) THEN 'close_outside_range' END
+               CASE WHEN high >= low AND open NOT BETWEEN low AND high
+                    THEN 'open_outside_range' END,
+               CASE WHEN high >= low AND close NOT BETWEEN low AND high
+                    THEN 'close_outside_range' END
            ]) AS violation,
            open, high, low, close
     FROM intraday

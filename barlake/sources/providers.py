@@ -80,7 +80,7 @@ def _try_download(download: Download, ticker: str, period: str, interval: str) -
 
 
 def _as_answer(frame: pd.DataFrame | None) -> dict[str, Any]:
-    """A client's frame in the shape of ``schemas.ANSWER``. Cells that are not numbers become NaN."""
+    """A client's frame as a ``schemas.ANSWER``. Cells that are not numbers become NaN."""
     if frame is None or frame.empty:
         return {"header": [], "bars": []}
     levels = (frame.columns.get_level_values(n).astype(str) for n in range(frame.columns.nlevels))

@@ -1,5 +1,6 @@
 WITH paused AS (
-    SELECT *, date > lag(date) OVER (PARTITION BY ticker ORDER BY date) + INTERVAL 30 MINUTE AS opens
+    SELECT *,
+           date > lag(date) OVER (PARTITION BY ticker ORDER BY date) + INTERVAL 30 MINUTE AS opens
     FROM intraday
 )
 SELECT ticker, min(date) AS session_start, max(date) AS session_end, count(*) AS bar_count,

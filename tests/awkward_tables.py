@@ -194,6 +194,7 @@ def _downloads() -> dict[str, list[dict]]:
         }
 
     usual, cells = "Open,High,Low,Close,Volume", [10, 12, 9, 11, 500]
+    shuffled = "VOLUME,close,Adj Close,low,high,open"
     times = (
         "2024-11-03 01:30:00-05:00",
         "2024-11-03T01:30:00-04:00",
@@ -217,7 +218,7 @@ def _downloads() -> dict[str, list[dict]]:
         ],
         "provider_responses": [
             answer(9, "AAA", usual, ("2024-03-29", cells), ("2024-04-01", cells)),
-            answer(9, "GAPPY", "VOLUME,close,Adj Close,low,high,open", ("2024-04-01", [7.9, *cells])),
+            answer(9, "GAPPY", shuffled, ("2024-04-01", [7.9, *cells])),
             answer(9, "007", "Close,High,Low,Open", ("2024-04-01T00:00:00", cells[:4])),
             answer(9, "UNASKED", usual, ("2024-04-01", cells)),
             answer(2, "AAA", usual, ("2024-04-01", [1, 1, 1, 1, 1])),

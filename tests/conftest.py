@@ -5,7 +5,7 @@ import pytest
 from barlake import Lake, Layout
 from barlake.operators.slices import SLICE_ROWS_SETTING
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import local_session, settings
+from tests.support import TINY_SLICE_ROWS, local_session, settings
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +26,6 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Cut series of a few dozen rows, so that slices are shorter than the longest window."""
-    with settings(spark, {SLICE_ROWS_SETTING: 40}):
+    """Cut even series of a few dozen rows."""
+    with settings(spark, {SLICE_ROWS_SETTING: TINY_SLICE_ROWS}):
         yield

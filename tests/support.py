@@ -14,6 +14,9 @@ from barlake.functions.columns import named
 
 TABLES = ("watchlist", "fetch_requests", "provider_responses", "bronze_daily", "bronze_intraday")
 
+# Slices of this size are shorter than the longest window.
+TINY_SLICE_ROWS = 40
+
 _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 

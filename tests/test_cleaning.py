@@ -140,7 +140,7 @@ def test_times_are_parsed_alike_in_every_session_zone(spark, zone):
 
 def test_weekdays_between_matches_counting(spark):
     first = date(1969, 12, 20).toordinal()
-    spans = [(first + start, first + start + length) for start in range(7) for length in range(1, 20)]
+    spans = [(day, day + length) for day in range(first, first + 7) for length in range(1, 20)]
     days = frame(spark, "a date, b date", (tuple(map(date.fromordinal, span)) for span in spans))
     counted = rows(days.withColumn("n", time.weekdays_between(F.col("a"), F.col("b"))))
     assert [n for _, _, n in counted] == [

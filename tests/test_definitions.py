@@ -1,11 +1,13 @@
 """Every query that has a SQL definition returns exactly what the definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from barlake.definitions import sql_definitions
-from tests.support import assert_same_rows, run_sql, sample_data
+from barlake.operators.slices import SLICE_ROWS_SETTING
+from tests.support import TINY_SLICE_ROWS, assert_same_rows, run_sql, sample_data
 
 MODULES = (
     "operators.queries",
@@ -27,12 +29,29 @@ QUERIES = {
 }
 
 
-@pytest.mark.usefixtures("tiny_slices")
+@pytest.fixture(scope="module")
+def awkward_results(spark, awkward_data, request):
+    """The selected queries with tiny slices, side by side as each mostly waits on small jobs."""
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS_SETTING, TINY_SLICE_ROWS)
+    selected = [
+        test.callspec.params["name"]
+        for test in request.session.items
+        if "awkward_results" in test.fixturenames
+    ]
+
+    def run(name):
+        return QUERIES[name](session, awkward_data).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(run, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_rows(spark, awkward_data, name):
+def test_on_awkward_rows(awkward_results, awkward_data, name):
     expected = run_sql(DEFINITIONS[name], awkward_data)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_data), expected)
+    assert_same_rows(awkward_results[name].result(), expected)
 
 
 @pytest.mark.parametrize(

@@ -109,9 +109,8 @@ def test_corrections_do_not_depend_on_the_order_of_snapshots(spark, tmp_path):
     closes = {"20240103": (1, 5, None, 7), "20240102": (1, 2, 3, 8), "20240101": (None, 2, 3, 7)}
     silver = MergedSilver(spark, str(tmp_path), "1d", resolve=corrected_bars)
     for snapshot in [*closes, "20240103"]:
-        copies = (
-            copy("AAA", START + n * DAY, close, snapshot) for n, close in enumerate(closes[snapshot])
-        )
+        days = enumerate(closes[snapshot])
+        copies = (copy("AAA", START + day * DAY, close, snapshot) for day, close in days)
         silver.merge(bronze(spark, copies))
     assert [row[1:] for row in rows(silver.bars.read(), "date", "close", "snapshot", "status")] == [
         (1, "20240103", "recovered"),

@@ -7,13 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from barlake.models import forecasts
+from barlake.models import forecasts, queries
 from barlake.models.anomalies import anomaly_scores
 from barlake.models.garch import volatility_models
 from barlake.models.regimes import market_regimes
 from barlake.models.segments import FEATURES, ticker_segments
 from barlake.operators.slices import Slices
 from barlake.sources.inputs import Inputs
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.builders import DAY, START, bronze, copy, returns_frame, series
 from tests.support import assert_same_rows, rows, sample_data
 
@@ -94,7 +95,8 @@ def test_volume_forecast_beats_the_last_bar_without_seeing_its_own(sample):
     assert len(scored) == len(later) and (scored["forecast"] >= 0).all()
     assert error("forecast") < 0.85 * error("previous")
     until = "date <= TIMESTAMP_NTZ '2025-10-02 15:00:00'"
-    scrambled = forecasts.next_bar_volume(scrambled_after(bars, "2025-10-02 15:00", "volume"), slices)
+    noisy_bars = scrambled_after(bars, "2025-10-02 15:00", "volume")
+    scrambled = forecasts.next_bar_volume(noisy_bars, slices)
     assert_same_rows(scrambled.where(until).drop("volume"), forecast.where(until).drop("volume"))
 
 
@@ -184,3 +186,33 @@ def test_anomaly_scores_single_out_faults_that_pass_every_rule(spark):
         ("CALM", START + 100 * MINUTE, "range"),
         ("CALM", START + 200 * MINUTE, "volume"),
     ]
+
+
+@pytest.fixture(scope="module")
+def frozen_market(tmp_path_factory):
+    """Tables with a single ticker, whose price never moves."""
+    tables = {
+        name: [row for row in table if row.get("ticker") == "FLAT"]
+        for name, table in awkward_tables().items()
+    }
+    return write_tables(tmp_path_factory.mktemp("frozen"), tables)
+
+
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("tables", ["awkward_data", "frozen_market"])
+@pytest.mark.parametrize(
+    "query, output",
+    [
+        (queries.next_bar_direction, "up_probability"),
+        (queries.volatility_forecast, "forecast"),
+        (queries.intraday_volume_forecast, "forecast"),
+        (queries.ticker_volatility_models, "next_volatility"),
+        (queries.ticker_segments, "segment"),
+        (queries.market_regimes, "stress_probability"),
+        (queries.bar_anomaly_scores, "anomaly_score"),
+    ],
+)
+def test_outputs_stay_finite_on_degenerate_data(spark, request, tables, query, output):
+    values = query(spark, request.getfixturevalue(tables)).toArrow()[output].to_numpy()
+    assert len(values) or tables == "frozen_market"
+    assert np.isfinite(values).all() and (values >= 0).all()

@@ -21,7 +21,8 @@ def test_quantile_estimates_have_nearly_the_right_rank(spark):
     for scope, ticker, percent, count, estimate in estimates:
         group = returns[ticker] if scope == "ticker" else np.concatenate(list(returns.values()))
         assert count == len(group)
-        assert (group < estimate).mean() - 0.001 <= percent / 100 <= (group <= estimate).mean() + 0.001
+        assert (group < estimate).mean() <= percent / 100 + 0.001
+        assert (group <= estimate).mean() >= percent / 100 - 0.001
 
 
 def test_growth_counts_an_overlapping_bar_once(spark):
