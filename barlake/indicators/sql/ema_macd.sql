@@ -1,11 +1,15 @@
-WITH RECURSIVE walk AS (
-    SELECT ticker, bar_no, date, close AS ema_12, close AS ema_26, 0::DOUBLE AS macd_signal
+-- Each average is folded over so many bars that any older one would weigh less than 1e-20.
+WITH averages AS (
+    SELECT ticker, date,
+           list_reduce(list(close) OVER (series ROWS 300 PRECEDING),
+                       lambda ema, value: 2 / 13 * value + 11 / 13 * ema) AS ema_12,
+           list_reduce(list(close) OVER (series ROWS 600 PRECEDING),
+                       lambda ema, value: 2 / 27 * value + 25 / 27 * ema) AS ema_26
     FROM intraday
-    WHERE bar_no = 1
-    UNION ALL
-    SELECT b.ticker, b.bar_no, b.date,
-           2 / 13 * close + 11 / 13 * ema_12 AS fast, 2 / 27 * close + 25 / 27 * ema_26 AS slow,
-           2 / 10 * (fast - slow) + 8 / 10 * macd_signal
-    FROM walk JOIN intraday b ON b.ticker = walk.ticker AND b.bar_no = walk.bar_no + 1
+    WINDOW series AS (PARTITION BY ticker ORDER BY date)
 )
-SELECT ticker, date, ema_12, ema_26, ema_12 - ema_26 AS macd, macd_signal FROM walk
+SELECT *, ema_12 - ema_26 AS macd,
+       list_reduce(list(ema_12 - ema_26) OVER (series ROWS 250 PRECEDING),
+                   lambda ema, value: 2 / 10 * value + 8 / 10 * ema) AS macd_signal
+FROM averages
+WINDOW series AS (PARTITION BY ticker ORDER BY date)

@@ -1,21 +1,23 @@
-WITH RECURSIVE walk AS (
-    SELECT ticker, bar_no, true AS rising, date AS best_date, close AS best,
-           NULL::STRUCT(date TIMESTAMP, kind TEXT, close DOUBLE, confirmed_date TIMESTAMP) AS swing
+-- The fold's state is the current extreme, with the direction and the swings found so far.
+WITH series AS (
+    SELECT ticker, list({
+               'date': date, 'close': close, 'rising': true,
+               'found': []::STRUCT(date TIMESTAMP, kind TEXT, close DOUBLE,
+                                   confirmed_date TIMESTAMP)[]
+           } ORDER BY date) AS bars
     FROM daily
-    WHERE bar_no = 1
-    UNION ALL
-    SELECT ticker, bar_no, rising <> reverses,
-           CASE WHEN further OR reverses THEN date ELSE best_date END,
-           CASE WHEN further OR reverses THEN close ELSE best END,
-           CASE WHEN reverses THEN {
-               'date': best_date, 'kind': CASE WHEN rising THEN 'peak' ELSE 'trough' END,
-               'close': best, 'confirmed_date': date} END
-    FROM (
-        SELECT d.ticker, d.bar_no, d.date, d.close, rising, best_date, best,
-               CASE WHEN rising THEN d.close > best ELSE d.close < best END AS further,
-               CASE WHEN rising THEN d.close <= 0.9 * best ELSE d.close >= 1.1 * best END
-                   AS reverses
-        FROM walk JOIN daily d ON d.ticker = walk.ticker AND d.bar_no = walk.bar_no + 1
-    )
+    GROUP BY ticker
+), folded AS (
+    SELECT ticker, list_reduce(bars, lambda best, bar: CASE
+               WHEN if(best.rising, bar.close > best.close, bar.close < best.close)
+               THEN {'date': bar.date, 'close': bar.close, 'rising': best.rising,
+                     'found': best.found}
+               WHEN if(best.rising, bar.close <= 0.9 * best.close, bar.close >= 1.1 * best.close)
+               THEN {'date': bar.date, 'close': bar.close, 'rising': NOT best.rising,
+                     'found': list_append(best.found, {
+                         'date': best.date, 'kind': if(best.rising, 'peak', 'trough'),
+                         'close': best.close, 'confirmed_date': bar.date})}
+               ELSE best END) AS state
+    FROM series
 )
-SELECT ticker, swing.* FROM walk WHERE swing IS NOT NULL
+SELECT ticker, unnest(state.found, recursive := true) FROM folded
