@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlake.operators.relational import stack
+from barlake.operators.slices import is_intraday
 from barlake.sources.partitioning import Grain
 from barlake.sources.scratch import materialize
 from barlake.sources.table import PERIOD, PartitionedTable, Scope, period_start
@@ -18,6 +19,11 @@ SCHEMA = (
 KEY = ["ticker", PERIOD]
 
 
+def merge_grain(interval: str) -> Grain:
+    """The period in which a ticker is recomputed: a day of intraday bars, or else a month."""
+    return "day" if is_intraday(interval) else "month"
+
+
 @dataclass(frozen=True)
 class Coverage:
     """One row per ticker and period with bars: their count, and the last bar before them.

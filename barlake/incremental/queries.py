@@ -1,6 +1,7 @@
 """The daily merge, run on ``data_dir``: store the older snapshots, then apply the newest day."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,9 @@ from barlake.sources.scratch import scratch_path
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed tickers' daily silver after the newest day was merged, and what that changed."""
     inputs = Inputs(spark, data_dir)
-    silver = MergedSilver.fresh(spark, DAILY_INTERVAL, inputs.bronze_bytes(DAILY_INTERVAL))
+    silver = _new_silver(inputs, DAILY_INTERVAL)
     newest = _merge_newest_last(inputs.bronze(DAILY_INTERVAL), silver, inputs.watchlist())
-    return silver.bars.read().select(
+    return silver.read().select(
         *schemas.names(schemas.SILVER), merge_action(newest).alias("merge_action")
     )
 
@@ -30,12 +31,12 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intraday monthly summary after the newest day was applied, and the bars it added."""
     inputs = Inputs(spark, data_dir)
-    silver = MergedSilver.fresh(spark, INTRADAY_INTERVAL, inputs.bronze_bytes(INTRADAY_INTERVAL))
+    silver = _new_silver(inputs, INTRADAY_INTERVAL)
     gold = MonthlyGold(silver, scratch_path(spark, "gold"))
     bronze = inputs.bronze(INTRADAY_INTERVAL)
     newest = _merge_newest_last(bronze, silver, inputs.watchlist(), [gold])
     added = (
-        silver.bars.read()
+        silver.read()
         .where(F.col("snapshot") == newest)
         .groupBy("ticker", year_month(F.col("date")).alias("year_month"))
         .agg(F.count("*").alias("new_bars"))
@@ -46,12 +47,14 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intraday silver in which the newest usable copy of each bar replaces the earlier ones."""
     inputs = Inputs(spark, data_dir)
-    size = inputs.bronze_bytes(INTRADAY_INTERVAL)
-    silver = MergedSilver.fresh(spark, INTRADAY_INTERVAL, size, corrected_bars)
+    silver = replace(_new_silver(inputs, INTRADAY_INTERVAL), resolve=corrected_bars)
     _merge_newest_last(inputs.bronze(INTRADAY_INTERVAL), silver)
-    return silver.bars.read().select(
-        "ticker", "date", *BAR_VALUES, "snapshot", "daily_return", "status"
-    )
+    return silver.read().select("ticker", "date", *BAR_VALUES, "snapshot", "daily_return", "status")
+
+
+def _new_silver(inputs: Inputs, interval: str) -> MergedSilver:
+    path = scratch_path(inputs.spark, "silver")
+    return MergedSilver(inputs.spark, path, interval, inputs.layout(interval))
 
 
 def _merge_newest_last(

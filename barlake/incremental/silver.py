@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from barlake.functions.prices import is_usable
 from barlake.incremental import coverage
-from barlake.incremental.coverage import Coverage
+from barlake.incremental.coverage import Coverage, merge_grain
 from barlake.operators.cleaning import ARRIVAL, clean_bars, earliest_copies, identified
 from barlake.operators.normalize import conform_bronze
 from barlake.operators.relational import stack
@@ -18,11 +18,8 @@ from barlake.operators.series import bar_return
 from barlake.operators.slices import DAILY, Slices, is_intraday, slice_rows
 from barlake.plans.concurrency import concurrently
 from barlake.sources.partitioning import Layout
-from barlake.sources.scratch import scratch_path
 from barlake.sources.table import PERIOD, PartitionedTable, Scope
 
-Resolve = Callable[[DataFrame], DataFrame]
-
 _FROM_PREVIOUS_BAR = ("previous_close", "previous_snapshot", "daily_return")
 _COPY_KEY = ["ticker", "date", *ARRIVAL]
 
@@ -32,8 +29,7 @@ class MergedSilver:
     """Clean bars with returns, stored by time, and the two side tables that merging needs.
 
     Each bar records which snapshot it came from, so a new copy is compared with the stored one
-    and older snapshots are never read again. Bars are recomputed by ticker and period: a day of
-    intraday bars, or a month of longer ones.
+    and older snapshots are never read again.
 
     ``resolve`` turns competing copies into bars. It must give the same answer when some of its
     input is its own earlier output.
@@ -43,15 +39,7 @@ class MergedSilver:
     path: str
     interval: str
     layout: Layout = Layout()
-    resolve: Resolve = clean_bars
-
-    @classmethod
-    def fresh(
-        cls, spark: SparkSession, interval: str, expected_bytes: int, resolve: Resolve = clean_bars
-    ) -> "MergedSilver":
-        """An empty table in the shared working folder."""
-        path, layout = scratch_path(spark, "silver"), Layout.sized_for(expected_bytes)
-        return cls(spark, path, interval, layout, resolve)
+    resolve: Callable[[DataFrame], DataFrame] = clean_bars
 
     @property
     def bars(self) -> PartitionedTable:
@@ -66,8 +54,11 @@ class MergedSilver:
     @property
     def coverage(self) -> Coverage:
         """The periods in which each ticker has bars."""
-        grain = "day" if is_intraday(self.interval) else "month"
-        return Coverage(self._table("coverage", PERIOD), grain)
+        return Coverage(self._table("coverage", PERIOD), merge_grain(self.interval))
+
+    def read(self, scope: Scope | None = None) -> DataFrame:
+        """The clean bars with their returns: all of them, or those in ``scope``."""
+        return self.bars.read(scope)
 
     def merge(self, raw: DataFrame) -> Scope:
         """Take in raw rows, and return the tickers and periods whose bars were rewritten.
@@ -81,7 +72,7 @@ class MergedSilver:
         stale = Scope(periods.select(coverage.KEY), self.coverage.grain)
 
         known_rejects = self.rejected.read(stale)
-        copies = stack(new, self.bars.read(stale).drop(*_FROM_PREVIOUS_BAR), known_rejects)
+        copies = stack(new, self.read(stale).drop(*_FROM_PREVIOUS_BAR), known_rejects)
         lead_ins = periods.select("ticker", "lead_in.*", F.lit(True).alias("_lead_in")).dropna()
         linked = self._slices(copies, periods).look_back(
             stack(self.resolve(copies), lead_ins), 1, _link_to_previous
@@ -92,7 +83,7 @@ class MergedSilver:
         concurrently(
             self.spark,
             partial(self.rejected.replace, rejects, stale),
-            partial(self.coverage.update, periods, stale, self.bars.read(stale)),
+            partial(self.coverage.update, periods, stale, self.read(stale)),
         )
         return stale
 

@@ -1,4 +1,4 @@
-"""Stored tables that follow a merged silver, redoing only what each merge rewrote."""
+"""Stored tables that follow a store of bars, redoing only what each batch of rows changed."""
 
 import math
 from abc import ABC, abstractmethod
@@ -18,21 +18,30 @@ from barlake.functions.time import (
     floor_micros,
     to_micros,
 )
+from barlake.incremental.journal import BarJournal
 from barlake.incremental.silver import MergedSilver
 from barlake.operators.relational import first_rows
 from barlake.operators.series import AVERAGE_LENGTHS
-from barlake.operators.summaries import TOP_COUNT, monthly_summary, roll_up, top_performers
+from barlake.operators.summaries import (
+    TOP_COUNT,
+    monthly_returns,
+    monthly_summary,
+    roll_up,
+    top_performers,
+)
 from barlake.plans.concurrency import concurrently
 from barlake.sources.partitioning import ByTime, Partitioning
 from barlake.sources.scratch import short_lived_intermediates
 from barlake.sources.table import PERIOD, PartitionedTable, Scope, period_start
 
+BarStore = MergedSilver | BarJournal
+
 
 @dataclass(frozen=True)
 class View(ABC):
-    """A table below ``path`` that is derived from ``silver``."""
+    """A table below ``path`` that is derived from the bars in ``store``."""
 
-    silver: MergedSilver
+    store: BarStore
     path: str
 
     @property
@@ -45,17 +54,17 @@ class View(ABC):
         """Catch up with a merge that returned ``stale``. Repeating this changes nothing."""
 
     def _stored(self, name: str, partitioning: Partitioning, *order: str) -> PartitionedTable:
-        return PartitionedTable(self.silver.spark, f"{self.path}/{name}", partitioning, order)
+        return PartitionedTable(self.store.spark, f"{self.path}/{name}", partitioning, order)
 
     def _stored_by_time(self, name: str, time: str) -> PartitionedTable:
-        return self._stored(name, self.silver.layout.by_time(time), "ticker", time)
+        return self._stored(name, self.store.layout.by_time(time), "ticker", time)
 
 
-def absorb(raw: DataFrame, silver: MergedSilver, views: Sequence[View] = ()) -> None:
-    """Merge raw rows into silver and bring its views up to date. Safe to repeat after a stop."""
-    with short_lived_intermediates(silver.spark):
-        stale = silver.merge(raw)
-        concurrently(silver.spark, *(partial(view.refresh, stale) for view in views))
+def absorb(raw: DataFrame, store: BarStore, views: Sequence[View] = ()) -> None:
+    """Merge raw rows into a store and bring its views up to date. Safe to repeat after a stop."""
+    with short_lived_intermediates(store.spark):
+        stale = store.merge(raw)
+        concurrently(store.spark, *(partial(view.refresh, stale) for view in views))
 
 
 @dataclass(frozen=True)
@@ -67,13 +76,14 @@ class HourlyBars(View):
         return self._stored_by_time("hourly_bars", "hour_start")
 
     def refresh(self, stale: Scope) -> None:
-        self.table.replace(roll_up(self.silver.bars.read(stale), 60, "hour_start"), stale)
+        self.table.replace(roll_up(self.store.read(stale), 60, "hour_start"), stale)
 
 
 @dataclass(frozen=True)
 class PriceAlerts(View):
     """The bars that moved by ``threshold`` or more. An alert goes if a late row overturns it."""
 
+    store: MergedSilver
     threshold: float = 0.02
 
     @property
@@ -81,7 +91,7 @@ class PriceAlerts(View):
         return self._stored_by_time("price_alerts", "date")
 
     def refresh(self, stale: Scope) -> None:
-        moves = self.silver.bars.read(stale).select(
+        moves = self.store.read(stale).select(
             "ticker", "date", "close", "previous_close", F.col("daily_return").alias("bar_return")
         )
         self.table.replace(moves.where(F.abs("bar_return") >= self.threshold), stale)
@@ -91,15 +101,16 @@ class PriceAlerts(View):
 class LatestPrices(View):
     """Each ticker's newest bar by time, with its return and moving averages."""
 
+    store: MergedSilver
     lengths: Sequence[int] = AVERAGE_LENGTHS
 
     @property
     def table(self) -> PartitionedTable:
-        return self._stored("latest_prices", self.silver.layout.by_ticker(), "ticker")
+        return self._stored("latest_prices", self.store.layout.by_ticker(), "ticker")
 
     def refresh(self, stale: Scope) -> None:
         reach = max(self.lengths)
-        recent = self.silver.bars.read(self.silver.coverage.newest_periods(stale, reach))
+        recent = self.store.read(self.store.coverage.newest_periods(stale, reach))
         tails = first_rows(recent, ["ticker"], [F.desc("date")], reach, "age")
         newest = (F.max_by(name, "date").alias(name) for name in ("date", "close", "daily_return"))
         averages = (
@@ -131,7 +142,7 @@ class TradingSessions(View):
         return self._stored_by_time("session_pieces", "session_end")
 
     def refresh(self, stale: Scope) -> None:
-        new_pieces = self._pieces_of(self.silver.bars.read(stale))
+        new_pieces = self._pieces_of(self.store.read(stale))
         self.pieces.replace(new_pieces, stale)
         self.table.declare(new_pieces.schema)
 
@@ -168,15 +179,15 @@ class TradingSessions(View):
 
 
 @dataclass(frozen=True)
-class MonthlyGold(View):
-    """The monthly summary, and as ``table`` each month's top performers with their ``place``."""
+class TopPerformers(View):
+    """Each month's ``count`` tickers with the highest return, with their ``place``."""
 
     count: int = TOP_COUNT
 
     @property
     def summary(self) -> PartitionedTable:
         """One row per ticker and month with a bar."""
-        grain = "year" if self.silver.layout.grain == "year" else "month"
+        grain = "year" if self.store.layout.grain == "year" else "month"
         return self._stored("monthly_summary", ByTime("year_month", grain, first_day_of), "ticker")
 
     @property
@@ -188,10 +199,23 @@ class MonthlyGold(View):
         month = period_start(F.col(PERIOD), "month")
         if stale.grain != "month":
             stale = Scope.of(stale.keys, "ticker", month, grain="month")
-        self.summary.replace(monthly_summary(self.silver.bars.read(stale)), stale)
+        self.summary.replace(self._summarise(self.store.read(stale)), stale)
         months = Scope.of(stale.keys, month, grain="month")
         self.table.replace(top_performers(self.summary.read(months), self.count, "place"), months)
 
+    def _summarise(self, bars: DataFrame) -> DataFrame:
+        return monthly_returns(bars)
+
+
+@dataclass(frozen=True)
+class MonthlyGold(TopPerformers):
+    """Top performers whose ``summary`` has all the measures of the gold layer."""
+
+    store: MergedSilver
+
+    def _summarise(self, bars: DataFrame) -> DataFrame:
+        return monthly_summary(bars)
+
 
 def _merge_stretches(stretches: DataFrame, *keys: str) -> DataFrame:
     return stretches.groupBy(*keys).agg(

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.market import benchmark, distribution, index, rankings
 from barlake.operators.series import with_returns
-from barlake.operators.slices import DAILY
-from barlake.operators.summaries import monthly_summary
+from barlake.operators.summaries import monthly_returns
 from barlake.sources.inputs import Inputs
 from barlake.sources.scratch import materialize
 
@@ -40,7 +39,7 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_performer_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listed tickers keep returning to the monthly top three, and for how long in a row."""
     bars = Inputs(spark, data_dir).listed_daily_bars()
-    return rankings.top_streaks(monthly_summary(with_returns(bars, DAILY)))
+    return rankings.top_streaks(monthly_returns(bars))
 
 
 def point_in_time_top_performers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +50,4 @@ def point_in_time_top_performers(spark: SparkSession, data_dir: str) -> DataFram
 def momentum_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a month's winners keep winning in the month after."""
     bars = Inputs(spark, data_dir).daily_bars()
-    return rankings.momentum_quintiles(monthly_summary(with_returns(bars, DAILY)))
+    return rankings.momentum_quintiles(monthly_returns(bars))

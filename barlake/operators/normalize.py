@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, StringType, StructField, TimestampNTZType, TimestampType
 
 from barlake.functions.columns import named, normal_name
 from barlake.functions.time import parse_utc, utc_clock
@@ -20,11 +20,17 @@ def normalize_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
+def time_column(rows: DataFrame) -> StructField:
+    """The column that holds the bar times: ``date``, or else ``datetime``."""
+    for name in ("date", "datetime"):
+        if name in rows.columns:
+            return rows.schema[name]
+    raise ValueError("Missing required column: date or datetime")
+
+
 def normalize_time(rows: DataFrame) -> DataFrame:
-    """Turn ``date``, or else ``datetime``, into a zoneless UTC time called ``date``."""
-    source = next((name for name in ("date", "datetime") if name in rows.columns), None)
-    if source is None:
-        raise ValueError("Missing required column: date or datetime")
+    """Turn the time column into a zoneless UTC time called ``date``."""
+    source = time_column(rows).name
     match rows.schema[source].dataType:
         case TimestampType():
             clock = utc_clock(F.col(source))

@@ -35,7 +35,8 @@ def latest_monthly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_month_top_performers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top performers of the newest month in the data."""
-    return reports.latest_month_top_performers(top_performers(spark, data_dir))
+    monthly = summaries.monthly_returns(Inputs(spark, data_dir).listed_daily_bars())
+    return reports.latest_month_top_performers(summaries.top_performers(monthly))
 
 
 def price_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent returns by ticker for the latest twelve months, for a heat map."""
-    monthly = monthly_summary(spark, data_dir).select("ticker", "year_month", "monthly_return")
+    monthly = summaries.monthly_returns(Inputs(spark, data_dir).listed_daily_bars())
     return charts.monthly_return_matrix(materialize(monthly, "monthly-returns"))
 
 

@@ -30,12 +30,12 @@ def monthly_summary(bars: DataFrame) -> DataFrame:
     gap from the month before, which ``avg_daily_return`` includes. ``trading_days`` counts
     bars, whatever their interval.
     """
-    return (
-        bars.groupBy("ticker", month_start(F.col("date")).alias("year_month"))
-        .agg(*_period_measures())
-        .withColumn("year_month", year_month(F.col("year_month")))
-        .withColumn("monthly_return", open_to_close(F.col("open"), F.col("close")))
-    )
+    return _by_month(bars, _period_measures())
+
+
+def monthly_returns(bars: DataFrame) -> DataFrame:
+    """The part of the monthly summary that rankings use, which needs no ``daily_return``."""
+    return _by_month(bars, [*_first_open_and_last_close(), F.count("*").alias("trading_days")])
 
 
 def period_summaries(
@@ -115,10 +115,22 @@ def _require_part_of_day(minutes: int) -> None:
         raise ValueError(f"A day does not divide into bars of {minutes} minutes")
 
 
+def _by_month(bars: DataFrame, measures: list[Column]) -> DataFrame:
+    return (
+        bars.groupBy("ticker", month_start(F.col("date")).alias("year_month"))
+        .agg(*measures)
+        .withColumn("year_month", year_month(F.col("year_month")))
+        .withColumn("monthly_return", open_to_close(F.col("open"), F.col("close")))
+    )
+
+
+def _first_open_and_last_close() -> list[Column]:
+    return [F.min_by("open", "date").alias("open"), F.max_by("close", "date").alias("close")]
+
+
 def _period_measures() -> list[Column]:
     return [
-        F.min_by("open", "date").alias("open"),
-        F.max_by("close", "date").alias("close"),
+        *_first_open_and_last_close(),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.avg("volume").alias("avg_volume"),

@@ -42,7 +42,7 @@ BEST_AND_WORST_DAYS = """
 def ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the recorded downloads, and return the bronze they leave for every interval."""
     inputs = Inputs(spark, data_dir)
-    lake = Lake.fresh(spark, inputs.response_bytes())
+    lake = Lake.fresh(spark, inputs.layout())
     ingest(lake, inputs.requests(), RecordedProvider(inputs.responses()))
     return lake.all_bronze().select(
         "bar_interval", "ticker", "snapshot", "row_pos", "date", *BAR_VALUES, "ingested_at"
@@ -195,7 +195,7 @@ def watchlist_change_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_lake(inputs: Inputs, interval: str) -> Lake:
-    return Lake.fresh(inputs.spark, inputs.bronze_bytes(interval))
+    return Lake.fresh(inputs.spark, inputs.layout(interval))
 
 
 def _with_bronze(inputs: Inputs, interval: str) -> Lake:

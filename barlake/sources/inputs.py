@@ -9,6 +9,7 @@ from barlake.operators.normalize import conform_bronze
 from barlake.operators.slices import Slices
 from barlake.operators.tickers import restrict_to_tickers
 from barlake.sources import files, schemas
+from barlake.sources.partitioning import Layout
 
 DAILY_INTERVAL = "1d"
 INTRADAY_INTERVAL = "5m"
@@ -43,13 +44,10 @@ class Inputs:
         """The snapshots of an interval, checked against and cast to the bronze schema."""
         return conform_bronze(self.raw(interval))
 
-    def bronze_bytes(self, interval: str) -> int:
-        """The stored size of the snapshots of an interval."""
-        return files.size_in_bytes(self.spark, self._path(_BRONZE_TABLES[interval]))
-
-    def response_bytes(self) -> int:
-        """The stored size of the provider's answers."""
-        return files.size_in_bytes(self.spark, self._path("provider_responses"))
+    def layout(self, interval: str | None = None) -> Layout:
+        """A layout that suits the size of an interval's snapshots, or else of the responses."""
+        table = _BRONZE_TABLES[interval] if interval else "provider_responses"
+        return Layout.sized_for(files.size_in_bytes(self.spark, self._path(table)))
 
     def daily_bars(self) -> DataFrame:
         """The clean daily bars of every ticker."""

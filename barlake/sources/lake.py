@@ -52,10 +52,9 @@ class Lake:
         return cls(spark, *paths, database, layout)
 
     @classmethod
-    def fresh(cls, spark: SparkSession, expected_bytes: int) -> "Lake":
+    def fresh(cls, spark: SparkSession, layout: Layout) -> "Lake":
         """An empty lake with a database of its own, in the shared working folder."""
         database = f"barlake_{uuid.uuid4().hex[:12]}"
-        layout = Layout.sized_for(expected_bytes)
         return cls.under(spark, scratch_path(spark, "lake"), database, layout)
 
     def bronze(self, interval: str) -> PartitionedTable:

@@ -1,6 +1,7 @@
 """Read snapshot files written by other tools, whose schemas have drifted, as one table."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from barlake.functions.columns import named, nan_to_null, normal_name, whole_quotient
 from barlake.functions.time import from_micros
-from barlake.operators.normalize import normalize_time
+from barlake.operators.normalize import normalize_time, time_column
 from barlake.operators.relational import stack
 from barlake.sources.schemas import BRONZE_TYPES
 from barlake.sources.scratch import empty_frame
@@ -37,11 +38,13 @@ def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     footers = listing.load(root).select("path").mapInArrow(_footers, "path string, schema binary")
     # Only file names are gathered here, which Spark also does to plan any scan.
     groups = footers.groupBy("schema").agg(F.collect_list("path")).collect()
-    scans = [
-        _scan(spark, pa.ipc.read_schema(pa.py_buffer(schema)), paths)
-        for schema, paths in sorted(groups)
-    ]
-    return stack(empty_frame(spark, f"{SOURCE_FILE} string, {SOURCE_ROW} bigint"), *scans)
+    by_time_type = defaultdict(list)
+    for schema, paths in sorted(groups):
+        scan = _scan(spark, pa.ipc.read_schema(pa.py_buffer(schema)), paths)
+        time = time_column(scan)
+        by_time_type[time.name, time.dataType].append(scan)
+    timed = (normalize_time(stack(*scans)) for scans in by_time_type.values())
+    return stack(empty_frame(spark, f"{SOURCE_FILE} string, {SOURCE_ROW} bigint"), *timed)
 
 
 def read_dated_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -97,15 +100,13 @@ def _scan(spark: SparkSession, stored: pa.Schema, paths: list[str]) -> DataFrame
     ]
     fields = [stored.field(position) for position in positions]
     schema = StructType([_read_as(field) for field in fields])
-    if len({name.lower() for name in stored.names}) == len(names):
-        rows = spark.read.schema(schema).parquet(*map(_escape_glob, paths))
-        rows = rows.withColumns(
-            {SOURCE_FILE: F.col("_metadata.file_path"), SOURCE_ROW: F.col("_metadata.row_index")}
-        )
-    else:
+    values = [_normalised(field) for field in fields]
+    if len({name.lower() for name in stored.names}) < len(names):
         rows = _scan_by_position(spark, paths, positions, schema)
-    rows = rows.select(*map(_normalised, fields), SOURCE_FILE, SOURCE_ROW)
-    return normalize_time(rows)
+        return rows.select(*values, SOURCE_FILE, SOURCE_ROW)
+    rows = spark.read.schema(schema).parquet(*map(_escape_glob, paths))
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    return rows.select(*values, file.alias(SOURCE_FILE), row.alias(SOURCE_ROW))
 
 
 def _scan_by_position(

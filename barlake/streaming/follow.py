@@ -13,8 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from barlake.incremental.silver import MergedSilver
-from barlake.incremental.views import View, absorb
+from barlake.incremental.views import BarStore, View, absorb
 from barlake.operators.frames import calls
 from barlake.operators.tickers import restrict_to_tickers
 from barlake.plans.ingest import store_answers
@@ -39,13 +38,13 @@ def follow_responses(
 def follow_bronze(
     raw: DataFrame,
     checkpoint: str,
-    silver: MergedSilver,
+    store: BarStore,
     views: Sequence[View] = (),
     tickers: DataFrame | None = None,
 ) -> DataStreamWriter:
-    """Keep silver and its views current from a stream of raw rows, of all or listed tickers."""
+    """Keep a store and its views current from a stream of raw rows, of all or listed tickers."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        absorb(batch if tickers is None else restrict_to_tickers(batch, tickers), silver, views)
+        absorb(batch if tickers is None else restrict_to_tickers(batch, tickers), store, views)
 
     return raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)

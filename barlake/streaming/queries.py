@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.incremental import views
+from barlake.incremental.journal import BarJournal
 from barlake.incremental.silver import MergedSilver
 from barlake.sources import schemas
 from barlake.sources.inputs import DAILY_INTERVAL, INTRADAY_INTERVAL, Inputs
@@ -18,7 +19,7 @@ from barlake.streaming.replay import replay
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store provider answers as they arrive, and describe each snapshot that bronze ends with."""
     inputs = Inputs(spark, data_dir)
-    lake = Lake.fresh(spark, inputs.response_bytes())
+    lake = Lake.fresh(spark, inputs.layout())
     follow = partial(follow_responses, requests=inputs.requests(), lake=lake)
     replay(inputs.responses(), scratch_path(spark, "stream"), follow, ["request_id", "ticker"])
     return (
@@ -35,50 +36,60 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed tickers' intraday silver, kept current from overlapping and late raw rows."""
     inputs = Inputs(spark, data_dir)
-    silver = MergedSilver.fresh(spark, INTRADAY_INTERVAL, inputs.bronze_bytes(INTRADAY_INTERVAL))
+    silver = _new_store(inputs, MergedSilver, INTRADAY_INTERVAL)
     _replay_bronze(inputs, silver, [], inputs.watchlist())
-    return silver.bars.read().select(schemas.names(schemas.SILVER))
+    return silver.read().select(schemas.names(schemas.SILVER))
 
 
 def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bars by event time, revised whenever late rows touch an hour."""
-    return _replayed_view(Inputs(spark, data_dir), INTRADAY_INTERVAL, views.HourlyBars)
+    return _replayed_view(Inputs(spark, data_dir), BarJournal, views.HourlyBars)
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of each ticker's newest close, return and moving averages."""
-    return _replayed_view(Inputs(spark, data_dir), INTRADAY_INTERVAL, views.LatestPrices)
+    return _replayed_view(Inputs(spark, data_dir), MergedSilver, views.LatestPrices)
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each intraday bar that moves two percent or more from the bar before it."""
-    return _replayed_view(Inputs(spark, data_dir), INTRADAY_INTERVAL, views.PriceAlerts)
+    return _replayed_view(Inputs(spark, data_dir), MergedSilver, views.PriceAlerts)
 
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's sessions of activity, which show trading hours, halts and feed outages."""
-    return _replayed_view(Inputs(spark, data_dir), INTRADAY_INTERVAL, views.TradingSessions)
+    return _replayed_view(Inputs(spark, data_dir), BarJournal, views.TradingSessions)
 
 
 def stream_top_performers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month's top three listed tickers, kept current while daily snapshots arrive."""
     inputs = Inputs(spark, data_dir)
-    top = _replayed_view(inputs, DAILY_INTERVAL, views.MonthlyGold, inputs.watchlist())
+    top = _replayed_view(
+        inputs, BarJournal, views.TopPerformers, DAILY_INTERVAL, inputs.watchlist()
+    )
     return top.select("year_month", "place", "ticker", "monthly_return", "trading_days")
 
 
+def _new_store(inputs: Inputs, store_type: type[views.BarStore], interval: str) -> views.BarStore:
+    path = scratch_path(inputs.spark, "bars")
+    return store_type(inputs.spark, path, interval, inputs.layout(interval))
+
+
 def _replayed_view(
-    inputs: Inputs, interval: str, kind: type[views.View], tickers: DataFrame | None = None
+    inputs: Inputs,
+    store_type: type[views.BarStore],
+    view_type: type[views.View],
+    interval: str = INTRADAY_INTERVAL,
+    tickers: DataFrame | None = None,
 ) -> DataFrame:
-    silver = MergedSilver.fresh(inputs.spark, interval, inputs.bronze_bytes(interval))
-    view = kind(silver, scratch_path(inputs.spark, "views"))
-    _replay_bronze(inputs, silver, [view], tickers)
+    view = view_type(_new_store(inputs, store_type, interval), scratch_path(inputs.spark, "views"))
+    _replay_bronze(inputs, view.store, [view], tickers)
     return view.table.read()
 
 
 def _replay_bronze(
-    inputs: Inputs, silver: MergedSilver, derived: list[views.View], tickers: DataFrame | None
+    inputs: Inputs, store: views.BarStore, derived: list[views.View], tickers: DataFrame | None
 ) -> None:
-    follow = partial(follow_bronze, silver=silver, views=derived, tickers=tickers)
+    follow = partial(follow_bronze, store=store, views=derived, tickers=tickers)
     folder = scratch_path(inputs.spark, "stream")
-    replay(inputs.bronze(silver.interval), folder, follow, ["ticker", "snapshot"])
+    replay(inputs.bronze(store.interval), folder, follow, ["ticker", "snapshot"])

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from barlake import Layout
 from barlake.incremental import views
 from barlake.incremental.corrections import corrected_bars
+from barlake.incremental.journal import BarJournal
 from barlake.incremental.silver import MergedSilver
 from barlake.incremental.views import absorb
 from barlake.operators.cleaning import clean_bars
@@ -43,7 +44,7 @@ def test_every_merge_equals_a_rebuild_of_all_rows_so_far(spark, tmp_path):
     for start, end in [(0, 300), (300, 400), (300, 400), (400, 450), (450, 450), (450, 600)]:
         silver.merge(bronze(spark, copies[start:end]))
         rebuilt = with_returns(clean_bars(bronze(spark, copies[:end])), DAILY)
-        assert_same_rows(silver.bars.read().select(rebuilt.columns), rebuilt)
+        assert_same_rows(silver.read().select(rebuilt.columns), rebuilt)
 
 
 def test_new_bars_neither_read_nor_rewrite_older_folders(spark, silver, tmp_path):
@@ -53,7 +54,7 @@ def test_new_bars_neither_read_nor_rewrite_older_folders(spark, silver, tmp_path
         # Made unreadable on purpose, so that any read of it fails the merge.
         file.write_bytes(b"not parquet")
     stale = silver.merge(bronze(spark, [copy("AAA", "2024-02-01 10:00", 15)]))
-    assert rows(silver.bars.read(stale), "close", "daily_return") == [(15, 0.5)]
+    assert rows(silver.read(stale), "close", "daily_return") == [(15, 0.5)]
     assert old_files and old_files <= stored_files(tmp_path)
 
 
@@ -112,7 +113,7 @@ def test_corrections_do_not_depend_on_the_order_of_snapshots(spark, tmp_path):
         days = enumerate(closes[snapshot])
         copies = (copy("AAA", START + day * DAY, close, snapshot) for day, close in days)
         silver.merge(bronze(spark, copies))
-    assert [row[1:] for row in rows(silver.bars.read(), "date", "close", "snapshot", "status")] == [
+    assert [row[1:] for row in rows(silver.read(), "date", "close", "snapshot", "status")] == [
         (1, "20240103", "recovered"),
         (5, "20240103", "corrected"),
         (3, "20240102", "same"),
@@ -123,7 +124,7 @@ def test_corrections_do_not_depend_on_the_order_of_snapshots(spark, tmp_path):
 
 @dataclass(frozen=True)
 class FailingOnce(views.HourlyBars):
-    """Hourly bars whose second refresh fails, after silver has already taken in the batch."""
+    """Hourly bars whose second refresh fails, after the store has already taken in the batch."""
 
     attempts: list = field(default_factory=list)
 
@@ -134,14 +135,16 @@ class FailingOnce(views.HourlyBars):
         super().refresh(stale)
 
 
-def test_stream_resumes_after_a_failure_in_the_middle_of_a_batch(spark, silver, tmp_path):
-    landing, hourly = str(tmp_path / "landing"), FailingOnce(silver, str(tmp_path))
+@pytest.mark.parametrize("store_type", [MergedSilver, BarJournal])
+def test_stream_resumes_after_a_failure_in_the_middle_of_a_batch(spark, tmp_path, store_type):
+    store = store_type(spark, str(tmp_path / "bars"), "5m", Layout(8, "day"))
+    landing, hourly = str(tmp_path / "landing"), FailingOnce(store, str(tmp_path))
     for time in ("2024-02-01 10:05", "2024-02-02 10:00", "2024-02-01 10:00"):
         bronze(spark, [copy("AAA", time, 10)]).write.mode("append").parquet(landing)
 
     def run():
         files = spark.readStream.schema(schemas.BRONZE).option("maxFilesPerTrigger", 1)
-        writer = follow_bronze(files.parquet(landing), str(tmp_path / "offsets"), silver, [hourly])
+        writer = follow_bronze(files.parquet(landing), str(tmp_path / "offsets"), store, [hourly])
         writer.trigger(availableNow=True).start().awaitTermination()
 
     with pytest.raises(StreamingQueryException, match="lost"):
