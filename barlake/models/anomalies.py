@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barlake.functions.time import follows_pause
-from barlake.operators.relational import attach
+from barlake.operators.relational import broadcast_if_small
 from barlake.operators.slices import Slices
 from barlake.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ def anomaly_scores(bars: DataFrame, slices: Slices, threshold: float = 8.0) -> D
         for name in _LEAST_SPREADS
     )
     norms = materialize(measured.groupBy("ticker").agg(*deciles), "ticker-norms")
-    scaled = attach(measured, norms, ["ticker"]).select(
+    scaled = measured.join(broadcast_if_small(norms), "ticker").select(
         "ticker", "date", "opens", *map(_on_own_scale, _LEAST_SPREADS)
     )
     distances = _learn_distances(scaled)

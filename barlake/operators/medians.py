@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.operators.relational import attach
 from barlake.operators.slices import Slices
 
 
@@ -15,15 +14,17 @@ def large_group_medians(rows: DataFrame, key: str, value: str, name: str) -> Dat
     several times, so pass stored rows.
     """
     slices = Slices.plan(rows, key, (value,))
+    of_small_groups = slices.short(rows).groupBy(key).agg(F.median(value).alias(name))
     if not slices.is_cut:
-        return rows.groupBy(key).agg(F.median(value).alias(name))
-    tagged = slices.tag(rows.select(key, value))
+        return of_small_groups
+    large = slices.long(rows).select(key, value)
     before, count, half = F.col("before"), F.col("count"), F.col("half")
     holds_middle = (before <= half) & (before + count >= half)
 
     group = Window.partitionBy(key)
     middle_ranges = (
-        tagged.groupBy(slices.parts)
+        slices.tag(large)
+        .groupBy(slices.parts)
         .agg(F.count("*").alias("count"), F.min(value).alias("low"), F.max(value).alias("high"))
         .withColumn("before", F.sum(count).over(group.orderBy("low")) - count)
         .withColumn("half", F.sum(count).over(group) / 2)
@@ -31,8 +32,9 @@ def large_group_medians(rows: DataFrame, key: str, value: str, name: str) -> Dat
         .groupBy(key, "half")
         .agg(F.min(before).alias("below"), F.min("low").alias("low"), F.max("high").alias("high"))
     )
+    # There is one range per group that is cut, and Slices bounds how many of those there are.
     return (
-        attach(rows.select(key, value), middle_ranges, [key])
+        large.join(F.broadcast(middle_ranges), key)
         .where(F.col(value).between(F.col("low"), F.col("high")))
         .groupBy(key, "half", "below", value)
         .count()
@@ -40,4 +42,5 @@ def large_group_medians(rows: DataFrame, key: str, value: str, name: str) -> Dat
         .where(holds_middle)
         .groupBy(key)
         .agg(((F.min(value) + F.max(value)) / 2).alias(name))
+        .union(of_small_groups)
     )

@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS_SETTING = "spark.barlake.broadcastRows"
+
+_DEFAULT_BROADCAST_ROWS = 500_000
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that a frame lacks is null."""
@@ -40,6 +44,24 @@ def attach(rows: DataFrame, facts: DataFrame, keys: list[str], how: str = "inner
     return rows.join(facts.hint("rebalance"), keys, how)
 
 
+def broadcast_if_small(facts: DataFrame) -> DataFrame:
+    """Count a narrow side of a join, and mark it for a broadcast or else for a splittable shuffle.
+
+    Unlike ``attach``, this spares the other side its shuffle when ``facts`` are few.
+    """
+    limit = int(facts.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+    return F.broadcast(facts) if facts.count() <= limit else facts.hint("rebalance")
+
+
+def same_ticker(ticker: Column, other: Column) -> Column:
+    """Equality of tickers, as the condition of a join that a dominant ticker may have to pass.
+
+    Spark does not split a skewed join whose partitioning a later window or aggregate relies on.
+    Comparing the bytes hides that partitioning, so nothing can rely on it.
+    """
+    return ticker.cast("binary") == other.cast("binary")
+
+
 def with_search(
     rows: DataFrame, name: str, most: int, reached: Callable[[Column], Column]
 ) -> DataFrame:

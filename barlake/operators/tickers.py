@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.operators.relational import broadcast_if_small, same_ticker
+
 
 def ticker_frame(spark: SparkSession, tickers: DataFrame | Iterable[str]) -> DataFrame:
     """A list of tickers, given as a frame or as Python strings, without its null entries."""
@@ -23,12 +25,9 @@ def distinct_tickers(rows: DataFrame) -> DataFrame:
 
 
 def restrict_to_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The rows of listed tickers.
-
-    The list grows with the market, so there is no broadcast hint: Spark broadcasts it while it
-    is small, and otherwise shuffles and splits the partition of a dominant ticker.
-    """
-    return rows.join(tickers.select("ticker"), "ticker", "left_semi")
+    """The rows of listed tickers. The list grows with the market, so this counts it first."""
+    listed = broadcast_if_small(tickers.select(F.col("ticker").alias("_listed")))
+    return rows.join(listed, same_ticker(F.col("ticker"), F.col("_listed")), "left_semi")
 
 
 def with_listed_flag(totals: DataFrame, tickers: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.operators.relational import stack
+from barlake.operators.relational import same_ticker, stack
 from barlake.sources import files
 from barlake.sources.partitioning import ByTicker, Grain, Partitioning
 from barlake.sources.scratch import empty_frame
@@ -83,11 +83,14 @@ class Scope:
         return [day for (day,) in self.keys.select(PERIOD).distinct().collect()]
 
     def _join(self, rows: DataFrame, partitioning: Partitioning, how: str) -> DataFrame:
-        def stored_value(name: str) -> Column:
-            return period_start(partitioning.day(), self.grain) if name == PERIOD else F.col(name)
+        def matches(name: str) -> Column:
+            key = F.col(f"_key_{name}")
+            if name == PERIOD:
+                return period_start(partitioning.day(), self.grain) == key
+            return same_ticker(F.col(name), key) if name == "ticker" else F.col(name) == key
 
         names = self.keys.columns
-        conditions = [stored_value(name) == F.col(f"_key_{name}") for name in names]
+        conditions = [matches(name) for name in names]
         if self.since:
             conditions.append(partitioning.day() >= F.lit(self.since.isoformat()).cast("date"))
         return rows.join(self.keys.toDF(*(f"_key_{name}" for name in names)), conditions, how)
@@ -150,7 +153,8 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, mode: str) -> None:
         self.declare(rows.schema)
         column = self.partitioning.column
-        placed = rows.withColumn(column, self.partitioning.number())
+        homeless = F.raise_error(f"A row for {self.path} has no {self.partitioning.source}")
+        placed = rows.withColumn(column, F.coalesce(self.partitioning.number(), homeless))
         if not self.partitioning.has_few_folders:
             # This gives a small folder one file, and spreads a large one over many tasks.
             placed = placed.hint("rebalance", column)

@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from barlake.indicators import queries as indicators
 from barlake.market import queries as market
 from barlake.operators import queries
-from barlake.operators.relational import attach
+from barlake.operators.cleaning import earliest_copies
+from barlake.operators.relational import BROADCAST_ROWS_SETTING, attach
 from barlake.operators.tickers import restrict_to_tickers
 from barlake.quality import queries as quality
+from barlake.sources.partitioning import ByTicker
+from barlake.sources.table import Scope
 from tests.support import executed_plan, sample_data, settings
 
+BUCKETS = ByTicker(8)
 NO_BROADCAST_AND_TINY_PARTITIONS = {
+    BROADCAST_ROWS_SETTING: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -65,16 +70,22 @@ def test_windows_over_long_series_run_in_slices(spark, query):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
 
 
+def some_tickers(bars):
+    return bars.select("ticker").where("ticker < '5'").distinct()
+
+
 @pytest.mark.parametrize(
-    "join",
+    "job",
     [
-        lambda bars: restrict_to_tickers(bars, bars.sparkSession.range(50).toDF("ticker")),
+        lambda bars: earliest_copies(restrict_to_tickers(bars, some_tickers(bars))),
+        lambda bars: earliest_copies(Scope.of(some_tickers(bars), "ticker").inside(bars, BUCKETS)),
         lambda bars: attach(bars, bars.groupBy("ticker").count(), ["ticker"]),
     ],
-    ids=["ticker list", "facts per ticker"],
+    ids=["ticker list", "scope of a table", "facts per ticker"],
 )
-def test_dominant_ticker_is_split_when_the_other_side_is_too_big_to_broadcast(spark, join):
-    ticker = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 997).alias("ticker")
+def test_dominant_ticker_is_split_when_the_other_side_is_too_big_to_broadcast(spark, job):
+    number = F.col("id")
+    ticker = F.when(number % 2 == 0, 0).otherwise(number % 997).cast("string")
     with settings(spark, NO_BROADCAST_AND_TINY_PARTITIONS):
-        bars = spark.range(0, 60_000, 1, 8).select(ticker, F.xxhash64("id"))
-        assert "skew=true" in executed_plan(join(bars))
+        bars = spark.range(0, 60_000, 1, 8).select(ticker, F.xxhash64(number), number, number)
+        assert "skew=true" in executed_plan(job(bars.toDF("ticker", "date", "snapshot", "row_pos")))

@@ -72,6 +72,11 @@ def test_columns_can_be_added_but_not_retyped(spark, tmp_path):
         table.append(table.read().withColumn("close", F.lit("high")))
 
 
+def test_row_without_a_folder_is_refused(spark, tmp_path):
+    with pytest.raises(PySparkException, match="has no date"):
+        filled_table(spark, tmp_path).append(frame(spark, SCHEMA, [("A", None, 1.0)]))
+
+
 def test_another_layout_is_refused(spark, tmp_path):
     filled_table(spark, tmp_path, "month")
     with pytest.raises(ValueError, match="partitioned by part_month"):
