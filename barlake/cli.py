@@ -31,12 +31,7 @@ def _refresh(lake: Lake, options: argparse.Namespace) -> None:
     provider = None
     if options.download:
         provider = ClientProvider(pkgutil.resolve_name(options.download), options.concurrency)
-    report = refresh(
-        lake, tickers, options.period, options.interval, options.stages, provider=provider
-    )
-    for title, rows in report.latest.items():
-        print(title)
-        rows.show(truncate=False)
+    refresh(lake, tickers, options.period, options.interval, options.stages, provider=provider)
 
 
 def _import(lake: Lake, options: argparse.Namespace) -> None:

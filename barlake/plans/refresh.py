@@ -92,12 +92,21 @@ def refresh(
 
 
 def latest_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The newest prices, monthly rows and top performers, for the tables that are published."""
-    return {
-        name: report(warehouse.table(table))
-        for name, (table, report) in _REPORTS.items()
-        if warehouse.has_table(table)
-    }
+    """The newest prices, monthly rows and top performers, for the tables that are published.
+
+    Each report has a handful of rows, which are fetched now so that they outlast later refreshes.
+    """
+
+    def deliver(name: str) -> DataFrame:
+        table, report = _REPORTS[name]
+        lazy = report(warehouse.table(table))
+        rows = lazy.toArrow()
+        log.info("%s:\n%s", name, rows.to_pandas().to_string(index=False))
+        return warehouse.spark.createDataFrame(rows, lazy.schema)
+
+    names = [name for name, (table, _) in _REPORTS.items() if warehouse.has_table(table)]
+    delivered = concurrently(warehouse.spark, *(partial(deliver, name) for name in names))
+    return dict(zip(names, delivered))
 
 
 def _clean_stored_bronze(lake: Lake, interval: str, tickers: DataFrame) -> Outcome:

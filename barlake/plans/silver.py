@@ -9,10 +9,11 @@ from barlake.operators.cleaning import ARRIVAL, clean_bars
 from barlake.operators.normalize import conform_bronze
 from barlake.operators.series import with_returns
 from barlake.operators.slices import slices_for
-from barlake.operators.tickers import restrict_to_tickers, tickers_without_rows
+from barlake.operators.tickers import distinct_tickers, restrict_to_tickers, tickers_without_rows
 from barlake.plans.concurrency import concurrently
 from barlake.plans.outcome import Outcome, warn_about
 from barlake.sources.lake import Lake
+from barlake.sources.scratch import materialize
 from barlake.sources.table import Scope
 
 log = logging.getLogger(__name__)
@@ -25,13 +26,15 @@ def build_silver(lake: Lake, interval: str, raw: DataFrame, tickers: DataFrame)
     and so do listed tickers without any snapshot, which the outcome names as skipped.
     """
     bronze = conform_bronze(raw)
-    listed, skipped = restrict_to_tickers(bronze, tickers), tickers_without_rows(tickers, bronze)
+    listed = restrict_to_tickers(bronze, tickers)
+    with_bronze = materialize(distinct_tickers(listed), "tickers-with-bronze")
+    skipped = tickers_without_rows(tickers, with_bronze)
     bars = clean_bars(listed).drop(*ARRIVAL, "request_id")
     history = with_returns(bars, slices_for(bronze, interval))
     silver = lake.silver(interval)
     concurrently(
         lake.spark,
-        partial(silver.replace, history, Scope.of(listed, "ticker")),
+        partial(silver.replace, history, Scope(with_bronze)),
         partial(warn_about, log, "Listed tickers without bronze", skipped),
     )
     return Outcome({interval: silver.read()}, skipped)

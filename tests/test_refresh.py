@@ -121,7 +121,7 @@ def test_refresh_that_stopped_between_gold_writes_is_finished_from_silver(spark,
 
 
 def test_command_line_refreshes_queries_and_feeds_the_dashboard(
-    spark, tmp_path, capsys, monkeypatch
+    spark, tmp_path, capsys, caplog, monkeypatch
 ):
     def download(ticker, period, interval):
         prices = dict.fromkeys(["Open", "High", "Low", "Close", "Volume"], [10, 12])
@@ -130,7 +130,7 @@ def test_command_line_refreshes_queries_and_feeds_the_dashboard(
     monkeypatch.setitem(sys.modules, "stand_in_client", SimpleNamespace(download=download))
     place = ["--lake", str(tmp_path), "--database", "command_line"]
     main(["refresh", *place, "--tickers", "AAA", "BBB", "--download", "stand_in_client:download"])
-    assert "latest_month_top_performers" in capsys.readouterr().out
+    assert "latest_month_top_performers" in caplog.text
     main(["sql", *place, "SELECT sum(trading_days) * 111 AS bars FROM monthly_summary"])
     assert "444" in capsys.readouterr().out
     main(["dashboard", *place])
