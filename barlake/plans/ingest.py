@@ -109,7 +109,7 @@ def _store_frames(bronze: PartitionedTable, latest: DataFrame, fields: set[str])
     # Imported snapshots have no request, and give way to any download of their day.
     run = F.when(F.col("request_id").isNotNull(), F.struct("ingested_at", "request_id"))
     stored_runs = same_day.groupBy(_SNAPSHOT_KEY).agg(F.max(run).alias("stored_run"))
-    current = latest.join(stored_runs, _SNAPSHOT_KEY, "left").where(
+    current = latest.join(materialize(stored_runs, "stored-runs"), _SNAPSHOT_KEY, "left").where(
         F.col("stored_run").isNull() | (run >= F.col("stored_run"))
     )
     bronze.replace(frames.flatten(current, fields), Scope(current.select(_SNAPSHOT_KEY)))

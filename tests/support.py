@@ -26,9 +26,12 @@ def sample_data(scale: str) -> str:
 
 
 def local_session(folder: Path) -> SparkSession:
-    """A session that keeps its files in ``folder``, in a zone far from UTC with summer time."""
+    """A session that keeps its files in ``folder``.
+
+    It retries a failed task, as a cluster does, and has a zone far from UTC with summer time.
+    """
     return (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")

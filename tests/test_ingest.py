@@ -1,6 +1,7 @@
 """Downloads through a client on the executors, and snapshot files from other tools."""
 
 import math
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ def client(close: float, call_log: Path | None = None) -> ClientProvider:
         if call_log:
             with call_log.open("a") as log:
                 log.write(f"{ticker} {period} {interval}\n")
+        if ticker == "CRASH" and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
         if ticker == "DOWN":
             raise TimeoutError("no answer")
         if ticker == "GONE":
@@ -59,6 +63,12 @@ def test_each_ticker_is_fetched_once_and_failures_are_reported(lake, tmp_path):
     assert sorted(call_log.read_text().splitlines()) == ["007 5d 5m", "DOWN 5d 5m", "GONE 5d 5m"]
 
 
+def test_lost_worker_neither_loses_nor_repeats_a_download(lake):
+    tickers = ["CRASH", *(f"T{number}" for number in range(9))]
+    stored = run(lake, tickers, "2024-02-01T10:00", client(1.0)).datasets["5m"]
+    assert rows(stored.groupBy("ticker").count()) == [(ticker, 2) for ticker in tickers]
+
+
 def test_latest_run_of_a_day_stands_and_other_days_accumulate(lake):
     run(lake, ["AAA", "BBB"], "2024-02-01T10:00", client(1.0))
     run(lake, ["AAA"], "2024-02-01T12:00", client(2.0))

@@ -1,12 +1,14 @@
 """Merges and streams end where a full rebuild does, whatever arrives when."""
 
 from dataclasses import dataclass, field
+from itertools import product
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from barlake import Layout
+from barlake.definitions import sql_definitions
 from barlake.incremental import views
 from barlake.incremental.corrections import corrected_bars
 from barlake.incremental.journal import BarJournal
@@ -17,8 +19,9 @@ from barlake.operators.series import with_returns
 from barlake.operators.slices import DAILY
 from barlake.sources import schemas
 from barlake.streaming.follow import follow_bronze
+from tests.awkward_tables import write_tables
 from tests.builders import DAY, START, at, bronze, copy
-from tests.support import assert_same_rows, rows, stored_files
+from tests.support import assert_same_rows, rows, run_sql, stored_files
 
 EARLIER = "20240101"
 
@@ -47,6 +50,37 @@ def test_every_merge_equals_a_rebuild_of_all_rows_so_far(spark, tmp_path):
         assert_same_rows(silver.read().select(rebuilt.columns), rebuilt)
 
 
+def test_views_of_a_live_feed_match_their_definitions_after_every_batch(spark, tmp_path):
+    """Each batch brings two new days and revises the one before, while older days stay closed."""
+    random, path = Random(5), str(tmp_path / "views")
+    silver = MergedSilver(spark, str(tmp_path / "silver"), "5m", Layout(1, "month"))
+    followers = {
+        "stream_trading_sessions": views.TradingSessions(silver, path),
+        "stream_latest_prices": views.LatestPrices(silver, path),
+        "stream_price_alerts": views.PriceAlerts(silver, path),
+    }
+    # The share of a ticker's half-hours that a batch delivers, and the share of those that is bad.
+    habits = list(product([1, 0.9, 0.3, 0.01], [0, 0.004, 0.5], range(3)))
+    arrived = []
+    for day in range(27, 39, 2):
+        batch = [
+            copy(
+                str(habit),
+                START + half_hour * DAY / 48,
+                None if random.random() < habit[1] else random.uniform(100, 103),
+                row_pos=random.getrandbits(60),
+            )
+            for habit in habits
+            for half_hour in range(48 * day, 48 * (day + 3))
+            if random.random() < habit[0]
+        ]
+        absorb(bronze(spark, batch), silver, list(followers.values()))
+        arrived += ({**row, "datetime": row["date"]} for row in batch)
+        so_far = write_tables(tmp_path, {"bronze_intraday": arrived})
+        for name, view in followers.items():
+            assert_same_rows(view.table.read(), run_sql(sql_definitions()[name], so_far))
+
+
 def test_new_bars_neither_read_nor_rewrite_older_folders(spark, silver, tmp_path):
     silver.merge(bronze(spark, [copy("AAA", "2023-01-05 10:00", 10)]))
     old_files = {file for file in stored_files(tmp_path) if "=2023" in file.parent.name}
