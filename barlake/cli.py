@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from barlake.plans.dashboard import write_dashboard
 from barlake.plans.ingest import import_snapshots
 from barlake.plans.refresh import STAGES, refresh
-from barlake.sources.lake import Lake
+from barlake.sources.lake import ENRICHED_PRICES, Lake
 from barlake.sources.partitioning import PERIOD_DIGITS, Layout
 from barlake.sources.providers import ClientProvider
 from barlake.sources.snapshots import read_dated_snapshots
@@ -48,6 +48,8 @@ def _sql(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def _dashboard(lake: Lake, options: argparse.Namespace) -> None:
+    if not lake.has_gold(ENRICHED_PRICES) or lake.gold_is_unfinished():
+        raise SystemExit(f"There is no finished gold in {options.lake}; refresh it first")
     write_dashboard(lake, options.interval, f"{options.lake}/dashboard")
 
 

@@ -129,6 +129,8 @@ def test_command_line_refreshes_queries_and_feeds_the_dashboard(
 
     monkeypatch.setitem(sys.modules, "stand_in_client", SimpleNamespace(download=download))
     place = ["--lake", str(tmp_path), "--database", "command_line"]
+    with pytest.raises(SystemExit, match="no finished gold"):
+        main(["dashboard", *place])
     main(["refresh", *place, "--tickers", "AAA", "BBB", "--download", "stand_in_client:download"])
     assert "latest_month_top_performers" in caplog.text
     main(["sql", *place, "SELECT sum(trading_days) * 111 AS bars FROM monthly_summary"])
