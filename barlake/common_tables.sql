@@ -1,4 +1,4 @@
--- The raw, clean and summarised bars that all other definitions start from.
+-- The tables that several definitions share: bars, months, downloads, snapshots and correlations.
 -- NaN is found with isfinite, because DuckDB answers isnan from Parquet statistics that omit it.
 WITH raw AS NOT MATERIALIZED (
     SELECT 'daily' AS source, ticker, date, open, high, low, close, volume,

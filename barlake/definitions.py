@@ -1,20 +1,20 @@
 """What each query returns, stated a second time in plain SQL for DuckDB.
 
 A definition is the file ``sql/<query>.sql`` in the query's own package. It reads the five input
-tables by name, and may use the common table expressions of ``operators/sql/clean_bars.sql``.
+tables by name, and may use the common table expressions of ``common_tables.sql``.
 The tests compare every query that has a definition with it.
 """
 
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
-_SHARED = _PACKAGE / "operators" / "sql" / "clean_bars.sql"
+_SHARED = _PACKAGE / "common_tables.sql"
 
 
 def sql_definitions() -> dict[str, str]:
     """One complete statement for each query that has a definition, by query name."""
     files = sorted(_PACKAGE.glob("*/sql/*.sql"))
-    return {file.stem: with_shared_tables(file.read_text()) for file in files if file != _SHARED}
+    return {file.stem: with_shared_tables(file.read_text()) for file in files}
 
 
 def with_shared_tables(select: str) -> str:

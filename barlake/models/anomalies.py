@@ -41,7 +41,7 @@ def anomaly_scores(bars: DataFrame, slices: Slices, threshold: float = 8.0) -> D
         for name in _LEAST_SPREADS
     )
     norms = materialize(measured.groupBy("ticker").agg(*deciles), "ticker-norms")
-    scaled = measured.join(broadcast_if_small(norms), "ticker").select(
+    scaled = measured.join(broadcast_if_small(norms, norms.count()), "ticker").select(
         "ticker", "date", "opens", *map(_on_own_scale, _LEAST_SPREADS)
     )
     distances = _learn_distances(scaled)

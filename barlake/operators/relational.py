@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS_SETTING = "spark.barlake.broadcastRows"
 
+# Up to this many keys are matched by a filter, which lets a file scan skip data; more, by a join.
+MAX_KEYS_IN_FILTER = 256
+
 _DEFAULT_BROADCAST_ROWS = 500_000
 
 
@@ -44,13 +47,13 @@ def attach(rows: DataFrame, facts: DataFrame, keys: list[str], how: str = "inner
     return rows.join(facts.hint("rebalance"), keys, how)
 
 
-def broadcast_if_small(facts: DataFrame) -> DataFrame:
-    """Count a narrow side of a join, and mark it for a broadcast or else for a splittable shuffle.
+def broadcast_if_small(facts: DataFrame, row_count: int) -> DataFrame:
+    """Mark a narrow side of a join for a broadcast, or else for a shuffle that can be split.
 
     Unlike ``attach``, this spares the other side its shuffle when ``facts`` are few.
     """
     limit = int(facts.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(facts) if facts.count() <= limit else facts.hint("rebalance")
+    return F.broadcast(facts) if row_count <= limit else facts.hint("rebalance")
 
 
 def same_ticker(ticker: Column, other: Column) -> Column:

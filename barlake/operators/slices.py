@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barlake.operators.relational import first_rows, with_search
+from barlake.operators.relational import MAX_KEYS_IN_FILTER, first_rows, with_search
 from barlake.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -26,7 +26,6 @@ MAX_SLICES = 2**17
 _DEFAULT_SLICE_ROWS = 50_000
 _ROWS_WORTH_A_TASK = 2_000
 _MARKS_PER_SLICE = 32
-_MAX_KEYS_IN_FILTER = 256
 
 
 @dataclass(frozen=True)
@@ -142,7 +141,7 @@ class Slices:
 
     def long(self, rows: DataFrame) -> DataFrame:
         """The rows of the series that are cut. A short list of keys reaches the file scan."""
-        if len(self.long_keys) <= _MAX_KEYS_IN_FILTER:
+        if len(self.long_keys) <= MAX_KEYS_IN_FILTER:
             return rows.where(F.col(self.key).isin(*self.long_keys))
         return rows.join(F.broadcast(self.cuts.select(self.key)), self.key, "left_semi")
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators.relational import broadcast_if_small, same_ticker
+from barlake.operators.relational import MAX_KEYS_IN_FILTER, broadcast_if_small, same_ticker
 
 
 def ticker_frame(spark: SparkSession, tickers: DataFrame | Iterable[str]) -> DataFrame:
@@ -26,8 +26,12 @@ def distinct_tickers(rows: DataFrame) -> DataFrame:
 
 def restrict_to_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
     """The rows of listed tickers. The list grows with the market, so this counts it first."""
-    listed = broadcast_if_small(tickers.select(F.col("ticker").alias("_listed")))
-    return rows.join(listed, same_ticker(F.col("ticker"), F.col("_listed")), "left_semi")
+    listed = tickers.select(F.col("ticker").alias("_listed"))
+    entries = listed.count()
+    if entries <= MAX_KEYS_IN_FILTER:
+        return rows.where(F.col("ticker").isin([ticker for (ticker,) in listed.collect()]))
+    matches = same_ticker(F.col("ticker"), F.col("_listed"))
+    return rows.join(broadcast_if_small(listed, entries), matches, "left_semi")
 
 
 def with_listed_flag(totals: DataFrame, tickers: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ class Warehouse:
         Spark's default catalog forgets its tables with the session; a shared one needs no opening.
         """
         for name in self.names():
-            self._register(name)
+            self._register(name, self.spark.read.parquet(self._location(name)).schema)
 
     def has_table(self, name: str) -> bool:
         """Whether this session's catalog knows a table."""
@@ -74,20 +74,29 @@ class Warehouse:
         no_tables = empty_frame(self.spark, "table_name string, row_count bigint")
         return reduce(DataFrame.union, counts, no_tables)
 
-    def _register(self, name: str, schema: StructType | None = None) -> None:
-        location = f"{self.path}/{name}/{self._current_copy(name)}"
+    def _register(self, name: str, schema: StructType) -> None:
+        """Point the catalog at the current copy; in one step unless the columns have changed."""
+        table, location = self._qualified(name), self._location(name)
+        if self.has_table(name) and self.table(name).schema == schema.toNullable():
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(location)}")
+            return
         self._create_database()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
-        self.spark.catalog.createTable(
-            self._qualified(name), files.absolute(self.spark, location), "parquet", schema
-        )
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.catalog.createTable(table, location, "parquet", schema)
 
     def _create_database(self) -> None:
-        location = files.absolute(self.spark, self.path).replace("'", r"\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{location}'")
+        location = _quoted(files.absolute(self.spark, self.path))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
+
+    def _location(self, name: str) -> str:
+        return files.absolute(self.spark, f"{self.path}/{name}/{self._current_copy(name)}")
 
     def _current_copy(self, name: str) -> str | None:
         return files.read_text(self.spark, f"{self.path}/{name}/_current")
 
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -21,7 +21,7 @@ def awkward_data(tmp_path_factory):
 @pytest.fixture
 def lake(spark, tmp_path):
     database = f"test_{abs(hash(tmp_path))}"
-    return Lake.under(spark, str(tmp_path / "a lake"), database, Layout(ticker_buckets=8))
+    return Lake.under(spark, str(tmp_path / "someone's lake"), database, Layout(ticker_buckets=8))
 
 
 @pytest.fixture

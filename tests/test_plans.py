@@ -10,10 +10,11 @@ from barlake.market import queries as market
 from barlake.operators import queries
 from barlake.operators.cleaning import earliest_copies
 from barlake.operators.relational import BROADCAST_ROWS_SETTING, attach
-from barlake.operators.tickers import restrict_to_tickers
+from barlake.operators.tickers import restrict_to_tickers, ticker_frame
 from barlake.quality import queries as quality
 from barlake.sources.partitioning import ByTicker
 from barlake.sources.table import Scope
+from tests.awkward_tables import ODD_NAMES
 from tests.support import executed_plan, sample_data, settings
 
 BUCKETS = ByTicker(8)
@@ -70,6 +71,26 @@ def test_windows_over_long_series_run_in_slices(spark, query):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    "padding, broadcast_rows, method",
+    [
+        (0, 500, r"PushedFilters: \[In\(ticker"),
+        (300, 500, "BroadcastHashJoin"),
+        (300, 0, "SortMergeJoin"),
+    ],
+)
+def test_ticker_list_is_matched_exactly_by_the_method_that_suits_its_length(
+    spark, awkward_data, padding, broadcast_rows, method
+):
+    bars = spark.read.parquet(f"{awkward_data}/bronze_daily.parquet").select("ticker")
+    listed = ticker_frame(spark, [*ODD_NAMES, None, "7", *["UNKNOWN"] * padding])
+    limits = {BROADCAST_ROWS_SETTING: broadcast_rows, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, limits):
+        kept = restrict_to_tickers(bars, listed)
+        assert re.search(method, executed_plan(kept))
+        assert {ticker for (ticker,) in kept.collect()} == set(ODD_NAMES)
+
+
 def some_tickers(bars):
     return bars.select("ticker").where("ticker < '5'").distinct()
 

@@ -76,6 +76,12 @@ def test_failed_copy_leaves_the_published_table(spark, lake):
     assert lake.warehouse.table("numbers").count() == 2
 
 
+def test_table_follows_each_new_copy_and_its_columns(spark, lake):
+    for size, column in [(1, "id"), (2, "id"), (3, "id"), (4, "renamed")]:
+        lake.warehouse.publish("numbers", spark.range(size).toDF(column))
+        assert rows(lake.warehouse.sql(f"SELECT count({column}) FROM numbers")) == [(size,)]
+
+
 def test_published_tables_can_be_opened_in_another_catalog(spark, lake):
     lake.warehouse.publish("numbers", spark.range(2))
     lake.warehouse.publish("numbers", spark.range(7))
@@ -84,7 +90,8 @@ def test_published_tables_can_be_opened_in_another_catalog(spark, lake):
     assert rows(elsewhere.sql("SELECT count(*) FROM numbers WHERE id > :n", {"n": 2})) == [(4,)]
     assert spark.catalog.currentDatabase() == "default"
 
-    lake.warehouse.publish("numbers", spark.range(3))
+    for size in (5, 3):
+        lake.warehouse.publish("numbers", spark.range(size))
     elsewhere.open()
     assert elsewhere.table("numbers").count() == 3
 
