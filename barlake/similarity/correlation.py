@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.operators.graph import connected_components, link
 from barlake.operators.relational import attach, first_rows
-from barlake.similarity.components import components, link
 from barlake.similarity.vectors import BLOCK_RETURNS, Panel, compare_all, return_vectors, varies
 from barlake.sources.scratch import materialize
 
@@ -67,11 +67,12 @@ def correlation_clusters(
             here, there = np.nonzero(_correlate(left, right, min_days)[1] >= threshold)
             link(roots, left.rows[here], right.rows[there])
         linked = np.flatnonzero(roots != np.arange(len(names)))
-        return pa.table({"ticker": names.take(linked), "peer": names.take(roots[linked])})
+        return pa.table({"node": names.take(linked), "peer": names.take(roots[linked])})
 
-    schema = "ticker string, peer string"
+    schema = "node string, peer string"
     links = compare_all(_vectors(returns, min_days), links_in_tile, schema, block_returns)
-    members = materialize(components(links), "components")
+    members = connected_components(links).withColumnRenamed("node", "ticker")
+    members = materialize(members, "components")
     clusters = members.groupBy("component").agg(
         F.min("ticker").alias("least"), F.count("*").alias("size")
     )

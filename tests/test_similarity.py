@@ -6,12 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barlake.similarity.components import components
+from barlake.operators.graph import connected_components
 from barlake.similarity.correlation import correlated_peers, correlation_clusters
 from barlake.similarity.factors import principal_component
 from barlake.similarity.twins import twin_listings
 from tests.builders import frame, returns_frame
-from tests.support import rows
+from tests.support import rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -72,12 +72,14 @@ def test_clusters_follow_chains_across_tiles(spark):
     ]
 
 
-@pytest.mark.parametrize("task_edges", [0, 30])
-def test_components_of_a_graph_too_large_for_one_task(spark, task_edges):
+@pytest.mark.parametrize("batch_edges", [1, 30])
+def test_components_of_a_graph_too_large_for_one_batch(spark, batch_edges):
     chain = [(f"chain {n}", f"chain {n + 1}") for n in range(100)]
     star = [(f"star {n}", "star 0") for n in range(1, 50)]
-    edges = frame(spark, "ticker string, peer string", [*chain, *star, ("pair 0", "pair 1")])
-    named = pd.DataFrame(rows(components(edges, task_edges)), columns=["ticker", "component"])
+    edges = frame(spark, "node string, peer string", [*chain, *star, ("pair 0", "pair 1")])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_edges}):
+        found = rows(connected_components(edges, batch_edges))
+    named = pd.DataFrame(found, columns=["ticker", "component"])
     kinds = named["ticker"].str.split().str[0]
     assert sorted(kinds.groupby(named["component"]).agg(list)) == [
         ["chain"] * 101,
