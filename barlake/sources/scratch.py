@@ -1,4 +1,4 @@
-"""Working space for intermediate results, in the shared folder named by spark.checkpoint.dir."""
+"""Working space for intermediate results, in a folder that all executors share."""
 
 import tempfile
 import uuid
@@ -12,13 +12,16 @@ from pyspark.sql.types import StructType
 
 from barlake.sources import files
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived_intermediates")
+_JOB_FOLDER: ContextVar[str | None] = ContextVar("job_scratch_folder", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if root := configured or _JOB_FOLDER.get() or context.getCheckpointDir():
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
@@ -45,28 +48,45 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     its true size.
     """
     path = scratch_path(rows.sparkSession, label)
-    stored = write_and_read(rows, path)
     _SHORT_LIVED.get([]).append(path)
-    return stored
+    return write_and_read(rows, path)
 
 
 @contextmanager
-def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
+def short_lived_intermediates(spark: SparkSession, folder: str | None = None) -> Iterator[None]:
     """When the block ends, remove the tables that ``materialize`` itself created inside it.
 
-    This keeps a stream that runs for months from filling the shared folder.
+    This keeps daily jobs and streams from filling the shared folder. A job that has shared
+    storage of its own names a ``folder`` there, which serves if spark.checkpoint.dir is unset.
     """
     created: list[str] = []
-    outer = _SHORT_LIVED.set(created)
+    outer_tables = _SHORT_LIVED.set(created)
+    outer_folder = _JOB_FOLDER.set(folder or _JOB_FOLDER.get())
     try:
         yield
     finally:
-        _SHORT_LIVED.reset(outer)
+        _JOB_FOLDER.reset(outer_folder)
+        _SHORT_LIVED.reset(outer_tables)
         for path in created:
             file_system, location = files.locate(spark, path)
             file_system.delete(location, True)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in the block as soon as it has ended.
+
+    They otherwise stay until a garbage collection finds them, so a job of several wide steps
+    needs local disk for all of them at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimizer knows to have no rows, so that it costs no task."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
