@@ -1,5 +1,6 @@
 """Linear models, fitted by Spark ML and applied as plain column expressions."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,8 +11,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 _RIDGE = 1e-3
-_MIN_EXAMPLES = 30
 
 
 @dataclass(frozen=True)
@@ -28,12 +30,12 @@ class LinearModel:
 
 
 def least_squares(examples: DataFrame, features: Sequence[str], prior: LinearModel) -> LinearModel:
-    """Fit the ``label`` column. With too few examples to learn from, ``prior`` stands."""
+    """Fit the ``label`` column. Without any example to learn from, ``prior`` stands."""
     return _fit(LinearRegression(solver="normal", regParam=_RIDGE), examples, features, prior)
 
 
 def log_odds(examples: DataFrame, features: Sequence[str]) -> LinearModel:
-    """Fit the log odds that ``label`` is 1. With too few examples the odds are even."""
+    """Fit the log odds that ``label`` is 1. Without any example the odds are even."""
     estimator = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-5)
     return _fit(estimator, examples, features, LinearModel({}))
 
@@ -41,7 +43,8 @@ def log_odds(examples: DataFrame, features: Sequence[str]) -> LinearModel:
 def _fit(
     estimator: Estimator, examples: DataFrame, features: Sequence[str], prior: LinearModel
 ) -> LinearModel:
-    if len(examples.select("label").take(_MIN_EXAMPLES)) < _MIN_EXAMPLES:
+    if examples.isEmpty():
+        log.warning("No labelled row to learn from; the forecast follows %s", prior)
         return prior
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     fitted = estimator.fit(assembled.select("features", "label"))

@@ -1,5 +1,7 @@
 """Calm and stressed phases of the market."""
 
+import logging
+
 from pyspark.ml.clustering import GaussianMixture
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -11,8 +13,9 @@ from barlake.operators.series import with_returns
 from barlake.operators.slices import DAILY
 from barlake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _SIGNALS = ("index_volatility", "herding", "typical_move")
-_MIN_DISTINCT_DAYS = 30
 
 
 def market_regimes(daily_bars: DataFrame, recent_days: int = 10) -> DataFrame:
@@ -21,6 +24,8 @@ def market_regimes(daily_bars: DataFrame, recent_days: int = 10) -> DataFrame:
     Three signals describe the last ``recent_days`` dates: the volatility of the equal-weighted
     index, how one-sided breadth was (``herding``), and how far the typical ticker moved. A
     mixture of two Gaussians is fitted to them, and its more volatile component is stress.
+
+    The regime is ``unknown`` on a date without signals, and everywhere if no two dates differ.
     """
     value = F.when(is_ordinary(), F.col("daily_return"))
     dates = (
@@ -48,15 +53,16 @@ def market_regimes(daily_bars: DataFrame, recent_days: int = 10) -> DataFrame:
     )
     described = dates.withColumns(dict(zip(_SIGNALS, signals))).drop("mean_move")
     scored = _with_stress_probability(materialize(described, "market-days"))
-    regime = F.when(F.col("stress_probability") > 0.5, "stressed").otherwise("calm")
+    stress = F.col("stress_probability")
+    regime = F.when(stress > 0.5, "stressed").when(stress <= 0.5, "calm").otherwise("unknown")
     return scored.withColumn("regime", regime)
 
 
 def _with_stress_probability(dates: DataFrame) -> DataFrame:
-    """A date without signals counts as calm, as do all dates of too short or flat a history."""
     described = dates.dropna(subset=_SIGNALS)
-    if described.select(*_SIGNALS).distinct().count() < _MIN_DISTINCT_DAYS:
-        return dates.withColumn("stress_probability", F.lit(0.0))
+    if described.select(*_SIGNALS).distinct().count() < 2:
+        log.warning("No two dates have different signals, so regimes cannot be told apart")
+        return dates.withColumn("stress_probability", F.lit(None).cast("double"))
     # Square roots make the right-skewed signals roughly normal.
     roots = described.select("date", array_to_vector(F.array(*map(F.sqrt, _SIGNALS))).alias("raw"))
     scaler = StandardScaler(withMean=True, inputCol="raw", outputCol="features")
@@ -66,4 +72,4 @@ def _with_stress_probability(dates: DataFrame) -> DataFrame:
     probabilities = mixture.transform(examples).select(
         "date", vector_to_array("probability")[stressed].alias("stress_probability")
     )
-    return dates.join(probabilities, "date", "left").fillna(0.0, "stress_probability")
+    return dates.join(probabilities, "date", "left")

@@ -1,6 +1,7 @@
 """Segments of tickers that are alike in return, risk and trading volume."""
 
-import numpy as np
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,22 +10,19 @@ from pyspark.sql import functions as F
 from barlake.market.index import is_ordinary
 from barlake.operators.series import with_returns
 from barlake.operators.slices import DAILY
+from barlake.plans.concurrency import concurrently
 from barlake.sources.scratch import materialize
 
 FEATURES = ("mean_return", "volatility", "log_volume")
 
-_FINE_CLUSTERS = 200
-_RESTARTS = 60
-_MAX_STEPS = 50
-_SETTLED = 0.01
-
 
-def ticker_segments(daily_bars: DataFrame, segments: int = 5, min_returns: int = 60) -> DataFrame:
+def ticker_segments(
+    daily_bars: DataFrame, segments: int = 5, min_returns: int = 60, restarts: int = 12
+) -> DataFrame:
     """Each ticker's features and its ``segment``, by k-means on the standardised features.
 
-    One k-means run often ends in a poor local optimum, and many runs over all tickers would be
-    slow. So Spark reduces the tickers to a fixed number of small weighted clusters, the restarts
-    compete on those, and Spark refines the winner on the tickers themselves.
+    One k-means run often ends in a poor local optimum, so Spark ML makes ``restarts`` of them side
+    by side, each over all tickers, and the cheapest is kept.
     """
     value = F.when(is_ordinary(), F.col("daily_return"))
     profiles = materialize(
@@ -40,9 +38,14 @@ def ticker_segments(daily_bars: DataFrame, segments: int = 5, min_returns: int =
     )
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("point", _standardised(profiles))
-    centres = _refined(points, _best_start(*_fine_clusters(points), segments))
-    return points.select("ticker", *FEATURES, _nearest(centres).alias("segment"))
+    points = profiles.withColumn("features", array_to_vector(_standardised(profiles)))
+    runs = (
+        partial(KMeans(k=segments, seed=seed, tol=0.005, predictionCol="segment").fit, points)
+        for seed in range(restarts)
+    )
+    models = concurrently(daily_bars.sparkSession, *runs)
+    cheapest = min(models, key=lambda model: model.summary.trainingCost)
+    return cheapest.transform(points).select("ticker", *FEATURES, "segment")
 
 
 def _standardised(profiles: DataFrame) -> Column:
@@ -56,58 +59,3 @@ def _standardised(profiles: DataFrame) -> Column:
         for name, (mean, spread) in zip(FEATURES, profiles.agg(*moments).first())
     )
     return F.array(*scores)
-
-
-def _fine_clusters(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The centres and sizes of a bounded number of small clusters."""
-    clusters = sorted(points.groupBy("point").count().take(_FINE_CLUSTERS + 1))
-    if len(clusters) > _FINE_CLUSTERS:
-        features = points.select(array_to_vector("point").alias("features"))
-        model = KMeans(k=_FINE_CLUSTERS, maxIter=2, seed=0).fit(features)
-        clusters = zip(model.clusterCenters(), model.summary.clusterSizes)
-    centres, sizes = zip(*clusters)
-    return np.array(centres), np.array(sizes, dtype=float)
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    distances = F.array(
-        *(
-            sum((F.col("point")[axis] - position) ** 2 for axis, position in enumerate(centre))
-            for centre in centres.tolist()
-        )
-    )
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move each centre to the mean of its tickers until none moves noticeably."""
-    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))))
-    for _ in range(_MAX_STEPS):
-        means = dict(points.groupBy(_nearest(centres)).agg(mean).collect())
-        moved = np.array([means.get(number, centre) for number, centre in enumerate(centres)])
-        if np.abs(moved - centres).max() < _SETTLED:
-            break
-        centres = moved
-    return centres
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, segments: int) -> np.ndarray:
-    """The cheapest of many weighted k-means runs on the small clusters, seeded by k-means++."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centres, odds = points[:0], weights
-        while len(centres) < segments and odds.any():
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_STEPS):
-            shares = weights * (distances(centres).argmin(axis=1) == np.c_[: len(centres)])
-            totals = shares.sum(axis=1, keepdims=True)
-            centres = np.divide(shares @ points, totals, out=centres, where=totals > 0)
-        return centres
-
-    runs = (run() for _ in range(_RESTARTS))
-    return min(runs, key=lambda centres: weights @ distances(centres).min(axis=1))

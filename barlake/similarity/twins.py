@@ -20,6 +20,7 @@ from barlake.similarity.vectors import (
 from barlake.sources.scratch import materialize
 
 _BUCKET = ["band", "code"]
+_MIN_PLANES = 4
 
 
 def twin_listings(
@@ -33,14 +34,14 @@ def twin_listings(
     """The pairs whose returns have a cosine ``similarity`` of at least ``threshold``.
 
     A date without a return counts as 0. Tickers are hashed by the side they take of random
-    hyperplanes (Charikar, 2002): with enough planes per band to leave about ``bucket_tickers``
-    in a bucket, and with enough bands that a pair at the threshold shares a bucket with
-    probability ``recall``. Each bucket is then compared exactly, a crowded one in several tiles,
-    so every pair that is returned is a true one.
+    hyperplanes (Charikar, 2002): with at least four planes per band, and enough to leave about
+    ``bucket_tickers`` in a bucket, and with enough bands that a pair at the threshold shares one
+    with probability ``recall``. Each bucket is then compared exactly, a crowded one in several
+    tiles, so every pair that is returned is a true one.
     """
     moves = F.exists("returns", lambda value: value != 0)
     vectors = materialize(return_vectors(returns, min_returns).where(moves), "return-vectors")
-    planes = (vectors.count() // bucket_tickers).bit_length()
+    planes = max((vectors.count() // bucket_tickers).bit_length(), _MIN_PLANES)
     missed_in_band = 1 - (1 - math.acos(threshold) / math.pi) ** planes
     bands = math.ceil(math.log(1 - recall, missed_in_band)) if missed_in_band else 1
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from barlake.models import forecasts, queries
 from barlake.models.anomalies import anomaly_scores
 from barlake.models.garch import volatility_models
+from barlake.models.linear import LinearModel, least_squares, log_odds
 from barlake.models.regimes import market_regimes
 from barlake.models.segments import FEATURES, ticker_segments
 from barlake.operators.slices import Slices
 from barlake.sources.inputs import Inputs
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.builders import DAY, START, bronze, copy, returns_frame, series
+from tests.builders import DAY, START, bronze, copy, frame, returns_frame, series
 from tests.support import assert_same_rows, rows, sample_data
 
 MINUTE = timedelta(minutes=1)
@@ -53,6 +54,19 @@ def test_direction_is_learned_from_the_data(spark, carry_over):
     assert area_under_curve(scored["went_up"], scored["up_probability"]) > 0.6
 
 
+def test_a_few_rows_are_learned_from_and_none_gives_a_warning(spark, caplog):
+    def examples(*pairs):
+        return frame(spark, "x double, label double", pairs)
+
+    prior = LinearModel({"x": -1.0})
+    line = least_squares(examples((0, 1), (1, 3), (2, 5)), ["x"], prior)
+    assert (line.weights["x"], line.intercept) == pytest.approx((2, 1), abs=0.01)
+    assert least_squares(examples((1, 4)), ["x"], prior).intercept == 4
+    assert log_odds(examples((-1, 0), (1, 1)), ["x"]).weights["x"] > 1
+    assert not caplog.records
+    assert least_squares(examples(), ["x"], prior) == prior and "No labelled row" in caplog.text
+
+
 def test_direction_does_not_see_the_future(sample):
     bars, before = sample.daily_bars(), "date < TIMESTAMP_NTZ '2025-08-01 00:00:00'"
     scrambled = scrambled_after(bars, "2025-08-01", "close")
@@ -167,6 +181,22 @@ def test_regimes_find_a_stretch_of_turmoil(spark):
     assert stressed[turmoil].mean() > 0.9 and stressed[~turmoil].mean() < 0.1
 
 
+def test_regimes_of_a_short_history_are_fitted_and_of_a_flat_one_unknown(spark):
+    moves = np.r_[0, np.linspace(0.001, 0.002, 12), np.linspace(0.05, 0.06, 6)]
+    short = market_regimes(series(spark, {"AAA": prices(moves)}), recent_days=1)
+    expected = ["unknown", *["calm"] * 12, *["stressed"] * 6]
+    assert [regime for _, regime in rows(short, "date", "regime")] == expected
+    flat = market_regimes(series(spark, {"AAA": [5] * 40}))
+    assert rows(flat, "regime", "stress_probability") == [("unknown", None)] * 40
+
+
+def test_every_awkward_day_with_signals_has_a_regime(spark, awkward_data):
+    days = queries.market_regimes(spark, awkward_data).toPandas()
+    described = days["herding"].notna()
+    assert described.any() and days["stress_probability"][described].between(0, 1).all()
+    assert ((days["regime"] == "unknown") == ~described).all()
+
+
 def test_anomaly_scores_single_out_faults_that_pass_every_rule(spark):
     random = np.random.default_rng(0)
     copies = []
@@ -208,7 +238,6 @@ def frozen_market(tmp_path_factory):
         (queries.intraday_volume_forecast, "forecast"),
         (queries.ticker_volatility_models, "next_volatility"),
         (queries.ticker_segments, "segment"),
-        (queries.market_regimes, "stress_probability"),
         (queries.bar_anomaly_scores, "anomaly_score"),
     ],
 )

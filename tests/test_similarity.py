@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from barlake.operators.graph import connected_components
 from barlake.similarity.correlation import correlated_peers, correlation_clusters
@@ -96,8 +97,10 @@ def test_twins_are_true_and_nearly_all_found(spark, matrix, sizes):
     true_pairs = {
         pair: cosines.at[pair] for pair in combinations(sorted(unit), 2) if cosines.at[pair] >= 0.9
     }
-    found = rows(twin_listings(returns_frame(spark, matrix), **sizes))
-    assert len(true_pairs) > 100
+    twins = twin_listings(returns_frame(spark, matrix), **sizes)
+    *columns, tasks = zip(*twins.select("*", F.spark_partition_id()).collect())
+    found = list(zip(*columns))
+    assert len(true_pairs) > 100 and len(set(tasks)) > 1
     assert all(value == pytest.approx(true_pairs[one, other]) for one, other, value in found)
     assert len({pair[:2] for pair in found}) == len(found) >= 0.97 * len(true_pairs)
 
