@@ -9,9 +9,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def normal_name(name: str) -> str:
-    """A column name in lower case, with spaces turned into underscores."""
-    return name.lower().replace(" ", "_")
+def normal_name(name: str | Column) -> str | Column:
+    """A name, or a column of names, in lower case and with spaces turned into underscores."""
+    if isinstance(name, str):
+        return name.lower().replace(" ", "_")
+    return F.translate(F.lower(name), " ", "_")
 
 
 def nan_to_null(value: Column) -> Column:

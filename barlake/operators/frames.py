@@ -5,15 +5,16 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.columns import nan_to_null
+from barlake.functions.columns import nan_to_null, normal_name
 from barlake.functions.prices import BAR_VALUES
 from barlake.functions.time import iso_text, parse_utc, snapshot_tag, utc_clock
 from barlake.operators.relational import attach, first_rows
-from barlake.sources.schemas import BRONZE_TYPES
+from barlake.sources.schemas import BRONZE_TYPES, DERIVED_NAMES, PROVIDER_PREFIX
 
 FETCHED, EMPTY, FAILED, NOT_REACHED = "fetched", "empty", "failed", "not_reached"
 
-_OWN_COLUMNS = {*BRONZE_TYPES, "request_id", "bar_interval", "daily_return"} - set(BAR_VALUES)
+_OWN_COLUMNS = sorted({*BRONZE_TYPES, "request_id", "bar_interval"} - set(BAR_VALUES))
+_RESERVED = f"^({'|'.join(_OWN_COLUMNS)}|{DERIVED_NAMES})$"
 
 
 def calls(requests: DataFrame) -> DataFrame:
@@ -29,9 +30,14 @@ def has_bars() -> Column:
     return F.col("error_text").isNull() & (F.array_size("bars") > 0)
 
 
+def stored_name(field: Column) -> Column:
+    """The column for a header field; a name that the lake uses itself gets a prefix."""
+    return F.regexp_replace(normal_name(field), _RESERVED, f"{PROVIDER_PREFIX}$1")
+
+
 def field_names() -> Column:
-    """The first level of an answer's header, as normalised column names."""
-    return F.transform("header", lambda label: F.translate(F.lower(label["field"]), " ", "_"))
+    """The first level of an answer's header, as the columns in which it is stored."""
+    return F.transform("header", lambda label: stored_name(label["field"]))
 
 
 def tag_lineage(answers: DataFrame) -> DataFrame:
@@ -53,16 +59,14 @@ def flatten(frames: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     """One unvalidated bronze row for each bar of frames that carry their lineage.
 
     Prices, volume and any further ``fields`` are the cells under the first header field of that
-    name, null if there is none or the cell is NaN. A field that is named like one of the lake's
-    own columns gets the prefix ``provider_``.
+    name, null if there is none or the cell is NaN.
     """
     wanted = [*BAR_VALUES, *sorted(set(fields) - set(BAR_VALUES))]
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in wanted))
 
     def cell(number: int, name: str) -> Column:
         value = nan_to_null(F.get("bar.cells", F.col("places")[number]))
-        value = value.try_cast("long") if name == "volume" else value
-        return value.alias(f"provider_{name}" if name in _OWN_COLUMNS else name)
+        return (value.try_cast("long") if name == "volume" else value).alias(name)
 
     lineage = ("ingested_at", "snapshot", "request_id")
     return (
@@ -80,13 +84,14 @@ def flatten(frames: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
 
 
 def call_outcomes(asked: DataFrame, answers: DataFrame) -> DataFrame:
-    """Add to each call its ``outcome`` and the ``bar_count`` that it fetched."""
+    """Add to each call its ``outcome``, the ``bar_count`` that it fetched and any error."""
     outcome = F.when(F.col("error_text").isNotNull(), FAILED).when(has_bars(), FETCHED)
     answered = answers.select(
         "request_id",
         "ticker",
         outcome.otherwise(EMPTY).alias("outcome"),
         F.when(has_bars(), F.array_size("bars")).cast("long").alias("bar_count"),
+        "error_text",
     ).distinct()
     joined = asked.join(answered, ["request_id", "ticker"], "left")
     return joined.fillna({"outcome": NOT_REACHED, "bar_count": 0})

@@ -1,5 +1,6 @@
 """Bring raw snapshots to the bronze schema, whatever their names and types."""
 
+import re
 from collections import Counter
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql.types import DateType, StringType, StructField, TimestampNTZTyp
 
 from barlake.functions.columns import named, normal_name
 from barlake.functions.time import parse_utc, utc_clock
-from barlake.sources.schemas import BRONZE_TYPES
+from barlake.sources.schemas import BRONZE_TYPES, DERIVED_NAMES, PROVIDER_PREFIX
 
 
 def normalize_names(rows: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ def conform_bronze(raw: DataFrame) -> DataFrame:
     """``raw`` with the declared bronze columns first and any other columns after them.
 
     Fails before any data is read if a required column is missing. A value that does not fit its
-    declared type, such as a NaN volume, becomes null.
+    declared type, such as a NaN volume, becomes null. A column that is named like one that jobs
+    derive later gets the prefix ``provider_``.
     """
     rows = normalize_time(normalize_names(raw))
     found = dict(rows.dtypes)
@@ -58,7 +60,12 @@ def conform_bronze(raw: DataFrame) -> DataFrame:
         name if found[name] == kind else F.col(name).try_cast(kind).alias(name)
         for name, kind in BRONZE_TYPES.items()
     )
-    return rows.select(*declared, *(named(name) for name in found if name not in BRONZE_TYPES))
+    extra = (
+        named(name).alias(PROVIDER_PREFIX + name if re.fullmatch(DERIVED_NAMES, name) else name)
+        for name in found
+        if name not in BRONZE_TYPES
+    )
+    return rows.select(*declared, *extra)
 
 
 def with_raw_row(raw: DataFrame) -> DataFrame:

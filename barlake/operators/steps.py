@@ -35,9 +35,10 @@ def scan_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a field in the provider's headers, with the column it is stored in."""
     responses = Inputs(spark, data_dir).responses()
-    pairs = F.arrays_zip(F.col("header.field").alias("field"), frames.field_names().alias("name"))
-    spellings = responses.select(F.inline(pairs))
-    return spellings.groupBy("field", "name").agg(F.count("*").alias("uses"))
+    headers = responses.select("request_id", "ticker", "header.field").distinct()
+    uses = headers.select(F.explode("field").alias("field")).groupBy("field").count()
+    name = frames.stored_name(F.col("field"))
+    return uses.select("field", name.alias("name"), F.col("count").alias("uses"))
 
 
 def normalize_time(spark: SparkSession, data_dir: str) -> DataFrame:

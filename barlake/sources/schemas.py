@@ -40,6 +40,14 @@ SUMMARY = (
     "avg_volume double, total_volume bigint, avg_daily_return double, volatility double, "
     "trading_days bigint, monthly_return double"
 )
+SKIPPED = "stage string, ticker string, request_id bigint, cause string, error_text string"
+
+# The names of the columns that jobs add to bars, as a regular expression.
+DERIVED_NAMES = (
+    r"daily_return|ma_\d+|previous_close|previous_snapshot|first_copy|status|year_month"
+    r"|part_(of_\d+|year|month|day)|_.*"
+)
+PROVIDER_PREFIX = "provider_"
 
 
 def names(schema: str) -> list[str]:
