@@ -2,20 +2,27 @@
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
 
+from barlake.functions.columns import normal_name
 from barlake.operators.cleaning import clean_bars
 from barlake.operators.normalize import conform_bronze
 from barlake.operators.slices import Slices
 from barlake.operators.tickers import restrict_to_tickers
 from barlake.sources import files, schemas
 from barlake.sources.partitioning import Layout
+from barlake.sources.snapshots import SOURCE_FILE, SOURCE_ROW, read_snapshot_files
 
 DAILY_INTERVAL = "1d"
 INTRADAY_INTERVAL = "5m"
 
 _BRONZE_TABLES = {DAILY_INTERVAL: "bronze_daily", INTRADAY_INTERVAL: "bronze_intraday"}
 
+# The stored types that Spark's Parquet reader can widen to each declared type.
+_WIDENS_FROM = {"bigint": ("tinyint", "smallint", "int"), "double": ("float", "int")}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -36,13 +43,29 @@ class Inputs:
         """What the price provider answered, per run and ticker."""
         return self._declared("provider_responses", schemas.RESPONSES)
 
-    def raw(self, interval: str) -> DataFrame:
-        """The snapshots of an interval, with the names and types found in their files."""
-        return self.spark.read.parquet(self._path(_BRONZE_TABLES[interval]), mergeSchema=True)
-
     def bronze(self, interval: str) -> DataFrame:
-        """The snapshots of an interval, checked against and cast to the bronze schema."""
-        return conform_bronze(self.raw(interval))
+        """The snapshots of an interval, read with the declared bronze columns and types.
+
+        One footer is opened, to learn how the names are spelt and to fail early if one is missing.
+        """
+        path = self._path(_BRONZE_TABLES[interval])
+        found = self.spark.read.parquet(path, mergeSchema=False).schema
+        return conform_bronze(self._with_declared_types(path, found)).select(*schemas.BRONZE_TYPES)
+
+    def raw(self, interval: str) -> DataFrame:
+        """The snapshots under their own names, with the extra columns of any file as well.
+
+        This opens every footer, so it is only for jobs that pass extra columns through. Files that
+        disagree on a type are read in groups of one schema.
+        """
+        path = self._path(_BRONZE_TABLES[interval])
+        try:
+            found = self.spark.read.parquet(path, mergeSchema=True).schema
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+            return read_snapshot_files(self.spark, path).drop(SOURCE_FILE, SOURCE_ROW)
+        return self._with_declared_types(path, found)
 
     def layout(self, interval: str | None = None) -> Layout:
         """A layout that suits the size of an interval's snapshots, or else of the responses."""
@@ -62,9 +85,21 @@ class Inputs:
         return clean_bars(self.bronze(INTRADAY_INTERVAL))
 
     def intraday_series(self) -> tuple[DataFrame, Slices]:
-        """The clean intraday bars, and the slices in which to run windows over them."""
+        """The clean intraday bars, and the slices in which to run windows over them.
+
+        Sliced windows read long series several times, so with any cut the bars are stored first.
+        """
         bronze = self.bronze(INTRADAY_INTERVAL)
-        return clean_bars(bronze), Slices.plan(bronze)
+        slices = Slices.plan(bronze)
+        return slices.settled(clean_bars(bronze)), slices
+
+    def _with_declared_types(self, path: str, found: StructType) -> DataFrame:
+        def declared(column: StructField) -> StructField:
+            kind = schemas.BRONZE_TYPES.get(normal_name(column.name))
+            widens = column.dataType.simpleString() in _WIDENS_FROM.get(kind, ())
+            return StructField(column.name, DataType.fromDDL(kind)) if widens else column
+
+        return self.spark.read.schema(StructType(list(map(declared, found)))).parquet(path)
 
     def _declared(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(table))

@@ -1,8 +1,10 @@
 """Read snapshot files written by other tools, whose schemas have drifted, as one table."""
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,14 +18,17 @@ from barlake.functions.columns import named, nan_to_null, normal_name, whole_quo
 from barlake.functions.time import from_micros
 from barlake.operators.normalize import normalize_time, time_column
 from barlake.operators.relational import stack
+from barlake.sources import files
 from barlake.sources.schemas import BRONZE_TYPES
-from barlake.sources.scratch import empty_frame
+from barlake.sources.scratch import empty_frame, materialize
 
 SOURCE_FILE = "source_file"
 SOURCE_ROW = "source_row"
 
+_ORIGIN = f"{SOURCE_FILE} string, {SOURCE_ROW} bigint"
 
-def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+
+def read_snapshot_files(spark: SparkSession, root: str, group_files: int = 20_000) -> DataFrame:
     """Stack all Parquet files below ``root`` by normalised column name.
 
     Spark cannot scan files together that disagree on a column's type, so the executors read
@@ -31,20 +36,20 @@ def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     null in its rows, and so is NaN. The time column may be called ``Date`` or ``Datetime``, and
     of equal names in one file the first counts. ``source_file`` and ``source_row`` say where
     each row came from.
+
+    The executors also list the folders. Files are then converted in groups of about
+    ``group_files``, so only that many names are ever held in one place.
     """
-    listing = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter="*.parquet"
-    )
-    footers = listing.load(root).select("path").mapInArrow(_footers, "path string, schema binary")
-    # Only file names are gathered here, which Spark also does to plan any scan.
-    groups = footers.groupBy("schema").agg(F.collect_list("path")).collect()
-    by_time_type = defaultdict(list)
-    for schema, paths in sorted(groups):
-        scan = _scan(spark, pa.ipc.read_schema(pa.py_buffer(schema)), paths)
-        time = time_column(scan)
-        by_time_type[time.name, time.dataType].append(scan)
-    timed = (normalize_time(stack(*scans)) for scans in by_time_type.values())
-    return stack(empty_frame(spark, f"{SOURCE_FILE} string, {SOURCE_ROW} bigint"), *timed)
+    entries = spark.range(0, 1, numPartitions=1).select(F.lit(files.absolute(spark, root)))
+    for recursive in (False, True):
+        listed = entries.toDF("path").mapInArrow(partial(_list, recursive=recursive), "path string")
+        entries = listed.repartition(spark.sparkContext.defaultParallelism, "path")
+    footers = materialize(entries.mapInArrow(_footers, "path string, schema binary"), "footers")
+    groups = math.ceil(footers.count() / group_files)
+    group = F.pmod(F.xxhash64("path"), groups)
+    scans = (_scan_group(footers.where(group == number)) for number in range(groups))
+    converted = (materialize(scan, "snapshots") for scan in scans)
+    return stack(empty_frame(spark, _ORIGIN), *converted)
 
 
 def read_dated_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -69,6 +74,35 @@ def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
 
 
+def _list(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    """The Parquet files at or below each path; or just the files and folders directly in it."""
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        file_system, location = arrow_location(path)
+        entries = [file_system.get_file_info(location)]
+        if not entries[0].is_file:
+            entries = file_system.get_file_info(fs.FileSelector(location, recursive=recursive))
+        below = (
+            entry.path.removeprefix(location)
+            for entry in entries
+            if (entry.extension == "parquet" if entry.is_file else not recursive)
+        )
+        # As in Spark, names that begin with a dot or an underscore are not data.
+        found = [path + rest for rest in below if not re.search("/[._]", rest)]
+        yield pa.record_batch({"path": pa.array(found, pa.string())})
+
+
+def _scan_group(footers: DataFrame) -> DataFrame:
+    paths_by_schema, by_time_type = defaultdict(list), defaultdict(list)
+    for path, schema in footers.collect():
+        paths_by_schema[bytes(schema)].append(path)
+    for schema, paths in sorted(paths_by_schema.items()):
+        scan = _scan(footers.sparkSession, pa.ipc.read_schema(pa.py_buffer(schema)), paths)
+        time = time_column(scan)
+        by_time_type[time.name, time.dataType].append(scan)
+    timed = (normalize_time(stack(*scans)) for scans in by_time_type.values())
+    return stack(empty_frame(footers.sparkSession, _ORIGIN), *timed)
+
+
 def _open(path: str) -> pq.ParquetFile:
     file_system, location = arrow_location(path)
     return pq.ParquetFile(location, filesystem=file_system, coerce_int96_timestamp_unit="us")

@@ -71,6 +71,14 @@ def test_windows_over_long_series_run_in_slices(spark, query):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("query", [indicators.max_drawdown, indicators.ema_macd])
+def test_long_series_are_cleaned_once_however_often_slices_read_them(spark, query):
+    result = query(spark, sample_data("sf0.001"))
+    assert result.inputFiles() and not any("bronze" in file for file in result.inputFiles())
+    assert executed_plan(result).count("FileScan") <= 4
+
+
 @pytest.mark.parametrize(
     "padding, broadcast_rows, method",
     [
