@@ -4,17 +4,22 @@ import argparse
 import logging
 import pkgutil
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from barlake.operators.tickers import ticker_frame
 from barlake.plans.dashboard import write_dashboard
 from barlake.plans.ingest import import_snapshots
 from barlake.plans.refresh import STAGES, refresh
+from barlake.plans.withdrawal import withdraw_snapshots
 from barlake.sources.lake import ENRICHED_PRICES, Lake
 from barlake.sources.partitioning import PERIOD_DIGITS, Layout
 from barlake.sources.providers import ClientProvider
 from barlake.sources.snapshots import read_dated_snapshots
 
+_LAYERS = ("bronze", "silver", "gold", "warehouse")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command on the active Spark session, or on a new one."""
@@ -23,21 +28,36 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("barlake").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("barlake").getOrCreate()
     layout = Layout(options.ticker_buckets, options.folder_grain)
-    options.command(Lake.under(spark, options.lake, options.database, layout), options)
+    lake = Lake.under(spark, options.lake, options.database, layout)
+    moved = {f"{layer}_path": path for layer in _LAYERS if (path := getattr(options, layer))}
+    with lake.working():
+        options.command(replace(lake, **moved), options)
+
+
+def _listed(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    return ticker_frame(lake.spark, options.tickers or lake.spark.read.parquet(options.watchlist))
 
 
 def _refresh(lake: Lake, options: argparse.Namespace) -> None:
-    tickers = options.tickers or lake.spark.read.parquet(options.watchlist)
     provider = None
     if options.download:
         provider = ClientProvider(pkgutil.resolve_name(options.download), options.concurrency)
-    refresh(lake, tickers, options.period, options.interval, options.stages, provider=provider)
+    run = options.period, options.interval, options.stages
+    report = refresh(lake, _listed(lake, options), *run, provider=provider)
+    if report.failed_downloads:
+        raise SystemExit(f"{report.failed_downloads} downloads failed; see {report.skips.path}")
 
 
 def _import(lake: Lake, options: argparse.Namespace) -> None:
     import_snapshots(lake, options.interval, read_dated_snapshots(lake.spark, options.folder))
 
 
+def _withdraw(lake: Lake, options: argparse.Namespace) -> None:
+    snapshots = lake.spark.createDataFrame(options.snapshot, "ticker string, snapshot string")
+    changes = withdraw_snapshots(lake, options.interval, snapshots, _listed(lake, options))
+    changes.groupBy("change").count().show()
+
+
 def _sql(lake: Lake, options: argparse.Namespace) -> None:
     lake.warehouse.open()
     rows = lake.warehouse.sql(options.statement)
@@ -50,12 +70,14 @@ def _sql(lake: Lake, options: argparse.Namespace) -> None:
 def _dashboard(lake: Lake, options: argparse.Namespace) -> None:
     if not lake.has_gold(ENRICHED_PRICES) or lake.gold_is_unfinished():
         raise SystemExit(f"There is no finished gold in {options.lake}; refresh it first")
-    write_dashboard(lake, options.interval, f"{options.lake}/dashboard")
+    write_dashboard(lake, options.interval, lake.work_folder("dashboard"), options.volume_tickers)
 
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--lake", required=True, help="folder that holds the layers")
+    for layer in _LAYERS:
+        shared.add_argument(f"--{layer}", help=f"another folder for {layer} than LAKE/{layer}")
     shared.add_argument("--interval", default="1d", help="bar size, such as 5m, 1d or 1wk")
     shared.add_argument("--database", default="barlake", help="catalog database of the tables")
     shared.add_argument("--ticker-buckets", type=int, default=Layout.ticker_buckets)
@@ -75,9 +97,14 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     refreshing = add("refresh", _refresh, "download, clean, summarise and publish")
-    listing = refreshing.add_mutually_exclusive_group(required=True)
-    listing.add_argument("--tickers", nargs="+")
-    listing.add_argument("--watchlist", help="Parquet data with a ticker column")
+    withdrawing = add("withdraw", _withdraw, "remove faulty snapshots, and repair silver and gold")
+    withdrawing.add_argument(
+        "--snapshot", required=True, nargs=2, action="append", metavar=("TICKER", "yyyyMMdd")
+    )
+    for command in (refreshing, withdrawing):
+        listing = command.add_mutually_exclusive_group(required=True)
+        listing.add_argument("--tickers", nargs="+")
+        listing.add_argument("--watchlist", help="Parquet data with a ticker column")
     refreshing.add_argument("--period", default="1y", help="look-back, such as 5d, 1y or max")
     refreshing.add_argument("--stages", nargs="+", choices=STAGES)
     refreshing.add_argument("--download", metavar="MODULE:FUNCTION", help="market-data client")
@@ -91,5 +118,8 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("--rows", type=int, default=50, help="how many rows to print")
     querying.add_argument("--output", help="write all rows to this new Parquet folder instead")
 
-    add("dashboard", _dashboard, "write the chart datasets to the lake's dashboard folder")
+    charting = add("dashboard", _dashboard, "write the chart datasets to LAKE/dashboard")
+    charting.add_argument(
+        "--volume-tickers", nargs="+", default=(), help="add a table of their monthly volume"
+    )
     return parser

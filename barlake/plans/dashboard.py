@@ -1,5 +1,6 @@
 """Write the datasets behind the dashboard's four charts."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -10,11 +11,17 @@ from barlake.operators.slices import slices_for
 from barlake.operators.tickers import distinct_tickers
 from barlake.plans.concurrency import concurrently
 from barlake.sources.lake import ENRICHED_PRICES, MONTHLY_SUMMARY, Lake
-from barlake.sources.scratch import write_and_read
+from barlake.sources.switched import SwitchedDataset
 
 
-def write_dashboard(lake: Lake, interval: str, path: str) -> dict[str, DataFrame]:
-    """Derive the legend and the chart datasets from stored gold, and replace them at ``path``."""
+def write_dashboard(
+    lake: Lake, interval: str, path: str, volume_tickers: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """Derive the legend and the chart datasets from stored gold, and replace them at ``path``.
+
+    With ``volume_tickers``, there is also a table of monthly volume with a column for each. Every
+    dataset is a ``SwitchedDataset``, so a write that fails leaves the old one in place.
+    """
     enriched, monthly = lake.read_gold(ENRICHED_PRICES), lake.read_gold(MONTHLY_SUMMARY)
     slices = slices_for(enriched, interval)
     charted = {
@@ -24,9 +31,13 @@ def write_dashboard(lake: Lake, interval: str, path: str) -> dict[str, DataFrame
         "return_histogram": partial(charts.return_histogram, enriched, slices),
         "monthly_volume_matrix": partial(charts.monthly_volume_matrix, monthly),
     }
+    if volume_tickers:
+        charted["volume_by_ticker"] = lambda: charts.volume_by_ticker(
+            charts.monthly_volume_matrix(monthly), list(dict.fromkeys(volume_tickers))
+        )
 
     def write(name: str) -> DataFrame:
-        return write_and_read(charted[name](), f"{path}/{name}", "overwrite")
+        return SwitchedDataset(lake.spark, f"{path}/{name}").write(charted[name]())
 
     written = concurrently(lake.spark, *(partial(write, name) for name in charted))
     return dict(zip(charted, written))

@@ -3,7 +3,7 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barlake.operators.series import with_moving_averages
@@ -16,7 +16,7 @@ from barlake.operators.tickers import (
     with_listed_flag,
 )
 from barlake.plans.concurrency import concurrently
-from barlake.plans.outcome import Outcome, warn_about
+from barlake.plans.outcome import NO_SILVER, Outcome, SkipReport
 from barlake.sources.lake import (
     ENRICHED_PRICES,
     GOLD_DATASETS,
@@ -27,27 +27,49 @@ from barlake.sources.lake import (
 
 log = logging.getLogger(__name__)
 
+STAGE = "silver_to_gold"
 
-def build_gold(lake: Lake, interval: str, tickers: DataFrame) -> Outcome:
+
+def build_gold(
+    lake: Lake, interval: str, tickers: DataFrame, report: SkipReport | None = None
+) -> Outcome:
     """Replace the three gold datasets with those of the listed tickers' stored silver.
 
     Each dataset is derived from the one written before it, so a run that finishes leaves all
-    three in agreement, whatever an earlier run left behind. If no listed ticker has any silver,
-    gold stays as it is.
+    three in agreement, whatever an earlier run left behind. Listed tickers without silver go into
+    ``report``, or a new one. If none has any, gold stays as it is.
     """
+    report = report or SkipReport.new(lake)
+
+    def skip(skipped: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        return report.add(STAGE, skipped.withColumn("cause", F.lit(NO_SILVER)))
+
     enriched = write_enriched_prices(lake, interval, tickers)
     if enriched is None:
+        skipped = skip(distinct_tickers(tickers))
         log.error("No listed ticker has %s silver; gold is left as it is", interval)
-        return Outcome({}, distinct_tickers(tickers))
-    monthly = lake.write_gold(MONTHLY_SUMMARY, monthly_summary(enriched))
-    skipped = tickers_without_rows(tickers, monthly)
-    top, _ = concurrently(
+        return Outcome({}, *skipped)
+    summarised, ranked = Observation(), Observation()
+    sizes = F.sum("trading_days").alias(ENRICHED_PRICES), F.count("*").alias(MONTHLY_SUMMARY)
+    summary = monthly_summary(enriched).observe(summarised, *sizes)
+    monthly = lake.write_gold(MONTHLY_SUMMARY, summary)
+    best = top_performers(monthly).observe(ranked, F.count("*").alias(TOP_PERFORMERS))
+    top, skipped = concurrently(
         lake.spark,
-        partial(lake.write_gold, TOP_PERFORMERS, top_performers(monthly)),
-        partial(warn_about, log, "Listed tickers without silver", skipped),
+        partial(lake.write_gold, TOP_PERFORMERS, best),
+        partial(skip, tickers_without_rows(tickers, monthly)),
     )
     lake.mark_gold(finished=True)
-    return Outcome(dict(zip(GOLD_DATASETS, (enriched, monthly, top))), skipped)
+    datasets = dict(zip(GOLD_DATASETS, (enriched, monthly, top)))
+    return Outcome(datasets, *skipped, summarised.get | ranked.get)
+
+
+def clear_gold(lake: Lake) -> None:
+    """Leave the gold datasets without rows, for when nothing that they were built from is left."""
+    lake.mark_gold(finished=False)
+    for name in GOLD_DATASETS:
+        lake.write_gold(name, lake.read_gold(name).limit(0))
+    lake.mark_gold(finished=True)
 
 
 def write_enriched_prices(lake: Lake, interval: str, tickers: DataFrame) -> DataFrame | None:
@@ -76,13 +98,15 @@ def publish_gold(lake: Lake) -> Outcome:
     if absent:
         log.warning("Gold datasets not found, so not published: %s", ", ".join(absent))
 
-    def publish(name: str) -> DataFrame:
-        lake.warehouse.publish(name, lake.read_gold(name))
-        return lake.warehouse.table(name)
+    def publish(name: str) -> int:
+        copied = Observation()
+        lake.warehouse.publish(name, lake.read_gold(name).observe(copied, F.count("*").alias(name)))
+        return copied.get[name]
 
-    tables = concurrently(lake.spark, *(partial(publish, name) for name in present))
+    counts = concurrently(lake.spark, *(partial(publish, name) for name in present))
+    tables = {name: lake.warehouse.table(name) for name in present}
     names = F.explode(F.lit(absent).cast("array<string>")).alias("table_name")
-    return Outcome(dict(zip(present, tables)), lake.spark.range(1).select(names))
+    return Outcome(tables, lake.spark.range(1).select(names), row_counts=dict(zip(present, counts)))
 
 
 def holdings(lake: Lake, interval: str, tickers: DataFrame) -> DataFrame:

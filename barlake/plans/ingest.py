@@ -1,6 +1,5 @@
 """Download bars and keep them in bronze, as one raw snapshot per ticker and UTC day."""
 
-import logging
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -10,15 +9,15 @@ from pyspark.sql import functions as F
 from barlake.operators import frames
 from barlake.operators.normalize import conform_bronze
 from barlake.plans.concurrency import concurrently
-from barlake.plans.outcome import Outcome, warn_about
+from barlake.plans.outcome import Outcome, SkipReport
 from barlake.sources.lake import Lake
 from barlake.sources.providers import Provider
 from barlake.sources.scratch import materialize
 from barlake.sources.table import PartitionedTable, Scope
 
-log = logging.getLogger(__name__)
+STAGE = "ingest"
+SNAPSHOT_KEY = ["ticker", "snapshot"]
 
-_SNAPSHOT_KEY = ["ticker", "snapshot"]
 _MAX_BRONZE_COLUMNS = 2_000
 
 
@@ -39,23 +38,29 @@ def requests_for(tickers: DataFrame, period: str, interval: str, run_at: datetim
     )
 
 
-def ingest(lake: Lake, requests: DataFrame, provider: Provider) -> Outcome:
+def ingest(
+    lake: Lake, requests: DataFrame, provider: Provider, report: SkipReport | None = None
+) -> Outcome:
     """Fetch every requested ticker and store its bars in the bronze root of their interval.
 
-    The outcome has one dataset for each interval that got bars, and skips the calls that
-    failed, came back empty or were never answered.
+    The outcome has one dataset for each interval that got bars. Every call that failed, came back
+    empty or was never answered goes into ``report``, or a new one, with the provider's error.
     """
-    calls = frames.calls(requests)
-    # Several steps read the answers, and none of them may cause a second download.
-    answers = materialize(provider.answer(calls), "answers")
-    outcomes = frames.call_outcomes(calls, answers)
-    skipped = outcomes.where(F.col("outcome") != frames.FETCHED).drop("bar_count")
-    intervals, _ = concurrently(
-        lake.spark,
-        partial(store_answers, lake, answers),
-        partial(warn_about, log, "Downloads without data", skipped.select("ticker", "outcome")),
-    )
-    return Outcome({interval: lake.bronze(interval).read() for interval in intervals}, skipped)
+    report, calls = report or SkipReport.new(lake), frames.calls(requests)
+    with lake.working():
+        # Several steps read the answers, and none of them may cause a second download.
+        answers = materialize(provider.answer(calls), "answers")
+        without_bars = (
+            frames.call_outcomes(calls, answers)
+            .where(F.col("outcome") != frames.FETCHED)
+            .select("ticker", "request_id", F.col("outcome").alias("cause"), "error_text")
+        )
+        intervals, skipped = concurrently(
+            lake.spark,
+            partial(store_answers, lake, answers),
+            partial(report.add, STAGE, without_bars),
+        )
+    return Outcome({interval: lake.bronze(interval).read() for interval in intervals}, *skipped)
 
 
 def store_answers(lake: Lake, answers: DataFrame) -> list[str]:
@@ -68,7 +73,7 @@ def store_answers(lake: Lake, answers: DataFrame) -> list[str]:
 
     def store(interval: str) -> None:
         latest = frames.daily_frames(answers.where(F.col("bar_interval") == interval))
-        _store_frames(lake.bronze(interval), latest, fields[interval])
+        _store_frames(lake.bronze(interval), materialize(latest, "frames"), fields[interval])
 
     concurrently(lake.spark, *(partial(store, interval) for interval in fields))
     return list(fields)
@@ -77,7 +82,7 @@ def store_answers(lake: Lake, answers: DataFrame) -> list[str]:
 def import_snapshots(lake: Lake, interval: str, raw: DataFrame) -> None:
     """Put snapshots that were kept elsewhere into bronze, in place of any of the same day."""
     rows = conform_bronze(raw)
-    lake.bronze(interval).replace(rows, Scope.of(rows, *_SNAPSHOT_KEY))
+    lake.bronze(interval).replace(rows, Scope.of(rows, *SNAPSHOT_KEY))
 
 
 def _fields_by_interval(answers: DataFrame) -> dict[str, set[str]]:
@@ -102,14 +107,14 @@ def _fields_by_interval(answers: DataFrame) -> dict[str, set[str]]:
 def _store_frames(bronze: PartitionedTable, latest: DataFrame, fields: set[str]) -> None:
     rows = frames.flatten(latest, fields)
     bronze.declare(rows.schema)
-    same_day = bronze.read(Scope(latest.select(_SNAPSHOT_KEY)))
+    same_day = bronze.read(Scope(latest.select(SNAPSHOT_KEY)))
     if same_day.isEmpty():
         bronze.append(rows)
         return
     # Imported snapshots have no request, and give way to any download of their day.
     run = F.when(F.col("request_id").isNotNull(), F.struct("ingested_at", "request_id"))
-    stored_runs = same_day.groupBy(_SNAPSHOT_KEY).agg(F.max(run).alias("stored_run"))
-    current = latest.join(materialize(stored_runs, "stored-runs"), _SNAPSHOT_KEY, "left").where(
+    stored_runs = same_day.groupBy(SNAPSHOT_KEY).agg(F.max(run).alias("stored_run"))
+    current = latest.join(materialize(stored_runs, "stored-runs"), SNAPSHOT_KEY, "left").where(
         F.col("stored_run").isNull() | (run >= F.col("stored_run"))
     )
-    bronze.replace(frames.flatten(current, fields), Scope(current.select(_SNAPSHOT_KEY)))
+    bronze.replace(frames.flatten(current, fields), Scope(current.select(SNAPSHOT_KEY)))

@@ -1,27 +1,71 @@
-"""What a job hands back, and how it reports the tickers it had nothing for."""
+"""What a job hands back, and the stored report of everything that it had to skip."""
 
 import logging
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-_NAMED_IN_LOG = 10
+from barlake.operators.frames import EMPTY, FAILED, NOT_REACHED
+from barlake.operators.relational import stack
+from barlake.sources import files, schemas
+from barlake.sources.lake import Lake
+from barlake.sources.scratch import empty_frame, write_and_read
+
+log = logging.getLogger(__name__)
+
+NO_BRONZE, NO_SILVER = "no_bronze", "no_silver"
+_CAUSES = (NOT_REACHED, FAILED, EMPTY, NO_BRONZE, NO_SILVER)
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """The datasets a job wrote, as stored, and everything it had to skip.
+    """The datasets a job wrote and what it skipped, both as stored, and the skips per cause.
 
-    The frames are lazy, and can be read until the next job replaces the data behind them.
+    ``row_counts`` has the sizes of those datasets that were counted while they were written. The
+    frames are lazy, and can be read until the next job replaces the data behind them.
     """
 
     datasets: dict[str, DataFrame]
     skipped: DataFrame
+    causes: dict[str, int] = field(default_factory=dict)
+    row_counts: dict[str, int] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class SkipReport:
+    """Every ticker that the stages of one run skipped, with the cause; a folder per stage."""
+
+    spark: SparkSession
+    path: str
+
+    @classmethod
+    def new(cls, lake: Lake) -> "SkipReport":
+        """An empty report in the lake, named after the present time."""
+        run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        return cls(lake.spark, f"{lake.work_folder('reports')}/{run}")
+
+    def add(self, stage: str, skipped: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """Store a stage's rows, log how many there are, and return them and their counts by cause.
 
+        ``skipped`` has ``ticker`` and ``cause``, and may have ``request_id`` and ``error_text``.
+        """
+        counted, path = Observation(), f"{self.path}/{stage}"
+        rows = stack(empty_frame(self.spark, schemas.SKIPPED), skipped)
+        counts = (F.count_if(F.col("cause") == cause).alias(cause) for cause in _CAUSES)
+        stored = write_and_read(
+            rows.withColumn("stage", F.lit(stage)).observe(counted, *counts), path
+        )
+        causes = {cause: count for cause, count in counted.get.items() if count}
+        if causes:
+            log.warning("%s skipped %d: %s; see %s", stage, sum(causes.values()), causes, path)
+        return stored, causes
 
-def warn_about(log: logging.Logger, problem: str, skipped: DataFrame) -> None:
-    """Log a warning with a few examples if ``skipped`` has any rows."""
-    rows = skipped.take(_NAMED_IN_LOG + 1)
-    if rows:
-        examples = ", ".join(" ".join(map(repr, row)) for row in rows[:_NAMED_IN_LOG])
-        log.warning("%s: %s%s", problem, examples, " and more" * (len(rows) > _NAMED_IN_LOG))
+    def read(self) -> DataFrame:
+        """The rows of all stages so far."""
+        stages = [f"{self.path}/{stage}" for stage in files.children(self.spark, self.path)]
+        if not stages:
+            return empty_frame(self.spark, schemas.SKIPPED)
+        return self.spark.read.schema(schemas.SKIPPED).parquet(*stages)

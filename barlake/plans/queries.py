@@ -10,7 +10,8 @@ from barlake.operators.tickers import distinct_tickers, missing_by_layer
 from barlake.plans import gold, silver
 from barlake.plans.dashboard import contributions, write_dashboard
 from barlake.plans.ingest import import_snapshots, ingest
-from barlake.plans.refresh import refresh
+from barlake.plans.refresh import RefreshReport, refresh
+from barlake.plans.withdrawal import withdraw_snapshots
 from barlake.sources import schemas
 from barlake.sources.inputs import DAILY_INTERVAL, INTRADAY_INTERVAL, Inputs
 from barlake.sources.lake import (
@@ -163,6 +164,22 @@ def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(lake, MONTHLY_SUMMARY)
 
 
+def refresh_skip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a daily lake, and return its stored report of every ticker that a stage skipped."""
+    inputs = Inputs(spark, data_dir)
+    lake = _with_bronze(inputs, DAILY_INTERVAL)
+    return _refresh_from_records(inputs, lake, DAILY_INTERVAL).skips.read()
+
+
+def snapshot_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw every daily snapshot with a close that is not positive; list the changed bars."""
+    inputs, interval = Inputs(spark, data_dir), DAILY_INTERVAL
+    lake = _with_bronze(inputs, interval)
+    _refresh_from_records(inputs, lake, interval, "bronze_to_silver", "silver_to_gold")
+    faulty = lake.bronze(interval).read().where(F.col("close") <= 0)
+    return withdraw_snapshots(lake, interval, faulty, inputs.watchlist())
+
+
 def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover an intraday refresh that stopped after its first gold write.
 
@@ -224,8 +241,8 @@ def _before_newest_snapshot(inputs: Inputs) -> Lake:
     return lake
 
 
-def _refresh_from_records(inputs: Inputs, lake: Lake, interval: str, *stages: str) -> None:
-    refresh(
+def _refresh_from_records(inputs: Inputs, lake: Lake, interval: str, *stages: str) -> RefreshReport:
+    return refresh(
         lake,
         inputs.watchlist(),
         interval=interval,

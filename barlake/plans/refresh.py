@@ -8,13 +8,15 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barlake.operators import reports
+from barlake.operators.frames import FAILED
 from barlake.operators.tickers import distinct_tickers, ticker_frame
 from barlake.plans.concurrency import concurrently
 from barlake.plans.gold import build_gold, publish_gold
 from barlake.plans.ingest import ingest, requests_for
-from barlake.plans.outcome import Outcome
+from barlake.plans.outcome import NO_BRONZE, Outcome, SkipReport
 from barlake.plans.silver import build_silver
 from barlake.sources.lake import ENRICHED_PRICES, MONTHLY_SUMMARY, TOP_PERFORMERS, Lake
 from barlake.sources.providers import Provider
@@ -34,20 +36,37 @@ _REPORTS = {
 
 @dataclass(frozen=True)
 class StageReport:
-    """How long a stage took, how many rows its datasets hold now, and what it skipped."""
+    """How long a stage took, how many rows its datasets hold now, and what it skipped and why."""
 
     seconds: float
     row_counts: dict[str, int]
     skipped: DataFrame
+    causes: dict[str, int]
 
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """The stages that ran and, if the refresh published, the latest rows of the tables."""
+    """The stages that ran, where all their skips are stored, and the latest published rows."""
 
     stages: dict[str, StageReport]
+    skips: SkipReport
     latest: dict[str, DataFrame]
 
+    @property
+    def skip_counts(self) -> dict[str, int]:
+        """How many rows each stage added to ``skips``."""
+        return {name: sum(stage.causes.values()) for name, stage in self.stages.items()}
+
+    @property
+    def failed_downloads(self) -> int:
+        """How many calls to the provider ended in an error."""
+        return sum(stage.causes.get(FAILED, 0) for stage in self.stages.values())
+
+    @property
+    def status(self) -> str:
+        """``failed`` if any download failed, although the other tickers were refreshed."""
+        return "failed" if self.failed_downloads else "succeeded"
+
 
 def refresh(
     lake: Lake,
@@ -63,7 +82,8 @@ def refresh(
     """Run the chosen stages, or all of them, always in the order of ``STAGES``.
 
     Every stage reads the stored layer before it and can be repeated safely, so a refresh that
-    stopped is finished by running its remaining stages.
+    stopped is finished by running its remaining stages. A failed download stops nothing else:
+    check the ``status`` of the result.
 
     The download asks ``provider`` for ``period`` of history per ticker and is stamped with
     ``run_at``, by default the present. Pass ``requests`` to carry out recorded runs instead.
@@ -77,20 +97,22 @@ def refresh(
     if requests is None:
         requests = requests_for(listed, period, interval, run_at or datetime.now(UTC))
     requests = requests.where(requests["bar_interval"] == interval)
+    skips = SkipReport.new(lake)
     jobs = {
-        "ingest": lambda: ingest(lake, requests, provider),
-        "bronze_to_silver": lambda: _clean_stored_bronze(lake, interval, listed),
-        "silver_to_gold": lambda: build_gold(lake, interval, listed),
+        "ingest": lambda: ingest(lake, requests, provider, skips),
+        "bronze_to_silver": lambda: _clean_stored_bronze(lake, interval, listed, skips),
+        "silver_to_gold": lambda: build_gold(lake, interval, listed, skips),
         "load_db": lambda: publish_gold(lake),
     }
     done = {}
     for stage in sorted(chosen, key=STAGES.index):
         started = time.monotonic()
         outcome = jobs[stage]()
-        row_counts = {name: rows.count() for name, rows in outcome.datasets.items()}
-        done[stage] = StageReport(time.monotonic() - started, row_counts, outcome.skipped)
-        log.info("%s took %.1f s; rows: %s", stage, done[stage].seconds, row_counts)
-    return RefreshReport(done, latest_reports(lake.warehouse) if "load_db" in chosen else {})
+        counts = outcome.row_counts or {name: one.count() for name, one in outcome.datasets.items()}
+        seconds = time.monotonic() - started
+        done[stage] = StageReport(seconds, counts, outcome.skipped, outcome.causes)
+        log.info("%s took %.1f s; rows: %s", stage, seconds, counts)
+    return RefreshReport(done, skips, latest_reports(lake.warehouse) if "load_db" in chosen else {})
 
 
 def latest_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -111,9 +133,12 @@ def latest_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     return dict(zip(names, delivered))
 
 
-def _clean_stored_bronze(lake: Lake, interval: str, tickers: DataFrame) -> Outcome:
+def _clean_stored_bronze(
+    lake: Lake, interval: str, tickers: DataFrame, skips: SkipReport
+) -> Outcome:
     bronze = lake.bronze(interval)
-    if not bronze.exists():
-        log.warning("There is no %s bronze; silver is left as it is", interval)
-        return Outcome({}, distinct_tickers(tickers))
-    return build_silver(lake, interval, bronze.read(), tickers)
+    if bronze.exists():
+        return build_silver(lake, interval, bronze.read(), tickers, skips)
+    log.warning("There is no %s bronze; silver is left as it is", interval)
+    everyone = distinct_tickers(tickers).withColumn("cause", F.lit(NO_BRONZE))
+    return Outcome({}, *skips.add("bronze_to_silver", everyone))

@@ -1,40 +1,47 @@
 """Rebuild clean price histories from raw snapshots."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barlake.operators.cleaning import ARRIVAL, clean_bars
 from barlake.operators.normalize import conform_bronze
 from barlake.operators.series import with_returns
-from barlake.operators.slices import slices_for
+from barlake.operators.slices import Slices, slices_for
 from barlake.operators.tickers import distinct_tickers, restrict_to_tickers, tickers_without_rows
 from barlake.plans.concurrency import concurrently
-from barlake.plans.outcome import Outcome, warn_about
+from barlake.plans.outcome import NO_BRONZE, Outcome, SkipReport
 from barlake.sources.lake import Lake
 from barlake.sources.scratch import materialize
 from barlake.sources.table import Scope
 
-log = logging.getLogger(__name__)
+STAGE = "bronze_to_silver"
 
 
-def build_silver(lake: Lake, interval: str, raw: DataFrame, tickers: DataFrame) -> Outcome:
+def build_silver(
+    lake: Lake, interval: str, raw: DataFrame, tickers: DataFrame, report: SkipReport | None = None
+) -> Outcome:
     """Replace the silver history of each listed ticker with what its snapshots clean to.
 
     A ticker whose snapshots clean to nothing loses its old rows. Unlisted tickers keep theirs,
-    and so do listed tickers without any snapshot, which the outcome names as skipped.
+    and so do listed tickers without any snapshot, which go into ``report`` or a new one.
     """
-    bronze = conform_bronze(raw)
+    report = report or SkipReport.new(lake)
+    bronze, silver = conform_bronze(raw), lake.silver(interval)
     listed = restrict_to_tickers(bronze, tickers)
-    with_bronze = materialize(distinct_tickers(listed), "tickers-with-bronze")
-    skipped = tickers_without_rows(tickers, with_bronze)
-    bars = clean_bars(listed).drop(*ARRIVAL, "request_id")
-    history = with_returns(bars, slices_for(bronze, interval))
-    silver = lake.silver(interval)
-    concurrently(
-        lake.spark,
-        partial(silver.replace, history, Scope(with_bronze)),
-        partial(warn_about, log, "Listed tickers without bronze", skipped),
-    )
-    return Outcome({interval: silver.read()}, skipped)
+    with lake.working():
+        with_bronze = materialize(distinct_tickers(listed), "tickers-with-bronze")
+        without = tickers_without_rows(tickers, with_bronze).withColumn("cause", F.lit(NO_BRONZE))
+        history = clean_history(listed, slices_for(bronze, interval))
+        _, skipped = concurrently(
+            lake.spark,
+            partial(silver.replace, history, Scope(with_bronze)),
+            partial(report.add, STAGE, without),
+        )
+    return Outcome({interval: silver.read()}, *skipped)
+
+
+def clean_history(bronze: DataFrame, slices: Slices) -> DataFrame:
+    """The silver rows of the tickers in ``bronze``."""
+    return with_returns(clean_bars(bronze).drop(*ARRIVAL, "request_id"), slices)

@@ -1,8 +1,13 @@
 """File-system calls through Hadoop, so that they work on every path Spark can read."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Stores in which a file appears only when it is complete, and a rename is a copy.
+_OBJECT_STORES = ("s3", "s3a", "gs")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a path."""
@@ -22,12 +27,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a glob pattern."""
-    file_system, location = locate(spark, pattern)
-    return bool(file_system.globStatus(location))
-
-
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if the folder does not exist."""
     file_system, location = locate(spark, path)
@@ -47,7 +46,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
-    stream = file_system.open(location)
+    stream = _without_checksums(file_system).open(location)
     try:
         return stream.readAllBytes().decode()
     finally:
@@ -55,10 +54,41 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Store a small UTF-8 file."""
+    """Store a small UTF-8 file in one step: a reader finds the whole old text or the new."""
     file_system, location = locate(spark, path)
+    content, scheme = text.encode(), file_system.getUri().getScheme()
+    if scheme in _OBJECT_STORES:
+        _create(file_system, location, content)
+        return
+    _, draft = locate(spark, f"{location.getParent()}/.draft-{uuid.uuid4().hex}")
+    _create(_without_checksums(file_system), draft, content)
+    if scheme == "file":
+        rename(spark, draft.toString(), path)
+        return
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(draft, location, options)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another name on the same file system."""
+    (file_system, source), (_, target) = locate(spark, path), locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if not _without_checksums(file_system).rename(source, target):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def _without_checksums(file_system: JavaObject) -> JavaObject:
+    """Local checksums are side files, which could not be renamed in one step with their data."""
+    is_local = file_system.getUri().getScheme() == "file"
+    return file_system.getRawFileSystem() if is_local else file_system
+
+
+def _create(file_system: JavaObject, location: JavaObject, content: bytes) -> None:
     stream = file_system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()

@@ -1,6 +1,7 @@
 """The places where a lake keeps its layers."""
 
 import uuid
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -11,7 +12,8 @@ from barlake.functions.time import snapshot_day
 from barlake.operators.relational import stack
 from barlake.sources import files, schemas
 from barlake.sources.partitioning import Layout
-from barlake.sources.scratch import empty_frame, scratch_path, write_and_read
+from barlake.sources.scratch import empty_frame, scratch_path, short_lived_intermediates
+from barlake.sources.switched import SwitchedDataset
 from barlake.sources.table import PartitionedTable
 from barlake.sources.warehouse import Warehouse
 
@@ -32,7 +34,8 @@ class Lake:
     """Raw snapshots (bronze), clean histories (silver), derived datasets (gold) and SQL tables.
 
     Bronze and silver have one root per bar interval, so bars of different sizes never mix.
-    Gold and the SQL tables hold the interval that was refreshed last.
+    Gold and the SQL tables hold the interval that was refreshed last. Reports and chart
+    datasets go below ``work_path``, by default into a folder of the warehouse.
     """
 
     spark: SparkSession
@@ -42,6 +45,7 @@ class Lake:
     warehouse_path: str
     database: str = "barlake"
     layout: Layout = Layout()
+    work_path: str | None = None
 
     @classmethod
     def under(
@@ -49,7 +53,7 @@ class Lake:
     ) -> "Lake":
         """A lake with all its layers below one folder."""
         paths = (f"{root}/{layer}" for layer in ("bronze", "silver", "gold", "warehouse"))
-        return cls(spark, *paths, database, layout)
+        return cls(spark, *paths, database, layout, root)
 
     @classmethod
     def fresh(cls, spark: SparkSession, layout: Layout) -> "Lake":
@@ -57,6 +61,14 @@ class Lake:
         database = f"barlake_{uuid.uuid4().hex[:12]}"
         return cls.under(spark, scratch_path(spark, "lake"), database, layout)
 
+    def work_folder(self, name: str) -> str:
+        """A folder for what the jobs write besides the layers."""
+        return f"{self.work_path or self.warehouse_path + '/_work'}/{name}"
+
+    def working(self) -> AbstractContextManager[None]:
+        """A block whose intermediate tables go when it ends, and need no storage but the lake's."""
+        return short_lived_intermediates(self.spark, self.work_folder("scratch"))
+
     def bronze(self, interval: str) -> PartitionedTable:
         """One snapshot per ticker and UTC day, unvalidated."""
         path = _interval_root(self.bronze_path, interval)
@@ -84,17 +96,17 @@ class Lake:
 
     def has_gold(self, name: str) -> bool:
         """Whether a gold dataset has been written."""
-        return files.matches_any(self.spark, f"{self.gold_path}/{name}/*.parquet")
+        return self._gold(name).location() is not None
 
     def read_gold(self, name: str) -> DataFrame:
         """The stored rows of a gold dataset, which has none until it is written."""
         if not self.has_gold(name):
             return empty_frame(self.spark, GOLD_DATASETS[name])
-        return self.spark.read.parquet(f"{self.gold_path}/{name}")
+        return self._gold(name).read()
 
     def write_gold(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a gold dataset whole, and return it as stored."""
-        return write_and_read(rows, f"{self.gold_path}/{name}", "overwrite")
+        """Replace a gold dataset whole, and return it as stored. A failure changes nothing."""
+        return self._gold(name).write(rows)
 
     def mark_gold(self, *, finished: bool) -> None:
         """Note that a rebuild of the gold datasets has begun, or has finished."""
@@ -110,6 +122,9 @@ class Lake:
         """The published SQL tables."""
         return Warehouse(self.spark, self.warehouse_path, self.database)
 
+    def _gold(self, name: str) -> SwitchedDataset:
+        return SwitchedDataset(self.spark, f"{self.gold_path}/{name}")
+
 
 def _interval_root(layer_path: str, interval: str) -> str:
     return f"{layer_path}/{_INTERVAL_PREFIX}{quote(interval, safe='')}"

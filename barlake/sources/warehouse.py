@@ -11,14 +11,14 @@ from pyspark.sql.types import StructType
 
 from barlake.sources import files
 from barlake.sources.scratch import empty_frame
+from barlake.sources.switched import SwitchedDataset
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """The tables of one catalog database, stored below ``path``.
 
-    Every table has two folders and a note of which is current. A new copy goes to the other
-    one, so readers are not disturbed while it is written and a failed copy changes nothing.
+    Readers are not disturbed while a new copy is written, and a failed copy changes nothing.
     """
 
     spark: SparkSession
@@ -27,14 +27,13 @@ class Warehouse:
 
     def publish(self, name: str, rows: DataFrame) -> None:
         """Replace table ``name`` whole with a copy of ``rows``."""
-        spare = "green" if self._current_copy(name) == "blue" else "blue"
-        rows.write.mode("overwrite").parquet(f"{self.path}/{name}/{spare}")
-        files.write_text(self.spark, f"{self.path}/{name}/_current", spare)
+        self._dataset(name).write(rows)
         self._register(name, rows.schema)
 
     def names(self) -> list[str]:
         """The tables that any session has published."""
-        return [name for name in files.children(self.spark, self.path) if self._current_copy(name)]
+        folders = files.children(self.spark, self.path)
+        return [name for name in folders if self._dataset(name).location()]
 
     def open(self) -> None:
         """Point this session's catalog at the tables as other sessions left them.
@@ -42,7 +41,7 @@ class Warehouse:
         Spark's default catalog forgets its tables with the session; a shared one needs no opening.
         """
         for name in self.names():
-            self._register(name, self.spark.read.parquet(self._location(name)).schema)
+            self._register(name, self._dataset(name).read().schema)
 
     def has_table(self, name: str) -> bool:
         """Whether this session's catalog knows a table."""
@@ -76,7 +75,8 @@ class Warehouse:
 
     def _register(self, name: str, schema: StructType) -> None:
         """Point the catalog at the current copy; in one step unless the columns have changed."""
-        table, location = self._qualified(name), self._location(name)
+        table = self._qualified(name)
+        location = files.absolute(self.spark, self._dataset(name).location())
         if self.has_table(name) and self.table(name).schema == schema.toNullable():
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(location)}")
             return
@@ -88,11 +88,8 @@ class Warehouse:
         location = _quoted(files.absolute(self.spark, self.path))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
 
-    def _location(self, name: str) -> str:
-        return files.absolute(self.spark, f"{self.path}/{name}/{self._current_copy(name)}")
-
-    def _current_copy(self, name: str) -> str | None:
-        return files.read_text(self.spark, f"{self.path}/{name}/_current")
+    def _dataset(self, name: str) -> SwitchedDataset:
+        return SwitchedDataset(self.spark, f"{self.path}/{name}")
 
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barlake import ClientProvider
 from barlake.operators.tickers import ticker_frame
 from barlake.plans.ingest import import_snapshots, ingest, requests_for
+from barlake.sources import snapshots
 from barlake.sources.snapshots import read_dated_snapshots, read_snapshot_files
 from tests.builders import at
 from tests.support import rows
@@ -59,7 +60,10 @@ def test_each_ticker_is_fetched_once_and_failures_are_reported(lake, tmp_path):
     assert set(rows(stored, "snapshot", "ingested_at", "provider_snapshot")) == {
         ("20240202", "2024-02-02T01:00:00.500000", 1)
     }
-    assert rows(outcome.skipped, "ticker", "outcome") == [("DOWN", "failed"), ("GONE", "empty")]
+    assert rows(outcome.skipped, "ticker", "cause", "error_text") == [
+        ("DOWN", "failed", "TimeoutError: no answer"),
+        ("GONE", "empty", None),
+    ]
     assert sorted(call_log.read_text().splitlines()) == ["007 5d 5m", "DOWN 5d 5m", "GONE 5d 5m"]
 
 
@@ -104,6 +108,21 @@ def test_snapshot_files_written_by_pandas_are_imported(lake, tmp_path):
     ]
 
 
+def test_many_files_are_read_in_bounded_groups(spark, tmp_path, monkeypatch):
+    for number in range(12):
+        (folder := tmp_path / f"T{number % 3}").mkdir(exist_ok=True)
+        bars = pa.table({"Date": [at("2024-01-01")], "Volume": [number]})
+        pq.write_table(bars, folder / f"{number}.parquet")
+    # Made up: the remains of a write that never finished.
+    (tmp_path / "_temporary").mkdir()
+    (tmp_path / "_temporary" / "half.parquet").write_bytes(b"")
+    scanned, scan = [], snapshots._scan
+    monkeypatch.setattr(snapshots, "_scan", lambda *args: scanned.append(args[-1]) or scan(*args))
+    stacked = read_snapshot_files(spark, str(tmp_path), group_files=3)
+    assert rows(stacked, "volume") == list(zip(range(12)))
+    assert len(scanned) > 1 and sum(map(len, scanned)) == 12
+
+
 def test_first_of_equal_names_counts_and_every_time_type_is_read(spark, tmp_path):
     def write(name, times, *headings):
         columns = [times, *([float(number)] for number in range(len(headings)))]

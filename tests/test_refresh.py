@@ -11,16 +11,19 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from barlake import STAGES, refresh
+from barlake import STAGES, ClientProvider, refresh
 from barlake.cli import main
 from barlake.operators.tickers import ticker_frame
+from barlake.plans import dashboard
 from barlake.plans.gold import build_gold, publish_gold, write_enriched_prices
 from barlake.plans.ingest import import_snapshots
 from barlake.plans.silver import build_silver
+from barlake.plans.withdrawal import withdraw_snapshots
 from barlake.sources.lake import ENRICHED_PRICES, GOLD_DATASETS, TOP_PERFORMERS
 from barlake.sources.scratch import empty_frame
-from tests.builders import bronze, copy, series
-from tests.support import assert_same_rows, rows, stored_files
+from barlake.sources.switched import SwitchedDataset
+from tests.builders import at, bronze, copy, series
+from tests.support import assert_same_rows, rows, settings, stored_files
 
 
 def test_silver_replaces_listed_tickers_and_leaves_the_rest(spark, lake, caplog):
@@ -37,8 +40,8 @@ def test_silver_replaces_listed_tickers_and_leaves_the_rest(spark, lake, caplog)
             ("UNLISTED", 1, None, None),
             ("VANISHED", 1, None, None),
         ]
-    assert rows(outcome.skipped) == [("VANISHED",)]
-    assert "without bronze: 'VANISHED'" in caplog.text
+    assert rows(outcome.skipped) == [("bronze_to_silver", "VANISHED", None, "no_bronze", None)]
+    assert "bronze_to_silver skipped 1" in caplog.text
 
 
 def test_gold_stays_when_no_listed_ticker_has_silver(spark, lake, caplog):
@@ -48,7 +51,7 @@ def test_gold_stays_when_no_listed_ticker_has_silver(spark, lake, caplog):
 
     build_silver(lake, "1d", series(spark, {"AAA": [1, 2]}), listed)
     outcome = build_gold(lake, "1d", listed)
-    assert rows(outcome.skipped) == [("BBB",)]
+    assert rows(outcome.skipped, "ticker", "cause") == [("BBB", "no_silver")]
     for name, schema in GOLD_DATASETS.items():
         assert outcome.datasets[name].dtypes == empty_frame(spark, schema).dtypes
 
@@ -76,6 +79,21 @@ def test_failed_copy_leaves_the_published_table(spark, lake):
     assert lake.warehouse.table("numbers").count() == 2
 
 
+def test_failed_write_leaves_gold_and_the_dashboard(spark, lake, tmp_path, monkeypatch):
+    listed, charts = ticker_frame(spark, ["AAA"]), str(tmp_path / "charts")
+    build_silver(lake, "1d", series(spark, {"AAA": [1, 2]}), listed)
+    build_gold(lake, "1d", listed)
+    dashboard.write_dashboard(lake, "1d", charts)
+    failing = spark.range(9).where(F.raise_error("lost").isNull())
+    monkeypatch.setattr(dashboard.charts, "legend", lambda tickers: failing)
+    with pytest.raises(PySparkException, match="lost"):
+        lake.write_gold(ENRICHED_PRICES, failing)
+    with pytest.raises(PySparkException, match="lost"):
+        dashboard.write_dashboard(lake, "1d", charts)
+    assert rows(lake.read_gold(ENRICHED_PRICES), "close") == [(1,), (2,)]
+    assert rows(SwitchedDataset(spark, f"{charts}/legend").read()) == [("AAA", 1)]
+
+
 def test_table_follows_each_new_copy_and_its_columns(spark, lake):
     for size, column in [(1, "id"), (2, "id"), (3, "id"), (4, "renamed")]:
         lake.warehouse.publish("numbers", spark.range(size).toDF(column))
@@ -127,6 +145,68 @@ def test_refresh_that_stopped_between_gold_writes_is_finished_from_silver(spark,
     assert rows(restart.latest["latest_month_top_performers"]) == [("AAA", "2024-03", 0.5)]
 
 
+def test_provider_fields_never_clash_and_scratch_data_stays_in_the_lake(spark, lake):
+    def download(ticker, period, interval):
+        fields = ["Open", "High", "Low", "Close", "Volume", "MA 7", "Previous Close", "_slice"]
+        return pd.DataFrame(dict.fromkeys(fields, [5]), pd.DatetimeIndex(["2024-01-30"]))
+
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": ""}):
+            report = refresh(lake, ["AAA"], provider=ClientProvider(download, 1))
+    assert report.status == "succeeded" and set(report.skip_counts.values()) == {0}
+    columns = "ma_7", "provider_ma_7", "provider_previous_close", "provider__slice"
+    assert rows(lake.read_gold(ENRICHED_PRICES), *columns) == [(None, 5, 5, 5)]
+    scratch = Path(lake.work_folder("scratch"))
+    assert scratch.exists() and not stored_files(scratch)
+
+
+def test_every_failed_download_is_stored_with_its_cause(spark, tmp_path, caplog, monkeypatch):
+    def download(ticker, period, interval):
+        raise PermissionError("bad api key")
+
+    monkeypatch.setitem(sys.modules, "stand_in_client", SimpleNamespace(download=download))
+    tickers = [f"T{number:02d}" for number in range(40)]
+    command = ["refresh", "--lake", str(tmp_path), "--download", "stand_in_client:download"]
+    with pytest.raises(SystemExit, match="40 downloads failed"):
+        main([*command, "--tickers", *tickers])
+    stored = spark.read.parquet(f"{tmp_path}/reports/*/*")
+    assert rows(stored.where("stage = 'ingest'"), "ticker", "cause", "error_text") == [
+        (ticker, "failed", "PermissionError: bad api key") for ticker in tickers
+    ]
+    assert stored.count() == 3 * 40 and "ingest skipped 40" in caplog.text
+
+
+def test_withdrawal_lets_later_copies_through_and_can_be_repeated(spark, lake, tmp_path):
+    closes = {"20240101": {1: 10, 2: 0, 4: 40}, "20240102": {1: 10, 2: 20, 3: 30, 5: 60, 6: 90}}
+    copies = [
+        copy("AAA", f"2023-06-0{day}", close, snapshot)
+        for snapshot, days in closes.items()
+        for day, close in days.items()
+    ]
+    import_snapshots(lake, "1d", bronze(spark, copies))
+    refresh(lake, ["AAA"], stages=STAGES[1:3])
+
+    def withdraw(snapshot):
+        named = bronze(spark, [copy("AAA", None, None, snapshot)])
+        return withdraw_snapshots(lake, "1d", named, ticker_frame(spark, ["AAA"]))
+
+    assert [change[1:] for change in rows(withdraw("20240101"))] == [
+        (at("2023-06-01"), "replaced", 10, 10, None),
+        (at("2023-06-02"), "inserted", None, 20, 1),
+        (at("2023-06-03"), "return_repaired", 30, 30, 0.5),
+        (at("2023-06-04"), "deleted", 40, None, None),
+        (at("2023-06-05"), "return_repaired", 60, 60, 1),
+    ]
+    assert rows(lake.read_gold(ENRICHED_PRICES), "close") == list(zip((10, 20, 30, 60, 90)))
+    assert rows(lake.bronze("1d").read(), "snapshot") == [("20240102",)] * 5
+    written = stored_files(tmp_path)
+    assert withdraw("20240101").isEmpty() and stored_files(tmp_path) == written
+
+    assert rows(withdraw("20240102"), "change") == [("deleted",)] * 5
+    assert lake.silver("1d").read().isEmpty()
+    assert all(lake.read_gold(name).isEmpty() for name in GOLD_DATASETS)
+
+
 def test_command_line_refreshes_queries_and_feeds_the_dashboard(
     spark, tmp_path, capsys, caplog, monkeypatch
 ):
@@ -136,12 +216,18 @@ def test_command_line_refreshes_queries_and_feeds_the_dashboard(
 
     monkeypatch.setitem(sys.modules, "stand_in_client", SimpleNamespace(download=download))
     place = ["--lake", str(tmp_path), "--database", "command_line"]
+    place += ["--gold", str(tmp_path / "elsewhere")]
     with pytest.raises(SystemExit, match="no finished gold"):
         main(["dashboard", *place])
     main(["refresh", *place, "--tickers", "AAA", "BBB", "--download", "stand_in_client:download"])
     assert "latest_month_top_performers" in caplog.text
     main(["sql", *place, "SELECT sum(trading_days) * 111 AS bars FROM monthly_summary"])
     assert "444" in capsys.readouterr().out
-    main(["dashboard", *place])
-    legend = spark.read.parquet(str(tmp_path / "dashboard" / "legend"))
+    assert stored_files(tmp_path / "elsewhere") and not (tmp_path / "gold").exists()
+    main(["dashboard", *place, "--volume-tickers", "BBB", "BRK.B"])
+    legend, volume = (
+        SwitchedDataset(spark, str(tmp_path / "dashboard" / name)).read()
+        for name in ("legend", "volume_by_ticker")
+    )
     assert rows(legend) == [("AAA", 1), ("BBB", 2)]
+    assert volume.first().asDict() == {"year_month": "2024-01", "BBB": 11 / 1e6, "BRK.B": None}
