@@ -1,10 +1,11 @@
 """The opposite policy to plain cleaning: let the provider's corrections through."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.columns import named
 from barlake.functions.prices import BAR_VALUES, is_usable
+from barlake.incremental.arrivals import Policy, arrival
 from barlake.operators.cleaning import ARRIVAL, identified
 
 
@@ -35,3 +36,11 @@ def corrected_bars(copies: DataFrame) -> DataFrame:
         .select("ticker", "date", "newest.*", "first_copy")
         .withColumn("status", status)
     )
+
+
+def _neither_first_nor_newest(stored: Column) -> Column:
+    is_outdated = ~is_usable() | (arrival() < arrival(stored))
+    return (arrival() > arrival(stored["first_copy"])) & is_outdated
+
+
+CORRECTIONS_WIN = Policy(corrected_bars, _neither_first_nor_newest)

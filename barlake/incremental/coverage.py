@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barlake.incremental.arrivals import Arrivals
 from barlake.operators.relational import stack
 from barlake.operators.slices import is_intraday
 from barlake.sources.partitioning import Grain
-from barlake.sources.scratch import materialize
-from barlake.sources.table import PERIOD, PartitionedTable, Scope, period_start
+from barlake.sources.scratch import materialize_and_measure
+from barlake.sources.table import PERIOD, PartitionedTable, Scope, cells_of, period_start
 
 SCHEMA = (
     f"ticker string, {PERIOD} date, bar_count bigint, "
@@ -36,22 +37,22 @@ class Coverage:
     table: PartitionedTable
     grain: Grain
 
-    def stale_periods(self, new: DataFrame) -> DataFrame:
-        """The periods that raw rows fall in, and each one's successor, whose first return may move.
+    def stale_periods(self, arrivals: Arrivals) -> tuple[DataFrame, Scope, int]:
+        """The periods that copies fall in, and each one's successor, whose first return may move.
 
         ``copies`` counts a period's new and stored rows. ``lead_in`` is the bar before the
-        period, unless that bar is in a stale period itself.
+        period, unless that bar is in a stale period itself. Also returns the scope of the periods
+        and the sum of their copies.
         """
-        counted = self._by_period(new).agg(F.count("*").alias("new_rows"))
-        arrivals = Scope(materialize(counted, "arrivals"), self.grain)
-        stored = self.table.read(arrivals.tickers(since=arrivals.first_day))
-        closing = arrivals.keys.select("ticker", _closing_period().alias(PERIOD))
+        counted = self._by_period(arrivals.copies).agg(F.count("*").alias("new_rows"))
+        stored = self.table.read(Scope(counted).tickers(since=arrivals.scope.first_day))
+        closing = counted.select("ticker", _closing_period().alias(PERIOD))
         touched, stale = F.col("new_rows") > 0, F.col("stale")
         is_stored = F.col("bar_count") > 0
         before = _in_order().rowsBetween(Window.unboundedPreceding, -1)
         follows_stale = F.last(F.when(is_stored, stale), ignorenulls=True).over(before)
         periods = (
-            stack(arrivals.keys, stored, closing)
+            stack(counted, stored, closing)
             .repartition("ticker")
             .groupBy(KEY)
             .agg(*(F.max(name).alias(name) for name in ("new_rows", "bar_count", "bar_before")))
@@ -61,7 +62,12 @@ class Coverage:
             .where(stale)
             .select(*KEY, (F.col("new_rows") + F.col("bar_count")).alias("copies"), "lead_in")
         )
-        return materialize(periods, "stale-periods")
+        buckets = self.table.buckets
+        periods, found = materialize_and_measure(
+            periods, "stale-periods", cells=cells_of(F.col(PERIOD), buckets), total=F.sum("copies")
+        )
+        scope = Scope(periods.select(KEY), self.grain, cells={buckets: found["cells"]})
+        return periods, scope, found["total"]
 
     def update(self, periods: DataFrame, stale: Scope, bars: DataFrame) -> None:
         """Record the ``bars`` that the stale ``periods`` hold after a merge."""

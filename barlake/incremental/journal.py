@@ -1,26 +1,25 @@
-"""An append-only store of raw rows, for views that need clean bars but not their returns."""
+"""A store of first copies, for views that need clean bars but not their returns."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from barlake.functions.prices import is_usable
+from barlake.incremental.arrivals import EARLIEST_WINS, Arrivals
 from barlake.incremental.coverage import merge_grain
-from barlake.operators.cleaning import clean_bars, identified
+from barlake.operators.cleaning import earliest_copies, identified
 from barlake.operators.normalize import conform_bronze
-from barlake.plans.concurrency import concurrently
+from barlake.operators.relational import stack
 from barlake.sources.partitioning import Layout
-from barlake.sources.scratch import materialize
-from barlake.sources.table import PartitionedTable, Scope, period_start
+from barlake.sources.table import PartitionedTable, Scope
 
 
 @dataclass(frozen=True)
 class BarJournal:
-    """Raw rows filed by bar time, and cleaned whenever they are read.
+    """The earliest copy of every bar, usable or not, filed by bar time.
 
-    Taking in a batch rewrites nothing, so it is much cheaper than merging into silver. In return
-    every copy is kept and compared again on each read, which suits feeds with little overlap.
+    It has one row per bar however often the bar comes. No row depends on another, so unlike merged
+    silver it needs no side tables, and a late bar is simply appended.
     """
 
     spark: SparkSession
@@ -28,23 +27,20 @@ class BarJournal:
     interval: str
     layout: Layout = Layout()
 
-    def merge(self, raw: DataFrame) -> Scope:
-        """Take in raw rows, and return the tickers and periods that they fall in.
+    @property
+    def copies(self) -> PartitionedTable:
+        """The stored rows."""
+        return PartitionedTable.over_time(self.spark, self.path, self.layout, "date")
 
-        Rows that come twice, as after a restart, are stored twice but read once.
-        """
-        new, grain = identified(conform_bronze(raw)), merge_grain(self.interval)
-        touched = new.select("ticker", period_start(F.to_date("date"), grain)).distinct()
-        periods, _ = concurrently(
-            self.spark, partial(materialize, touched, "arrivals"), partial(self._copies.append, new)
-        )
-        return Scope(periods, grain)
+    def merge(self, raw: DataFrame) -> Scope:
+        """Take in raw rows, and return the tickers and periods in which any of them counts."""
+        new = identified(conform_bronze(raw))
+        self.copies.declare(new.schema)
+        arrivals = Arrivals.of(new, [self.copies], EARLIEST_WINS, merge_grain(self.interval))
+        rivals = stack(arrivals.copies, self.copies.read(arrivals.scope))
+        self.copies.revise(earliest_copies(rivals), arrivals.scope)
+        return arrivals.scope
 
     def read(self, scope: Scope | None = None) -> DataFrame:
         """The clean bars: all of them, or those in ``scope``."""
-        return clean_bars(self._copies.read(scope))
-
-    @property
-    def _copies(self) -> PartitionedTable:
-        by_date = self.layout.by_time("date")
-        return PartitionedTable(self.spark, self.path, by_date, ("ticker", "date"))
+        return self.copies.read(scope).where(is_usable())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.prices import BAR_VALUES
 from barlake.functions.time import year_month
-from barlake.incremental.corrections import corrected_bars
+from barlake.incremental.corrections import CORRECTIONS_WIN
 from barlake.incremental.silver import MergedSilver, merge_action
 from barlake.incremental.views import MonthlyGold, View, absorb
 from barlake.operators.cleaning import newest_snapshot
@@ -47,7 +47,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intraday silver in which the newest usable copy of each bar replaces the earlier ones."""
     inputs = Inputs(spark, data_dir)
-    silver = replace(_new_silver(inputs, INTRADAY_INTERVAL), resolve=corrected_bars)
+    silver = replace(_new_silver(inputs, INTRADAY_INTERVAL), policy=CORRECTIONS_WIN)
     _merge_newest_last(inputs.bronze(INTRADAY_INTERVAL), silver)
     return silver.read().select("ticker", "date", *BAR_VALUES, "snapshot", "daily_return", "status")
 

@@ -1,6 +1,5 @@
 """A silver table that takes new raw rows in any order and ends up as a full rebuild would."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from barlake.functions.prices import is_usable
 from barlake.incremental import coverage
+from barlake.incremental.arrivals import EARLIEST_WINS, Arrivals, Policy
 from barlake.incremental.coverage import Coverage, merge_grain
-from barlake.operators.cleaning import ARRIVAL, clean_bars, earliest_copies, identified
+from barlake.operators.cleaning import ARRIVAL, earliest_copies, identified
 from barlake.operators.normalize import conform_bronze
 from barlake.operators.relational import stack
 from barlake.operators.series import bar_return
@@ -26,20 +26,18 @@ _COPY_KEY = ["ticker", "date", *ARRIVAL]
 
 @dataclass(frozen=True)
 class MergedSilver:
-    """Clean bars with returns, stored by time, and the two side tables that merging needs.
+    """Clean bars with returns, by period and ticker, and the two side tables that merging needs.
 
     Each bar records which snapshot it came from, so a new copy is compared with the stored one
-    and older snapshots are never read again.
-
-    ``resolve`` turns competing copies into bars. It must give the same answer when some of its
-    input is its own earlier output.
+    and older snapshots are never read again. Copies that lose are dropped first. The periods of
+    the rest are recomputed, and only folders in which a stored bar changes are rewritten.
     """
 
     spark: SparkSession
     path: str
     interval: str
     layout: Layout = Layout()
-    resolve: Callable[[DataFrame], DataFrame] = clean_bars
+    policy: Policy = EARLIEST_WINS
 
     @property
     def bars(self) -> PartitionedTable:
@@ -61,52 +59,53 @@ class MergedSilver:
         return self.bars.read(scope)
 
     def merge(self, raw: DataFrame) -> Scope:
-        """Take in raw rows, and return the tickers and periods whose bars were rewritten.
+        """Take in raw rows, and return the tickers and periods whose bars were recomputed.
 
         Merging the same rows again changes nothing and returns the same scope, so a merge that
         stopped half-way is repeated before any other.
         """
         new = identified(conform_bronze(raw))
         self._declare(new)
-        periods = self.coverage.stale_periods(new)
-        stale = Scope(periods.select(coverage.KEY), self.coverage.grain)
+        arrivals = Arrivals.of(new, [self.bars, self.rejected], self.policy, self.coverage.grain)
+        if arrivals.scope.is_empty:
+            return arrivals.scope
+        periods, stale, total = self.coverage.stale_periods(arrivals)
 
         known_rejects = self.rejected.read(stale)
-        copies = stack(new, self.read(stale).drop(*_FROM_PREVIOUS_BAR), known_rejects)
+        copies = stack(arrivals.copies, self.read(stale).drop(*_FROM_PREVIOUS_BAR), known_rejects)
         lead_ins = periods.select("ticker", "lead_in.*", F.lit(True).alias("_lead_in")).dropna()
-        linked = self._slices(copies, periods).look_back(
-            stack(self.resolve(copies), lead_ins), 1, _link_to_previous
+        linked = self._slices(copies, periods, total).look_back(
+            stack(self.policy.resolve(copies), lead_ins), 1, _link_to_previous
         )
-        self.bars.replace(linked.where(F.col("_lead_in").isNull()).drop("_lead_in"), stale)
+        self.bars.revise(linked.where(F.col("_lead_in").isNull()).drop("_lead_in"), stale)
 
-        rejects = earliest_copies(stack(new.where(~is_usable()).select(_COPY_KEY), known_rejects))
-        concurrently(
-            self.spark,
-            partial(self.rejected.replace, rejects, stale),
-            partial(self.coverage.update, periods, stale, self.read(stale)),
-        )
+        updates = [partial(self.coverage.update, periods, stale, self.read(stale))]
+        if arrivals.has_unusable:
+            rejects = stack(arrivals.copies.where(~is_usable()).select(_COPY_KEY), known_rejects)
+            updates.append(partial(self.rejected.replace, earliest_copies(rejects), stale))
+        concurrently(self.spark, *updates)
         return stale
 
     def _declare(self, new: DataFrame) -> None:
         if self.coverage.table.exists():
             return
-        self.bars.declare(Slices().look_back(self.resolve(new), 1, _link_to_previous).schema)
+        linked = Slices().look_back(self.policy.resolve(new), 1, _link_to_previous)
+        self.bars.declare(linked.schema)
         self.rejected.declare(new.select(_COPY_KEY).schema)
         self.coverage.table.declare(StructType.fromDDL(coverage.SCHEMA))
 
-    def _slices(self, copies: DataFrame, periods: DataFrame) -> Slices:
+    def _slices(self, copies: DataFrame, periods: DataFrame, total: int) -> Slices:
         """The counts per period show whether any series is long enough to look for cuts."""
         if not is_intraday(self.interval):
             return DAILY
+        size = slice_rows(self.spark, total)
         lengths = periods.groupBy("ticker").agg(F.sum("copies").alias("copies"))
-        total, longest = lengths.agg(F.sum("copies"), F.max("copies")).first()
-        if total is None or longest <= slice_rows(self.spark, total):
+        if total <= size or lengths.where(F.col("copies") > size).isEmpty():
             return Slices()
         return Slices.plan(copies, total=total)
 
     def _table(self, name: str, time: str) -> PartitionedTable:
-        partitioning = self.layout.by_time(time)
-        return PartitionedTable(self.spark, f"{self.path}/{name}", partitioning, ("ticker", time))
+        return PartitionedTable.over_time(self.spark, f"{self.path}/{name}", self.layout, time)
 
 
 def merge_action(snapshot: str | None) -> Column:

@@ -3,7 +3,7 @@
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -57,14 +57,16 @@ class View(ABC):
         return PartitionedTable(self.store.spark, f"{self.path}/{name}", partitioning, order)
 
     def _stored_by_time(self, name: str, time: str) -> PartitionedTable:
-        return self._stored(name, self.store.layout.by_time(time), "ticker", time)
+        path = f"{self.path}/{name}"
+        return PartitionedTable.over_time(self.store.spark, path, self.store.layout, time)
 
 
 def absorb(raw: DataFrame, store: BarStore, views: Sequence[View] = ()) -> None:
     """Merge raw rows into a store and bring its views up to date. Safe to repeat after a stop."""
     with short_lived_intermediates(store.spark):
         stale = store.merge(raw)
-        concurrently(store.spark, *(partial(view.refresh, stale) for view in views))
+        due = [view for view in views if not (stale.is_empty and view.table.exists())]
+        concurrently(store.spark, *(partial(view.refresh, stale) for view in due))
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,7 @@ class HourlyBars(View):
         return self._stored_by_time("hourly_bars", "hour_start")
 
     def refresh(self, stale: Scope) -> None:
-        self.table.replace(roll_up(self.store.read(stale), 60, "hour_start"), stale)
+        self.table.revise(roll_up(self.store.read(stale), 60, "hour_start"), stale)
 
 
 @dataclass(frozen=True)
@@ -188,7 +190,9 @@ class TopPerformers(View):
     def summary(self) -> PartitionedTable:
         """One row per ticker and month with a bar."""
         grain = "year" if self.store.layout.grain == "year" else "month"
-        return self._stored("monthly_summary", ByTime("year_month", grain, first_day_of), "ticker")
+        by_month = ByTime("year_month", grain, first_day_of)
+        table = self._stored("monthly_summary", by_month, "ticker", "year_month")
+        return replace(table, buckets=self.store.layout.within_period())
 
     @property
     def table(self) -> PartitionedTable:
@@ -199,7 +203,7 @@ class TopPerformers(View):
         month = period_start(F.col(PERIOD), "month")
         if stale.grain != "month":
             stale = Scope.of(stale.keys, "ticker", month, grain="month")
-        self.summary.replace(self._summarise(self.store.read(stale)), stale)
+        self.summary.revise(self._summarise(self.store.read(stale)), stale)
         months = Scope.of(stale.keys, month, grain="month")
         self.table.replace(top_performers(self.summary.read(months), self.count, "place"), months)
 

@@ -16,6 +16,7 @@ PERIOD_DIGITS = {"year": 4, "month": 6, "day": 8}
 
 _GIB = 2**30
 _MAX_BUCKETS = 4096
+_MAX_BUCKETS_PER_PERIOD = 64
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,8 @@ class Layout:
     """How finely a lake is partitioned. A table keeps the layout it was created with.
 
     Tables that are replaced ticker by ticker have ``ticker_buckets`` folders. Tables that
-    change over time have one folder per ``grain`` of the calendar.
+    change over time have one folder per ``grain`` of the calendar. Those that merges keep current
+    divide each such folder by ticker again, into at most 64 buckets.
     """
 
     ticker_buckets: int = 16
@@ -110,6 +112,10 @@ class Layout:
         """The partitioning of tables that are replaced ticker by ticker."""
         return ByTicker(self.ticker_buckets)
 
+    def within_period(self) -> ByTicker:
+        """How a merged table divides each of its periods."""
+        return ByTicker(min(self.ticker_buckets, _MAX_BUCKETS_PER_PERIOD))
+
     def by_time(self, source: str, to_day: Callable[[Column], Column] = F.to_date) -> ByTime:
         """The partitioning of a table that changes along its ``source`` column."""
         return ByTime(source, self.grain, to_day)

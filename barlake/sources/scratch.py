@@ -5,8 +5,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,6 +53,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_and_read(rows, path)
 
 
+def materialize_and_measure(
+    rows: DataFrame, label: str, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, and also return small aggregates that are taken during the write."""
+    measured = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(measured, *named), label), measured.get
+
+
 @contextmanager
 def short_lived_intermediates(spark: SparkSession, folder: str | None = None) -> Iterator[None]:
     """When the block ends, remove the tables that ``materialize`` itself created inside it.

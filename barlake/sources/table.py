@@ -1,39 +1,53 @@
 """Keyed replacement on partitioned Parquet, using Spark's dynamic partition overwrite."""
 
 import json
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
-from functools import cached_property
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barlake.functions.columns import named
 from barlake.operators.relational import same_ticker, stack
+from barlake.plans.concurrency import concurrently
 from barlake.sources import files
-from barlake.sources.partitioning import ByTicker, Grain, Partitioning
-from barlake.sources.scratch import empty_frame
+from barlake.sources.partitioning import ByTicker, Grain, Layout, Partitioning
+from barlake.sources.scratch import empty_frame, materialize_and_measure
 
 PERIOD = "period_start"
 
+# A folder of more files than this, smaller than this on average, is rewritten and not added to.
+_MAX_SMALL_FILES = 64
+_SMALL_FILE_BYTES = 8 * 2**20
+
 
 def period_start(day: Column, grain: Grain) -> Column:
     """The first day of the period that holds ``day``, named as in a ``Scope``."""
     return (day if grain == "day" else F.trunc(day, grain)).alias(PERIOD)
 
 
+def cells_of(period: Column, buckets: ByTicker | None) -> Column:
+    """The aggregate of all ``(period, bucket)`` pairs; the calendar and the layout bound it."""
+    return F.collect_set(F.struct(period, buckets.number() if buckets else F.lit(0)))
+
+
 @dataclass(frozen=True)
 class Scope:
     """The rows of a table that match some row of ``keys`` in all of its columns.
 
     In a table that is partitioned by time, the key ``period_start`` stands for all rows in that
     period of the given ``grain``, and ``since`` leaves out the rows before that day.
+    ``cells`` remembers the ``cells_of`` the keys, for each way of bucketing that was asked for.
     """
 
     keys: DataFrame
     grain: Grain | None = None
     since: date | None = None
+    cells: dict[ByTicker | None, list[Row]] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: Column | str, grain: Grain | None = None) -> "Scope":
@@ -64,7 +78,7 @@ class Scope:
             folders = [folder for folder in folders if folder >= partitioning.folder(self.since)]
         if self.grain:
             wanted = {
-                folder for day in self._periods for folder in partitioning.span(day, self.grain)
+                folder for day in self._periods() for folder in partitioning.span(day, self.grain)
             }
         elif partitioning.source in self.keys.columns and partitioning != ByTicker(1):
             numbers = self.keys.select(partitioning.number()).distinct()
@@ -73,14 +87,34 @@ class Scope:
             return folders
         return [folder for folder in folders if folder in wanted]
 
+    def buckets_in(self, folder: int, partitioning: Partitioning, buckets: ByTicker) -> set[int]:
+        """The buckets of one of a table's periods that can hold rows in this scope."""
+        if buckets == ByTicker(1) or "ticker" not in self.keys.columns:
+            return set(range(buckets.buckets))
+        return {
+            bucket
+            for day, bucket in self._cells(buckets)
+            if not self.grain or folder in partitioning.span(day, self.grain)
+        }
+
     @property
     def first_day(self) -> date:
         """When the oldest of the periods starts; the end of the calendar if there is none."""
-        return min(self._periods, default=date.max)
+        return min(self._periods(), default=date.max)
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether a scope of periods has none."""
+        return not self._periods()
+
+    def _periods(self) -> set[date]:
+        return {day for day, _ in self._cells(next(iter(self.cells), None))}
 
-    @cached_property
-    def _periods(self) -> list[date]:
-        return [day for (day,) in self.keys.select(PERIOD).distinct().collect()]
+    def _cells(self, buckets: ByTicker | None) -> list[Row]:
+        if buckets not in self.cells:
+            period = F.col(PERIOD) if self.grain else F.lit(None).cast("date")
+            self.cells[buckets] = self.keys.agg(cells_of(period, buckets)).first()[0]
+        return self.cells[buckets]
 
     def _join(self, rows: DataFrame, partitioning: Partitioning, how: str) -> DataFrame:
         def matches(name: str) -> Column:
@@ -103,12 +137,22 @@ class PartitionedTable:
     The schema is kept beside the data, so reads open no footers and columns can be added over
     time. Spark stages an overwrite until every task has succeeded: new rows may be derived
     from the rows they replace, and a failed job leaves the table as it was.
+
+    With ``buckets``, each folder of the ``partitioning`` has a subfolder for each of those.
     """
 
     spark: SparkSession
     path: str
     partitioning: Partitioning
     order: Sequence[str]
+    buckets: ByTicker | None = None
+
+    @classmethod
+    def over_time(
+        cls, spark: SparkSession, path: str, layout: Layout, time: str
+    ) -> "PartitionedTable":
+        """A table with one row per ticker and ``time``, filed by period and ticker bucket."""
+        return cls(spark, path, layout.by_time(time), ("ticker", time), layout.within_period())
 
     def exists(self) -> bool:
         """Whether the table has been declared or written, even without rows."""
@@ -131,12 +175,16 @@ class PartitionedTable:
 
     def read(self, scope: Scope | None = None) -> DataFrame:
         """All rows, or those in ``scope``; folders outside it are not even listed."""
-        rows = self._scan(self._folders(scope))
+        rows = self.around(scope)
         return rows if scope is None else scope.inside(rows, self.partitioning)
 
+    def around(self, scope: Scope | None) -> DataFrame:
+        """All rows of the folders that ``scope`` touches."""
+        return self._scan(self._folders(scope))
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without touching stored files."""
-        self._check_layout()
+        self._stored_numbers(self.path, self.partitioning)
         self._write(rows, "append")
 
     def replace(self, rows: DataFrame, scope: Scope) -> None:
@@ -146,51 +194,116 @@ class PartitionedTable:
             self._write(rows, "overwrite")
             return
         stored = self._scan(folders)
-        old_files = stored.inputFiles()
-        self._write(stack(rows, scope.outside(stored, self.partitioning)), "overwrite")
-        self._blank_skipped_folders(old_files)
+        self._rewrite(stored, stack(rows, scope.outside(stored, self.partitioning)))
+
+    def revise(self, rows: DataFrame, scope: Scope) -> None:
+        """Like ``replace``, for a table whose ``order`` is a key, but write only what differs.
+
+        A folder is rewritten only if a stored row in it changes or goes, or to compact many small
+        files. Elsewhere new rows are appended, and a folder without any is left alone. The
+        difference is taken from what is stored, so repeating a call that stopped completes it.
+        """
+        self.declare(rows.schema)
+        folders = self._folders(scope)
+        if not folders:
+            self._write(rows, "append")
+            return
+        stored, sign, folder = self._scan(folders), F.col("_sign"), self._folder_name()
+        signed = stack(
+            scope.inside(stored, self.partitioning).withColumn("_sign", F.lit(-1)),
+            rows.withColumn("_sign", F.lit(1)),
+        )
+        balance = signed.groupBy(*map(named, stored.columns)).agg(F.sum(sign).alias("_sign"))
+        changes, found = materialize_and_measure(
+            balance.where(sign != 0),
+            "changes",
+            losing=F.collect_set(F.when(sign < 0, folder)),
+            gaining=F.collect_set(F.when(sign > 0, folder)),
+        )
+        spoilt = sorted({*found["losing"], *self._fragmented(stored, found["gaining"])})
+        added, writes = changes.where(sign > 0).drop("_sign"), []
+        if spoilt:
+            old = self._scan(spoilt)
+            kept = old.join(changes.where(sign < 0), list(self.order), "left_anti")
+            renewed = stack(added.where(folder.isin(spoilt)), kept)
+            writes.append(partial(self._rewrite, old, renewed))
+        if set(found["gaining"]) - set(spoilt):
+            writes.append(partial(self._write, added.where(~folder.isin(spoilt)), "append"))
+        concurrently(self.spark, *writes)
+
+    @property
+    def _levels(self) -> list[Partitioning]:
+        return [self.partitioning, self.buckets] if self.buckets else [self.partitioning]
+
+    def _folder_name(self) -> Column:
+        names = (F.concat(F.lit(f"{level.column}="), level.number()) for level in self._levels)
+        return F.concat_ws("/", *names)
+
+    def _files(self, stored: DataFrame) -> list[tuple[str, str]]:
+        """The folder and name of each file of a scan."""
+        paths = (uri.split("/")[-len(self._levels) - 1 :] for uri in stored.inputFiles())
+        return [("/".join(folders), name) for *folders, name in paths]
+
+    def _fragmented(self, stored: DataFrame, folders: list[str]) -> list[str]:
+        counts = Counter(folder for folder, _ in self._files(stored))
+        return [
+            folder
+            for folder in folders
+            if (count := counts[folder]) > _MAX_SMALL_FILES
+            and files.size_in_bytes(self.spark, f"{self.path}/{folder}") < count * _SMALL_FILE_BYTES
+        ]
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         self.declare(rows.schema)
-        column = self.partitioning.column
         homeless = F.raise_error(f"A row for {self.path} has no {self.partitioning.source}")
-        placed = rows.withColumn(column, F.coalesce(self.partitioning.number(), homeless))
-        if not self.partitioning.has_few_folders:
+        numbers = {level.column: F.coalesce(level.number(), homeless) for level in self._levels}
+        placed = rows.withColumns(numbers)
+        if not all(level.has_few_folders for level in self._levels):
             # This gives a small folder one file, and spreads a large one over many tasks.
-            placed = placed.hint("rebalance", column)
-        writer = placed.sortWithinPartitions(column, *self.order).write.partitionBy(column)
+            placed = placed.hint("rebalance", *numbers)
+        writer = placed.sortWithinPartitions(*numbers, *self.order).write.partitionBy(*numbers)
         writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def _blank_skipped_folders(self, old_files: list[str]) -> None:
-        """Dynamic overwrite skips a folder that gets no rows, which would keep its old ones."""
-        one_file_of = dict(uri.split("/")[-2:] for uri in old_files)
+    def _rewrite(self, stored: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of a scan of whole folders."""
+        one_file_of = dict(self._files(stored))
+        self._write(rows, "overwrite")
+        # Dynamic overwrite skips a folder that gets no rows, which would keep its old ones.
         for folder, name in one_file_of.items():
             if files.exists(self.spark, f"{self.path}/{folder}/{name}"):
                 nothing = empty_frame(self.spark, self._schema())
                 nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
-    def _scan(self, folders: list[int]) -> DataFrame:
-        stored, column = self._schema(), self.partitioning.column
+    def _scan(self, folders: list[str]) -> DataFrame:
+        stored = self._schema()
         if stored is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         if not folders:
             return empty_frame(self.spark, stored)
-        paths = (f"{self.path}/{column}={folder}" for folder in folders)
-        return self.spark.read.schema(stored).parquet(*paths)
-
-    def _folders(self, scope: Scope | None) -> list[int]:
-        stored = [int(name.partition("=")[2]) for name in self._check_layout()]
-        return scope.narrow(stored, self.partitioning) if scope and stored else stored
-
-    def _check_layout(self) -> list[str]:
-        """Return the names of the stored folders, unless they belong to another layout."""
-        names = [name for name in files.children(self.spark, self.path) if "=" in name]
-        foreign = {name.partition("=")[0] for name in names} - {self.partitioning.column}
-        if foreign:
-            raise ValueError(
-                f"{self.path} is partitioned by {min(foreign)}, not {self.partitioning.column}"
-            )
-        return names
+        return self.spark.read.schema(stored).parquet(*(f"{self.path}/{one}" for one in folders))
+
+    def _folders(self, scope: Scope | None) -> list[str]:
+        """The innermost folders, below the table's own, that can hold rows in ``scope``."""
+        numbers = self._stored_numbers(self.path, self.partitioning)
+        if scope and numbers:
+            numbers = scope.narrow(numbers, self.partitioning)
+        outer = {number: f"{self.partitioning.column}={number}" for number in numbers}
+        if not self.buckets:
+            return list(outer.values())
+        folders = []
+        for number, name in outer.items():
+            buckets = self._stored_numbers(f"{self.path}/{name}", self.buckets)
+            if scope:
+                buckets = scope.buckets_in(number, self.partitioning, self.buckets) & set(buckets)
+            folders += (f"{name}/{self.buckets.column}={bucket}" for bucket in buckets)
+        return folders
+
+    def _stored_numbers(self, path: str, level: Partitioning) -> list[int]:
+        """The numbers of the folders in ``path``, unless they belong to another layout."""
+        names = [name.split("=") for name in files.children(self.spark, path) if "=" in name]
+        if foreign := {column for column, _ in names} - {level.column}:
+            raise ValueError(f"{path} is partitioned by {min(foreign)}, not {level.column}")
+        return [int(number) for _, number in names]
 
     def _schema(self) -> StructType | None:
         text = files.read_text(self.spark, self._schema_path)

@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from barlake import Layout
 from barlake.definitions import sql_definitions
 from barlake.incremental import views
-from barlake.incremental.corrections import corrected_bars
+from barlake.incremental.arrivals import EARLIEST_WINS
+from barlake.incremental.corrections import CORRECTIONS_WIN, corrected_bars
 from barlake.incremental.journal import BarJournal
 from barlake.incremental.silver import MergedSilver
 from barlake.incremental.views import absorb
@@ -31,7 +32,10 @@ def silver(spark, tmp_path):
     return MergedSilver(spark, str(tmp_path / "silver"), "5m", Layout(8, "day"))
 
 
-def test_every_merge_equals_a_rebuild_of_all_rows_so_far(spark, tmp_path):
+@pytest.mark.parametrize(
+    "policy, rebuild", [(EARLIEST_WINS, clean_bars), (CORRECTIONS_WIN, corrected_bars)]
+)
+def test_every_merge_equals_a_rebuild_of_all_rows_so_far(spark, tmp_path, policy, rebuild):
     random = Random(3)
     copies = [
         copy(
@@ -43,11 +47,11 @@ def test_every_merge_equals_a_rebuild_of_all_rows_so_far(spark, tmp_path):
         )
         for number in range(600)
     ]
-    silver = MergedSilver(spark, str(tmp_path), "5m", Layout(1, "month"))
+    silver = MergedSilver(spark, str(tmp_path), "5m", Layout(3, "month"), policy)
     for start, end in [(0, 300), (300, 400), (300, 400), (400, 450), (450, 450), (450, 600)]:
         silver.merge(bronze(spark, copies[start:end]))
-        rebuilt = with_returns(clean_bars(bronze(spark, copies[:end])), DAILY)
-        assert_same_rows(silver.read().select(rebuilt.columns), rebuilt)
+        rebuilt = with_returns(rebuild(bronze(spark, copies[:end])), DAILY)
+        assert rows(silver.read(), *rebuilt.columns) == rows(rebuilt)
 
 
 def test_views_of_a_live_feed_match_their_definitions_after_every_batch(spark, tmp_path):
@@ -83,7 +87,7 @@ def test_views_of_a_live_feed_match_their_definitions_after_every_batch(spark, t
 
 def test_new_bars_neither_read_nor_rewrite_older_folders(spark, silver, tmp_path):
     silver.merge(bronze(spark, [copy("AAA", "2023-01-05 10:00", 10)]))
-    old_files = {file for file in stored_files(tmp_path) if "=2023" in file.parent.name}
+    old_files = {file for file in stored_files(tmp_path) if "=2023" in str(file)}
     for file in old_files:
         # Made unreadable on purpose, so that any read of it fails the merge.
         file.write_bytes(b"not parquet")
@@ -92,6 +96,44 @@ def test_new_bars_neither_read_nor_rewrite_older_folders(spark, silver, tmp_path
     assert old_files and old_files <= stored_files(tmp_path)
 
 
+def three_bars_each(*, snapshot="20240301", minutes=(0, 10, 20)):
+    return [
+        copy(f"T{number}", f"2024-02-01 10:{minute:02d}", 10 + minute, snapshot)
+        for number in range(30)
+        for minute in minutes
+    ]
+
+
+@pytest.mark.parametrize("store_type", [MergedSilver, BarJournal])
+def test_losing_copies_write_nothing_and_a_replay_adds_no_bar(spark, tmp_path, store_type):
+    store = store_type(spark, str(tmp_path / "store"), "5m", Layout(2, "day"))
+    hourly = [views.HourlyBars(store, str(tmp_path / "views"))]
+    first = bronze(spark, [*three_bars_each(), copy("BAD", "2024-02-01", None)])
+    absorb(first, store, hourly)
+    written = stored_files(tmp_path)
+    later = [*three_bars_each(snapshot="20240302"), copy("BAD", "2024-02-01", 5, "20240302")]
+    absorb(bronze(spark, later), store, hourly)
+    assert stored_files(tmp_path) == written
+
+    bar_files = set(store.read().inputFiles())
+    absorb(first, store, hourly)
+    assert set(store.read().inputFiles()) == bar_files and store.read().count() == 90
+
+
+def test_new_bars_are_appended_and_a_late_one_rewrites_only_its_bucket(spark, silver):
+    silver.merge(bronze(spark, three_bars_each()))
+    first = stored_files(silver.bars.path)
+    silver.merge(bronze(spark, three_bars_each(snapshot="20240302", minutes=(10, 20, 30))))
+    second = stored_files(silver.bars.path)
+    assert first < second and len({file.parent for file in second}) == 8
+
+    silver.merge(bronze(spark, [copy("T0", "2024-02-01 10:05", 5)]))
+    assert len({file.parent for file in second ^ stored_files(silver.bars.path)}) == 1
+    returns = rows(silver.read().where("ticker = 'T0'"), "date", "daily_return")
+    assert [value for _, value in returns][:4] == [None, -0.5, 3, 0.5]
+    assert silver.read().count() == 121
+
+
 def test_views_follow_a_bar_that_comes_late_and_is_then_withdrawn(spark, silver, tmp_path):
     path = str(tmp_path / "views")
     hourly, alerts = views.HourlyBars(silver, path), views.PriceAlerts(silver, path)
@@ -142,7 +184,7 @@ def test_board_reaches_back_over_long_gaps(spark, silver, tmp_path):
 
 def test_corrections_do_not_depend_on_the_order_of_snapshots(spark, tmp_path):
     closes = {"20240103": (1, 5, None, 7), "20240102": (1, 2, 3, 8), "20240101": (None, 2, 3, 7)}
-    silver = MergedSilver(spark, str(tmp_path), "1d", resolve=corrected_bars)
+    silver = MergedSilver(spark, str(tmp_path), "1d", policy=CORRECTIONS_WIN)
     for snapshot in [*closes, "20240103"]:
         days = enumerate(closes[snapshot])
         copies = (copy("AAA", START + day * DAY, close, snapshot) for day, close in days)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from barlake.sources import files
 from barlake.sources.partitioning import ByTime, Layout
 from barlake.sources.scratch import materialize, short_lived_intermediates
 from barlake.sources.table import PERIOD, PartitionedTable, Scope
@@ -61,6 +62,32 @@ def test_failed_replace_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows(table.read()) == before
 
 
+def test_revising_compacts_a_folder_of_many_small_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barlake.sources.table._MAX_SMALL_FILES", 2)
+    table = PartitionedTable.over_time(spark, str(tmp_path), Layout(1, "month"), "date")
+    bars, file_counts = [], []
+    for day in range(1, 6):
+        bars.append(("A", at(f"2024-01-0{day}"), 1.0))
+        table.revise(frame(spark, SCHEMA, bars), month_of(spark, "A", 2024, 1))
+        file_counts.append(len(stored_files(tmp_path)))
+    assert file_counts == [1, 2, 3, 1, 2] and rows(table.read()) == bars
+
+
+def test_a_note_that_is_cut_short_does_not_replace_the_old_one(spark, tmp_path, monkeypatch):
+    note, create = str(tmp_path / "_current"), files._create
+    for text in ("green", "blue"):
+        files.write_text(spark, note, text)
+
+    def stop_half_way(file_system, location, content):
+        create(file_system, location, b"")
+        raise OSError("lost")
+
+    monkeypatch.setattr(files, "_create", stop_half_way)
+    with pytest.raises(OSError, match="lost"):
+        files.write_text(spark, note, "green")
+    assert files.read_text(spark, note) == "blue"
+
+
 def test_columns_can_be_added_but_not_retyped(spark, tmp_path):
     table = filled_table(spark, tmp_path)
     table.append(frame(spark, f"{SCHEMA}, dividends double", [("C", at("2024-01-05"), 1.0, 0.5)]))
@@ -91,8 +118,8 @@ def test_layout_grows_with_the_data():
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    files = materialize(spark.range(3), "numbers").inputFiles()
-    assert files and all(file.startswith(shared) for file in files)
+    written = materialize(spark.range(3), "numbers").inputFiles()
+    assert written and all(file.startswith(shared) for file in written)
 
 
 def test_only_the_intermediates_made_inside_a_block_go_with_it(spark):
