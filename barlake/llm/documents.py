@@ -5,6 +5,7 @@ meet their own, so those may have any name.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ FOLD_ASCII = bytes(
 # A character of a script without spaces (group 1), or punctuation and symbols beyond ASCII.
 _IDEOGRAPH_OR_SYMBOL = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7F\pL\pN\pM]"
 
+_SMALL_BATCH_BYTES = 4 * 2**20
+
 
 def whole_text() -> Column:
     """The text of a document: empty for null, and with broken UTF-8 replaced by U+FFFD."""
@@ -55,6 +58,17 @@ def repeat_documents(docs: DataFrame, key: Column, copies: DataFrame) -> DataFra
     return rows.join(copies, "key").select("row", once_each).select("row.*")
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds a few megabytes of ``text``, or one longer document.
+
+    Spark's batches are several times larger, too large for work that multiplies their size.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+        starts = np.flatnonzero(np.diff(ends // _SMALL_BATCH_BYTES, prepend=-1)).tolist()
+        yield from (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
+
+
 def utf8_texts(texts: pa.Array) -> Iterator[bytes]:
     """The bytes of each text. Their ``split`` and ``lower`` know only ASCII, as ``WORD`` does."""
     return (text.as_buffer().to_pybytes() for text in texts)

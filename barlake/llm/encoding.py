@@ -52,7 +52,10 @@ class TextEncoder:
         """The list of ids of each of some distinct words."""
         if len(self._words) > _MAX_REMEMBERED_WORDS:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Asked this way round, Arrow builds its hash table on the smaller side.
+        asked = pc.index_in(self._words, value_set=words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null()] = np.flatnonzero(asked.is_valid())
         new = np.flatnonzero(places < 0)
         if len(new):
             places[new] = len(self._words) + np.arange(len(new))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from barlake.llm.documents import whole_text
+from barlake.llm.documents import small_batches, whole_text
 from barlake.llm.encoding import TextEncoder
 from barlake.sources import files
 
@@ -131,7 +131,7 @@ def _write_shard(
         pq.ParquetWriter(f"{path}/{name}.docs", first.select(["doc_id"]).schema, store) as doc_file,
     ):
         offset_file.write(np.zeros(1, "<u8"))
-        for batch in chain([first], batches):
+        for batch in small_batches(chain([first], batches)):
             ids, ends = encoder.encode(batch["text"])
             offsets = tokens + ends + np.arange(1, len(ends) + 1)
             id_file.write(np.insert(ids.astype(dtype), ends, end_id))
