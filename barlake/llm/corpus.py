@@ -1,5 +1,6 @@
 """The tables of a corpus folder, and the settings that its queries and its pipeline share."""
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from barlake.llm.token_files import read_token_files, write_token_files
 from barlake.llm.toxicity import ToxicityModel, train_toxicity
 from barlake.sources.scratch import scratch_path
 
+log = logging.getLogger(__name__)
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -47,6 +50,7 @@ def export_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     folder = folder or scratch_path(docs.sparkSession, "tokens")
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_token_files(docs, folder, tokenizer_file, END_ID)
+    log.info("The token files are in %s", folder)
     return read_token_files(docs.sparkSession, folder, packed=True).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )

@@ -95,7 +95,8 @@ def _copies(docs: DataFrame, benchmark: DataFrame, rule: CopyRule) -> DataFrame:
     items = materialize(_hashed_items(benchmark, factors), "items")
     seeds = materialize(_rare_seeds(items, texts, rule), "seeds")
     exact = MATCH_POINTS * F.least(F.size("words"), F.lit(rule.enough_words))
-    needed = F.greatest(rule.min_score * exact, F.least(exact, F.lit(MATCH_POINTS * rule.min_words)))
+    beyond_chance = F.least(exact, F.lit(MATCH_POINTS * rule.min_words))
+    needed = F.greatest(rule.min_score * exact, beyond_chance)
     align = F.arrow_udf(_align, "points long, start long, end long")
     aligned = (
         attach(_seeded_passages(texts, seeds, factors), items.drop("grams"), ["item"])

@@ -66,7 +66,8 @@ def embedding_groups(
         .withColumn("component", F.coalesce("component", "node"))
     )
     names = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    linked = attach(usable.select("vec_id", "node"), attach(grouped, names, ["component"]), ["node"])
+    named = attach(grouped, names, ["component"])
+    linked = attach(usable.select("vec_id", "node"), named, ["node"])
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     alone = rows.where(F.col("node").isNull())
     return stack(

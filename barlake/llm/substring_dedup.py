@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from barlake.llm.documents import (
     document_key,
@@ -41,7 +42,6 @@ _POSITION_BITS = 2**32 - 1
 # An automaton reads about this many times the bytes of its own phrases.
 _STREAM_FACTOR = 8
 
-_CUT_COLUMNS = "text string, n_words long, n_removed long, removed array<struct<start:long,end:long>>"
 _CUT = pa.struct(
     {
         "text": pa.string(),
@@ -83,7 +83,7 @@ def remove_repeated_passages(
         spans = _locate(phrases, stretches, shard_bytes).groupBy("key")
         spans = spans.agg(F.collect_set(F.array("start", "end")).alias("spans"))
         spans = write_and_read(spans, scratch_path(spark, "repeats"))
-    cut = F.arrow_udf(_cut_texts, _CUT_COLUMNS)("text", "spans")
+    cut = F.arrow_udf(_cut_texts, from_arrow_type(_CUT))("text", "spans")
     joined = texts.join(spans, "key", "left")
     return joined.select("key.doc_id", cut.alias("cut")).select("doc_id", "cut.*")
 

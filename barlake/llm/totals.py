@@ -24,8 +24,9 @@ def with_running_totals(
     ranged = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged, "ranges")
     keys = [*within, "_range"]
-    before = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    first = Window.unboundedPreceding
+    before = Window.partitionBy(*within).orderBy("_range").rowsBetween(first, -1)
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(first, Window.currentRow)
     bases = (
         ranged.groupBy(*keys)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
