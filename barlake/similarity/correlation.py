@@ -43,7 +43,8 @@ def correlated_peers(
         return leaders.as_table(tile["ticker"])
 
     schema = "ticker string, peer string, shared_days bigint, correlation double"
-    candidates = compare_all(_vectors(returns, min_days), best_in_tile, schema, block_returns)
+    vectors = _vectors(returns, min_days)
+    candidates = compare_all(vectors, best_in_tile, schema, min_days, block_returns)
     best_first = [F.rint(F.col("correlation") * _RANKING_SCALE).desc(), "peer"]
     return first_rows(candidates, ["ticker"], best_first, count)
 
@@ -70,7 +71,7 @@ def correlation_clusters(
         return pa.table({"node": names.take(linked), "peer": names.take(roots[linked])})
 
     schema = "node string, peer string"
-    links = compare_all(_vectors(returns, min_days), links_in_tile, schema, block_returns)
+    links = compare_all(_vectors(returns, min_days), links_in_tile, schema, min_days, block_returns)
     members = connected_components(links).withColumnRenamed("node", "ticker")
     members = materialize(members, "components")
     clusters = members.groupBy("component").agg(

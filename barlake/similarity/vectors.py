@@ -1,21 +1,26 @@
 """Each ticker's returns as one sparse vector, and the tiles in which vectors are compared.
 
 Comparing tickers through a join on the date would shuffle a row for every pair and day. Here
-tickers are hashed into blocks, and each pair of blocks is a tile that one task compares with
+tickers are divided into blocks, and each pair of blocks is a tile that one task compares with
 matrix products. Pairs exist only as matrix entries inside a task; only the few that matter leave.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.sources import files
+from barlake.sources.scratch import scratch_path
+
 # A block holds about this many returns, which keeps a tile within a few hundred megabytes.
 BLOCK_RETURNS = 2_000_000
 
@@ -85,16 +90,43 @@ def panels(vectors: pa.Table, rows: np.ndarray | None = None) -> Iterator[Panel]
 
 
 def compare_all(
-    vectors: DataFrame, compare: Comparison, schema: str, block_returns: int = BLOCK_RETURNS
+    vectors: DataFrame,
+    compare: Comparison,
+    schema: str,
+    min_days: int,
+    block_returns: int = BLOCK_RETURNS,
 ) -> DataFrame:
-    """Let every stored vector meet every other in exactly one tile."""
+    """Let any two stored vectors that can share ``min_days`` meet in exactly one tile.
+
+    Tickers with similar spans of dates share a block, so that blocks from different eras need no
+    tile. Each block is stored once and read by its tiles, instead of being shuffled to every one.
+    """
+    spark = vectors.sparkSession
     tickers, returns = vectors.agg(F.count("*"), F.sum(F.size("days"))).first()
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     to_fill_cores = min(math.isqrt(4 * cores), tickers // _PANEL_TICKERS)
     blocks = max(math.ceil((returns or 0) / block_returns), to_fill_cores, 1)
-    # With several partitions per tile, few tiles hash into the same task.
-    tasks = min(2 * blocks**2, _MAX_TASKS)
-    return compare_within(vectors.withColumn("blocks", F.lit(blocks)), [], compare, schema, tasks)
+    first, last = F.element_at("days", 1), F.element_at("days", -1)
+    folder = files.absolute(spark, scratch_path(spark, "blocks"))
+    ranged = vectors.repartitionByRange(blocks, first, last, "ticker")
+    ranged = ranged.withColumn("block", F.spark_partition_id())
+    ranged.write.partitionBy("block").parquet(folder)
+
+    spans = (
+        spark.read.schema(ranged.schema)
+        .parquet(folder)
+        .groupBy("block")
+        .agg(F.min(first).alias("first"), F.max(last).alias("last"))
+    )
+    overlap = F.least("last", "partner_last") - F.greatest("first", "partner_first") + 1
+    return (
+        spans.withColumn("partner", F.explode(F.sequence("block", F.lit(blocks - 1))))
+        .join(spans.toDF("partner", "partner_first", "partner_last"), "partner")
+        .where(overlap >= min_days)
+        .select("block", "partner")
+        .repartitionByRange(min(math.comb(blocks + 1, 2), _MAX_TASKS), "block", "partner")
+        .mapInArrow(partial(_compare_stored, folder=folder, compare=compare), schema)
+    )
 
 
 def compare_within(
@@ -102,16 +134,8 @@ def compare_within(
 ) -> DataFrame:
     """Compare the vectors inside each group, which is divided into its number of ``blocks``."""
 
-    def compare_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("ticker")
-        block = tile["block"].to_numpy()
-        sides = [list(panels(tile, np.flatnonzero(block == side))) for side in np.unique(block)]
-        if tile["low_block"][0] == tile["high_block"][0]:
-            pairs = combinations_with_replacement(sides[0], 2)
-        else:
-            pairs = product(*sides) if len(sides) == 2 else ()
-        aligned = ((left.shared_with(right), right.shared_with(left)) for left, right in pairs)
-        return compare(tile, aligned)
+    def compare_group(tile: pa.Table) -> pa.Table:
+        return _compare_tile(tile, tile["low_block"][0] == tile["high_block"][0], compare)
 
     tile_key = [*groups, "low_block", "high_block"]
     return (
@@ -122,5 +146,32 @@ def compare_within(
         # Tiles are heavy to compute for their size, so Spark must not coalesce them by bytes.
         .repartition(tasks, *tile_key)
         .groupBy(tile_key)
-        .applyInArrow(compare_tile, schema)
+        .applyInArrow(compare_group, schema)
     )
+
+
+def _compare_stored(
+    batches: Iterator[pa.RecordBatch], folder: str, compare: Comparison
+) -> Iterator[pa.RecordBatch]:
+    store, path = files.arrow_location(folder)
+
+    def read(block: int) -> pa.Table:
+        rows = pq.read_table(f"{path}/block={block}", filesystem=store, partitioning=None)
+        return rows.append_column("block", pa.repeat(block, len(rows)))
+
+    for batch in batches:
+        for blocks in (set(pair.values()) for pair in batch.to_pylist()):
+            tile = pa.concat_tables(map(read, blocks))
+            yield from _compare_tile(tile, len(blocks) == 1, compare).to_batches()
+
+
+def _compare_tile(tile: pa.Table, is_one_block: bool, compare: Comparison) -> pa.Table:
+    tile = tile.sort_by("ticker")
+    block = tile["block"].to_numpy()
+    sides = [list(panels(tile, np.flatnonzero(block == side))) for side in np.unique(block)]
+    if is_one_block:
+        pairs = combinations_with_replacement(sides[0], 2)
+    else:
+        pairs = product(*sides) if len(sides) == 2 else ()
+    aligned = ((left.shared_with(right), right.shared_with(left)) for left, right in pairs)
+    return compare(tile, aligned)

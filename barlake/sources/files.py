@@ -1,8 +1,11 @@
 """File-system calls through Hadoop, so that they work on every path Spark can read."""
 
+import re
 import uuid
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # Stores in which a file appears only when it is complete, and a rename is a copy.
@@ -21,6 +24,13 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_location(path: str, memory_map: bool = False) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a Hadoop path, for tasks that open files themselves."""
+    if path.startswith("file:") or "://" not in path:
+        return fs.LocalFileSystem(use_mmap=memory_map), re.sub(r"^file:/+", "/", path)
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/@="))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)

@@ -67,17 +67,10 @@ def read_dated_snapshots(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a Hadoop path."""
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", path)
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
-
-
 def _list(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
     """The Parquet files at or below each path; or just the files and folders directly in it."""
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        file_system, location = arrow_location(path)
+        file_system, location = files.arrow_location(path)
         entries = [file_system.get_file_info(location)]
         if not entries[0].is_file:
             entries = file_system.get_file_info(fs.FileSelector(location, recursive=recursive))
@@ -104,7 +97,7 @@ def _scan_group(footers: DataFrame) -> DataFrame:
 
 
 def _open(path: str) -> pq.ParquetFile:
-    file_system, location = arrow_location(path)
+    file_system, location = files.arrow_location(path)
     return pq.ParquetFile(location, filesystem=file_system, coerce_int96_timestamp_unit="us")
 
 
