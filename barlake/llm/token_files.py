@@ -16,12 +16,10 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -99,7 +97,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
 def map_shard(folder: str, name: str, dtype: str) -> tuple[np.ndarray, np.ndarray]:
     """A shard's ids and offsets: memory-mapped on a mounted file system, fetched from any other."""
-    store, path = _open_folder(folder)
+    store, path = files.arrow_location(folder, memory_map=True)
 
     def numbers(suffix: str, kind: str) -> np.ndarray:
         with store.open_input_file(f"{path}/{name}.{suffix}") as file:
@@ -108,12 +106,6 @@ def map_shard(folder: str, name: str, dtype: str) -> tuple[np.ndarray, np.ndarra
     return numbers("bin", dtype), numbers("idx", "<u8")
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:") or "://" not in folder:
-        return fs.LocalFileSystem(use_mmap=True), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 def _write_shard(
     batches: Iterator[pa.RecordBatch], folder: str, definition: Broadcast, end_id: int, dtype: str
 ) -> Iterator[pa.RecordBatch]:
@@ -122,7 +114,7 @@ def _write_shard(
     encoder = TextEncoder(definition.value)
     shard = TaskContext.get().partitionId()
     name = f"shard-{shard:07d}-{uuid.uuid4().hex[:12]}"
-    store, path = _open_folder(folder)
+    store, path = files.arrow_location(folder)
     store.create_dir(path)
     documents = tokens = 0
     with (
@@ -145,7 +137,7 @@ def _write_shard(
 def _read_shards(
     batches: Iterator[pa.RecordBatch], folder: str, packed: bool
 ) -> Iterator[pa.RecordBatch]:
-    store, path = _open_folder(folder)
+    store, path = files.arrow_location(folder)
     for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
         ids, offsets = map_shard(folder, shard["name"], shard["dtype"])
         offsets = offsets.astype(np.int64)
