@@ -39,8 +39,10 @@ def corrected_bars(copies: DataFrame) -> DataFrame:
 
 
 def _neither_first_nor_newest(stored: Column) -> Column:
+    """Only a stored bar has a ``first_copy``; nothing loses to a stored reject."""
+    first = stored["first_copy"]
     is_outdated = ~is_usable() | (arrival() < arrival(stored))
-    return (arrival() > arrival(stored["first_copy"])) & is_outdated
+    return first.isNotNull() & (arrival() > arrival(first)) & is_outdated
 
 
 CORRECTIONS_WIN = Policy(corrected_bars, _neither_first_nor_newest)

@@ -36,7 +36,9 @@ def ticker_segments(
         .dropna(),
         "ticker-profiles",
     )
-    if profiles.isEmpty():
+    # There cannot be more segments than different profiles.
+    segments = len(profiles.select(*FEATURES).distinct().take(segments))
+    if segments < 2:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(_standardised(profiles)))
     runs = (
