@@ -17,6 +17,10 @@ from barlake.sources.scratch import materialize, short_lived_shuffles
 _BUCKET = ["signature", "table", "label", "dimensions"]
 _MIN_PLANES = 8
 
+# This bounds the centres that travel with each task. Further crowds are compared in tiles.
+_MAX_CLIQUES = 1_024
+_ROUNDING_MARGIN = 1e-9
+
 
 def embedding_groups(
     vectors: DataFrame,
@@ -38,6 +42,9 @@ def embedding_groups(
     cosine within a bucket is computed, in tiles; a pair counts in the first table where it meets.
     ``tables_per_pass`` bounds how many copies of the vectors are in the shuffle at a time.
 
+    A crowded bucket mostly holds near copies. Vectors within half the threshold's angle of one of
+    its members all link with each other, so they are counted as a clique instead of pair by pair.
+
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths do not link. Repeated rows are vectors of
     their own. A row with a null id links like any other but is never kept. An empty table gives an
@@ -57,7 +64,9 @@ def embedding_groups(
     )
     distinct = distinct.withColumn("signatures", _signatures(planes, tables, seed))
     distinct = materialize(distinct, "vectors")
-    links = _links(distinct, threshold, tables, tables_per_pass, tile_rows)
+    distinct = _with_cliques(distinct, threshold, tile_rows)
+    verified = _links(distinct, threshold, tables, tables_per_pass, tile_rows)
+    links = stack(verified, _clique_links(distinct))
 
     grouped = (
         distinct.select("node", "copies", "least_id")
@@ -115,12 +124,56 @@ def _unit_rows(values: np.ndarray, count: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _with_cliques(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Number each vector's ``clique``: the first centre within half the threshold's angle, if any.
+
+    The centres are one member each of the fullest buckets of the first table.
+    """
+    fullest = (
+        distinct.groupBy("label", F.size("embedding"), F.col("signatures")[0])
+        .agg(F.count("*").alias("rows"), F.min("node").alias("node"))
+        .where(F.col("rows") > tile_rows / 2)
+        .orderBy(F.desc("rows"), "node")
+        .limit(_MAX_CLIQUES)
+    )
+    chosen = distinct.join(F.broadcast(fullest.select("node", "rows")), "node")
+    centres = [one for _, one in sorted(chosen.select(-F.col("rows"), "embedding").collect())]
+    if not centres:
+        return distinct.withColumn("clique", F.lit(None).cast("int"))
+    near = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
+
+    def cliques(embeddings: pa.Array) -> pa.Array:
+        lengths = embeddings.value_lengths().to_numpy()
+        found = np.full(len(lengths), -1, np.int32)
+        for length in set(map(len, centres)).intersection(lengths.tolist()):
+            places = np.flatnonzero(lengths == length)
+            numbers = np.flatnonzero([len(centre) == length for centre in centres])
+            units = _unit_rows(embeddings.take(places).flatten().to_numpy(), len(places))
+            middles = _unit_rows(np.array([centres[number] for number in numbers]), len(numbers))
+            within = units @ middles.T >= near
+            found[places] = np.where(within.any(axis=1), numbers[within.argmax(axis=1)], -1)
+        return pa.array(found, mask=found < 0)
+
+    clique = F.arrow_udf(cliques, "int")("embedding")
+    return materialize(distinct.withColumn("clique", clique), "cliques")
+
+
+def _clique_links(distinct: DataFrame) -> DataFrame:
+    """Rows like those of ``_links``, for the members of each clique that share a label."""
+    members = distinct.where(F.col("clique").isNotNull())
+    totals = members.groupBy("label", "clique").agg(
+        F.min("node").alias("peer"), F.sum("copies").alias("rows")
+    )
+    others = (F.col("rows") - F.col("copies")).alias("links")
+    return attach(members, totals, ["label", "clique"]).select("node", "peer", others)
+
+
 def _links(
     distinct: DataFrame, threshold: float, tables: int, tables_per_pass: int, tile_rows: int
 ) -> DataFrame:
     """Per vector and tile, the rows it ``links`` with there and a ``peer`` that they reach."""
     members = distinct.select(
-        *("node", "label", "embedding", "copies", "signatures"),
+        *("node", "label", "embedding", "copies", "signatures", "clique"),
         F.size("embedding").alias("dimensions"),
         F.posexplode("signatures").alias("table", "signature"),
     ).withColumn("signatures", F.slice("signatures", 1, F.col("table")))
@@ -153,9 +206,13 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterat
 def _first_meetings(
     tile: pa.RecordBatch, middle: int, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The linked pairs of a tile that share no bucket in an earlier table."""
+    """The linked pairs of a tile that share neither a clique nor a bucket of an earlier table."""
     units = _unit_rows(tile["embedding"].flatten().to_numpy(), len(tile))
     close = units[: middle or None] @ units[middle:].T >= threshold
+    if tile["clique"].null_count < len(tile):
+        # A null becomes NaN, which differs from everything.
+        cliques = tile["clique"].to_numpy(zero_copy_only=False)
+        close &= cliques[: middle or None, None] != cliques[middle:]
     left, right = np.nonzero(close if middle else np.triu(close, 1))
     right = right + middle
     if len(left):

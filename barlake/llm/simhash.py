@@ -83,7 +83,8 @@ def fingerprint_links(
         for chosen in combinations(blocks, key_blocks)
     ]
     keys = F.array(*(F.col("node").bitwiseAND(mask) for mask in masks))
-    members = fingerprints.select("node", F.posexplode(keys).alias("table", "bits"))
+    no_clique = F.lit(None).cast("int").alias("clique")
+    members = fingerprints.select("node", F.posexplode(keys).alias("table", "bits"), no_clique)
     tiles = deal_tiles(members, _BUCKET, crowded_buckets(members, _BUCKET, tile_rows))
     return tiles.mapInArrow(partial(_spanning_edges, radius=radius), "node long, peer long")
 

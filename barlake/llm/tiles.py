@@ -1,4 +1,8 @@
-"""Bring the members of hash buckets together for comparison, in pieces of bounded size."""
+"""Bring the members of hash buckets together for comparison, in pieces of bounded size.
+
+A member has a ``node``, the columns of its bucket, and a ``clique``. Members with the same non-null
+``clique`` are already known to link, so they need not meet.
+"""
 
 from collections.abc import Iterator
 
@@ -13,24 +17,43 @@ from barlake.sources.scratch import materialize
 
 
 def crowded_buckets(members: DataFrame, bucket: list[str], tile_rows: int) -> DataFrame:
-    """The buckets with over ``tile_rows`` members, and into how many ``parts`` to cut each."""
-    sizes = members.groupBy(*bucket).agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
-    crowded = materialize(sizes.where(F.col("parts") > 1), "crowded-buckets")
+    """The buckets with over ``tile_rows`` members, and into how many ``parts`` to cut each.
+
+    The largest clique of a bucket is its ``core``. All others go into its first ``loose_parts``.
+    """
+    rows, core_rows = F.col("rows"), F.col("core_rows")
+    crowded = (
+        members.groupBy(*bucket, "clique")
+        .agg(F.count("*").alias("rows"), F.count("clique").alias("clique_rows"))
+        .groupBy(*bucket)
+        .agg(
+            F.sum(rows).alias("rows"),
+            F.max("clique_rows").alias("core_rows"),
+            F.max_by("clique", "clique_rows").alias("core"),
+        )
+        .where(rows > tile_rows)
+        .withColumn("loose_parts", F.ceil((rows - core_rows) / tile_rows))
+        .withColumn("parts", F.col("loose_parts") + F.ceil(core_rows / tile_rows))
+        .select(*bucket, "parts", "loose_parts", "core")
+    )
+    crowded = materialize(crowded, "crowded-buckets")
     return broadcast_if_small(crowded, crowded.count())
 
 
 def deal_tiles(members: DataFrame, bucket: list[str], crowded: DataFrame) -> DataFrame:
-    """Sort ``members`` into tiles, so that any two of one bucket face each other in exactly one.
+    """Sort ``members`` into tiles, so that two of one bucket face each other in at most one.
 
     An ordinary bucket is one tile. A crowded one is cut into parts by the hash of ``node``, and has
-    a tile for each part and for each two parts; those go to different tasks. Rows with ``side`` 0
-    face each other, and rows with ``side`` -1 face those with ``side`` 1, which follow them.
+    a tile for each part and for each two parts, unless it would hold nothing but the core. Rows
+    with ``side`` 0 face each other, and rows with ``side`` -1 face those with 1, which follow them.
     """
-    parts, other = F.coalesce("parts", F.lit(1)), F.col("other")
-    own = F.pmod(F.xxhash64("node"), parts)
+    parts, loose = (F.coalesce(name, F.lit(1)) for name in ("parts", "loose_parts"))
+    in_core, lot, other = F.col("clique") == F.col("core"), F.xxhash64("node"), F.col("other")
+    own = F.when(in_core, loose + F.pmod(lot, parts - loose)).otherwise(F.pmod(lot, loose))
+    faced = F.when(in_core, loose).otherwise(parts)
     return (
         members.join(crowded, bucket, "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn("other", F.explode(F.when(faced > 0, F.sequence(F.lit(0), faced - 1))))
         .select(
             *members.columns,
             (F.least(own, other) * parts + F.greatest(own, other)).alias("tile"),

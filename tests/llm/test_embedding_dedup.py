@@ -4,11 +4,13 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barlake.llm import queries
 from barlake.llm.corpus import read_table
 from barlake.llm.definitions import EMBEDDING_NEAR_DEDUP_SQL
 from barlake.llm.embedding_dedup import embedding_groups
+from barlake.llm.tiles import crowded_buckets, deal_tiles
 from tests.llm.corpora import bag, documents, run_corpus_sql
 from tests.support import assert_same_rows, sample_data
 
@@ -17,7 +19,8 @@ SCHEMA = "vec_id long, embedding array<double>, label int"
 
 def test_crowds_and_chains_match_brute_force_when_buckets_are_cut_into_tiles(spark):
     random = np.random.default_rng(0)
-    crowd = random.normal(size=16) + random.normal(0, 0.05, (60, 16))
+    spread = np.repeat([0.02, 0.15, 0.3], [50, 30, 20])[:, None]
+    crowd = random.normal(size=16) + spread * random.normal(size=(100, 16))
     borderline = random.normal(size=(10, 16)).repeat(6, axis=0) + random.normal(0, 0.25, (60, 16))
     angles = np.arange(12) * 0.3
     chain = np.pad(np.c_[np.cos(angles), np.sin(angles)], [(0, 0), (0, 14)])
@@ -31,6 +34,16 @@ def test_crowds_and_chains_match_brute_force_when_buckets_are_cut_into_tiles(spa
     assert_same_rows(found, expected)
 
 
+def test_a_clique_in_a_crowded_bucket_faces_only_the_other_members(spark):
+    number = F.col("id")
+    members = spark.range(2_000).select(
+        number.alias("node"), (number % 2).alias("code"), F.when(number > 0, 7).alias("clique")
+    )
+    tiles = deal_tiles(members, ["code"], crowded_buckets(members, ["code"], tile_rows=10))
+    # The 999 others meet node 0 once each, in 100 tiles, and it has a tile of its own.
+    assert bag(tiles, "code", "side") == {(0, 1): 999, (0, -1): 100, (0, 0): 1}
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     alone = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
