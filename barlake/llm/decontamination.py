@@ -98,8 +98,10 @@ def _copies(docs: DataFrame, benchmark: DataFrame, rule: CopyRule) -> DataFrame:
     beyond_chance = F.least(exact, F.lit(MATCH_POINTS * rule.min_words))
     needed = F.greatest(rule.min_score * exact, beyond_chance)
     align = F.arrow_udf(_align, "points long, start long, end long")
+    # Stored, because a stage that both cut and aligned passages would need two workers per task.
+    passages = materialize(_seeded_passages(texts, seeds, factors), "passages")
     aligned = (
-        attach(_seeded_passages(texts, seeds, factors), items.drop("grams"), ["item"])
+        attach(passages, items.drop("grams"), ["item"])
         .withColumn("found", align("words", "passage", needed))
         .select(
             *("key", "item_id"),

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -24,6 +24,7 @@ FOLD_ASCII = bytes(
 # A character of a script without spaces (group 1), or punctuation and symbols beyond ASCII.
 _IDEOGRAPH_OR_SYMBOL = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7F\pL\pN\pM]"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALL_BATCH_BYTES = 4 * 2**20
 
 
@@ -58,14 +59,24 @@ def repeat_documents(docs: DataFrame, key: Column, copies: DataFrame) -> DataFra
     return rows.join(copies, "key").select("row", once_each).select("row.*")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless it sets a size itself.
+
+    The JVM and every Python worker keep buffers for the largest batch that they have ever seen.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_SMALL_BATCH_BYTES))
+
+
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds a few megabytes of ``text``, or one longer document.
+    """Cut batches so that each holds a few megabytes of ``text``, and ends with a whole one.
 
-    Spark's batches are several times larger, too large for work that multiplies their size.
+    By default Spark's are several times larger, too large for work that multiplies their size.
     """
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // _SMALL_BATCH_BYTES, prepend=-1)).tolist()
+        parts = np.r_[0, ends[:-1]] // _SMALL_BATCH_BYTES
+        starts = np.flatnonzero(np.diff(parts, prepend=-1)).tolist()
         yield from (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
 
 

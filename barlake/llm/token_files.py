@@ -130,6 +130,10 @@ def _write_shard(
             offset_file.write(offsets.astype("<u8"))
             doc_file.write_batch(batch.select(["doc_id"]))
             documents, tokens = documents + len(batch), int(offsets[-1])
+    # Spark keeps this worker for later jobs, which should not inherit the encoder's memory.
+    del encoder
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     entry = {"shard": shard, "name": name, "dtype": dtype, "documents": documents, "tokens": tokens}
     yield pa.RecordBatch.from_pylist([entry]).append_column("first_doc_id", first["doc_id"][:1])
 
