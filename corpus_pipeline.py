@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.llm import corpus
 from barlake.llm.decontamination import drop_contaminated
+from barlake.llm.documents import prefer_small_batches
 from barlake.llm.simhash import drop_near_duplicates
 from barlake.llm.toxicity import drop_toxic
 from barlake.sources.scratch import (
@@ -21,16 +22,19 @@ from barlake.sources.scratch import (
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labels finds toxic; each row is judged by itself."""
+    prefer_small_batches(spark)
     return drop_toxic(docs, corpus.toxicity_model(docs, sf_dir))
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies; repeated rows are copies too."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds an exact or edited copy of a benchmark item."""
+    prefer_small_batches(spark)
     return drop_contaminated(docs, corpus.read_table(spark, sf_dir, "benchmark"))
 
 
@@ -41,6 +45,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row, repeats included, to token files, and return where each one lies."""
+    prefer_small_batches(spark)
     return corpus.export_tokens(docs)
 
 
