@@ -9,7 +9,7 @@ from barlake.llm.corpus import standard_mix
 from barlake.llm.mixing import cycled_weights, mix_sources
 from tests.builders import frame
 from tests.llm.corpora import ODD_DOCUMENTS, bag, documents
-from tests.support import executed_plan, rows, settings
+from tests.support import executed_plan, settings
 
 SCHEMA = "doc_id long, text string, source string"
 SIZES = {"B": 100, "a": 2_000, "é": 500, None: 1_400}
