@@ -1,5 +1,6 @@
 """Connected components of a graph that is spread over many tasks."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
@@ -10,8 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.relational import attach
-from barlake.sources.scratch import materialize
+from barlake.operators.relational import broadcast_if_small
+from barlake.sources.scratch import materialize_and_measure
 
 
 def link(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -33,27 +34,38 @@ def connected_components(edges: DataFrame, batch_edges: int = 500_000) -> DataFr
     dealt out by both ends, so a node with very many of them burdens no single task. Each pass is
     written out, which keeps the lineage short.
     """
-    merges = []
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    edges, merges = _simplified(edges), []
     for salt in count():
-        stars = materialize(_stars(edges, salt, batch_edges), "stars")
-        if stars.isEmpty():
+        stars, size = _counted(_stars(edges, salt, batch_edges), "stars")
+        if not size:
             break
+        # As the graph shrinks, fewer tasks keep the batches full, and full batches contract most.
+        tasks = max(math.ceil(size / batch_edges), cores)
         best = F.min(F.struct("peer_rank", "peer"))["peer"].alias("component")
-        merges.append(materialize(stars.groupBy("node").agg(best), "merges"))
-        edges = _rename(_rename(stars, "node", merges[-1]), "peer", merges[-1])
-    names = merges.pop() if merges else stars.select("node", F.col("peer").alias("component"))
-    for merge in reversed(merges):
-        names = _rename(merge, "component", names)
+        merges.append(_counted(stars.groupBy("node").agg(best).coalesce(tasks), "merges"))
+        lookup = broadcast_if_small(*merges[-1])
+        edges = _simplified(_rename(_rename(stars, "node", lookup), "peer", lookup)).coalesce(tasks)
+    names, size = merges.pop() if merges else (stars.withColumnRenamed("peer", "component"), 0)
+    for merge, merged in reversed(merges):
+        names, size = _rename(merge, "component", broadcast_if_small(names, size)), merged
     return names.select("node", "component")
 
 
+def _counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    stored, found = materialize_and_measure(rows, label, rows_written=F.count("*"))
+    return stored, found["rows_written"]
+
+
+def _simplified(edges: DataFrame) -> DataFrame:
+    """The edges without loops, each once."""
+    ends = F.greatest("node", "peer").alias("node"), F.least("node", "peer").alias("peer")
+    return edges.where(F.col("node") != F.col("peer")).select(*ends).distinct()
+
+
 def _stars(edges: DataFrame, salt: int, batch_edges: int) -> DataFrame:
-    ranked = (
-        edges.where(F.col("node") != F.col("peer"))
-        .select(F.greatest("node", "peer").alias("node"), F.least("node", "peer").alias("peer"))
-        .distinct()
-        .withColumns({f"{end}_rank": F.xxhash64(end, F.lit(salt)) for end in ("node", "peer")})
-    )
+    ranks = {f"{end}_rank": F.xxhash64(end, F.lit(salt)) for end in ("node", "peer")}
+    ranked = edges.withColumns(ranks)
     contract = partial(_contract_batches, batch_edges=batch_edges)
     return ranked.mapInArrow(contract, ranked.drop("node_rank").schema.toNullable())
 
@@ -87,5 +99,5 @@ def _contract(edges: pa.Table) -> pa.RecordBatch:
 def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` that ``names`` has a component for."""
     lookup = names.select(F.col("node").alias(column), F.col("component").alias("_renamed"))
-    joined = attach(rows, lookup, [column], "left")
+    joined = rows.join(lookup, column, "left")
     return joined.withColumn(column, F.coalesce("_renamed", column)).drop("_renamed")
