@@ -21,30 +21,49 @@ from barlake.sources.scratch import (
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labels finds toxic; each row is judged by itself."""
+    """Drop the documents that a model of the labels scores at 0.5 or more.
+
+    Each row is judged by its whole text alone, so repeated rows and null ids fare like any other.
+    Without a usable label, all rows stay.
+    """
     prefer_small_batches(spark)
     return drop_toxic(docs, corpus.toxicity_model(docs, sf_dir))
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies; repeated rows are copies too."""
+    """Keep the document with the least id of each group of near copies.
+
+    Repeated rows are copies too, and all texts without words form one group. A null id comes last,
+    and equal ids go by the hash of their text.
+    """
     prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds an exact or edited copy of a benchmark item."""
+    """Drop every row that holds an exact or edited copy of a benchmark item, anywhere in its text.
+
+    Repeated rows stay or go together. A clean text stays even if its id is null or is shared with
+    a contaminated one.
+    """
     prefer_small_batches(spark)
     return drop_contaminated(docs, corpus.read_table(spark, sf_dir, "benchmark"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it; a null source is a source of its own."""
+    """Return each document as often as the mix takes it, which is at most twice.
+
+    A null source is a source of its own. Repeated rows and null ids count as documents of their
+    own, and ties go by hash.
+    """
     return corpus.standard_mix(docs).documents
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats included, to token files, and return where each one lies."""
+    """Write every row, repeats included, to token files, and return where each one lies.
+
+    A null id comes last, and equal ids go by the hash of their text.
+    """
     prefer_small_batches(spark)
     return corpus.export_tokens(docs)
 
