@@ -1,4 +1,5 @@
 """Operators that turn a text corpus into training data for language models.
 
-Nothing else in the library depends on this package.
+Every operator reads whole texts, however long they are. Nothing else in the library
+depends on this package.
 """

@@ -28,9 +28,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
     Fingerprints link if they differ in at most ``radius`` bits, and no link is missed.
     ``component_id`` is the smallest id that links reach. See ``fingerprint`` for the definition.
 
-    Null and empty texts have fingerprint 0 and link like any other. Repeated rows each get their
-    row. A null id names a component only if all of its ids are null. An empty table gives an empty
-    result, and other columns are ignored.
+    Null and empty texts have fingerprint 0 and link like any other, and a long text counts whole.
+    Repeated rows each get their row. A null id names a component only if all of its ids are null.
+    An empty table gives an empty result, and other columns are ignored.
     """
     prints, keepers = _keepers(docs, shingle_words, radius)
     return attach(prints, keepers, ["node"]).select(

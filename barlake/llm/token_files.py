@@ -43,8 +43,9 @@ def write_token_files(
     ``tokenizer_file`` is read where this is called and broadcast; ``folder`` must be on a file
     system that Arrow can reach from the executors, and must not hold a manifest yet.
 
-    A null or empty text is just ``end_id``. Null ids come last, equal ids go by text, and repeated
-    rows are all written. An empty table gives an empty manifest. Other columns are ignored.
+    A null or empty text is just ``end_id``. Null ids come last, equal ids go by the hash of their
+    text, and repeated rows are all written. An empty table gives an empty manifest. Other columns
+    are ignored.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
