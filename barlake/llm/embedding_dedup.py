@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from barlake.llm.tiles import crowded_buckets, deal_tiles, whole_tiles
 from barlake.operators.graph import connected_components, link
 from barlake.operators.relational import attach, stack
-from barlake.sources.scratch import materialize, short_lived_shuffles
+from barlake.sources.scratch import (
+    materialize,
+    scratch_path,
+    short_lived_intermediates,
+    short_lived_shuffles,
+    write_and_read,
+)
 
 _BUCKET = ["signature", "table", "label", "dimensions"]
 _MIN_PLANES = 8
@@ -27,7 +33,7 @@ def embedding_groups(
     threshold: float = 0.93,
     recall: float = 0.999,
     tile_rows: int = 512,
-    tables_per_pass: int = 4,
+    tables_per_pass: int = 2,
     seed: int = 0,
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each ``(vec_id, embedding, label)`` row.
@@ -40,7 +46,8 @@ def embedding_groups(
     with enough planes that a bucket of the largest label holds about ``tile_rows``, and into enough
     tables that a pair right at the threshold meets with probability ``recall``, at any size. Every
     cosine within a bucket is computed, in tiles; a pair counts in the first table where it meets.
-    ``tables_per_pass`` bounds how many copies of the vectors are in the shuffle at a time.
+    While tables are compared, the disk holds one stored copy of the vectors and ``tables_per_pass``
+    shuffled ones, however many tables there are. That number has no effect on the result.
 
     A crowded bucket mostly holds near copies. Vectors within half the threshold's angle of one of
     its members all link with each other, so they are counted as a clique instead of pair by pair.
@@ -62,9 +69,11 @@ def embedding_groups(
         F.count("*").alias("copies"),
         F.min("vec_id").alias("least_id"),
     )
-    distinct = distinct.withColumn("signatures", _signatures(planes, tables, seed))
-    distinct = materialize(distinct, "vectors")
-    distinct = _with_cliques(distinct, threshold, tile_rows)
+    hashed = distinct.withColumn("signatures", _signatures(planes, tables, seed))
+    spark = vectors.sparkSession
+    with short_lived_intermediates(spark), short_lived_shuffles(spark):
+        numbered = _with_cliques(materialize(hashed, "signatures"), threshold, tile_rows)
+        distinct = write_and_read(numbered, scratch_path(spark, "vectors"))
     verified = _links(distinct, threshold, tables, tables_per_pass, tile_rows)
     links = stack(verified, _clique_links(distinct))
 
@@ -154,8 +163,7 @@ def _with_cliques(distinct: DataFrame, threshold: float, tile_rows: int) -> Data
             found[places] = np.where(within.any(axis=1), numbers[within.argmax(axis=1)], -1)
         return pa.array(found, mask=found < 0)
 
-    clique = F.arrow_udf(cliques, "int")("embedding")
-    return materialize(distinct.withColumn("clique", clique), "cliques")
+    return distinct.withColumn("clique", F.arrow_udf(cliques, "int")("embedding"))
 
 
 def _clique_links(distinct: DataFrame) -> DataFrame:

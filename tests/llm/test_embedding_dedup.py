@@ -1,8 +1,10 @@
 """Hashed and tiled comparison against all cosines."""
 
 import math
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from barlake.llm.corpus import read_table
 from barlake.llm.definitions import EMBEDDING_NEAR_DEDUP_SQL
 from barlake.llm.embedding_dedup import embedding_groups
 from barlake.llm.tiles import crowded_buckets, deal_tiles
+from barlake.sources.scratch import scratch_path
 from tests.llm.corpora import bag, documents, run_corpus_sql
 from tests.support import assert_same_rows, sample_data
 
@@ -34,6 +37,17 @@ def test_crowds_and_chains_match_brute_force_when_buckets_are_cut_into_tiles(spa
     assert_same_rows(found, expected)
 
 
+def test_one_copy_of_the_vectors_stays_in_the_shared_folder(spark):
+    crowd = 1 + np.random.default_rng(0).normal(0, 0.01, (40, 8))
+    vectors = documents(spark, [(n, row.tolist(), 0) for n, row in enumerate(crowd)], SCHEMA)
+    shared = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
+    before = set(shared.glob("*"))
+    found = embedding_groups(vectors, recall=0.9, tile_rows=16)
+    assert bag(found, "n_links", "component_id") == {(39, 0): 40}
+    stored = [pq.ParquetDataset(table).schema.names for table in set(shared.glob("*")) - before]
+    assert sum("embedding" in columns for columns in stored) == 1
+
+
 def test_a_clique_in_a_crowded_bucket_faces_only_the_other_members(spark):
     number = F.col("id")
     members = spark.range(2_000).select(
