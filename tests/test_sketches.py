@@ -11,12 +11,13 @@ from tests.builders import bronze, copy, frame
 from tests.support import rows
 
 
-def test_quantile_estimates_have_nearly_the_right_rank(spark):
+@pytest.mark.parametrize("fan_in", [2, 512])
+def test_quantile_estimates_have_nearly_the_right_rank(spark, fan_in):
     random = np.random.default_rng(0)
     returns = {"LONG": random.standard_t(3, 30_000), "": np.array([0.5]), "TIED": np.zeros(50)}
     records = [(name, float(value)) for name, values in returns.items() for value in values]
     bars = frame(spark, "ticker string, daily_return double", [*records, ("FIRST BAR", None)])
-    estimates = rows(return_quantiles(bars.repartition(6)))
+    estimates = rows(return_quantiles(bars.repartition(6), fan_in=fan_in))
     assert len(estimates) == 5 * (len(returns) + 1)
     for scope, ticker, percent, count, estimate in estimates:
         group = returns[ticker] if scope == "ticker" else np.concatenate(list(returns.values()))
@@ -25,6 +26,16 @@ def test_quantile_estimates_have_nearly_the_right_rank(spark):
         assert (group <= estimate).mean() >= percent / 100 - 0.001
 
 
+def test_quantiles_leave_out_missing_returns_but_not_infinite_ones(spark):
+    records = [("A", None), ("A", np.nan), ("B", np.nan), ("B", np.inf)]
+    bars = frame(spark, "ticker string, daily_return double", records)
+    assert return_quantiles(bars.where("ticker = 'A'")).isEmpty()
+    assert sorted(rows(return_quantiles(bars, [50]))) == [
+        ("market", "", 50, 1, np.inf),
+        ("ticker", "B", 50, 1, np.inf),
+    ]
+
+
 def test_growth_counts_an_overlapping_bar_once(spark):
     number, day = F.col("id") % 20_000, F.floor(F.col("id") / 20_000)
     overlapping = spark.range(100_000).select(
