@@ -43,5 +43,5 @@ def build_silver(
 
 
 def clean_history(bronze: DataFrame, slices: Slices) -> DataFrame:
-    """The silver rows of the tickers in ``bronze``."""
-    return with_returns(clean_bars(bronze).drop(*ARRIVAL, "request_id"), slices)
+    """The silver rows of the tickers in ``bronze``, each cleaned once even if its series is cut."""
+    return with_returns(slices.settled(clean_bars(bronze).drop(*ARRIVAL, "request_id")), slices)

@@ -10,12 +10,15 @@ from barlake.market import queries as market
 from barlake.operators import queries
 from barlake.operators.cleaning import earliest_copies
 from barlake.operators.relational import BROADCAST_ROWS_SETTING, attach
+from barlake.operators.slices import Slices
 from barlake.operators.tickers import restrict_to_tickers, ticker_frame
+from barlake.plans.silver import clean_history
 from barlake.quality import queries as quality
+from barlake.sources.inputs import INTRADAY_INTERVAL, Inputs
 from barlake.sources.partitioning import ByTicker
 from barlake.sources.table import Scope
 from tests.awkward_tables import ODD_NAMES
-from tests.support import executed_plan, sample_data, settings
+from tests.support import assert_same_rows, executed_plan, sample_data, settings
 
 BUCKETS = ByTicker(8)
 NO_BROADCAST_AND_TINY_PARTITIONS = {
@@ -79,6 +82,16 @@ def test_long_series_are_cleaned_once_however_often_slices_read_them(spark, quer
     assert executed_plan(result).count("FileScan") <= 4
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_rebuild_of_silver_cleans_each_series_once(spark):
+    bronze = Inputs(spark, sample_data("sf0.001")).bronze(INTRADAY_INTERVAL)
+    slices = Slices.plan(bronze)
+    sliced = clean_history(bronze, slices)
+    assert sliced.inputFiles() and not any("bronze" in file for file in sliced.inputFiles())
+    assert executed_plan(sliced).count("FileScan") <= 2
+    assert_same_rows(sliced, clean_history(bronze, Slices()).toArrow())
+
+
 @pytest.mark.parametrize(
     "padding, broadcast_rows, method",
     [
