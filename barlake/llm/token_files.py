@@ -14,8 +14,10 @@ import math
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby, pairwise
+from operator import attrgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +34,31 @@ from barlake.sources import files
 _TOKENS_PER_BATCH = 2_000_000
 
 
+class _Run(NamedTuple):
+    """Consecutive documents that go into the same one of a task's shards."""
+
+    shard: int
+    doc_ids: pa.RecordBatch
+    ids: np.ndarray
+    ends: np.ndarray
+
+
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_documents: int = 25_000
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    task_documents: int = 25_000,
+    shard_tokens: int = 2**26,
 ) -> DataFrame:
     """Encode every text, add ``end_id`` to it, write the ids by ``doc_id``; return the manifest.
 
-    Documents are range-sorted, and each task streams about ``shard_documents`` of them into one
-    shard. Every attempt of a task uses file names of its own and the manifest, written last, names
-    only those that Spark accepted, so a lost executor leaves nothing that a reader would see.
+    Documents are range-sorted, and each task streams about ``task_documents`` of them into shards.
+    Without its last document, a shard has fewer than ``shard_tokens`` ids, so a reader that has to
+    fetch one needs bounded memory however long the texts are.
+
+    Every attempt of a task uses file names of its own and the manifest, written last, names only
+    those that Spark accepted, so a lost executor leaves nothing that a reader would see.
     ``tokenizer_file`` is read where this is called and broadcast; ``folder`` must be on a file
     system that Arrow can reach from the executors, and must not hold a manifest yet.
 
@@ -47,33 +66,37 @@ def write_token_files(
     text, and repeated rows are all written. An empty table gives an empty manifest. Other columns
     are ignored.
     """
+    if task_documents < 1 or shard_tokens < 1:
+        raise ValueError("A task needs room for a document, and a shard for a token.")
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     greatest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     write = partial(
-        _write_shard,
+        _write_shards,
         folder=files.absolute(spark, folder),
         definition=spark.sparkContext.broadcast(definition),
         end_id=end_id,
         dtype="<u2" if greatest_id < 2**16 else "<u4",
+        shard_tokens=shard_tokens,
     )
-    shard_count = math.ceil(docs.count() / shard_documents)
+    tasks = math.ceil(docs.count() / task_documents)
     by_id = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     shards = (
         docs.select("doc_id", whole_text())
-        .repartitionByRange(max(shard_count, spark.sparkContext.defaultParallelism), *by_id)
+        .repartitionByRange(max(tasks, spark.sparkContext.defaultParallelism), *by_id)
         .sortWithinPartitions(*by_id)
         .mapInArrow(
             write,
-            "shard long, name string, dtype string, documents long, tokens long, "
+            "task long, shard long, name string, dtype string, documents long, tokens long, "
             f"first_doc_id {id_type}",
         )
     )
-    # One row per task passes through this window.
-    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per shard passes through this window.
+    earlier = Window.orderBy("task", "shard").rowsBetween(Window.unboundedPreceding, -1)
     manifest = shards.select(
-        "*",
+        F.count("*").over(earlier).alias("shard"),
+        *("name", "dtype", "documents", "tokens", "first_doc_id"),
         F.coalesce(F.sum("documents").over(earlier), F.lit(0)).alias("first_document"),
         F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("first_token"),
     )
@@ -107,36 +130,62 @@ def map_shard(folder: str, name: str, dtype: str) -> tuple[np.ndarray, np.ndarra
     return numbers("bin", dtype), numbers("idx", "<u8")
 
 
-def _write_shard(
-    batches: Iterator[pa.RecordBatch], folder: str, definition: Broadcast, end_id: int, dtype: str
+def _write_shards(
+    batches: Iterator[pa.RecordBatch],
+    folder: str,
+    definition: Broadcast,
+    end_id: int,
+    dtype: str,
+    shard_tokens: int,
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    encoder = TextEncoder(definition.value)
-    shard = TaskContext.get().partitionId()
-    name = f"shard-{shard:07d}-{uuid.uuid4().hex[:12]}"
+    task = TaskContext.get().partitionId()
+    texts = small_batches(chain([first], batches))
+    runs = _encoded_runs(texts, TextEncoder(definition.value), end_id, dtype, shard_tokens)
+    for shard, of_shard in groupby(runs, attrgetter("shard")):
+        name = f"shard-{task:07d}-{shard:05d}-{uuid.uuid4().hex[:12]}"
+        place = {"task": [task], "shard": [shard], "name": [name], "dtype": [dtype]}
+        yield pa.record_batch(place | _write_shard(of_shard, folder, name))
+    # Spark keeps this worker for later jobs, which should not inherit the encoder's memory.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _encoded_runs(
+    texts: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int, dtype: str, span: int
+) -> Iterator[_Run]:
+    """Encode a task's texts. Those that start in the same ``span`` of its ids share a shard."""
+    written = 0
+    for batch in texts:
+        ids, ends = encoder.encode(batch["text"])
+        ids = np.insert(ids.astype(dtype), ends, end_id)
+        bounds = np.r_[0, ends + np.arange(1, len(ends) + 1)]
+        shards, firsts = np.unique((written + bounds[:-1]) // span, return_index=True)
+        doc_ids = batch.select(["doc_id"])
+        for shard, (first, stop) in zip(shards.tolist(), pairwise([*firsts.tolist(), len(batch)])):
+            own = bounds[first : stop + 1]
+            yield _Run(shard, doc_ids[first:stop], ids[own[0] : own[-1]], own[1:] - own[0])
+        written += len(ids)
+
+
+def _write_shard(runs: Iterator[_Run], folder: str, name: str) -> dict[str, list[int] | pa.Array]:
+    """Write the three files of a shard, and return its counts and first id as columns."""
     store, path = files.arrow_location(folder)
     store.create_dir(path)
-    documents = tokens = 0
+    first, documents, tokens = next(runs), 0, 0
     with (
         store.open_output_stream(f"{path}/{name}.bin") as id_file,
         store.open_output_stream(f"{path}/{name}.idx") as offset_file,
-        pq.ParquetWriter(f"{path}/{name}.docs", first.select(["doc_id"]).schema, store) as doc_file,
+        pq.ParquetWriter(f"{path}/{name}.docs", first.doc_ids.schema, store) as doc_file,
     ):
         offset_file.write(np.zeros(1, "<u8"))
-        for batch in small_batches(chain([first], batches)):
-            ids, ends = encoder.encode(batch["text"])
-            offsets = tokens + ends + np.arange(1, len(ends) + 1)
-            id_file.write(np.insert(ids.astype(dtype), ends, end_id))
-            offset_file.write(offsets.astype("<u8"))
-            doc_file.write_batch(batch.select(["doc_id"]))
-            documents, tokens = documents + len(batch), int(offsets[-1])
-    # Spark keeps this worker for later jobs, which should not inherit the encoder's memory.
-    del encoder
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
-    entry = {"shard": shard, "name": name, "dtype": dtype, "documents": documents, "tokens": tokens}
-    yield pa.RecordBatch.from_pylist([entry]).append_column("first_doc_id", first["doc_id"][:1])
+        for run in chain([first], runs):
+            id_file.write(run.ids)
+            offset_file.write((tokens + run.ends).astype("<u8"))
+            doc_file.write_batch(run.doc_ids)
+            documents, tokens = documents + len(run.ends), tokens + len(run.ids)
+    return {"documents": [documents], "tokens": [tokens], "first_doc_id": first.doc_ids[0][:1]}
 
 
 def _read_shards(

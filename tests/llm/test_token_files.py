@@ -66,6 +66,25 @@ def test_odd_rows_round_trip_in_the_order_of_their_ids(spark, tmp_path, tokenize
     assert offsets.dtype == "<u8" and offsets[-1] == len(last_ids) == shards[-1].tokens
 
 
+@pytest.mark.parametrize("shard_tokens", [1, 400])
+def test_a_task_starts_a_new_shard_when_one_is_full(spark, tmp_path, tokenizer, shard_tokens):
+    records = [(n, text_of(prose(n, 900 if n == 7 else 20 * (n % 4)))) for n in range(40)]
+    folder = str(tmp_path)
+    manifest = write_token_files(
+        documents(spark, records), folder, tokenizer_file(), END, shard_tokens=shard_tokens
+    )
+    shards = manifest.orderBy("shard").collect()
+    assert [shard.shard for shard in shards] == list(range(len(shards)))
+    assert [shard.first_doc_id for shard in shards] == [shard.first_document for shard in shards]
+    for shard in shards:
+        _, offsets = map_shard(folder, shard.name, shard.dtype)
+        assert offsets[-2] < shard_tokens
+
+    ids = [[*encoded(tokenizer, text), END] for _, text in records]
+    expected = list(zip(range(40), accumulate(map(len, ids), initial=0), ids))
+    assert rows(read_token_files(spark, folder), "doc_id", "start", "ids") == expected
+
+
 def test_ids_beyond_sixteen_bits_widen_the_files(spark, tmp_path, tokenizer):
     docs = documents(spark, [("b", "two"), ("a", None)], "doc_id string, text string")
     manifest = write_token_files(docs, str(tmp_path), tokenizer_file(), end_id=70_000)
