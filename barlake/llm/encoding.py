@@ -27,6 +27,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if isinstance(self._tokenizer.model, models.BPE):
+            # This cache outlives its tokenizer, so a reused worker would grow with every task.
+            self._tokenizer.model._resize_cache(0)
         self._token_bytes = _token_bytes(self._tokenizer)
         self._forget()
 

@@ -1,5 +1,6 @@
 """Token files hold exactly what the tokenizer gives for each whole text."""
 
+import re
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -20,6 +21,7 @@ from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, text_of, tokenize
 from tests.support import rows, sample_data
 
 END = 2
+PROCESS_STATUS = Path("/proc/self/status")
 FRAGMENTS = [*" \n\t  aZ9.'é😀\x00", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 
 
@@ -47,6 +49,22 @@ def test_encoder_agrees_with_the_library_on_any_text(name):
     check()
 
 
+@pytest.mark.skipif(not PROCESS_STATUS.exists(), reason="reads the memory in use from /proc")
+def test_encoders_leave_no_memory_behind_in_a_reused_worker():
+    definition = Path(tokenizer_file()).read_text()
+    texts = pa.array([" ".join(str(n**9) for n in range(10_000))])
+
+    def kilobytes_after(tasks):
+        for _ in range(tasks):
+            TextEncoder(definition).encode(texts)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return int(re.search(r"RssAnon:\s+(\d+)", PROCESS_STATUS.read_text())[1])
+
+    settled = kilobytes_after(2)
+    assert kilobytes_after(10) - settled < 20_000
+
+
 def test_odd_rows_round_trip_in_the_order_of_their_ids(spark, tmp_path, tokenizer):
     records = [*((n, text_of(prose(n, n))) for n in reversed(range(200))), *ODD_DOCUMENTS]
     folder = str(tmp_path / "token files")
