@@ -68,14 +68,14 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(_SMALL_BATCH_BYTES))
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds a few megabytes of ``text``, and ends with a whole one.
+def small_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of ``text``, and ends with a whole one.
 
     By default Spark's are several times larger, too large for work that multiplies their size.
     """
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        parts = np.r_[0, ends[:-1]] // _SMALL_BATCH_BYTES
+        parts = np.r_[0, ends[:-1]] // size
         starts = np.flatnonzero(np.diff(parts, prepend=-1)).tolist()
         yield from (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
 

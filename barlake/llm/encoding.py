@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-_MAX_REMEMBERED_WORDS = 2_000_000
+_MAX_REMEMBERED_WORDS = 250_000
 _WORDS_PER_STRING = 256
 _STRINGS_PER_CALL = 64
 
@@ -18,7 +18,8 @@ class TextEncoder:
 
     A plain byte-level BPE never forms a token across a space that follows a visible character.
     With such a tokenizer, texts are cut into words at those spaces and the library sees each
-    distinct word once, which is several times faster. Any other tokenizer gets the whole texts.
+    distinct word of a batch at most once, which is several times faster. The words met first, which
+    include the common ones, are remembered between batches. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -31,7 +32,8 @@ class TextEncoder:
             # This cache outlives its tokenizer, so a reused worker would grow with every task.
             self._tokenizer.model._resize_cache(0)
         self._token_bytes = _token_bytes(self._tokenizer)
-        self._forget()
+        self._words = pa.array([], pa.large_string())
+        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the place in it where each text ends."""
@@ -47,14 +49,10 @@ class TextEncoder:
         word_ends = ids.offsets.to_numpy()
         return ids.values.to_numpy(), word_ends[np.searchsorted(starts, offsets[1:])]
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
-
     def _recall(self, words: pa.Array) -> pa.Array:
         """The list of ids of each of some distinct words."""
-        if len(self._words) > _MAX_REMEMBERED_WORDS:
-            self._forget()
+        self._words = self._words[:_MAX_REMEMBERED_WORDS]
+        self._word_ids = self._word_ids[:_MAX_REMEMBERED_WORDS]
         # Asked this way round, Arrow builds its hash table on the smaller side.
         asked = pc.index_in(self._words, value_set=words)
         places = np.full(len(words), -1)

@@ -31,6 +31,7 @@ from barlake.llm.documents import small_batches, whole_text
 from barlake.llm.encoding import TextEncoder
 from barlake.sources import files
 
+_BYTES_ENCODED_AT_ONCE = 2**20
 _TOKENS_PER_BATCH = 2_000_000
 
 
@@ -141,7 +142,7 @@ def _write_shards(
     if (first := next(batches, None)) is None:
         return
     task = TaskContext.get().partitionId()
-    texts = small_batches(chain([first], batches))
+    texts = small_batches(chain([first], batches), _BYTES_ENCODED_AT_ONCE)
     runs = _encoded_runs(texts, TextEncoder(definition.value), end_id, dtype, shard_tokens)
     for shard, of_shard in groupby(runs, attrgetter("shard")):
         name = f"shard-{task:07d}-{shard:05d}-{uuid.uuid4().hex[:12]}"

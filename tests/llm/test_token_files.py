@@ -49,6 +49,14 @@ def test_encoder_agrees_with_the_library_on_any_text(name):
     check()
 
 
+def test_words_that_are_not_remembered_are_encoded_again(tokenizer, monkeypatch):
+    monkeypatch.setattr("barlake.llm.encoding._MAX_REMEMBERED_WORDS", 20)
+    encoder = TextEncoder(Path(tokenizer_file()).read_text())
+    for seed in (1, 2, 1, 3, 2):
+        text = text_of(prose(seed, 80))
+        assert encoder.encode(pa.array([text]))[0].tolist() == encoded(tokenizer, text)
+
+
 @pytest.mark.skipif(not PROCESS_STATUS.exists(), reason="reads the memory in use from /proc")
 def test_encoders_leave_no_memory_behind_in_a_reused_worker():
     definition = Path(tokenizer_file()).read_text()
