@@ -11,13 +11,17 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 _MAX_REMEMBERED_WORDS = 250_000
 _WORDS_PER_STRING = 256
 _STRINGS_PER_CALL = 64
+_LETTER_WORD = r"^ [A-Za-z]+$"
+
+# How a byte-level vocabulary writes a space.
+_SPACE_SYMBOL = "Ġ"
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, untruncated.
 
-    A plain byte-level BPE never forms a token across a space that follows a visible character.
-    With such a tokenizer, texts are cut into words at those spaces and the library sees each
+    A plain byte-level BPE never forms a token across a space that follows a visible character, nor
+    from a letter to a full stop or comma. Texts are cut into words there and the library sees each
     distinct word of a batch at most once, which is several times faster. The words met first, which
     include the common ones, are remembered between batches. Any other tokenizer gets whole texts.
     """
@@ -32,6 +36,9 @@ class TextEncoder:
             # This cache outlives its tokenizer, so a reused worker would grow with every task.
             self._tokenizer.model._resize_cache(0)
         self._token_bytes = _token_bytes(self._tokenizer)
+        # A word of letters alone needs no further splitting, so it can skip that costly step.
+        self._bare_model = Tokenizer(self._tokenizer.model)
+        self._bare_model.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
         self._words = pa.array([], pa.large_string())
         self._word_ids = pa.array([], pa.large_list(pa.uint32()))
 
@@ -39,7 +46,7 @@ class TextEncoder:
         """The ids of all texts in one array, and the place in it where each text ends."""
         texts = texts.cast(pa.large_string())
         if self._token_bytes is None:
-            return self._encode_each(texts)
+            return _encode_each(self._tokenizer, texts)
         content, offsets = _content(texts)
         cuts = _word_starts(content)
         cuts[offsets] = True
@@ -58,30 +65,37 @@ class TextEncoder:
         places = np.full(len(words), -1)
         places[asked.drop_null()] = np.flatnonzero(asked.is_valid())
         new = np.flatnonzero(places < 0)
-        if len(new):
-            places[new] = len(self._words) + np.arange(len(new))
-            unknown = words.take(new)
-            self._words = pa.concat_arrays([self._words, unknown])
-            self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(unknown)])
+        letters = np.asarray(pc.match_substring_regex(words.take(new), _LETTER_WORD), bool)
+        for chosen, letters_only in ((new[letters], True), (new[~letters], False)):
+            if len(chosen):
+                places[chosen] = len(self._words) + np.arange(len(chosen))
+                unknown = words.take(chosen)
+                ids = self._encode_words(unknown, letters_only)
+                self._words = pa.concat_arrays([self._words, unknown])
+                self._word_ids = pa.concat_arrays([self._word_ids, ids])
         return self._word_ids.take(places)
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+    def _encode_words(self, words: pa.Array, letters_only: bool) -> pa.Array:
         """Encode many words per string, and tell them apart again by their length in bytes."""
         content, offsets = _content(words)
         breaks = ~_word_starts(content)[offsets]
         breaks[::_WORDS_PER_STRING] = True
-        ids, _ = self._encode_each(_strings(content, offsets[breaks]))
+        strings = _strings(content, offsets[breaks])
+        if letters_only:
+            strings = pc.replace_substring(strings, " ", " " + _SPACE_SYMBOL)
+        ids, _ = _encode_each(self._bare_model if letters_only else self._tokenizer, strings)
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, side="right")
         return pa.LargeListArray.from_arrays(ends, ids)
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts, lengths = [np.empty(0, np.uint32)], []
-        for first in range(0, len(texts), _STRINGS_PER_CALL):
-            strings = texts.slice(first, _STRINGS_PER_CALL).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(np.fromiter(chain.from_iterable(one.ids for one in encodings), np.uint32))
-            lengths += map(len, encodings)
-        return np.concatenate(parts), np.cumsum(lengths, dtype=np.int64)
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    parts, lengths = [np.empty(0, np.uint32)], []
+    for first in range(0, len(texts), _STRINGS_PER_CALL):
+        strings = texts.slice(first, _STRINGS_PER_CALL).to_pylist()
+        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        parts.append(np.fromiter(chain.from_iterable(one.ids for one in encodings), np.uint32))
+        lengths += map(len, encodings)
+    return np.concatenate(parts), np.cumsum(lengths, dtype=np.int64)
 
 
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
@@ -97,8 +111,8 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and vocabulary.keys() >= set(splitter.alphabet())
-        and all(token.content.isascii() and " " not in token.content for token in added)
-        and not any(token.lstrip or token.rstrip for token in added)
+        and all(token.content.isascii() and set(" .,").isdisjoint(token.content) for token in added)
+        and not any(token.lstrip or token.rstrip or token.content.isalpha() for token in added)
     )
     if not plain:
         return None
@@ -121,7 +135,10 @@ def _strings(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _word_starts(content: np.ndarray) -> np.ndarray:
-    """For each byte and for the end: is it a space that follows a visible ASCII character?"""
+    """For each byte and for the end: does a word, as ``TextEncoder`` cuts them, start here?"""
     starts = np.zeros(len(content) + 1, bool)
-    starts[1:-1] = (content[1:] == 0x20) & (content[:-1] > 0x20) & (content[:-1] < 0x7F)
+    before, here = content[:-1], content[1:]
+    after_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    starts[1:-1] = (here == 0x20) & (before > 0x20) & (before < 0x7F)
+    starts[1:-1] |= after_letter & ((here == ord(".")) | (here == ord(",")))
     return starts

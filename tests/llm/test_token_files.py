@@ -22,7 +22,7 @@ from tests.support import rows, sample_data
 
 END = 2
 PROCESS_STATUS = Path("/proc/self/status")
-FRAGMENTS = [*" \n\t  aZ9.'é😀\x00", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t  aZ9.,Ġ'é😀\x00", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
