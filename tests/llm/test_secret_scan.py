@@ -25,7 +25,7 @@ def ledger(spark, tmp_path):
 
 def brute_force(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in BASE
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -46,6 +46,12 @@ def test_spans_in_odd_rows_and_jumbles_of_near_misses(spark, ledger):
     )
 
 
+def test_an_assignment_spans_its_name_and_value_but_only_the_value_must_be_long(spark, ledger):
+    text = f"😀 Token = '{'a' * 32}' password=1234567"
+    (row,) = ledger.scan(documents(spark, [("a", 1, text)], VERSIONS)).collect()
+    assert list(map(tuple, row.findings)) == [("assign", 2, 43), ("hex", 11, 43)]
+
+
 def test_further_formats(spark, ledger):
     secrets = {
         "private_key": "\n".join(f"-----{end} RSA PRIVATE KEY-----" for end in ("BEGIN", "END")),
