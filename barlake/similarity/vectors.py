@@ -6,15 +6,16 @@ matrix products. Pairs exist only as matrix entries inside a task; only the few
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import combinations_with_replacement, product
+from itertools import combinations_with_replacement, islice, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from barlake.sources.scratch import scratch_path
 BLOCK_RETURNS = 2_000_000
 
 _PANEL_TICKERS = 256
+_HELD_PANELS = 6
 _MAX_TASKS = 100_000
 
 
@@ -57,6 +59,7 @@ class Panel:
 
 
 # Takes a tile in byte order of its tickers, and its pairs of panels, cut to their shared days.
+# Of stored blocks, the tile has only the tickers.
 Comparison = Callable[[pa.Table, Iterator[tuple[Panel, Panel]]], pa.Table]
 
 
@@ -110,7 +113,8 @@ def compare_all(
     folder = files.absolute(spark, scratch_path(spark, "blocks"))
     ranged = vectors.repartitionByRange(blocks, first, last, "ticker")
     ranged = ranged.withColumn("block", F.spark_partition_id())
-    ranged.write.partitionBy("block").parquet(folder)
+    in_order = ranged.sortWithinPartitions("block", first, "ticker")
+    in_order.write.partitionBy("block").parquet(folder)
 
     spans = (
         spark.read.schema(ranged.schema)
@@ -153,16 +157,40 @@ def compare_within(
 def _compare_stored(
     batches: Iterator[pa.RecordBatch], folder: str, compare: Comparison
 ) -> Iterator[pa.RecordBatch]:
+    """Read each tile a few panels at a time, so that memory does not grow with its blocks."""
     store, path = files.arrow_location(folder)
 
-    def read(block: int) -> pa.Table:
-        rows = pq.read_table(f"{path}/block={block}", filesystem=store, partitioning=None)
-        return rows.append_column("block", pa.repeat(block, len(rows)))
+    def read(block: int, *columns: str) -> Iterator[pa.Table]:
+        listed = store.get_file_info(fs.FileSelector(f"{path}/block={block}"))
+        for name in sorted(file.path for file in listed if file.extension == "parquet"):
+            with pq.ParquetFile(name, filesystem=store, buffer_size=2**20, pre_buffer=False) as one:
+                parts = one.iter_batches(_PANEL_TICKERS, columns=columns, use_threads=False)
+                yield from map(pa.table, parts)
+
+    def panels_of(block: int, places: np.ndarray, skip: int = 0) -> Iterator[Panel]:
+        for number, part in enumerate(read(block, "days", "returns")):
+            rows, places = np.split(places, [len(part)])
+            if number >= skip:
+                yield replace(Panel.of(part, np.arange(len(part))), rows=rows)
+
+    def pairs_of(low: int, high: int, places: list[np.ndarray]) -> Iterator[tuple[Panel, Panel]]:
+        lefts, passed = panels_of(low, places[0]), 0
+        while held := list(islice(lefts, _HELD_PANELS)):
+            if low == high:
+                passed += len(held)
+                yield from combinations_with_replacement(held, 2)
+            for right in panels_of(high, places[-1], passed):
+                yield from product(held, [right])
+            held.clear()
 
     for batch in batches:
-        for blocks in (set(pair.values()) for pair in batch.to_pylist()):
-            tile = pa.concat_tables(map(read, blocks))
-            yield from _compare_tile(tile, len(blocks) == 1, compare).to_batches()
+        for low, high in (pair.values() for pair in batch.to_pylist()):
+            sides = [pa.concat_tables(read(block, "ticker")) for block in sorted({low, high})]
+            tile = pa.concat_tables(sides)
+            order = pc.sort_indices(tile["ticker"]).to_numpy()
+            places = np.split(np.argsort(order), [len(side) for side in sides[:-1]])
+            pairs = _aligned(pairs_of(low, high, places))
+            yield from compare(tile.take(order), pairs).to_batches()
 
 
 def _compare_tile(tile: pa.Table, is_one_block: bool, compare: Comparison) -> pa.Table:
@@ -173,5 +201,8 @@ def _compare_tile(tile: pa.Table, is_one_block: bool, compare: Comparison) -> pa
         pairs = combinations_with_replacement(sides[0], 2)
     else:
         pairs = product(*sides) if len(sides) == 2 else ()
-    aligned = ((left.shared_with(right), right.shared_with(left)) for left, right in pairs)
-    return compare(tile, aligned)
+    return compare(tile, _aligned(pairs))
+
+
+def _aligned(pairs: Iterable[tuple[Panel, Panel]]) -> Iterator[tuple[Panel, Panel]]:
+    return ((left.shared_with(right), right.shared_with(left)) for left, right in pairs)

@@ -1,9 +1,12 @@
 """Tiled and hashed comparisons against brute force on the whole matrix."""
 
+import weakref
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from barlake.operators.graph import connected_components
 from barlake.similarity.correlation import correlated_peers, correlation_clusters
 from barlake.similarity.factors import principal_component
 from barlake.similarity.twins import twin_listings
+from barlake.similarity.vectors import Panel, _compare_stored
 from tests.builders import frame, returns_frame
 from tests.support import rows, settings
 
@@ -73,6 +77,32 @@ def test_clusters_follow_chains_across_tiles(spark):
     ]
 
 
+@pytest.mark.parametrize("partner, pair_count", [(0, 30 * 31 // 2), (1, 30 * 30)])
+def test_a_tile_holds_only_a_few_panels_at_a_time(tmp_path, monkeypatch, partner, pair_count):
+    for block in range(2):
+        names = [f"T{number}-{block}" for number in range(60)]
+        vectors = pa.table({"ticker": names, "days": [[1, 2]] * 60, "returns": [[0.1, 0.2]] * 60})
+        pq.write_to_dataset(vectors, tmp_path / f"block={block}")
+    matrices, held, make = [], [], Panel.of
+
+    def watched(vectors, chosen):
+        panel = make(vectors, chosen)
+        matrices.append(weakref.ref(panel.values))
+        return panel
+
+    def compare(tile, pairs):
+        for left, right in pairs:
+            held.append(sum(matrix() is not None for matrix in matrices))
+            met.add(frozenset([*left.rows, *right.rows]))
+        return tile
+
+    monkeypatch.setattr("barlake.similarity.vectors._PANEL_TICKERS", 2)
+    monkeypatch.setattr(Panel, "of", watched)
+    tiles, met = [pa.record_batch({"block": [0], "partner": [partner]})], set()
+    list(_compare_stored(tiles, str(tmp_path), compare))
+    assert len(met) == len(held) == pair_count and max(held) <= 10
+
+
 @pytest.mark.parametrize("batch_edges", [1, 30])
 def test_components_of_a_graph_too_large_for_one_batch(spark, batch_edges):
     chain = [(f"chain {n}", f"chain {n + 1}") for n in range(100)]
