@@ -3,16 +3,23 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.prices import is_usable
-from barlake.operators.cleaning import ARRIVAL, clean_bars
-from barlake.operators.relational import stack
+from barlake.operators.cleaning import ARRIVAL, BAR_KEY, clean_bars
+from barlake.operators.relational import stack, task_count
 from barlake.sources.partitioning import Grain
 from barlake.sources.scratch import materialize_and_measure
 from barlake.sources.table import PartitionedTable, Scope, cells_of, period_start
 
+USABLE = "_usable"
+STORED = "_stored"
+
+# One ticker's bars in one period, led by the columns that keep the rows of a folder together.
+STRETCH = ("_folder", "_bucket", "ticker", "_period")
+RIVAL_KEY = (*STRETCH, "date")
+
 
 def arrival(row: Column | None = None) -> Column:
     """When the copy in a struct arrived or, without one, the copy in the row itself."""
@@ -23,12 +30,13 @@ def arrival(row: Column | None = None) -> Column:
 class Policy:
     """How the copies of a bar compete.
 
-    ``resolve`` turns copies into bars, and must give the same answer when some of its input is its
-    own earlier output. ``loses`` says whether a new copy is of no account beside a stored row. It
-    must not hold for the very copy that is stored, so that a merge that stopped can be repeated.
+    ``resolve`` turns the copies with one key into a bar, and must give the same answer when some of
+    its input is its own earlier output. ``loses`` says, from a new copy's arrival and ``USABLE``,
+    whether it is of no account beside a stored row. It must not hold for the very copy that is
+    stored, so that a merge that stopped can be repeated.
     """
 
-    resolve: Callable[[DataFrame], DataFrame]
+    resolve: Callable[[DataFrame, Sequence[str]], DataFrame]
     loses: Callable[[Column], Column]
 
 
@@ -37,31 +45,68 @@ EARLIEST_WINS = Policy(clean_bars, lambda stored: arrival() > arrival(stored))
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The ``copies`` that may change a store, their tickers and periods, and if any is unusable."""
+    """The ``copies`` that may change a store, their tickers and periods, and if any is unusable.
+
+    The copies have no prices, only their bar, their arrival and ``USABLE``. ``contested`` names the
+    folders in which one challenges a stored bar, and ``gaining`` those in which one finds none.
+    """
 
     copies: DataFrame
     scope: Scope
     has_unusable: bool
+    contested: list[str]
+    gaining: list[str]
 
     @classmethod
     def of(
         cls, new: DataFrame, tables: Sequence[PartitionedTable], policy: Policy, grain: Grain
     ) -> "Arrivals":
-        """Drop the ``new`` copies that lose to a row of ``tables``, and store the others.
+        """Note the ``new`` copies that lose to no row of ``tables``, whose first has the bars.
 
-        Only the folders that the copies fall in are read, and of those only a few columns.
+        Only the folders that the copies fall in are read, and of either side only a few columns.
         """
         period, buckets = period_start(F.to_date("date"), grain), tables[0].buckets
         touched = Scope(new.select("ticker", period), grain)
-        stored = stack(*(table.around(touched) for table in tables))
-        held = F.col("_held")
-        beaten = [held[name] == F.col(name) for name in ("ticker", "date")] + [policy.loses(held)]
+        keys = new.select(*BAR_KEY, *ARRIVAL, is_usable().alias(USABLE))
+        alive, scans = keys, [table.around(touched) for table in tables]
+        all_columns = stack(*scans).limit(0)
+        for number, scan in enumerate(scans):
+            name = f"_held_{number}"
+            stored = stack(all_columns, scan).select(F.struct("*").alias(name))
+            held = F.col(name)
+            alive = alive.join(stored, [held[part] == F.col(part) for part in BAR_KEY], "left")
+            alive = alive.where(held["date"].isNull() | ~policy.loses(held))
+        bar, folder = F.col("_held_0"), tables[0].folder_name()
+        challenges = F.when(bar["date"].isNotNull(), arrival() != arrival(bar))
         copies, found = materialize_and_measure(
-            new.join(stored.select(F.struct("*").alias("_held")), beaten, "left_anti"),
+            alive.select(*keys.columns, challenges.alias("_challenges")),
             "arrivals",
             cells=cells_of(period, buckets),
-            unusable=F.count_if(~is_usable()),
+            unusable=F.count_if(~F.col(USABLE)),
+            contested=F.collect_set(F.when(F.col("_challenges"), folder)),
+            gaining=F.collect_set(F.when(F.col("_challenges").isNull(), folder)),
         )
-        keys = Scope.of(copies, "ticker", period).keys
-        scope = Scope(keys, grain, cells={buckets: found["cells"]})
-        return cls(copies, scope, found["unusable"] > 0)
+        periods = Scope.of(copies, "ticker", period).keys
+        scope = Scope(periods, grain, cells={buckets: found["cells"]})
+        return cls(copies, scope, found["unusable"] > 0, found["contested"], found["gaining"])
+
+
+def rivals(table: PartitionedTable, scope: Scope, copies: DataFrame, note: Column) -> DataFrame:
+    """The stored bars and the ``copies`` near ``scope``, with every ``STRETCH`` in one partition.
+
+    This is the only shuffle of prices that a merge needs: copies compete, bars are linked and
+    folders are written in these partitions. All copies of a stored bar get its ``note`` as
+    ``STORED``, which is null for the others.
+    """
+    rows = stack(table.around(scope).withColumn(STORED, note), copies)
+    rows = scope.in_cells(rows, table.partitioning, table.buckets)
+    period = period_start(F.to_date("date"), scope.grain)
+    folder = period_start(period, table.partitioning.grain)
+    places = {"_folder": folder, "_bucket": table.buckets.number(), "_period": period}
+    same_bar = Window.partitionBy(*RIVAL_KEY).orderBy(*ARRIVAL)
+    all_copies = same_bar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        rows.withColumns(places)
+        .repartitionByRange(task_count(table.spark, rows.count()), *STRETCH)
+        .withColumn(STORED, F.first(STORED, ignorenulls=True).over(all_copies))
+    )

@@ -1,15 +1,17 @@
 """The opposite policy to plain cleaning: let the provider's corrections through."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.columns import named
 from barlake.functions.prices import BAR_VALUES, is_usable
-from barlake.incremental.arrivals import Policy, arrival
-from barlake.operators.cleaning import ARRIVAL, identified
+from barlake.incremental.arrivals import USABLE, Policy, arrival
+from barlake.operators.cleaning import ARRIVAL, BAR_KEY, identified
 
 
-def corrected_bars(copies: DataFrame) -> DataFrame:
+def corrected_bars(copies: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFrame:
     """The newest usable copy of every bar, so a bad new copy never displaces a good one.
 
     ``status`` compares it with the first copy to arrive: ``recovered`` if that one was unusable,
@@ -20,7 +22,7 @@ def corrected_bars(copies: DataFrame) -> DataFrame:
     first_copy = F.struct(*ARRIVAL, F.when(is_usable(), values).alias("values"))
     if "first_copy" in copies.columns:
         first_copy = F.coalesce("first_copy", first_copy)
-    payload = copies.drop("ticker", "date", "first_copy", "status").columns
+    payload = copies.drop(*key, "first_copy", "status").columns
     newest = F.max_by(F.struct(*map(named, payload)), F.when(is_usable(), F.struct(*ARRIVAL)))
     first_values = F.col("first_copy.values")
     status = (
@@ -30,10 +32,10 @@ def corrected_bars(copies: DataFrame) -> DataFrame:
     )
     return (
         identified(copies)
-        .groupBy("ticker", "date")
+        .groupBy(*key)
         .agg(newest.alias("newest"), F.min(first_copy).alias("first_copy"))
         .where(F.col("newest").isNotNull())
-        .select("ticker", "date", "newest.*", "first_copy")
+        .select(*key, "newest.*", "first_copy")
         .withColumn("status", status)
     )
 
@@ -41,7 +43,7 @@ def corrected_bars(copies: DataFrame) -> DataFrame:
 def _neither_first_nor_newest(stored: Column) -> Column:
     """Only a stored bar has a ``first_copy``; nothing loses to a stored reject."""
     first = stored["first_copy"]
-    is_outdated = ~is_usable() | (arrival() < arrival(stored))
+    is_outdated = ~F.col(USABLE) | (arrival() < arrival(stored))
     return first.isNotNull() & (arrival() > arrival(first)) & is_outdated
 
 

@@ -10,7 +10,7 @@ from barlake.incremental.arrivals import Arrivals
 from barlake.operators.relational import stack
 from barlake.operators.slices import is_intraday
 from barlake.sources.partitioning import Grain
-from barlake.sources.scratch import materialize_and_measure
+from barlake.sources.scratch import materialize, materialize_and_measure
 from barlake.sources.table import PERIOD, PartitionedTable, Scope, cells_of, period_start
 
 SCHEMA = (
@@ -37,12 +37,11 @@ class Coverage:
     table: PartitionedTable
     grain: Grain
 
-    def stale_periods(self, arrivals: Arrivals) -> tuple[DataFrame, Scope, int]:
+    def stale_periods(self, arrivals: Arrivals) -> tuple[DataFrame, Scope]:
         """The periods that copies fall in, and each one's successor, whose first return may move.
 
-        ``copies`` counts a period's new and stored rows. ``lead_in`` is the bar before the
-        period, unless that bar is in a stale period itself. Also returns the scope of the periods
-        and the sum of their copies.
+        ``lead_in`` is the bar before the period, unless that bar is in a stale period itself. Also
+        returns the scope of the periods.
         """
         counted = self._by_period(arrivals.copies).agg(F.count("*").alias("new_rows"))
         stored = self.table.read(Scope(counted).tickers(since=arrivals.scope.first_day))
@@ -60,21 +59,22 @@ class Coverage:
             .withColumn("stale", touched | F.lag(touched, 1, False).over(_in_order()))
             .withColumn("lead_in", F.when(~follows_stale.eqNullSafe(True), F.col("bar_before")))
             .where(stale)
-            .select(*KEY, (F.col("new_rows") + F.col("bar_count")).alias("copies"), "lead_in")
+            .select(*KEY, "lead_in")
         )
         buckets = self.table.buckets
         periods, found = materialize_and_measure(
-            periods, "stale-periods", cells=cells_of(F.col(PERIOD), buckets), total=F.sum("copies")
+            periods, "stale-periods", cells=cells_of(F.col(PERIOD), buckets)
         )
         scope = Scope(periods.select(KEY), self.grain, cells={buckets: found["cells"]})
-        return periods, scope, found["total"]
+        return periods, scope
 
-    def update(self, periods: DataFrame, stale: Scope, bars: DataFrame) -> None:
-        """Record the ``bars`` that the stale ``periods`` hold after a merge."""
-        filled = self._by_period(bars).agg(
+    def entries(self, periods: DataFrame, bars: DataFrame) -> DataFrame:
+        """The rows of the index for the stale ``periods``, from ``bars`` that include theirs."""
+        totals = self._by_period(bars).agg(
             F.count("*").alias("bar_count"),
             F.max(F.struct("date", "close", "snapshot")).alias("last_bar"),
         )
+        filled = totals.join(periods, KEY, "left_semi")
         closing = periods.where(F.col(PERIOD) == _closing_period()).select(
             *KEY, F.lit(0).alias("bar_count")
         )
@@ -84,7 +84,7 @@ class Coverage:
         linked = stack(filled, closing, lead_ins).select(
             *KEY, "bar_count", F.lag("last_bar").over(_in_order()).alias("bar_before")
         )
-        self.table.replace(linked.dropna(subset=["bar_count"]), stale)
+        return materialize(linked.dropna(subset=["bar_count"]), "coverage")
 
     def newest_periods(self, stale: Scope, bars: int) -> Scope:
         """For the tickers in ``stale``, just enough periods to hold the last ``bars`` of each.

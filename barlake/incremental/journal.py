@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.functions.prices import is_usable
-from barlake.incremental.arrivals import EARLIEST_WINS, Arrivals
+from barlake.incremental.arrivals import EARLIEST_WINS, RIVAL_KEY, STORED, Arrivals, rivals
 from barlake.incremental.coverage import merge_grain
 from barlake.operators.cleaning import earliest_copies, identified
 from barlake.operators.normalize import conform_bronze
-from barlake.operators.relational import stack
 from barlake.sources.partitioning import Layout
 from barlake.sources.table import PartitionedTable, Scope
 
@@ -37,10 +37,16 @@ class BarJournal:
         new = identified(conform_bronze(raw))
         self.copies.declare(new.schema)
         arrivals = Arrivals.of(new, [self.copies], EARLIEST_WINS, merge_grain(self.interval))
-        rivals = stack(arrivals.copies, self.copies.read(arrivals.scope))
-        self.copies.revise(earliest_copies(rivals), arrivals.scope)
-        return arrivals.scope
+        scope, is_added = arrivals.scope, F.col(STORED).isNull()
+        if not scope.is_empty:
+            firsts = earliest_copies(rivals(self.copies, scope, new, F.lit(True)), RIVAL_KEY)
+            self.copies.renew(firsts, scope, is_added, arrivals.contested, arrivals.gaining)
+        return scope
 
     def read(self, scope: Scope | None = None) -> DataFrame:
         """The clean bars: all of them, or those in ``scope``."""
         return self.copies.read(scope).where(is_usable())
+
+    def near(self, scope: Scope) -> DataFrame:
+        """The clean bars in ``scope`` and all others of the same periods and ticker buckets."""
+        return self.copies.near(scope).where(is_usable())

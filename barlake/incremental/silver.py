@@ -3,25 +3,35 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.functions.prices import is_usable
+from barlake.functions.prices import change
 from barlake.incremental import coverage
-from barlake.incremental.arrivals import EARLIEST_WINS, Arrivals, Policy
+from barlake.incremental.arrivals import (
+    EARLIEST_WINS,
+    RIVAL_KEY,
+    STORED,
+    STRETCH,
+    USABLE,
+    Arrivals,
+    Policy,
+    rivals,
+)
 from barlake.incremental.coverage import Coverage, merge_grain
-from barlake.operators.cleaning import ARRIVAL, earliest_copies, identified
+from barlake.operators.cleaning import ARRIVAL, BAR_KEY, earliest_copies, identified
 from barlake.operators.normalize import conform_bronze
 from barlake.operators.relational import stack
-from barlake.operators.series import bar_return
-from barlake.operators.slices import DAILY, Slices, is_intraday, slice_rows
 from barlake.plans.concurrency import concurrently
 from barlake.sources.partitioning import Layout
+from barlake.sources.scratch import materialize_and_measure
 from barlake.sources.table import PERIOD, PartitionedTable, Scope
 
 _FROM_PREVIOUS_BAR = ("previous_close", "previous_snapshot", "daily_return")
 _COPY_KEY = ["ticker", "date", *ARRIVAL]
+_LINK = "_link"
+_ADDED = "_added"
 
 
 @dataclass(frozen=True)
@@ -58,6 +68,10 @@ class MergedSilver:
         """The clean bars with their returns: all of them, or those in ``scope``."""
         return self.bars.read(scope)
 
+    def near(self, scope: Scope) -> DataFrame:
+        """The clean bars in ``scope`` and all others of the same periods and ticker buckets."""
+        return self.bars.near(scope)
+
     def merge(self, raw: DataFrame) -> Scope:
         """Take in raw rows, and return the tickers and periods whose bars were recomputed.
 
@@ -69,41 +83,62 @@ class MergedSilver:
         arrivals = Arrivals.of(new, [self.bars, self.rejected], self.policy, self.coverage.grain)
         if arrivals.scope.is_empty:
             return arrivals.scope
-        periods, stale, total = self.coverage.stale_periods(arrivals)
-
-        known_rejects = self.rejected.read(stale)
-        copies = stack(arrivals.copies, self.read(stale).drop(*_FROM_PREVIOUS_BAR), known_rejects)
-        lead_ins = periods.select("ticker", "lead_in.*", F.lit(True).alias("_lead_in")).dropna()
-        linked = self._slices(copies, periods, total).look_back(
-            stack(self.policy.resolve(copies), lead_ins), 1, _link_to_previous
-        )
-        self.bars.revise(linked.where(F.col("_lead_in").isNull()).drop("_lead_in"), stale)
+        periods, stale = self.coverage.stale_periods(arrivals)
+        entries = self._renew_bars(new, periods, stale, arrivals.contested)
 
-        updates = [partial(self.coverage.update, periods, stale, self.read(stale))]
+        updates = [partial(self.coverage.table.replace, entries, stale)]
         if arrivals.has_unusable:
-            rejects = stack(arrivals.copies.where(~is_usable()).select(_COPY_KEY), known_rejects)
+            unusable = arrivals.copies.where(~F.col(USABLE)).select(_COPY_KEY)
+            rejects = stack(unusable, self.rejected.read(stale))
             updates.append(partial(self.rejected.replace, earliest_copies(rejects), stale))
         concurrently(self.spark, *updates)
         return stale
 
+    def _renew_bars(
+        self, new: DataFrame, periods: DataFrame, stale: Scope, contested: list[str]
+    ) -> DataFrame:
+        """Store the bars of the stale ``periods``, and return their entries for the coverage.
+
+        Bars are linked inside their period. Only the first of each looks further back: to the new
+        entries if its period is stale, and otherwise to the link that it was stored with.
+        """
+        folder, was, link = self.bars.folder_name(), F.col(STORED), F.col(_LINK)
+        as_stored = _link(F.col("previous_close"), F.col("previous_snapshot"))
+        copies = rivals(self.bars, stale, stack(new, self.rejected.around(stale)), as_stored)
+        resolved = self.policy.resolve(copies.drop(*_FROM_PREVIOUS_BAR), RIVAL_KEY)
+        in_order = Window.partitionBy(*STRETCH).orderBy("date")
+        before = F.lag(_link(F.col("close"), F.col("snapshot"))).over(in_order)
+        flags = {_ADDED: was.isNull(), "_moved": was != link, STORED: F.when(link.isNull(), was)}
+        bars, found = materialize_and_measure(
+            resolved.withColumn(_LINK, before).withColumns(flags),
+            "merged-bars",
+            moved=F.collect_set(F.when(F.col("_moved"), folder)),
+            gaining=F.collect_set(F.when(F.col(_ADDED), folder)),
+        )
+
+        entries = self.coverage.entries(periods, bars)
+        lead_in = _link(F.col("bar_before.close"), F.col("bar_before.snapshot")).alias(_LINK)
+        lead_ins = entries.select("ticker", F.col(PERIOD).alias("_period"), lead_in)
+        firsts = bars.where(link.isNull()).drop(_LINK).join(lead_ins, ["ticker", "_period"], "left")
+        firsts, found_first = materialize_and_measure(
+            firsts.withColumn(_LINK, F.coalesce(link, was)).hint("rebalance", "_folder", "_bucket"),
+            "first-bars",
+            moved=F.collect_set(F.when(was != link, folder)),
+        )
+
+        linked = _with_previous(stack(bars.where(link.isNotNull()), firsts), link)
+        losing = {*contested, *found["moved"], *found_first["moved"]}
+        self.bars.renew(linked, stale, F.col(_ADDED), losing, found["gaining"])
+        return entries
+
     def _declare(self, new: DataFrame) -> None:
         if self.coverage.table.exists():
             return
-        linked = Slices().look_back(self.policy.resolve(new), 1, _link_to_previous)
-        self.bars.declare(linked.schema)
+        any_link = _link(F.col("close"), F.col("snapshot"))
+        self.bars.declare(_with_previous(self.policy.resolve(new, BAR_KEY), any_link).schema)
         self.rejected.declare(new.select(_COPY_KEY).schema)
         self.coverage.table.declare(StructType.fromDDL(coverage.SCHEMA))
 
-    def _slices(self, copies: DataFrame, periods: DataFrame, total: int) -> Slices:
-        """The counts per period show whether any series is long enough to look for cuts."""
-        if not is_intraday(self.interval):
-            return DAILY
-        size = slice_rows(self.spark, total)
-        lengths = periods.groupBy("ticker").agg(F.sum("copies").alias("copies"))
-        if total <= size or lengths.where(F.col("copies") > size).isEmpty():
-            return Slices()
-        return Slices.plan(copies, total=total)
-
     def _table(self, name: str, time: str) -> PartitionedTable:
         return PartitionedTable.over_time(self.spark, f"{self.path}/{name}", self.layout, time)
 
@@ -117,6 +152,11 @@ def merge_action(snapshot: str | None) -> Column:
     )
 
 
-def _link_to_previous(bars: DataFrame, series: WindowSpec) -> DataFrame:
-    values = (F.lag("close").over(series), F.lag("snapshot").over(series), bar_return(series))
+def _link(close: Column, snapshot: Column) -> Column:
+    """What a bar records of the one before it."""
+    return F.struct(close.alias("close"), snapshot.alias("snapshot"))
+
+
+def _with_previous(bars: DataFrame, link: Column) -> DataFrame:
+    values = (link["close"], link["snapshot"], change(F.col("close"), link["close"]))
     return bars.withColumns(dict(zip(_FROM_PREVIOUS_BAR, values)))

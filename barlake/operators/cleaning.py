@@ -1,11 +1,15 @@
 """From overlapping raw snapshots to one usable bar per ticker and time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.prices import is_complete, is_plausible, is_usable
 from barlake.operators.relational import first_rows
 
+BAR_KEY = ("ticker", "date")
+
 # The order in which the copies of a bar arrived.
 ARRIVAL = ("snapshot", "row_pos")
 
@@ -20,9 +24,13 @@ def identified(bronze: DataFrame) -> DataFrame:
     return bronze.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
 
 
-def earliest_copies(bronze: DataFrame) -> DataFrame:
-    """The first copy to arrive of every bar, usable or not."""
-    return first_rows(identified(bronze), ("ticker", "date"), ARRIVAL)
+def earliest_copies(bronze: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFrame:
+    """The first copy to arrive of every bar, usable or not.
+
+    ``key`` may add columns that follow from ticker and time, so that rows which are already
+    partitioned by those need no shuffle.
+    """
+    return first_rows(identified(bronze), key, ARRIVAL)
 
 
 def drop_incomplete(bars: DataFrame) -> DataFrame:
@@ -35,7 +43,7 @@ def drop_implausible(bars: DataFrame) -> DataFrame:
     return bars.where(is_plausible() & ~F.isnan("close"))
 
 
-def clean_bars(bronze: DataFrame) -> DataFrame:
+def clean_bars(bronze: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFrame:
     """The earliest copy of every bar, if that copy is usable.
 
     Copies are chosen before they are checked. So history never changes once it is stored, but
@@ -44,4 +52,4 @@ def clean_bars(bronze: DataFrame) -> DataFrame:
     """
     # Judging before the shuffle lets Spark leave behind the prices that a query does not use.
     judged = bronze.withColumn("_usable", is_usable())
-    return earliest_copies(judged).where("_usable").drop("_usable")
+    return earliest_copies(judged, key).where("_usable").drop("_usable")

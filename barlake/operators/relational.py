@@ -1,17 +1,21 @@
 """Relational building blocks that hold up when one key has a large share of the rows."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS_SETTING = "spark.barlake.broadcastRows"
+TASK_ROWS_SETTING = "spark.barlake.taskRows"
 
 # Up to this many keys are matched by a filter, which lets a file scan skip data; more, by a join.
 MAX_KEYS_IN_FILTER = 256
 
 _DEFAULT_BROADCAST_ROWS = 500_000
+_DEFAULT_TASK_ROWS = 500_000
+_ROWS_WORTH_A_CORE = 20_000
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -56,6 +60,16 @@ def broadcast_if_small(facts: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(facts) if row_count <= limit else facts.hint("rebalance")
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """How many tasks should share a sort of this many rows, so that each holds a bounded part.
+
+    Spark sizes tasks by compressed bytes, and bars take many times those in a sort.
+    """
+    most = int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+    to_fill_cores = min(row_count // _ROWS_WORTH_A_CORE, spark.sparkContext.defaultParallelism)
+    return max(math.ceil(row_count / most), to_fill_cores, 1)
+
+
 def same_ticker(ticker: Column, other: Column) -> Column:
     """Equality of tickers, as the condition of a join that a dominant ticker may have to pass.
 

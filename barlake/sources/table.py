@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -69,6 +69,19 @@ class Scope:
         """Those of a table's rows that do not lie in this scope."""
         return self._join(rows, partitioning, "left_anti")
 
+    def in_cells(
+        self, rows: DataFrame, partitioning: Partitioning, buckets: ByTicker, wanted: bool = True
+    ) -> DataFrame:
+        """The rows that share a period and a ticker bucket with a key, or else all the others.
+
+        They include all rows in this scope, and a filter finds them where ``inside`` needs a join.
+        """
+        count, epoch = buckets.buckets, date(1970, 1, 1)
+        cells = [(day - epoch).days * count + bucket for day, bucket in self._cells(buckets)]
+        cell = F.unix_date(period_start(partitioning.day(), self.grain)) * count + buckets.number()
+        listed = F.expr(f"_cell IN ({', '.join(map(str, cells))})" if cells else "false")
+        return rows.withColumn("_cell", cell).where(listed if wanted else ~listed).drop("_cell")
+
     def narrow(self, folders: list[int], partitioning: Partitioning) -> list[int]:
         """Those of a table's folders that can hold rows in this scope.
 
@@ -182,6 +195,10 @@ class PartitionedTable:
         """All rows of the folders that ``scope`` touches."""
         return self._scan(self._folders(scope))
 
+    def near(self, scope: Scope) -> DataFrame:
+        """The rows in ``scope`` and all others of the same periods and buckets, without a join."""
+        return scope.in_cells(self.around(scope), self.partitioning, self.buckets)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without touching stored files."""
         self._stored_numbers(self.path, self.partitioning)
@@ -208,7 +225,7 @@ class PartitionedTable:
         if not folders:
             self._write(rows, "append")
             return
-        stored, sign, folder = self._scan(folders), F.col("_sign"), self._folder_name()
+        stored, sign, folder = self._scan(folders), F.col("_sign"), self.folder_name()
         signed = stack(
             scope.inside(stored, self.partitioning).withColumn("_sign", F.lit(-1)),
             rows.withColumn("_sign", F.lit(1)),
@@ -231,14 +248,42 @@ class PartitionedTable:
             writes.append(partial(self._write, added.where(~folder.isin(spoilt)), "append"))
         concurrently(self.spark, *writes)
 
-    @property
-    def _levels(self) -> list[Partitioning]:
-        return [self.partitioning, self.buckets] if self.buckets else [self.partitioning]
+    def renew(
+        self,
+        rows: DataFrame,
+        scope: Scope,
+        is_added: Column,
+        losing: Collection[str],
+        gaining: Collection[str],
+    ) -> None:
+        """Put ``rows`` in place of those ``near(scope)``, when the difference is already known.
+
+        Folders that are ``losing`` or changing a stored row are rewritten. Those that are merely
+        ``gaining`` get the rows for which ``is_added`` holds. Nothing is shuffled, so each
+        partition of ``rows`` should hold few folders.
+        """
+        stored, folder = self.around(scope), self.folder_name()
+        columns = list(map(named, stored.columns))
+        spoilt = sorted({*losing, *self._fragmented(stored, list(gaining))})
+        # Appending comes first, as ``rows`` may be derived from files that the rewrite replaces.
+        if growing := sorted(set(gaining) - set(spoilt)):
+            added = rows.where(folder.isin(growing) & is_added).select(columns)
+            self._write(added, "append", is_grouped=True)
+        if spoilt:
+            old = self._scan(spoilt)
+            kept = scope.in_cells(old, self.partitioning, self.buckets, wanted=False)
+            renewed = rows.where(folder.isin(spoilt)).select(columns)
+            self._rewrite(old, stack(kept, renewed), is_grouped=True)
 
-    def _folder_name(self) -> Column:
+    def folder_name(self) -> Column:
+        """The innermost folder of each row, below the table's own."""
         names = (F.concat(F.lit(f"{level.column}="), level.number()) for level in self._levels)
         return F.concat_ws("/", *names)
 
+    @property
+    def _levels(self) -> list[Partitioning]:
+        return [self.partitioning, self.buckets] if self.buckets else [self.partitioning]
+
     def _files(self, stored: DataFrame) -> list[tuple[str, str]]:
         """The folder and name of each file of a scan."""
         paths = (uri.split("/")[-len(self._levels) - 1 :] for uri in stored.inputFiles())
@@ -253,21 +298,21 @@ class PartitionedTable:
             and files.size_in_bytes(self.spark, f"{self.path}/{folder}") < count * _SMALL_FILE_BYTES
         ]
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, is_grouped: bool = False) -> None:
         self.declare(rows.schema)
         homeless = F.raise_error(f"A row for {self.path} has no {self.partitioning.source}")
         numbers = {level.column: F.coalesce(level.number(), homeless) for level in self._levels}
         placed = rows.withColumns(numbers)
-        if not all(level.has_few_folders for level in self._levels):
+        if not is_grouped and not all(level.has_few_folders for level in self._levels):
             # This gives a small folder one file, and spreads a large one over many tasks.
             placed = placed.hint("rebalance", *numbers)
         writer = placed.sortWithinPartitions(*numbers, *self.order).write.partitionBy(*numbers)
         writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def _rewrite(self, stored: DataFrame, rows: DataFrame) -> None:
+    def _rewrite(self, stored: DataFrame, rows: DataFrame, is_grouped: bool = False) -> None:
         """Put ``rows`` in place of a scan of whole folders."""
         one_file_of = dict(self._files(stored))
-        self._write(rows, "overwrite")
+        self._write(rows, "overwrite", is_grouped)
         # Dynamic overwrite skips a folder that gets no rows, which would keep its old ones.
         for folder, name in one_file_of.items():
             if files.exists(self.spark, f"{self.path}/{folder}/{name}"):

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barlake.sources import files
-
 
 def replay(
     rows: DataFrame,
@@ -22,14 +20,10 @@ def replay(
     order. After each one the job resumes from its checkpoint, takes what is new and stops, as
     it would on a schedule. A live feed can go on from the same folder afterwards.
     """
-    spark, waiting, landing = rows.sparkSession, f"{folder}/waiting", f"{folder}/landing"
+    spark, landing = rows.sparkSession, f"{folder}/landing"
     delivery = F.pmod(F.xxhash64(*arrive_together), deliveries)
-    rows.withColumn("_delivery", delivery).write.partitionBy("_delivery").parquet(waiting)
     for number in range(deliveries):
-        if files.exists(spark, f"{waiting}/_delivery={number}"):
-            files.rename(spark, f"{waiting}/_delivery={number}", f"{landing}/{number}")
-        else:
-            rows.limit(0).write.parquet(f"{landing}/{number}")
+        rows.where(delivery == number).write.parquet(f"{landing}/{number}")
         stream = spark.readStream.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
         query = follow(stream, f"{folder}/checkpoint").trigger(availableNow=True).start()
         try:

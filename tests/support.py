@@ -1,5 +1,6 @@
 """Sessions, table readers and result comparison for the tests."""
 
+import json
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from barlake.functions.columns import named
 
@@ -103,6 +105,21 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(frame: DataFrame) -> list[dict[str, str]]:
+    """The names and types of the columns in each shuffle that is planned for a frame."""
+    found, waiting = [], [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        name, children = step.nodeName(), step.children()
+        if name == "AdaptiveSparkPlan":
+            waiting.append(step.executedPlan())
+        elif name == "Exchange":
+            fields = StructType.fromJson(json.loads(step.schema().json()))
+            found.append({field.name: field.dataType.simpleString() for field in fields})
+        waiting += map(children.apply, range(children.size()))
+    return found
+
+
 def _sorted(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
