@@ -211,7 +211,8 @@ class TopPerformers(View):
         month = period_start(F.col(PERIOD), "month")
         if stale.grain != "month":
             stale = Scope.of(stale.keys, "ticker", month, grain="month")
-        self.summary.revise(self._summarise(self.store.read(stale)), stale)
+        summary = self._summarise(self.store.near(stale))
+        self.summary.revise(stale.inside(summary, self.summary.partitioning), stale)
         months = Scope.of(stale.keys, month, grain="month")
         self.table.replace(top_performers(self.summary.read(months), self.count, "place"), months)
 

@@ -50,3 +50,10 @@ def test_hourly_bars_shuffle_prices_once(spark, tmp_path, shuffles_of_bars):
     assert shuffles_of_bars(journal, hourly) == 1
     assert rows(journal.read(), "close") == [(5,), (20,), (40,)]
     assert rows(hourly.table.read(), "close", "bar_count") == [(40, 3)]
+
+
+def test_top_performers_shuffle_prices_once(spark, tmp_path, shuffles_of_bars):
+    journal = BarJournal(spark, str(tmp_path / "bars"), "1d", LAYOUT)
+    top = views.TopPerformers(journal, str(tmp_path))
+    assert shuffles_of_bars(journal, top) == 1
+    assert rows(top.table.read(), "monthly_return", "trading_days") == [(3, 3)]
