@@ -152,7 +152,7 @@ class TradingSessions(View):
         return self._stored_by_time("session_pieces", "session_end")
 
     def refresh(self, stale: Scope) -> None:
-        new_pieces = self._pieces_of(self.store.read(stale))
+        new_pieces = stale.inside(self._pieces_of(self.store.near(stale)), self.pieces.partitioning)
         self.pieces.replace(new_pieces, stale)
         self.table.declare(new_pieces.schema)
 

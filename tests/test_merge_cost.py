@@ -57,3 +57,10 @@ def test_top_performers_shuffle_prices_once(spark, tmp_path, shuffles_of_bars):
     top = views.TopPerformers(journal, str(tmp_path))
     assert shuffles_of_bars(journal, top) == 1
     assert rows(top.table.read(), "monthly_return", "trading_days") == [(3, 3)]
+
+
+def test_sessions_shuffle_prices_once(spark, tmp_path, shuffles_of_bars):
+    journal = BarJournal(spark, str(tmp_path / "bars"), "5m", LAYOUT)
+    sessions = views.TradingSessions(journal, str(tmp_path))
+    assert shuffles_of_bars(journal, sessions) == 1
+    assert rows(sessions.table.read(), "close", "bar_count") == [(40, 3)]
