@@ -64,3 +64,9 @@ def test_sessions_shuffle_prices_once(spark, tmp_path, shuffles_of_bars):
     sessions = views.TradingSessions(journal, str(tmp_path))
     assert shuffles_of_bars(journal, sessions) == 1
     assert rows(sessions.table.read(), "close", "bar_count") == [(40, 3)]
+
+
+def test_silver_shuffles_most_prices_once(spark, tmp_path, shuffles_of_bars):
+    silver = MergedSilver(spark, str(tmp_path), "5m", LAYOUT)
+    assert shuffles_of_bars(silver) == SILVER_SHUFFLES
+    assert rows(silver.read(), "close", "daily_return") == [(5, None), (20, 3), (40, 1)]
