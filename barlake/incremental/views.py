@@ -120,7 +120,7 @@ class LatestPrices(View):
 
     def refresh(self, stale: Scope) -> None:
         reach = max(self.lengths)
-        recent = self.store.read(self.store.coverage.newest_periods(stale, reach))
+        recent = self.store.near(self.store.coverage.newest_periods(stale, reach))
         tails = first_rows(recent, ["ticker"], [F.desc("date")], reach, "age")
         newest = (F.max_by(name, "date").alias(name) for name in ("date", "close", "daily_return"))
         averages = (
@@ -129,7 +129,8 @@ class LatestPrices(View):
             ).alias(f"ma_{length}")
             for length in self.lengths
         )
-        self.table.replace(tails.groupBy("ticker").agg(*newest, *averages), stale.tickers())
+        board, tickers = tails.groupBy("ticker").agg(*newest, *averages), stale.tickers()
+        self.table.replace(tickers.inside(board, self.table.partitioning), tickers)
 
 
 @dataclass(frozen=True)

@@ -70,3 +70,10 @@ def test_silver_shuffles_most_prices_once(spark, tmp_path, shuffles_of_bars):
     silver = MergedSilver(spark, str(tmp_path), "5m", LAYOUT)
     assert shuffles_of_bars(silver) == SILVER_SHUFFLES
     assert rows(silver.read(), "close", "daily_return") == [(5, None), (20, 3), (40, 1)]
+
+
+def test_board_adds_only_a_shuffle_of_the_newest_bars(spark, tmp_path, shuffles_of_bars):
+    silver = MergedSilver(spark, str(tmp_path / "bars"), "5m", LAYOUT)
+    board = views.LatestPrices(silver, str(tmp_path), lengths=(2,))
+    assert shuffles_of_bars(silver, board) == SILVER_SHUFFLES + 1
+    assert rows(board.table.read(), "close", "ma_2") == [(40, 30)]
