@@ -77,3 +77,10 @@ def test_board_adds_only_a_shuffle_of_the_newest_bars(spark, tmp_path, shuffles_
     board = views.LatestPrices(silver, str(tmp_path), lengths=(2,))
     assert shuffles_of_bars(silver, board) == SILVER_SHUFFLES + 1
     assert rows(board.table.read(), "close", "ma_2") == [(40, 30)]
+
+
+def test_alerts_add_only_a_shuffle_of_the_large_moves(spark, tmp_path, shuffles_of_bars):
+    silver = MergedSilver(spark, str(tmp_path / "bars"), "5m", LAYOUT)
+    alerts = views.PriceAlerts(silver, str(tmp_path))
+    assert shuffles_of_bars(silver, alerts) == SILVER_SHUFFLES + 1
+    assert rows(alerts.table.read(), "close", "bar_return") == [(20, 3), (40, 1)]
