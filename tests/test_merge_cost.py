@@ -84,3 +84,9 @@ def test_alerts_add_only_a_shuffle_of_the_large_moves(spark, tmp_path, shuffles_
     alerts = views.PriceAlerts(silver, str(tmp_path))
     assert shuffles_of_bars(silver, alerts) == SILVER_SHUFFLES + 1
     assert rows(alerts.table.read(), "close", "bar_return") == [(20, 3), (40, 1)]
+
+
+def test_corrections_shuffle_most_prices_once(spark, tmp_path, shuffles_of_bars):
+    silver = MergedSilver(spark, str(tmp_path), "5m", LAYOUT, CORRECTIONS_WIN)
+    assert shuffles_of_bars(silver) == SILVER_SHUFFLES
+    assert rows(silver.read(), "close", "status") == [(10, "corrected"), (20, "same"), (40, "same")]
