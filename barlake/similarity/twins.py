@@ -9,19 +9,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.relational import attach
+from barlake.operators.relational import attach, broadcast_if_small
 from barlake.similarity.vectors import (
     BLOCK_RETURNS,
+    Comparison,
     Panel,
     compare_within,
     panels,
     return_vectors,
 )
-from barlake.sources.scratch import materialize
+from barlake.sources.scratch import materialize, materialize_and_measure
 
 _BUCKET = ["band", "code"]
 _MIN_PLANES = 4
 
+# A sketch rounds each return to one signed byte; its error allows for floating-point sums too.
+_TOP_LEVEL = 127
+_SUM_ERROR = 1e-9
+
 
 def twin_listings(
     returns: DataFrame,
@@ -36,8 +41,9 @@ def twin_listings(
     A date without a return counts as 0. Tickers are hashed by the side they take of random
     hyperplanes (Charikar, 2002): with at least four planes per band, and enough to leave about
     ``bucket_tickers`` in a bucket, and with enough bands that a pair at the threshold shares one
-    with probability ``recall``. Each bucket is then compared exactly, a crowded one in several
-    tiles, so every pair that is returned is a true one.
+    with probability ``recall``. Only sketches of a byte per return travel to every band. Their
+    error is known, so they rule out just the tickers that can have no twin in a bucket. The rest
+    are compared exactly, a crowded bucket in several tiles, so every pair returned is a true one.
     """
     moves = F.exists("returns", lambda value: value != 0)
     vectors = materialize(return_vectors(returns, min_returns).where(moves), "return-vectors")
@@ -46,20 +52,36 @@ def twin_listings(
     bands = math.ceil(math.log(1 - recall, missed_in_band)) if missed_in_band else 1
 
     hashed = materialize(_normalised_and_hashed(vectors, planes, bands), "hashed-vectors")
-    members = hashed.select("*", F.posexplode("codes").alias(*_BUCKET))
-    blocks = F.ceil(F.sum(F.size("days")) / block_returns).alias("blocks")
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    return compare_within(
-        attach(members, members.groupBy(_BUCKET).agg(blocks), _BUCKET),
-        _BUCKET,
+    tasks = max(bands * 2**planes // 4, vectors.sparkSession.sparkContext.defaultParallelism)
+
+    def compare_buckets(members: DataFrame, compare: Comparison, schema: str) -> DataFrame:
+        blocks = F.ceil(F.sum("length") / block_returns).alias("blocks")
+        sizes, found = materialize_and_measure(
+            members.groupBy(_BUCKET).agg(blocks), "buckets", buckets=F.count("*")
+        )
+        sized = members.join(broadcast_if_small(sizes, found["buckets"]), _BUCKET)
+        return compare_within(sized, _BUCKET, compare, schema, tasks)
+
+    hashed = hashed.withColumn("length", F.size("days"))
+    sketches = hashed.drop("returns").withColumnRenamed("levels", "returns")
+    suspects = compare_buckets(
+        sketches.select("*", F.posexplode("codes").alias(*_BUCKET)),
+        partial(_suspects_in_tile, threshold=threshold),
+        "ticker string, band int, code bigint",
+    )
+    exact = hashed.drop("levels", "scale", "error")
+    return compare_buckets(
+        attach(materialize(suspects.distinct(), "suspects"), exact, ["ticker"]),
         partial(_twins_in_tile, threshold=threshold),
         "ticker_a string, ticker_b string, similarity double",
-        tasks=max(bands * 2**planes // 4, cores),
     )
 
 
 def _normalised_and_hashed(vectors: DataFrame, planes: int, bands: int) -> DataFrame:
-    """The vectors at unit length, with ``codes`` holding their bucket in each band."""
+    """The vectors at unit length, with ``codes`` holding their bucket in each band.
+
+    ``levels`` times ``scale`` is a unit vector too, at a distance of less than ``error``.
+    """
 
     def plane_coordinates(day: int) -> np.ndarray:
         # Seeding by day lets every task draw the same planes without sharing them.
@@ -72,19 +94,49 @@ def _normalised_and_hashed(vectors: DataFrame, planes: int, bands: int) -> DataF
                 unit = panel.values / np.linalg.norm(panel.values, axis=1, keepdims=True)
                 sides = unit @ np.array([coordinates(day) for day in panel.days]) > 0
                 codes = sides.reshape(len(unit), bands, planes) @ 2 ** np.arange(planes)
+                levels = np.rint(unit / abs(unit).max(axis=1, keepdims=True) * _TOP_LEVEL)
+                scale = 1 / np.linalg.norm(levels, axis=1)
+                error = np.linalg.norm(unit - levels * scale[:, None], axis=1) + _SUM_ERROR
+                sketches = zip(levels.astype(np.int8), panel.present)
                 yield pa.record_batch(
                     {
                         "ticker": batch["ticker"].take(panel.rows),
                         "days": batch["days"].take(panel.rows),
                         "returns": [row[present] for row, present in zip(unit, panel.present)],
                         "codes": list(codes),
+                        "levels": [row[present] for row, present in sketches],
+                        "scale": scale,
+                        "error": error,
                     }
                 )
 
-    schema = "ticker string, days array<int>, returns array<double>, codes array<bigint>"
+    schema = (
+        "ticker string, days array<int>, returns array<double>, codes array<bigint>, "
+        "levels array<tinyint>, scale double, error double"
+    )
     return vectors.mapInArrow(hash_batches, schema)
 
 
+def _suspects_in_tile(
+    tile: pa.Table, pairs: Iterator[tuple[Panel, Panel]], threshold: float
+) -> pa.Table:
+    """The tickers of a tile of sketches that may have a twin in it, met in no earlier band.
+
+    The cosine of two sketches differs from the true one by at most the sum of their errors.
+    """
+    earlier_codes = np.stack(tile["codes"].to_numpy())[:, : tile["band"][0].as_py()]
+    scale, error = tile["scale"].to_numpy(), tile["error"].to_numpy()
+    suspected = np.zeros(tile.num_rows, bool)
+    for left, right in pairs:
+        cosine = left.values @ right.values.T * np.outer(scale[left.rows], scale[right.rows])
+        slack = np.add.outer(error[left.rows], error[right.rows])
+        here, there = np.nonzero(cosine + slack >= threshold)
+        one, other = left.rows[here], right.rows[there]
+        new = (one != other) & (earlier_codes[one] != earlier_codes[other]).all(axis=1)
+        suspected[one[new]] = suspected[other[new]] = True
+    return tile.select(["ticker", *_BUCKET]).filter(suspected)
+
+
 def _twins_in_tile(
     tile: pa.Table, pairs: Iterator[tuple[Panel, Panel]], threshold: float
 ) -> pa.Table:

@@ -14,7 +14,7 @@ from barlake.operators.graph import connected_components
 from barlake.similarity.correlation import correlated_peers, correlation_clusters
 from barlake.similarity.factors import principal_component
 from barlake.similarity.twins import twin_listings
-from barlake.similarity.vectors import Panel, _compare_stored
+from barlake.similarity.vectors import Panel, _compare_stored, compare_within
 from tests.builders import frame, returns_frame
 from tests.support import rows, settings
 
@@ -135,6 +135,27 @@ def test_twins_are_true_and_nearly_all_found(spark, matrix, sizes):
     assert len({pair[:2] for pair in found}) == len(found) >= 0.97 * len(true_pairs)
 
 
+def test_only_tickers_near_a_twin_are_shuffled_in_full(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    axes = pd.DataFrame(np.linalg.qr(random.normal(size=(80, 40)))[0]).add_prefix("T")
+
+    def at_cosine(cosine, one, other):
+        return cosine * axes[one] + np.sqrt(1 - cosine**2) * axes[other]
+
+    def watched(members, *arguments):
+        if dict(members.dtypes)["returns"] == "array<double>":
+            in_full.update(ticker for (ticker,) in rows(members, "ticker"))
+        return compare_within(members, *arguments)
+
+    in_full = set()
+    monkeypatch.setattr("barlake.similarity.twins.compare_within", watched)
+    close = axes.assign(IN=at_cosine(0.900001, "T0", "T1"), OUT=at_cosine(0.899999, "T2", "T3"))
+    assert rows(twin_listings(returns_frame(spark, close))) == [
+        ("IN", "T0", pytest.approx(0.900001, abs=1e-12))
+    ]
+    assert in_full == {"IN", "OUT", "T0", "T2"}
+
+
 @pytest.mark.parametrize("basis_entries", [1_000_000, 1_500], ids=["one pass", "iterated"])
 def test_principal_component_matches_a_dense_decomposition(spark, matrix, basis_entries):
     kept = matrix.loc[:, (matrix.count() >= 60) & (matrix.min() < matrix.max())].sort_index(axis=1)
