@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.indicators import calendars, risk, smoothing, trend, volume
-from barlake.sources.inputs import Inputs
+from barlake.sources.inputs import DAILY_INTERVAL, Inputs
 
 
 def calendar_filled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,8 @@ def trend_rule_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 52-week high and low at every daily bar, and the days that set a new one."""
-    return trend.price_range(Inputs(spark, data_dir).daily_bars())
+    inputs = Inputs(spark, data_dir)
+    return trend.price_range(inputs.daily_bars(), total=inputs.bronze(DAILY_INTERVAL).count())
 
 
 def price_swings(spark: SparkSession, data_dir: str) -> DataFrame:

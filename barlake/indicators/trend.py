@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlake.functions.prices import NOISE, change
+from barlake.operators.relational import task_count
 from barlake.operators.series import daily_history, moving_averages, with_moving_averages
 from barlake.operators.slices import DAILY, Running, Slices
 
@@ -81,18 +82,21 @@ def trend_rule_returns(daily_bars: DataFrame, fast: int = 7, slow: int = 30) ->
     )
 
 
-def price_range(daily_bars: DataFrame, weeks: int = 52) -> DataFrame:
+def price_range(daily_bars: DataFrame, weeks: int = 52, total: int | None = None) -> DataFrame:
     """The greatest and least close of the last ``weeks`` at every bar, and whether it sets one.
 
     A sliding frame would scan a year of bars for each row. Here the calendar is divided into
     blocks as long as the look-back, and every bar is echoed one block later. A bar's window is
     then the bars before it and the echoes from its day on, in its own block: two running extremes.
+
+    The number of tasks follows that of the bars. ``total``, or a bound on it, saves counting them.
     """
+    total = daily_bars.count() if total is None else total
     span = 7 * weeks - 1
     close, echo = F.col("close"), F.col("echo")
     day = F.unix_date(F.col("date").cast("date")) + F.when(echo, span).otherwise(0)
     doubled = (
-        daily_bars.repartition("ticker")
+        daily_bars.repartition(task_count(daily_bars.sparkSession, 2 * total), "ticker")
         .select("ticker", "date", "close", F.explode(F.lit([False, True])).alias("echo"))
         .withColumns({"day": day, "block": F.floor(day / span)})
     )

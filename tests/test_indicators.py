@@ -1,12 +1,13 @@
 """Indicators at the boundaries of their definitions."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from barlake.indicators import calendars, risk, trend, volume
 from barlake.operators.slices import Slices
 from barlake.quality.prices import stale_runs
 from tests.builders import DAY, START, at, bronze, copy, series
-from tests.support import rows
+from tests.support import rows, settings
 
 
 def day(number):
@@ -22,6 +23,15 @@ def test_flat_stretch_has_equal_bands_and_no_volatility_at_all(spark, length):
     assert bands.where("rolling_volatility IS NULL").count() == length
 
 
+@pytest.mark.parametrize("tickers", [100, 400])
+def test_yearly_range_gives_a_task_no_more_bars_when_there_are_more(spark, tickers):
+    bars = series(spark, {f"T{number}": [1, 2] for number in range(tickers)})
+    with settings(spark, {"spark.barlake.taskRows": 100}):
+        tasks = trend.price_range(bars).select(F.spark_partition_id().alias("task"), "high_52w")
+        sizes = tasks.toPandas()["task"].value_counts()
+    assert sizes.sum() == 2 * tickers and sizes.max() <= 100
+
+
 def test_yearly_range_looks_back_exactly_363_days_wherever_it_starts(spark):
     copies = [
         copy(f"T{start:03d}", day(start + age), close)
