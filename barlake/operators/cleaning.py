@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.prices import is_complete, is_plausible, is_usable
+from barlake.operators.batches import Batches, map_batches, starts_group
 from barlake.operators.relational import first_rows
 
 BAR_KEY = ("ticker", "date")
@@ -33,6 +34,19 @@ def earliest_copies(bronze: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFram
     return first_rows(identified(bronze), key, ARRIVAL)
 
 
+def thin_copies(bronze: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, most copies that lose to an earlier one in the same task.
+
+    Spark does this by itself before a shuffle by bar, but not before one by series.
+    """
+
+    def firsts(batches: Batches) -> Batches:
+        return (batch.filter(starts_group(batch, BAR_KEY)) for batch in batches)
+
+    in_order = identified(bronze).sortWithinPartitions(*BAR_KEY, *ARRIVAL)
+    return map_batches(in_order, firsts, bronze.schema)
+
+
 def drop_incomplete(bars: DataFrame) -> DataFrame:
     """The bars that have all four prices and a volume."""
     return bars.where(is_complete())

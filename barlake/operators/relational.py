@@ -56,8 +56,13 @@ def broadcast_if_small(facts: DataFrame, row_count: int) -> DataFrame:
 
     Unlike ``attach``, this spares the other side its shuffle when ``facts`` are few.
     """
-    limit = int(facts.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(facts) if row_count <= limit else facts.hint("rebalance")
+    is_small = fits_broadcast(facts.sparkSession, row_count)
+    return F.broadcast(facts) if is_small else facts.hint("rebalance")
+
+
+def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether this many narrow rows may be sent to every executor."""
+    return row_count <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:

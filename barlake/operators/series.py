@@ -4,10 +4,13 @@ import math
 from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlake.functions.prices import change
+from barlake.operators.pieces import Pieces
 from barlake.operators.slices import Slices
 
 # The lengths, in bars, of the moving averages in gold.
@@ -24,18 +27,30 @@ def bar_return(series: WindowSpec) -> Column:
     return change(F.col("close"), F.lag("close").over(series))
 
 
-def with_returns(bars: DataFrame, slices: Slices) -> DataFrame:
-    """Add ``daily_return``. It runs from bar to bar at any interval, across nights and gaps."""
+def with_returns(bars: DataFrame, slices: Slices | Pieces) -> DataFrame:
+    """Add ``daily_return``. It runs from bar to bar at any interval, across nights and gaps.
+
+    Given the ``Pieces`` in which they are stored, the bars are not shuffled.
+    """
+    if isinstance(slices, Pieces):
+        return slices.look_back(bars, 1, ["daily_return"], _returns_of_closes)
     return slices.look_back(
         bars, 1, lambda rows, series: rows.withColumn("daily_return", bar_return(series))
     )
 
 
 def with_moving_averages(
-    bars: DataFrame, slices: Slices, lengths: Sequence[int] = AVERAGE_LENGTHS
+    bars: DataFrame, slices: Slices | Pieces, lengths: Sequence[int] = AVERAGE_LENGTHS
 ) -> DataFrame:
-    """Add ``ma_<n>``, the mean close of the last n bars; null until that many exist."""
-    return slices.look_back(bars, max(lengths) - 1, partial(moving_averages, lengths=lengths))
+    """Add ``ma_<n>``, the mean close of the last n bars; null until that many exist.
+
+    Given the ``Pieces`` in which they are stored, the bars are not shuffled.
+    """
+    reach = max(lengths) - 1
+    if isinstance(slices, Pieces):
+        derive = partial(_averages_of_closes, lengths=lengths, block=_block_length(lengths))
+        return slices.look_back(bars, reach, [f"ma_{length}" for length in lengths], derive)
+    return slices.look_back(bars, reach, partial(moving_averages, lengths=lengths))
 
 
 def moving_averages(bars: DataFrame, series: WindowSpec, lengths: Sequence[int]) -> DataFrame:
@@ -45,9 +60,7 @@ def moving_averages(bars: DataFrame, series: WindowSpec, lengths: Sequence[int])
     blocks of blocks takes about the square root of that work, and unlike a difference of
     running totals it loses no precision.
     """
-    if min(lengths) < 1:
-        raise ValueError(f"An average needs at least one bar: {lengths}")
-    block = math.ceil(math.sqrt(max(lengths)))
+    block = _block_length(lengths)
 
     def average(length: int) -> Column:
         loose = length % block
@@ -96,3 +109,35 @@ def moving_moments(
         .select("*", *(moment for name in columns for moment in pooled(name)))
         .drop("_block_0", *earlier)
     )
+
+
+def _returns_of_closes(closes: np.ndarray, counts: np.ndarray) -> list[pa.Array]:
+    with np.errstate(over="ignore"):
+        return [pa.array(closes / np.roll(closes, 1) - 1, mask=counts < 2)]
+
+
+def _block_length(lengths: Sequence[int]) -> int:
+    if min(lengths) < 1:
+        raise ValueError(f"An average needs at least one bar: {lengths}")
+    return math.ceil(math.sqrt(max(lengths)))
+
+
+def _averages_of_closes(
+    closes: np.ndarray, counts: np.ndarray, lengths: Sequence[int], block: int
+) -> list[pa.Array]:
+    """The sums of ``moving_averages`` in the same order, so that the results agree to the bit."""
+
+    def lag(values: np.ndarray, back: int) -> np.ndarray:
+        return np.concatenate([np.zeros(back), values])[: len(values)]
+
+    def sum_of_last(count: int) -> np.ndarray:
+        return sum(lag(closes, back) for back in reversed(range(count)))
+
+    def average(length: int, block_sums: np.ndarray) -> pa.Array:
+        loose = length % block
+        blocks = sum(lag(block_sums, back) for back in range(loose, length, block))
+        return pa.array((blocks + sum_of_last(loose)) / length, mask=counts < length)
+
+    with np.errstate(over="ignore"):
+        block_sums = sum_of_last(block)
+        return [average(length, block_sums) for length in lengths]

@@ -139,6 +139,16 @@ class Slices:
             lambda n: F.get("_cuts", n - 1) <= self._position(),
         ).drop("_cuts")
 
+    def task(self, count: int) -> Column:
+        """Which of ``count`` tasks takes each tagged row; each gets consecutive rows of a series.
+
+        A series starts in the task that its hash names, and the longest is spread over them all.
+        """
+        number = F.pmod(F.xxhash64(self.key), count)
+        if self.is_cut:
+            number += F.floor(F.col(SLICE).cast("long") * count / (self.most_cuts + 1))
+        return (number % count).cast("int")
+
     def long(self, rows: DataFrame) -> DataFrame:
         """The rows of the series that are cut. A short list of keys reaches the file scan."""
         if len(self.long_keys) <= MAX_KEYS_IN_FILTER:

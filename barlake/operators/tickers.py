@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators.relational import MAX_KEYS_IN_FILTER, broadcast_if_small, same_ticker
+from barlake.operators.relational import MAX_KEYS_IN_FILTER, fits_broadcast, same_ticker
 
 
 def ticker_frame(spark: SparkSession, tickers: DataFrame | Iterable[str]) -> DataFrame:
@@ -26,12 +26,25 @@ def distinct_tickers(rows: DataFrame) -> DataFrame:
 
 def restrict_to_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
     """The rows of listed tickers. The list grows with the market, so this counts it first."""
-    listed = tickers.select(F.col("ticker").alias("_listed"))
+    kept = restrict_in_place(rows, tickers)
+    return _match(rows, tickers, "rebalance", "left_semi") if kept is None else kept
+
+
+def restrict_in_place(rows: DataFrame, tickers: DataFrame) -> DataFrame | None:
+    """The rows of listed tickers without a shuffle of ``rows``; None if that cannot be done.
+
+    A list that is too long for a broadcast may leave out few of the tickers that have rows.
+    """
+    listed = tickers.select("ticker")
     entries = listed.count()
     if entries <= MAX_KEYS_IN_FILTER:
         return rows.where(F.col("ticker").isin([ticker for (ticker,) in listed.collect()]))
-    matches = same_ticker(F.col("ticker"), F.col("_listed"))
-    return rows.join(broadcast_if_small(listed, entries), matches, "left_semi")
+    if fits_broadcast(tickers.sparkSession, entries):
+        return _match(rows, listed, "broadcast", "left_semi")
+    unlisted = tickers_without_rows(rows, listed)
+    if not rows.isStreaming and fits_broadcast(tickers.sparkSession, unlisted.count()):
+        return _match(rows.where(F.col("ticker").isNotNull()), unlisted, "broadcast", "left_anti")
+    return None
 
 
 def with_listed_flag(totals: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -52,3 +65,8 @@ def missing_by_layer(tickers: DataFrame, layers: Mapping[str, DataFrame]) -> Dat
         for layer, rows in layers.items()
     )
     return reduce(DataFrame.union, gaps)
+
+
+def _match(rows: DataFrame, tickers: DataFrame, hint: str, how: str) -> DataFrame:
+    listed = tickers.select(F.col("ticker").alias("_listed")).hint(hint)
+    return rows.join(listed, same_ticker(F.col("ticker"), F.col("_listed")), how)

@@ -6,11 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from barlake.operators.pieces import Pieces
 from barlake.operators.series import with_moving_averages
 from barlake.operators.slices import slices_for
 from barlake.operators.summaries import monthly_summary, top_performers
 from barlake.operators.tickers import (
     distinct_tickers,
+    restrict_in_place,
     restrict_to_tickers,
     tickers_without_rows,
     with_listed_flag,
@@ -24,6 +26,7 @@ from barlake.sources.lake import (
     TOP_PERFORMERS,
     Lake,
 )
+from barlake.sources.scratch import small_splits
 
 log = logging.getLogger(__name__)
 
@@ -77,12 +80,15 @@ def write_enriched_prices(lake: Lake, interval: str, tickers: DataFrame) -> Data
     if not lake.silver(interval).exists():
         return None
     silver = lake.silver(interval).read()
-    listed = restrict_to_tickers(silver, tickers)
+    in_place = restrict_in_place(silver, tickers)
+    listed = restrict_to_tickers(silver, tickers) if in_place is None else in_place
     if listed.isEmpty():
         return None
-    enriched = with_moving_averages(listed, slices_for(silver, interval))
-    lake.mark_gold(finished=False)
-    return lake.write_gold(ENRICHED_PRICES, enriched)
+    with lake.working(), small_splits(lake.spark):
+        pieces = None if in_place is None else Pieces.find(listed)
+        enriched = with_moving_averages(listed, pieces or slices_for(silver, interval))
+        lake.mark_gold(finished=False)
+        return lake.write_gold(ENRICHED_PRICES, enriched)
 
 
 def publish_gold(lake: Lake) -> Outcome:

@@ -12,7 +12,7 @@ from barlake.plans.concurrency import concurrently
 from barlake.plans.outcome import Outcome, SkipReport
 from barlake.sources.lake import Lake
 from barlake.sources.providers import Provider
-from barlake.sources.scratch import materialize
+from barlake.sources.scratch import materialize, small_splits
 from barlake.sources.table import PartitionedTable, Scope
 
 STAGE = "ingest"
@@ -82,7 +82,8 @@ def store_answers(lake: Lake, answers: DataFrame) -> list[str]:
 def import_snapshots(lake: Lake, interval: str, raw: DataFrame) -> None:
     """Put snapshots that were kept elsewhere into bronze, in place of any of the same day."""
     rows = conform_bronze(raw)
-    lake.bronze(interval).replace(rows, Scope.of(rows, *SNAPSHOT_KEY))
+    with small_splits(lake.spark):
+        lake.bronze(interval).load(rows, Scope.of(rows, *SNAPSHOT_KEY))
 
 
 def _fields_by_interval(answers: DataFrame) -> dict[str, set[str]]:

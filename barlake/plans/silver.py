@@ -1,23 +1,28 @@
 """Rebuild clean price histories from raw snapshots."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.cleaning import ARRIVAL, clean_bars
+from barlake.operators.cleaning import ARRIVAL, BAR_KEY, clean_bars, thin_copies
 from barlake.operators.normalize import conform_bronze
+from barlake.operators.pieces import Pieces
+from barlake.operators.relational import task_count
 from barlake.operators.series import with_returns
-from barlake.operators.slices import Slices, slices_for
+from barlake.operators.slices import SLICE, Slices, slices_for
 from barlake.operators.tickers import distinct_tickers, restrict_to_tickers, tickers_without_rows
 from barlake.plans.concurrency import concurrently
 from barlake.plans.outcome import NO_BRONZE, Outcome, SkipReport
 from barlake.sources.lake import Lake
-from barlake.sources.scratch import materialize
+from barlake.sources.scratch import files_apart, materialize, small_splits
 from barlake.sources.table import Scope
 
 STAGE = "bronze_to_silver"
 
+_TASK = "_task"
+
 
 def build_silver(
     lake: Lake, interval: str, raw: DataFrame, tickers: DataFrame, report: SkipReport | None = None
@@ -30,18 +35,28 @@ def build_silver(
     report = report or SkipReport.new(lake)
     bronze, silver = conform_bronze(raw), lake.silver(interval)
     listed = restrict_to_tickers(bronze, tickers)
-    with lake.working():
+    with lake.working(), small_splits(lake.spark):
         with_bronze = materialize(distinct_tickers(listed), "tickers-with-bronze")
         without = tickers_without_rows(tickers, with_bronze).withColumn("cause", F.lit(NO_BRONZE))
-        history = clean_history(listed, slices_for(bronze, interval))
-        _, skipped = concurrently(
-            lake.spark,
-            partial(silver.replace, history, Scope(with_bronze)),
-            partial(report.add, STAGE, without),
-        )
+        history = clean_history(listed, slices_for(bronze, interval), lake.layout.ticker_buckets)
+        with files_apart(lake.spark):
+            _, skipped = concurrently(
+                lake.spark,
+                partial(silver.replace, history, Scope(with_bronze), is_grouped=True),
+                partial(report.add, STAGE, without),
+            )
     return Outcome({interval: silver.read()}, *skipped)
 
 
-def clean_history(bronze: DataFrame, slices: Slices) -> DataFrame:
-    """The silver rows of the tickers in ``bronze``, each cleaned once even if its series is cut."""
-    return with_returns(slices.settled(clean_bars(bronze).drop(*ARRIVAL, "request_id")), slices)
+def clean_history(bronze: DataFrame, slices: Slices, buckets: int = 1) -> DataFrame:
+    """The silver rows of the tickers in ``bronze``, each cleaned once even if its series is cut.
+
+    Whole bars are shuffled once. That gives a task consecutive bars of each of its tickers, so
+    returns and averages can be taken in place, and short series of only one of the ``buckets``.
+    """
+    tasks = math.ceil(task_count(bronze.sparkSession, bronze.count()) / buckets) * buckets
+    copies = slices.tag(thin_copies(bronze.drop("request_id")))
+    placed = copies.withColumn(_TASK, slices.task(tasks)).drop(SLICE).repartitionById(tasks, _TASK)
+    clean = clean_bars(placed, [*BAR_KEY, _TASK]).drop(*ARRIVAL, _TASK)
+    bars = materialize(clean, "clean-bars", compact=True)
+    return with_returns(bars, Pieces.find(bars) or slices)

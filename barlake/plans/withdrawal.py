@@ -14,7 +14,7 @@ from barlake.plans.ingest import SNAPSHOT_KEY
 from barlake.plans.outcome import SkipReport
 from barlake.plans.silver import clean_history
 from barlake.sources.lake import Lake
-from barlake.sources.scratch import empty_frame, materialize, write_and_read
+from barlake.sources.scratch import empty_frame, materialize, small_splits, write_and_read
 from barlake.sources.table import Scope
 
 _BAR_KEY = ["ticker", "date"]
@@ -37,7 +37,7 @@ def withdraw_snapshots(
     that has finished finds nothing to do.
     """
     bronze, silver = lake.bronze(interval), lake.silver(interval)
-    with lake.working():
+    with lake.working(), small_splits(lake.spark):
         present = bronze.read(Scope.of(snapshots, *SNAPSHOT_KEY)).select(SNAPSHOT_KEY).distinct()
         withdrawn = Scope(materialize(present, "withdrawn"))
         if withdrawn.keys.isEmpty():

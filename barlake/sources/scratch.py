@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.sources import files
+from barlake.sources.encoding import compact_writer
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -36,13 +37,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/barlake/{application}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def write_and_read(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``rows`` as Parquet and return them as stored."""
-    rows.write.mode(mode).parquet(path)
+def write_and_read(
+    rows: DataFrame, path: str, mode: str = "errorifexists", *, compact: bool = False
+) -> DataFrame:
+    """Write ``rows`` as Parquet, if ``compact`` in the encoding for bars; return them as stored."""
+    writer = compact_writer(rows) if compact else rows.write
+    writer.mode(mode).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, *, compact: bool = False) -> DataFrame:
     """Compute ``rows`` once for several readers.
 
     The written table cuts the lineage, survives the loss of executors, and tells the planner
@@ -50,7 +54,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, label)
     _SHORT_LIVED.get([]).append(path)
-    return write_and_read(rows, path)
+    return write_and_read(rows, path, compact=compact)
 
 
 def materialize_and_measure(
@@ -110,6 +114,24 @@ def preferred_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a task can sort the bars that it reads without spilling them.
+
+    Bars take up to thirty times their stored size in a sort, too much for the default splits.
+    The splits of a scan also stay the same when executors come or go.
+    """
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "16m",
+        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
+    }
+    return preferred_settings(spark, settings)
+
+
+def files_apart(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which no task reads more than one file, so that rows stay grouped as stored."""
+    return preferred_settings(spark, {"spark.sql.files.openCostInBytes": "1g"})
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimizer knows to have no rows, so that it costs no task."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -32,7 +32,7 @@ class SwitchedDataset:
     def write(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the current copy, and return them as stored."""
         spare = "green" if self._current() == "blue" else "blue"
-        stored = write_and_read(rows, f"{self.path}/{spare}", "overwrite")
+        stored = write_and_read(rows, f"{self.path}/{spare}", "overwrite", compact=True)
         files.write_text(self.spark, f"{self.path}/_current", spare)
         return stored
 

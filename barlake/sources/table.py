@@ -15,6 +15,7 @@ from barlake.functions.columns import named
 from barlake.operators.relational import same_ticker, stack
 from barlake.plans.concurrency import concurrently
 from barlake.sources import files
+from barlake.sources.encoding import compact_writer
 from barlake.sources.partitioning import ByTicker, Grain, Layout, Partitioning
 from barlake.sources.scratch import empty_frame, materialize_and_measure
 
@@ -24,6 +25,9 @@ PERIOD = "period_start"
 _MAX_SMALL_FILES = 64
 _SMALL_FILE_BYTES = 8 * 2**20
 
+# Rows are written where they are read if that gives the average file at least this many.
+_ROWS_WORTH_A_FILE = 20_000
+
 
 def period_start(day: Column, grain: Grain) -> Column:
     """The first day of the period that holds ``day``, named as in a ``Scope``."""
@@ -204,14 +208,33 @@ class PartitionedTable:
         self._stored_numbers(self.path, self.partitioning)
         self._write(rows, "append")
 
-    def replace(self, rows: DataFrame, scope: Scope) -> None:
-        """Put ``rows``, which must all lie in ``scope``, in place of the stored rows in it."""
+    def replace(self, rows: DataFrame, scope: Scope, is_grouped: bool = False) -> None:
+        """Put ``rows``, which must all lie in ``scope``, in place of the stored rows in it.
+
+        ``is_grouped`` says that each of their partitions holds few folders, which saves a shuffle.
+        """
         folders = self._folders(scope)
         if not folders:
-            self._write(rows, "overwrite")
+            self._write(rows, "overwrite", is_grouped)
             return
         stored = self._scan(folders)
-        self._rewrite(stored, stack(rows, scope.outside(stored, self.partitioning)))
+        kept = scope.outside(stored, self.partitioning)
+        if is_grouped and not self._has_few_folders:
+            placed = kept.withColumn("_folder", self.folder_name())
+            kept = placed.hint("rebalance", "_folder").drop("_folder")
+        self._rewrite(stored, stack(rows, kept), is_grouped)
+
+    def load(self, rows: DataFrame, scope: Scope) -> None:
+        """Like ``replace``, for rows that are cheap to read twice.
+
+        An empty table takes them without a shuffle, unless that would make many small files.
+        """
+        if self._folders(None) or self._has_few_folders:
+            self.replace(rows, scope)
+            return
+        places = rows.select(F.spark_partition_id(), self.folder_name()).toDF("task", "folder")
+        (rows_per_file,) = places.groupBy("task", "folder").count().agg(F.avg("count")).first()
+        self._write(rows, "overwrite", is_grouped=(rows_per_file or 0) >= _ROWS_WORTH_A_FILE)
 
     def revise(self, rows: DataFrame, scope: Scope) -> None:
         """Like ``replace``, for a table whose ``order`` is a key, but write only what differs.
@@ -284,6 +307,10 @@ class PartitionedTable:
     def _levels(self) -> list[Partitioning]:
         return [self.partitioning, self.buckets] if self.buckets else [self.partitioning]
 
+    @property
+    def _has_few_folders(self) -> bool:
+        return all(level.has_few_folders for level in self._levels)
+
     def _files(self, stored: DataFrame) -> list[tuple[str, str]]:
         """The folder and name of each file of a scan."""
         paths = (uri.split("/")[-len(self._levels) - 1 :] for uri in stored.inputFiles())
@@ -303,11 +330,11 @@ class PartitionedTable:
         homeless = F.raise_error(f"A row for {self.path} has no {self.partitioning.source}")
         numbers = {level.column: F.coalesce(level.number(), homeless) for level in self._levels}
         placed = rows.withColumns(numbers)
-        if not is_grouped and not all(level.has_few_folders for level in self._levels):
+        if not is_grouped and not self._has_few_folders:
             # This gives a small folder one file, and spreads a large one over many tasks.
             placed = placed.hint("rebalance", *numbers)
-        writer = placed.sortWithinPartitions(*numbers, *self.order).write.partitionBy(*numbers)
-        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer = compact_writer(placed.sortWithinPartitions(*numbers, *self.order)).mode(mode)
+        writer.partitionBy(*numbers).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _rewrite(self, stored: DataFrame, rows: DataFrame, is_grouped: bool = False) -> None:
         """Put ``rows`` in place of a scan of whole folders."""

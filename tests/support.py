@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -99,6 +100,15 @@ def stored_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def stored_bytes(folder: Path | str, column: str) -> int:
+    """How much of the data files below a folder one column takes, with any fields inside it."""
+    footers = map(pq.read_metadata, stored_files(folder))
+    groups = (footer.row_group(n) for footer in footers for n in range(footer.num_row_groups))
+    chunks = (group.column(n) for group in groups for n in range(group.num_columns))
+    own = (chunk for chunk in chunks if chunk.path_in_schema.split(".")[0] == column)
+    return sum(chunk.total_compressed_size for chunk in own)
+
+
 def executed_plan(frame: DataFrame) -> str:
     """Run a small frame, and return the physical plan that adaptive execution ended with."""
     frame.collect()
