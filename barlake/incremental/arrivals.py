@@ -81,6 +81,7 @@ class Arrivals:
         copies, found = materialize_and_measure(
             alive.select(*keys.columns, challenges.alias("_challenges")),
             "arrivals",
+            compact=True,
             cells=cells_of(period, buckets),
             unusable=F.count_if(~F.col(USABLE)),
             contested=F.collect_set(F.when(F.col("_challenges"), folder)),

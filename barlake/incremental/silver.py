@@ -112,6 +112,7 @@ class MergedSilver:
         bars, found = materialize_and_measure(
             resolved.withColumn(_LINK, before).withColumns(flags),
             "merged-bars",
+            compact=True,
             moved=F.collect_set(F.when(F.col("_moved"), folder)),
             gaining=F.collect_set(F.when(F.col(_ADDED), folder)),
         )

@@ -31,17 +31,13 @@ from barlake.operators.summaries import (
 )
 from barlake.plans.concurrency import concurrently
 from barlake.sources.partitioning import ByTime, Partitioning
-from barlake.sources.scratch import preferred_settings, short_lived_intermediates
+from barlake.sources.scratch import preferred_settings, short_lived_intermediates, small_splits
 from barlake.sources.table import PERIOD, PartitionedTable, Scope, period_start
 
 BarStore = MergedSilver | BarJournal
 
-# Bars take ten times their stored size in a sort, too much for splits of the default size. Late
-# rows have the same folders written again and again, which makes a denser codec worth its time.
-_MERGE_SETTINGS = {
-    "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+# Late rows have the same periods worked out again and again, which makes a denser codec worthwhile.
+_MERGE_SETTINGS = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 @dataclass(frozen=True)
@@ -70,10 +66,12 @@ class View(ABC):
 
 def absorb(raw: DataFrame, store: BarStore, views: Sequence[View] = ()) -> None:
     """Merge raw rows into a store and bring its views up to date. Safe to repeat after a stop."""
-    with short_lived_intermediates(store.spark), preferred_settings(store.spark, _MERGE_SETTINGS):
-        stale = store.merge(raw)
-        due = [view for view in views if not (stale.is_empty and view.table.exists())]
-        concurrently(store.spark, *(partial(view.refresh, stale) for view in due))
+    spark = store.spark
+    with short_lived_intermediates(spark), small_splits(spark):
+        with preferred_settings(spark, _MERGE_SETTINGS):
+            stale = store.merge(raw)
+            due = [view for view in views if not (stale.is_empty and view.table.exists())]
+            concurrently(spark, *(partial(view.refresh, stale) for view in due))
 
 
 @dataclass(frozen=True)

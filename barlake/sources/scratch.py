@@ -58,12 +58,12 @@ def materialize(rows: DataFrame, label: str, *, compact: bool = False) -> DataFr
 
 
 def materialize_and_measure(
-    rows: DataFrame, label: str, **aggregates: Column
+    rows: DataFrame, label: str, *, compact: bool = False, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and also return small aggregates that are taken during the write."""
     measured = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return materialize(rows.observe(measured, *named), label), measured.get
+    return materialize(rows.observe(measured, *named), label, compact=compact), measured.get
 
 
 @contextmanager
