@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from barlake.sources.encoding import compact_writer
+
 
 def replay(
     rows: DataFrame,
@@ -23,7 +25,7 @@ def replay(
     spark, landing = rows.sparkSession, f"{folder}/landing"
     delivery = F.pmod(F.xxhash64(*arrive_together), deliveries)
     for number in range(deliveries):
-        rows.where(delivery == number).write.parquet(f"{landing}/{number}")
+        compact_writer(rows.where(delivery == number)).parquet(f"{landing}/{number}")
         stream = spark.readStream.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
         query = follow(stream, f"{folder}/checkpoint").trigger(availableNow=True).start()
         try:
