@@ -16,7 +16,8 @@ def corrected_bars(copies: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFrame
 
     ``status`` compares it with the first copy to arrive: ``recovered`` if that one was unusable,
     ``corrected`` if it had other values, else ``same``. ``first_copy`` remembers that copy, which
-    lets a result row stand in for all the copies behind it in a later merge.
+    lets a result row stand in for all the copies behind it in a later merge. It is null if the row
+    is that copy itself, as most are, so that their prices are not stored and shuffled twice.
     """
     values = F.struct(*BAR_VALUES)
     first_copy = F.struct(*ARRIVAL, F.when(is_usable(), values).alias("values"))
@@ -30,6 +31,7 @@ def corrected_bars(copies: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFrame
         .when(first_values != values, "corrected")
         .otherwise("same")
     )
+    is_first = (F.col("status") == "same") & (arrival() == arrival(F.col("first_copy")))
     return (
         identified(copies)
         .groupBy(*key)
@@ -37,14 +39,19 @@ def corrected_bars(copies: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFrame
         .where(F.col("newest").isNotNull())
         .select(*key, "newest.*", "first_copy")
         .withColumn("status", status)
+        .withColumn("first_copy", F.when(~is_first, F.col("first_copy")))
     )
 
 
 def _neither_first_nor_newest(stored: Column) -> Column:
-    """Only a stored bar has a ``first_copy``; nothing loses to a stored reject."""
+    """Only a stored bar has a ``status``; nothing loses to a stored reject.
+
+    This reads single fields of ``first_copy``, so that its prices stay out of the join.
+    """
     first = stored["first_copy"]
+    began = F.when(first["snapshot"].isNull(), arrival(stored)).otherwise(arrival(first))
     is_outdated = ~F.col(USABLE) | (arrival() < arrival(stored))
-    return first.isNotNull() & (arrival() > arrival(first)) & is_outdated
+    return stored["status"].isNotNull() & (arrival() > began) & is_outdated
 
 
 CORRECTIONS_WIN = Policy(corrected_bars, _neither_first_nor_newest)
